@@ -74,6 +74,11 @@ UPDATE_RULES = FeedRules(
 FEEDS = (VEHICLE_RULES, UPDATE_RULES)
 
 
+def landed_late(settings: Settings = DEFAULTS) -> Column:
+    """Whether a feed row landed after the next run was due, and so missed the load of its own."""
+    return F.expr(f"unix_micros(received_at) - unix_micros(run_ts) > {settings.frequency_min * 60_000_000}")
+
+
 def faulty_entities(feed: DataFrame, rules: FeedRules) -> DataFrame:
     """The entities that lack required fields, whole and once each, with their `missing_fields`."""
     missing = rules.missing()

@@ -31,20 +31,15 @@ def stale_episodes(positions: DataFrame, settings: Settings = DEFAULTS, max_gap_
     )
 
 
-def distinct_fixes(positions: DataFrame, settings: Settings = DEFAULTS, per: str = "vehicle_id") -> DataFrame:
-    """One usable position per vehicle, or other `per` column, and second, dated by the time of the fix."""
-    located = positions.where(is_usable(point("latitude", "longitude")))
-    fixes = last_per(located, [per, "vehicle_timestamp"], ["record_id"])
-    return fixes.withColumn("service_date", service_date(F.timestamp_seconds("vehicle_timestamp"), settings))
-
-
 def daily_distance(positions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per vehicle and service day, the distance from fix to fix and the fastest leg."""
+    located = positions.where(is_usable(point("latitude", "longitude")))
     day = Window.partitionBy("vehicle_id", "service_date").orderBy("vehicle_timestamp")
     before = {f"last_{name}": F.lag(name).over(day) for name in ("latitude", "longitude", "vehicle_timestamp")}
     metres = great_circle_m(point("last_latitude", "last_longitude"), point("latitude", "longitude"))
     return (
-        distinct_fixes(positions, settings)
+        last_per(located, ["vehicle_id", "vehicle_timestamp"], ["record_id"])
+        .withColumn("service_date", service_date(F.timestamp_seconds("vehicle_timestamp"), settings))
         .withColumns(before)
         .withColumn("metres", metres)
         .groupBy("vehicle_id", "service_date")

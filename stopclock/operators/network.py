@@ -80,16 +80,20 @@ def earliest_arrivals(calls: DataFrame, origin: DataFrame, start_seconds: int) -
     return _spread(start, "reached_at", ride_once).withColumnRenamed("reached_at", "arrival_seconds")
 
 
-def station_scores(calls: DataFrame) -> DataFrame:
-    """PageRank over the links between successive stations, weighted by the trips that use them."""
-    links = (
+def station_links(calls: DataFrame) -> DataFrame:
+    """The links (source, target) between successive stations; their `weight` counts the trips over them."""
+    return (
         trip_segments(calls, "station_id")
         .where("from_station_id <> to_station_id")
         .groupBy("from_station_id", "to_station_id")
         .count()
         .toDF("source", "target", "weight")
     )
-    return page_rank(calls.select("station_id").distinct(), links).toDF("station_id", "score")
+
+
+def station_scores(calls: DataFrame) -> DataFrame:
+    """The PageRank of each station over the `station_links`."""
+    return page_rank(calls.select("station_id").distinct(), station_links(calls)).toDF("station_id", "score")
 
 
 def stop_roots(stops: DataFrame) -> DataFrame:

@@ -1,18 +1,14 @@
-"""What lies near what: stations and stations, vehicles and stops, vehicles and their line."""
+"""What lies near what: stations near each other, and the stop nearest to a vehicle."""
 
 import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.functions.geo import great_circle_m, in_space, is_usable, point, project_on_segment
+from stopclock.functions.geo import great_circle_m, in_space, is_usable, point
 from stopclock.operators.keys import first_per
-from stopclock.operators.series import numbered_series, previous
-from stopclock.scratch import stash
 
 _STATIONS_PER_PART = 250
-_LINE_CELL_DEGREES = 0.005
-_MAX_CELLS_PER_AXIS = 8
 
 
 def station_pairs(stops: DataFrame, within_m: float = 300) -> DataFrame:
@@ -69,44 +65,3 @@ def nearest_stops(reports: DataFrame, calls: DataFrame, stops: DataFrame) -> Dat
         .select("record_id", "run_ts", "trip_id", "stop_id", "stop_sequence", "distance_m")
     )
     return first_per(candidates, ["record_id"], ["distance_m", "stop_sequence"])
-
-
-def shape_segments(shapes: DataFrame) -> DataFrame:
-    """The straight piece of line that ends at each point; a shape's first has no length."""
-    points = shapes.selectExpr("shape_id", "shape_pt_sequence", "shape_pt_lat AS to_lat", "shape_pt_lon AS to_lon")
-    paired = numbered_series("shape_id", "shape_pt_sequence").annotate(
-        points, from_lat=previous("to_lat"), from_lon=previous("to_lon")
-    )
-    return paired.withColumns({f"from_{axis}": F.coalesce(f"from_{axis}", f"to_{axis}") for axis in ("lat", "lon")})
-
-
-def _cell(degrees: Column) -> Column:
-    return F.floor(degrees / _LINE_CELL_DEGREES)
-
-
-def _by_cell(segments: DataFrame) -> DataFrame:
-    """Each segment in the grid cells of its bounding box. Very long ones are left out."""
-    for axis in ("lat", "lon"):
-        ends = F.col(f"from_{axis}"), F.col(f"to_{axis}")
-        is_short = F.abs(ends[1] - ends[0]) < _MAX_CELLS_PER_AXIS * _LINE_CELL_DEGREES
-        segments = segments.where(is_short).withColumn(f"{axis}_cell", F.explode(F.sequence(*map(_cell, ends))))
-    return segments
-
-
-def off_route(positions: DataFrame, trips: DataFrame, shapes: DataFrame, beyond_m: float = 150) -> DataFrame:
-    """The positions more than `beyond_m` from every place on the line of their trip.
-
-    Most positions are cleared by a segment in their own grid cell. Only the rest are measured
-    against their whole line, so the grid saves work and never decides that a position is off it.
-    """
-    vehicle = point("latitude", "longitude")
-    identity = ["record_id", "run_ts", "vehicle_id", "trip_id", "shape_id"]
-    located = positions.where(is_usable(vehicle)).join(trips.select("trip_id", "shape_id"), "trip_id")
-    segments = stash(shape_segments(shapes))
-    distance = project_on_segment(vehicle, point("from_lat", "from_lon"), point("to_lat", "to_lon")).distance_m
-
-    in_cell = (F.col("lat_cell") == _cell(vehicle.lat)) & (F.col("lon_cell") == _cell(vehicle.lon))
-    is_cleared = (F.col("line_id") == F.col("shape_id")) & in_cell & (distance <= beyond_m)
-    suspects = located.join(_by_cell(segments).withColumnRenamed("shape_id", "line_id"), is_cleared, "left_anti")
-    measured = suspects.join(segments, "shape_id").groupBy(*identity).agg(F.min(distance).alias("distance_m"))
-    return measured.where(F.col("distance_m") > beyond_m)

@@ -50,10 +50,10 @@ def least_before(value: ColumnOrName) -> Running:
     return Running(as_column(value), F.min, lambda values, _: F.min(values), F.least)
 
 
-def count_before() -> Running:
-    """The number of rows before the row."""
+def sum_before(value: ColumnOrName) -> Running:
+    """The total of the values before the row; 0 for the first."""
     return Running(
-        F.lit(1),
+        as_column(value),
         in_window=F.sum,
         of_block=lambda values, _: F.sum(values),
         combine=lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import service_date
 from stopclock.operators.delays import JOURNEY
+from stopclock.operators.timetable import trip_spans
 from stopclock.scratch import stash
 from stopclock.settings import DEFAULTS, Settings
 
@@ -36,12 +37,7 @@ def planned_service(trips: DataFrame, calls: DataFrame, days: DataFrame) -> Data
 
     Trips are totalled per route and service before the calendar multiplies them by their dates.
     """
-    spans = calls.groupBy("trip_id").agg(
-        F.count("*").alias("nb_calls"),
-        F.min(F.least("arrival_seconds", "departure_seconds")).alias("first_seconds"),
-        F.max(F.greatest("arrival_seconds", "departure_seconds")).alias("last_seconds"),
-    )
-    per_trip = trips.join(spans, "trip_id", "left").selectExpr(
+    per_trip = trips.join(trip_spans(calls), "trip_id", "left").selectExpr(
         "*", "1 AS nb_trips", "last_seconds - first_seconds AS service_seconds"
     )
     totals = [

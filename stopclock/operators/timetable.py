@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import DAY, clock_seconds
 from stopclock.operators.keys import union_all
-from stopclock.operators.series import Series, count_before, following, numbered_series, previous
+from stopclock.operators.series import Series, following, numbered_series, previous, sum_before
 
 _IS_TIMED = "(arrival_seconds IS NOT NULL OR departure_seconds IS NOT NULL)"
 _FIRST_TIME = "coalesce(arrival_seconds, departure_seconds)"
@@ -29,6 +29,15 @@ def timetable_calls(stop_times: DataFrame, *carry: str) -> DataFrame:
     ).distinct()
 
 
+def trip_spans(calls: DataFrame) -> DataFrame:
+    """Per trip, the number of its calls and its smallest and greatest valid time."""
+    return calls.groupBy("trip_id").agg(
+        F.count("*").alias("nb_calls"),
+        F.min(F.least("arrival_seconds", "departure_seconds")).alias("first_seconds"),
+        F.max(F.greatest("arrival_seconds", "departure_seconds")).alias("last_seconds"),
+    )
+
+
 def trip_segments(calls: DataFrame, place: str = "stop_id") -> DataFrame:
     """One row per pair of neighbouring calls, with the `place` column of each end."""
     ends = calls.select("trip_id", "stop_sequence", place)
@@ -68,7 +77,7 @@ def clock_time_audit(stop_times: DataFrame) -> DataFrame:
 
 def interpolate_times(calls: DataFrame) -> DataFrame:
     """Space untimed calls evenly between the timed calls around them; `origin` tells which are which."""
-    numbered = along_trip().annotate(calls, place=count_before())
+    numbered = along_trip().annotate(calls, place=sum_before(F.lit(1)))
     anchored = along_trip().annotate(
         numbered,
         before=previous(F.expr(f"if({_IS_TIMED}, struct(place, {_LAST_TIME} AS seconds), NULL)")),

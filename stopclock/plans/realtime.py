@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import service_date
 from stopclock.operators.facts import Timetable, accepted_candidates, checked_candidates
-from stopclock.operators.feed_quality import FEEDS, require_complete
+from stopclock.operators.feed_quality import FEEDS, landed_late, require_complete
 from stopclock.operators.keys import union_all
 from stopclock.operators.matching import reconciliation
 from stopclock.plans.fact_load import FactLoader, quarantine_entities
@@ -83,3 +83,17 @@ def run_realtime(
             ],
         )
     return warehouse.run_log.read_scope(runs)
+
+
+def backfill_late_rows(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str,
+    settings: Settings = DEFAULTS,
+    since: datetime.datetime | None = None,
+) -> DataFrame:
+    """Repair the stored facts for the rows that landed late, `since` an instant; count the changes per day."""
+    data, warehouse = TransitData(spark, input_dir, settings), Warehouse(spark, warehouse_dir)
+    warehouse.seed_timetable(data)
+    is_late = landed_late(settings) if since is None else landed_late(settings) & (F.col("received_at") >= since)
+    return FactLoader(warehouse, warehouse.timetable(), settings).backfill(data, is_late)

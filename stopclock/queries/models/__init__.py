@@ -1,0 +1,56 @@
+"""The models, fitted on the earlier days and judged on the last four."""
+
+import logging
+
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stopclock.models import route_profiles, split_by_date
+from stopclock.models.arrival_correction import ArrivalCorrection
+from stopclock.models.late_risk import LateRisk, journey_outcomes
+from stopclock.operators.predictions import arrival_predictions, with_final_offset
+from stopclock.plans.views import TransitData
+from stopclock.scratch import checkpoint_measuring, new_folder, stash
+
+log = logging.getLogger(__name__)
+
+
+def learned_arrival_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's early predictions on the test days, corrected by a model. Logs the error of both."""
+    predictions = arrival_predictions(TransitData(spark, data_dir).delays, "entity_id", "stop_id")
+    training, test = split_by_date(stash(with_final_offset(predictions)), predictions)
+    folder = new_folder(spark, "arrival-correction").path
+    cases = ArrivalCorrection.fit(training, folder).predict(test)
+    cases, errors = checkpoint_measuring(
+        cases.select("run_ts", "entity_id", "stop_sequence", "trip_id", "feed_offset", "final_offset", "predicted_offset"),
+        feed=F.expr("avg(abs(feed_offset - final_offset))"),
+        model=F.expr("avg(abs(predicted_offset - final_offset))"),
+    )
+    log.info("Saved the model in %s; mean absolute test errors in seconds: %s", folder, errors)
+    return cases
+
+
+def learned_late_trip_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk of ending late for each journey of the test days. Logs the area under the ROC curve."""
+    data = TransitData(spark, data_dir)
+    journeys = stash(journey_outcomes(data.events, data.table("trips"), data.calls))
+    training, test = split_by_date(journeys, journeys)
+    folder = new_folder(spark, "late-risk").path
+    risks, outcomes = checkpoint_measuring(
+        LateRisk.fit(training, folder).predict(test).select("service_date", "trip_id", "route_id", "ended_late", "risk"),
+        are_mixed=F.expr("min(ended_late) < max(ended_late)"),
+    )
+    labelled = risks.selectExpr("risk AS rawPrediction", "double(ended_late) AS label")
+    area = BinaryClassificationEvaluator().evaluate(labelled) if outcomes["are_mixed"] else None
+    log.info("Saved the model in %s; test area under the ROC curve: %s", folder, area)
+    return risks
+
+
+def learned_route_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's delay over the day, and its group of routes with a like pattern. Writes the groups' centres."""
+    clustered = route_profiles.cluster_profiles(route_profiles.delay_profiles(TransitData(spark, data_dir).events))
+    centres_path = f"{new_folder(spark, 'route-profiles').path}/centres"
+    route_profiles.cluster_centres(clustered).write.parquet(centres_path)
+    log.info("Wrote the cluster centres to %s", centres_path)
+    return clustered

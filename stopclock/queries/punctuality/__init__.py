@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.operators import passengers, predictions, punctuality, regularity, sketches
+from stopclock.operators import disruptions, network, passengers, predictions, punctuality, regularity, sketches
 from stopclock.plans.views import TransitData
 
 
@@ -76,3 +76,11 @@ def approx_route_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_late_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route and stop pairs that account for the most late predictions."""
     return sketches.late_hotspots(TransitData(spark, data_dir).delays)
+
+
+def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of unusual delays that touch in time and on the network, with their origin and spread."""
+    data = TransitData(spark, data_dir)
+    stops = data.table("stops")
+    links = network.station_links(network.station_calls(data.calls, stops))
+    return disruptions.find_disruptions(disruptions.unusual_delays(data.events), links, stops)

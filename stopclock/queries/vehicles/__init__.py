@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.operators import fleet, proximity, sketches
+from stopclock.operators import fleet, lines, proximity, sketches, traces
 from stopclock.operators.feeds import vehicle_reports
 from stopclock.plans.views import TransitData
 from stopclock.sources.inputs import read_table
@@ -21,7 +21,7 @@ def vehicle_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def off_route_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions far from the line of their trip, which point to a diversion or a bad fix."""
     data = TransitData(spark, data_dir)
-    return proximity.off_route(data.positions, data.table("trips"), data.table("shapes"))
+    return lines.off_route(data.positions, data.table("trips"), data.table("shapes"))
 
 
 def recover_missing_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,12 @@ def recover_missing_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.nearest_stops(vehicle_reports(data.table("vehicle_feed")), data.calls, data.table("stops"))
 
 
+def match_vehicle_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each journey's progress along its line and its passing times at stops, from positions alone."""
+    data = TransitData(spark, data_dir)
+    return traces.matched_traces(data.positions, data.calls, *map(data.table, ("trips", "shapes", "stops")))
+
+
 def approx_fleet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct vehicles, trips and stops per operator and day, with totals."""
     return sketches.fleet_coverage(read_table(spark, data_dir, "vehicle_feed"))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.operators import dimensions, facts
-from stopclock.operators.changes import count_changes
-from stopclock.operators.feed_quality import FEEDS
+from stopclock.operators.feed_quality import landed_late
 from stopclock.operators.keys import union_all
 from stopclock.plans.fact_load import FactLoader, build_warehouse
 from stopclock.plans.realtime import run_realtime
@@ -92,20 +91,15 @@ def fact_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rows that landed within their run, repair with the later ones, and count the changes per day."""
     data, warehouse = TransitData(spark, data_dir), Warehouse.in_scratch(spark)
     loader = FactLoader(warehouse, data.timetable)
-    in_time = F.expr(f"received_at <= run_ts + INTERVAL {data.settings.frequency_min} MINUTES")
 
     def stored_per_day(name: str) -> DataFrame:
         return warehouse.facts.read().groupBy("service_date").agg(F.count("*").alias(name))
 
-    loader.load(data.where(in_time))
+    loader.load(data.where(~landed_late()))
     before = checkpoint(stored_per_day("nb_before"))
-    late_runs = union_all(data.where(~in_time).table(rules.table).select("run_ts") for rules in FEEDS).distinct()
-    changes = loader.backfill(data.table("vehicle_feed"), data.table("update_feed"), late_runs)
-    return (
-        before.join(count_changes(changes, "service_date"), "service_date", "full")
-        .join(stored_per_day("nb_after"), "service_date", "full")
-        .fillna(0)
-    )
+    changes = loader.backfill(data, landed_late())
+    after = stored_per_day("nb_after")
+    return before.join(changes, "service_date", "full").join(after, "service_date", "full").fillna(0)
 
 
 def check_fact_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

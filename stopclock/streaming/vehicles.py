@@ -67,10 +67,11 @@ class DutySessions(StreamJob):
         return vehicle_reports(stream).where("vehicle_id IS NOT NULL").select(*self.sightings.key)
 
     def process(self, batch: DataFrame) -> None:
+        gap_micros = fleet.SESSION_GAP_MIN * 60_000_000
         with staged(batch.distinct()) as seen:
             self.sightings.append_absent(seen)
             earliest = seen.groupBy("vehicle_id").agg(F.min("run_ts").alias("since"))
-            reach = earliest.selectExpr("vehicle_id", f"since - INTERVAL {fleet.SESSION_GAP_MIN} MINUTES AS reach")
+            reach = earliest.selectExpr("vehicle_id", f"timestamp_micros(unix_micros(since) - {gap_micros}) AS reach")
             reached = (
                 self.output.read_from(reach.selectExpr("reach AS last_run_ts"))
                 .join(reach, "vehicle_id")

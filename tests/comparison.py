@@ -1,6 +1,5 @@
 """Comparing DataFrames with DuckDB statements and with each other."""
 
-import datetime
 import math
 from pathlib import Path
 
@@ -22,33 +21,35 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _plain(value):
-    if isinstance(value, datetime.datetime) and value.tzinfo:
-        return value.astimezone(datetime.UTC).replace(tzinfo=None)
-    return value
+def _plain(rows: DataFrame | pa.Table) -> pa.Table:
+    """The rows with one spelling for each type: timestamps in UTC without a zone, and ordinary strings."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
 
+    def spelling(data_type: pa.DataType) -> pa.DataType:
+        if pa.types.is_timestamp(data_type):
+            return pa.timestamp("us")
+        return pa.string() if pa.types.is_large_string(data_type) else data_type
 
-def _sorted_rows(table: pa.Table, columns: list[str]) -> list[tuple]:
-    rows = zip(*([_plain(value) for value in table[name].to_pylist()] for name in columns))
-    return sorted(rows, key=lambda row: [(value is None, 0 if value is None else value) for value in row])
+    return pa.table({name: table[name].cast(spelling(table[name].type)) for name in sorted(table.column_names)})
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Both hold the same columns, types and rows, in any order; floats agree to nine digits."""
+    actual, expected = _plain(actual), _plain(expected)
+    assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
+    actual, expected = (table.sort_by([(name, "ascending") for name in names]) for table in (actual, expected))
+    for name in names:
+        if actual[name].equals(expected[name]):
+            continue
+        for index, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+            if not _is_close(*pair):
+                got, wanted = (table.slice(index, 1).to_pylist() for table in (actual, expected))
+                raise AssertionError(f"{name} differs: {got} instead of {wanted}")
 
 
 def _is_close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     return left == right
-
-
-def _kind(data_type: pa.DataType) -> str:
-    return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type).removeprefix("large_")
-
-
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both hold the same columns, types and rows, in any order."""
-    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    kinds = {field.name: _kind(field.type) for field in actual.schema}
-    assert kinds == {field.name: _kind(field.type) for field in expected.schema}, (actual.schema, expected.schema)
-    columns = sorted(kinds, key=lambda name: kinds[name] == "double")
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(_sorted_rows(actual, columns), _sorted_rows(expected, columns)):
-        assert got == wanted or all(map(_is_close, got, wanted)), f"{columns}: {got} instead of {wanted}"
