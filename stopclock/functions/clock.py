@@ -43,6 +43,11 @@ def _wall_clock_epoch(instant: ColumnOrName, timezone: str) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(instant, timezone))
 
 
+def instant_at(micros: int | None) -> Column:
+    """A timestamp literal. Unlike a naive datetime, microseconds mean the same on every machine."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def epoch_date(epoch: ColumnOrName) -> Column:
     """The UTC date of an epoch in seconds."""
     return F.date_from_unix_date(F.floor(as_column(epoch) / DAY).cast("int"))

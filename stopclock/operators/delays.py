@@ -72,5 +72,6 @@ def arrival_delays(delays: DataFrame) -> DataFrame:
 
 def observed_events(delays: DataFrame) -> DataFrame:
     """One arrival per call and day: its last prediction, which stands for what happened."""
-    latest = last_per(arrival_delays(delays), EVENT_KEY, ["run_ts", "record_id"])
+    # Spark sorts fastest when the first key column is one that tells most rows apart.
+    latest = last_per(arrival_delays(delays), ["trip_id", "service_date", "stop_sequence"], ["run_ts", "record_id"])
     return latest.select(*EVENT_KEY, "route_id", "stop_id", "run_ts", *SCHEDULED_TIMES, *OUTCOME)

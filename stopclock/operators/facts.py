@@ -1,16 +1,17 @@
 """The rows of the fact table: for each vehicle and snapshot, every stop still ahead."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions import labels_where
+from stopclock.functions.clock import service_date
 from stopclock.operators.delays import OUTCOME, SCHEDULED_TIMES, SIDES, with_outcome
 from stopclock.operators.dimensions import conform_routes, flag_members
-from stopclock.operators.keys import first_per, union_all
-from stopclock.operators.matching import REMAINING_STOP_COLUMNS, remaining_stops, with_predictions
+from stopclock.operators.keys import any_null, first_per, union_all
+from stopclock.operators.matching import REMAINING_STOP_COLUMNS, reconciliation, remaining_stops, with_predictions
 from stopclock.settings import DEFAULTS, Settings
 
 FACT_KEY = ["xtr_ts", "vehicle_id", "trip_id", "current_stop_sequence", "stop_sequence"]
@@ -25,14 +26,13 @@ FOREIGN_KEYS = (
     ("stop_id", "dim_stop", "id"),
 )
 
-# Each rule that keeps a candidate out of the table, and the condition that breaks it.
+# What keeps a candidate out of the table: a null in a required column, or an id that its dimension lacks.
+_REQUIRED = [*SCHEDULED_TIMES, "stop_id"]
+_MUST_RESOLVE = ["trip_id", "current_stop_id", "stop_id"]
+
 _REJECTIONS = {
-    "null_scheduled_arrival_time": "scheduled_arrival_time IS NULL",
-    "null_scheduled_departure_time": "scheduled_departure_time IS NULL",
-    "null_stop_id": "stop_id IS NULL",
-    "fk_trip_id": "known_trip IS NULL",
-    "fk_current_stop_id": "known_current_stop IS NULL",
-    "fk_stop_id": "stop_id IS NOT NULL AND known_stop IS NULL",
+    **{f"null_{column}": f"{column} IS NULL" for column in _REQUIRED},
+    **{f"fk_{column}": f"{column} IS NOT NULL AND known_{column} IS NULL" for column in _MUST_RESOLVE},
 }
 _IS_REJECTED = " OR ".join(f"({condition})" for condition in _REJECTIONS.values())
 
@@ -47,16 +47,19 @@ class Timetable:
     calls: DataFrame
 
 
-def checked_candidates(positions: DataFrame, timetable: Timetable, settings: Settings = DEFAULTS) -> DataFrame:
+def checked_candidates(
+    positions: DataFrame, timetable: Timetable, settings: Settings = DEFAULTS, carry: Sequence[str] = ()
+) -> DataFrame:
     """The stops ahead of each position, with `is_rejected` and the lookups that decide it.
 
     Dimensions are looked up for positions and calls, before the join multiplies the two.
     """
-    calls = flag_members(timetable.calls, "stop_id", timetable.dim_stop, "known_stop")
-    calls = flag_members(calls, "trip_id", timetable.dim_trip, "known_trip")
-    positions = flag_members(positions, "stop_id", timetable.dim_stop, "known_current_stop")
-    lookups = ("known_trip", "known_current_stop", "known_stop")
-    return remaining_stops(positions, calls, settings, lookups).withColumn("is_rejected", F.expr(_IS_REJECTED))
+    calls = flag_members(timetable.calls, "stop_id", timetable.dim_stop, "known_stop_id")
+    calls = flag_members(calls, "trip_id", timetable.dim_trip, "known_trip_id")
+    positions = flag_members(positions, "stop_id", timetable.dim_stop, "known_current_stop_id")
+    lookups = [f"known_{column}" for column in _MUST_RESOLVE]
+    candidates = remaining_stops(positions, calls, settings, [*lookups, *carry])
+    return candidates.withColumn("is_rejected", F.expr(_IS_REJECTED))
 
 
 def rejected_candidates(candidates: DataFrame) -> DataFrame:
@@ -65,15 +68,21 @@ def rejected_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.where("is_rejected").select(*REMAINING_STOP_COLUMNS, reasons.alias("reasons"))
 
 
+def _first_servings(positions: DataFrame) -> DataFrame:
+    return first_per(positions, ["xtr_timestamp", "vehicle_id", "trip_id", "stop_id"], ["run_ts", "record_id"])
+
+
 def accepted_candidates(positions: DataFrame, timetable: Timetable, settings: Settings = DEFAULTS) -> DataFrame:
     """One storable candidate per fact key, from the first run that served its snapshot.
 
-    Candidates of one key share their calls and so their fate. The winner is therefore chosen
-    among positions, which are several times fewer.
+    Candidates of one key share their calls and so their fate. The winner is therefore chosen among
+    positions, and the foreign keys are checked on calls, both of which are many times fewer.
     """
-    report = ["xtr_timestamp", "vehicle_id", "trip_id", "stop_id"]
-    winners = conform_routes(first_per(positions, report, ["run_ts", "record_id"]), timetable.dim_route)
-    return checked_candidates(winners, timetable, settings).where("NOT is_rejected").select(*REMAINING_STOP_COLUMNS)
+    winners = conform_routes(_first_servings(positions), timetable.dim_route)
+    calls = timetable.calls
+    for column, dimension in (("trip_id", timetable.dim_trip), ("stop_id", timetable.dim_stop)):
+        calls = calls.join(dimension.selectExpr(f"id AS {column}"), column, "left_semi")
+    return remaining_stops(winners, calls, settings).where(~any_null(_REQUIRED))
 
 
 def fact_rows(accepted: DataFrame, updates: DataFrame) -> DataFrame:
@@ -100,16 +109,25 @@ def fact_rows(accepted: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def served_snapshots(vehicle_feed: DataFrame) -> DataFrame:
-    """Which run served which snapshot. A frozen feed serves one snapshot in several runs."""
-    served = vehicle_feed.select("run_ts", F.timestamp_seconds("header_timestamp").alias("xtr_ts"))
-    return served.where("xtr_ts IS NOT NULL").distinct()
-
-
-def affected_servings(served: DataFrame, runs: DataFrame) -> DataFrame:
-    """The snapshots whose facts new rows of `runs` can change, each with all the runs that served it."""
-    snapshots = served.join(runs, "run_ts", "left_semi").select("xtr_ts")
-    return served.join(snapshots, "xtr_ts", "left_semi")
+def run_summary(
+    runs: DataFrame, positions: DataFrame, updates: DataFrame, timetable: Timetable, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Account for each run: what it brought, and what became of its candidates."""
+    winners = _first_servings(positions).selectExpr("record_id", "true AS is_winner")
+    candidates = checked_candidates(positions.join(winners, "record_id", "left"), timetable, settings, ["is_winner"])
+    fates = (
+        "count_if(is_rejected) AS nb_rejected",
+        "count_if(NOT is_rejected AND is_winner IS NULL) AS nb_ignored",
+        "count_if(NOT is_rejected AND is_winner) AS nb_stored",
+    )
+    summary = runs.withColumn("service_date", service_date("run_ts", settings))
+    for counts in (
+        positions.groupBy("run_ts").agg(F.count("*").alias("nb_positions")),
+        updates.groupBy("run_ts").agg(F.count("*").alias("nb_updates")),
+        reconciliation(candidates, updates, *map(F.expr, fates)).withColumnRenamed("nb_total", "nb_candidates"),
+    ):
+        summary = summary.join(counts, "run_ts", "left")
+    return summary.fillna(0)
 
 
 def constraint_report(candidates: DataFrame, routes: DataFrame) -> DataFrame:

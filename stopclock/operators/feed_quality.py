@@ -2,14 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions import any_of, labels_where
-from stopclock.functions.clock import DAY, time_slot
 from stopclock.operators.dimensions import conform_routes
-from stopclock.operators.keys import first_per, require_none
-from stopclock.operators.series import Series, previous
+from stopclock.operators.keys import first_per, require_none, union_all
 from stopclock.settings import DEFAULTS, Settings
 
 
@@ -122,16 +120,23 @@ def snapshot_quality(feed: DataFrame, rules: FeedRules) -> DataFrame:
     return report.select(F.lit(rules.name).alias("feed"), "*")
 
 
-def outages(feed: DataFrame, rules: FeedRules, settings: Settings = DEFAULTS) -> DataFrame:
-    """The runs that follow a gap, or that serve a snapshot no newer than the one before."""
-    runs = feed.groupBy("run_ts").agg(F.max("header_timestamp").alias("snapshot"))
-    by_month = Series([], ["run_ts"], time_slot("run_ts", 30 * DAY))
-    paired = by_month.annotate(runs, before=previous(F.struct("run_ts", "snapshot")))
+def all_records(vehicle_feed: DataFrame, update_feed: DataFrame) -> DataFrame:
+    """The rows of both feeds, unchecked, with the columns that they share and the name of their `feed`."""
+    return union_all(
+        feed.selectExpr(f"'{rules.name}' AS feed", "record_id", "run_ts", "header_timestamp", f"{rules.trip}.*")
+        for feed, rules in zip((vehicle_feed, update_feed), FEEDS)
+    )
+
+
+def outages(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The runs of `all_records` that follow a gap, or that serve a snapshot no newer than the one before."""
+    runs = records.groupBy("feed", "run_ts").agg(F.max("header_timestamp").alias("snapshot"))
+    before = F.lag(F.struct("run_ts", "snapshot")).over(Window.partitionBy("feed").orderBy("run_ts"))
     period_micros = settings.frequency_min * 60_000_000
     return (
-        paired.where("before IS NOT NULL")
+        runs.withColumn("before", before)
         .selectExpr(
-            f"'{rules.name}' AS feed",
+            "feed",
             "run_ts",
             "before.run_ts AS previous_run_ts",
             f"(unix_micros(run_ts) - unix_micros(before.run_ts) - 1) DIV {period_micros} AS nb_missed_runs",
@@ -141,21 +146,17 @@ def outages(feed: DataFrame, rules: FeedRules, settings: Settings = DEFAULTS) ->
     )
 
 
-def route_usage(vehicle_feed: DataFrame, update_feed: DataFrame, dim_route: DataFrame) -> DataFrame:
-    """Each route id of the feeds, the dimension member it maps to, and how much data bears it."""
-    vehicles, updates = (
-        feed.selectExpr(f"'{rules.name}' AS feed", f"{rules.trip}.route_id AS route_id", "record_id", "run_ts")
-        for feed, rules in zip((vehicle_feed, update_feed), FEEDS)
-    )
+def route_usage(records: DataFrame, dim_route: DataFrame) -> DataFrame:
+    """Each route id of `all_records`, the dimension member it maps to, and how much data bears it."""
     usage = (
-        vehicles.unionByName(updates)
-        .where("route_id IS NOT NULL")
+        records.where("route_id IS NOT NULL")
+        .select("feed", "record_id", "run_ts", "route_id")
         .distinct()
-        .groupBy(F.col("route_id").alias("feed_route_id"), "route_id")
+        .groupBy("route_id")
         .agg(
             *(F.count_if(F.col("feed") == rules.name).alias(f"nb_{rules.name}_records") for rules in FEEDS),
             F.min("run_ts").alias("first_run_ts"),
             F.max("run_ts").alias("last_run_ts"),
         )
     )
-    return conform_routes(usage, dim_route)
+    return conform_routes(usage.selectExpr("route_id AS feed_route_id", "*"), dim_route)

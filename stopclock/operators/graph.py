@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock.scratch import checkpoint, checkpoint_measuring, stash
 
-_JOINS_PER_CHECKPOINT = 6
+_JOINS_PER_CHECKPOINT = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in itertools.count():
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         choice = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(step))).alias("component")
-        contraction = checkpoint(neighbours.groupBy("node").agg(choice))
+        contraction = stash(neighbours.groupBy("node").agg(choice))
         contractions.append(contraction)
         contracted = (
             edges.join(contraction.toDF("a", "new_a"), "a")
@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
-        edges = stash(contracted)
-        if edges.isEmpty():
+        edges, counts = checkpoint_measuring(contracted, nb_edges=F.count("*"))
+        if not counts["nb_edges"]:
             break
 
     labels = contractions.pop()

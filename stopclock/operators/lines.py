@@ -15,21 +15,21 @@ ON_LINE_M = 150
 _CELL_DEGREES = 0.005
 
 
-def _along_shape() -> Series:
-    return numbered_series("shape_id", "shape_pt_sequence")
+def _along_shape(shapes: DataFrame) -> Series:
+    return numbered_series(shapes, "shape_id", "shape_pt_sequence")
 
 
 def shape_segments(shapes: DataFrame) -> DataFrame:
     """The straight piece of line that ends at each point of a shape; its first has no length."""
     ends = shapes.selectExpr("shape_id", "shape_pt_sequence", "shape_pt_lat AS to_lat", "shape_pt_lon AS to_lon")
-    paired = _along_shape().annotate(ends, from_lat=previous("to_lat"), from_lon=previous("to_lon"))
+    paired = _along_shape(shapes).annotate(ends, from_lat=previous("to_lat"), from_lon=previous("to_lon"))
     return paired.withColumns({f"from_{axis}": F.coalesce(f"from_{axis}", f"to_{axis}") for axis in ("lat", "lon")})
 
 
 def measured_segments(shapes: DataFrame) -> DataFrame:
     """The `shape_segments` with their `length_m`, and the metres of line before them as `start_m`."""
     length = great_circle_m(point("from_lat", "from_lon"), point("to_lat", "to_lon"))
-    return _along_shape().annotate(shape_segments(shapes).withColumn("length_m", length), start_m=sum_before("length_m"))
+    return _along_shape(shapes).annotate(shape_segments(shapes).withColumn("length_m", length), start_m=sum_before("length_m"))
 
 
 def on_segment() -> Projection:

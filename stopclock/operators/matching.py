@@ -1,6 +1,8 @@
 """Vehicle positions matched with the timetable and with the predictions of their run."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.clock import service_date
@@ -53,7 +55,7 @@ def unmatched_positions(positions: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def remaining_stops(
-    positions: DataFrame, calls: DataFrame, settings: Settings = DEFAULTS, carry: tuple[str, ...] = ()
+    positions: DataFrame, calls: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per position, current stop and call from there to the terminus.
 
@@ -70,6 +72,11 @@ def remaining_stops(
     return with_scheduled_times(ahead, settings).select(*REMAINING_STOP_COLUMNS, *carry)
 
 
+def _never_broadcast(updates: DataFrame) -> DataFrame:
+    """Spark sizes flattened calls by their nested, compressed source, which is many times smaller."""
+    return updates.hint("merge")
+
+
 def with_predictions(stops_ahead: DataFrame, updates: DataFrame) -> DataFrame:
     """Add the epochs that the same run predicts for each call; `has_update` is null without any.
 
@@ -78,7 +85,7 @@ def with_predictions(stops_ahead: DataFrame, updates: DataFrame) -> DataFrame:
     predictions = last_per(updates, RUN_CALL, ["record_id"]).selectExpr(
         *RUN_CALL, "arrival_time", "departure_time", "true AS has_update"
     )
-    return stops_ahead.join(predictions, RUN_CALL, "left")
+    return stops_ahead.join(_never_broadcast(predictions), RUN_CALL, "left")
 
 
 def stops_with_updates(stops_ahead: DataFrame, updates: DataFrame) -> DataFrame:
@@ -90,21 +97,22 @@ def stops_with_updates(stops_ahead: DataFrame, updates: DataFrame) -> DataFrame:
 def stops_without_updates(stops_ahead: DataFrame, updates: DataFrame) -> DataFrame:
     """The stops ahead for which their run has no prediction."""
     predicted = updates.select(*RUN_CALL).distinct()
-    return stops_ahead.join(predicted, RUN_CALL, "left_anti").select(*REMAINING_STOP_COLUMNS)
+    return stops_ahead.join(_never_broadcast(predicted), RUN_CALL, "left_anti").select(*REMAINING_STOP_COLUMNS)
 
 
-def reconciliation(stops_ahead: DataFrame, updates: DataFrame) -> DataFrame:
+def reconciliation(stops_ahead: DataFrame, updates: DataFrame, *more_counts: Column) -> DataFrame:
     """Per run, the stops ahead with an update, without one, and lost for lack of a scheduled time."""
     predicted = updates.selectExpr(*RUN_CALL, "true AS has_update").distinct()
     has_update, untimed = F.col("has_update").isNotNull(), any_null(SCHEDULED_TIMES)
     return (
-        stops_ahead.join(predicted, RUN_CALL, "left")
+        stops_ahead.join(_never_broadcast(predicted), RUN_CALL, "left")
         .groupBy("run_ts")
         .agg(
             F.count("*").alias("nb_total"),
             F.count_if(has_update & ~untimed).alias("nb_with_updates"),
             F.count_if(~has_update).alias("nb_without_updates"),
             F.count_if(has_update & untimed).alias("nb_lost"),
+            *more_counts,
         )
     )
 

@@ -69,11 +69,12 @@ def fewest_rides(calls: DataFrame, origin: DataFrame) -> DataFrame:
 
 def earliest_arrivals(calls: DataFrame, origin: DataFrame, start_seconds: int) -> DataFrame:
     """The earliest timetabled arrival at each station, with any number of instant changes."""
+    trips = along_trip(calls)
 
     def ride_once(reached: DataFrame) -> DataFrame:
         # Times may run backwards, so each call looks at the earliest boarding anywhere before it.
         boarding = F.expr("if(departure_seconds >= reached_at, departure_seconds, NULL)")
-        aboard = along_trip().annotate(calls.join(reached, "station_id", "left"), left_at=least_before(boarding))
+        aboard = trips.annotate(calls.join(reached, "station_id", "left"), left_at=least_before(boarding))
         return aboard.where("arrival_seconds >= left_at").select("station_id", "arrival_seconds")
 
     start = origin.withColumn("reached_at", F.lit(start_seconds))

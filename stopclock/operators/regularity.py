@@ -12,8 +12,8 @@ from stopclock.operators.timetable import trip_segments
 from stopclock.scratch import stash
 from stopclock.settings import DEFAULTS, Settings
 
-# A day at a hub, or of a vehicle id that many vehicles share, is worked on in pieces this long.
-_BLOCK_SECONDS = 300
+# A very busy day at a hub, or of a vehicle id that many vehicles share, is cut into pieces this long.
+_BLOCK_SECONDS = 60
 
 
 def _arrivals(events: DataFrame) -> DataFrame:
@@ -28,12 +28,14 @@ def _arrivals(events: DataFrame) -> DataFrame:
 
 def headways(events: DataFrame) -> DataFrame:
     """Each arrival with its `planned_gap` and `real_gap` to the route's previous one at that stop."""
+    arrivals = stash(_arrivals(events))
     at_stop = Series(
+        arrivals,
         key=["service_date", "route_id", "stop_id"],
         order=["planned", "trip_id", "stop_sequence"],
         block=F.floor(F.col("planned") / _BLOCK_SECONDS),
     )
-    paired = at_stop.annotate(stash(_arrivals(events)), planned_before=previous("planned"), real_before=previous("real"))
+    paired = at_stop.annotate(arrivals, planned_before=previous("planned"), real_before=previous("real"))
     return paired.where("planned_before IS NOT NULL").selectExpr(
         *at_stop.key, "planned - planned_before AS planned_gap", "real - real_before AS real_gap"
     )
@@ -99,14 +101,16 @@ def carried_delays(events: DataFrame, positions: DataFrame, settings: Settings =
     )
     dated = positions.withColumn("service_date", service_date("run_ts", settings))
     vehicles = last_per(dated, JOURNEY, ["run_ts", "record_id"]).select(*JOURNEY, "vehicle_id")
+    driven = stash(journeys.join(vehicles, JOURNEY))
     duty = Series(
+        driven,
         key=["service_date", "vehicle_id"],
         order=["planned_start", "trip_id"],
         block=F.floor(F.col("planned_start") / _BLOCK_SECONDS),
     )
     before = previous(F.struct("trip_id", "planned_end", "final_offset"))
     return (
-        duty.annotate(stash(journeys.join(vehicles, JOURNEY)), before=before)
+        duty.annotate(driven, before=before)
         .where("before IS NOT NULL")
         .selectExpr(
             *JOURNEY,

@@ -1,8 +1,9 @@
 """Looking back and ahead along ordered groups, without putting a whole group in one task.
 
-A window over (key, order) sorts all rows of a key in a single task. Here a group is cut into
-blocks instead. Windows run within each block, and a second, small window over one summary row per
-block hands values across the cuts. The result is exactly that of the plain window.
+A window over (key, order) sorts all rows of a key in a single task. Groups are therefore counted
+first, and any that is too large for that is cut into blocks. Windows run within each block, and a
+second, small window over one summary row per block hands values across the cuts. The result is
+exactly that of the plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions import ColumnOrName, as_column
+from stopclock.scratch import stash
+
+MAX_WINDOW_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -24,6 +28,11 @@ class Running:
     combine: Callable[[Column, Column], Column]
     looks_ahead: bool = False
 
+    def over(self, values: Column, key: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate of these values as a window."""
+        window = Window.partitionBy(*key).orderBy(*map(F.desc if self.looks_ahead else F.asc, order))
+        return self.in_window(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
 
 def _nearest(value: ColumnOrName, pick: Callable, looks_ahead: bool) -> Running:
     return Running(
@@ -60,46 +69,47 @@ def sum_before(value: ColumnOrName) -> Running:
     )
 
 
-@dataclass(frozen=True)
 class Series:
-    """Groups of rows in an order.
+    """The ordered groups of some rows. Making one runs a job that counts them, so save costly rows first.
 
-    Attributes:
+    Args:
         key: The non-null columns that name a group.
         order: The non-null columns that order its rows, without ties.
-        block: An expression that never falls along the order; it cuts a group into blocks.
+        block: An expression that never falls along the order; it cuts a large group into blocks.
     """
 
-    key: Sequence[str]
-    order: Sequence[str]
-    block: Column
+    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column):
+        self.key, self.order, self.block = list(key), list(order), block
+        large = rows.groupBy(*key).count().where(f"count > {MAX_WINDOW_ROWS}").select(*key)
+        self._large_groups = None if large.isEmpty() else stash(large)
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add the named running values. The rows are read twice, so checkpoint costly ones."""
-
-        def over(running: Running, values: Column, key: Sequence[str], order: Sequence[str]) -> Column:
-            direction = F.desc if running.looks_ahead else F.asc
-            window = Window.partitionBy(*key).orderBy(*map(direction, order))
-            return running.in_window(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        """Add the named running values to the counted rows, which may have gained columns since."""
+        if self._large_groups is None:
+            return self._in_one_window(rows, columns)
+        small, large = (rows.join(self._large_groups, self.key, how) for how in ("left_anti", "left_semi"))
+        return self._in_one_window(small, columns).unionByName(self._in_blocks(large, columns))
+
+    def _in_one_window(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        return rows.withColumns(
+            {name: r.combine(r.over(r.value, self.key, self.order), F.lit(None)) for name, r in columns.items()}
+        )
 
+    def _in_blocks(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         block_key = [*self.key, "_block"]
         blocks = rows.withColumn("_block", self.block)
         summaries = blocks.groupBy(*block_key).agg(
             *(r.of_block(r.value, F.struct(*self.order)).alias(name) for name, r in columns.items())
         )
-        far = {f"_far_{name}": over(r, F.col(name), self.key, ["_block"]) for name, r in columns.items()}
-        handed_on = (
-            summaries.withColumns(far)
-            .select(*block_key, *far)
-            .where(" OR ".join(f"{name} IS NOT NULL" for name in far))
-        )
+        far = {f"_far_{name}": r.over(F.col(name), self.key, ["_block"]) for name, r in columns.items()}
         values = {
-            name: r.combine(over(r, r.value, block_key, self.order), F.col(f"_far_{name}"))
+            name: r.combine(r.over(r.value, block_key, self.order), F.col(f"_far_{name}"))
             for name, r in columns.items()
         }
-        return blocks.join(handed_on, block_key, "left").withColumns(values).drop("_block", *far)
+        handed_on = summaries.withColumns(far).select(*block_key, *far)
+        return blocks.join(handed_on, block_key).withColumns(values).drop("_block", *far)
 
 
-def numbered_series(key: str, sequence: str, block_size: int = 10_000) -> Series:
+def numbered_series(rows: DataFrame, key: str, sequence: str) -> Series:
     """Rows ordered by a rising integer, such as the calls of a trip or the points of a shape."""
-    return Series([key], [sequence], F.floor(F.col(sequence) / block_size))
+    return Series(rows, [key], [sequence], F.floor(F.col(sequence) / MAX_WINDOW_ROWS))

@@ -49,24 +49,13 @@ def planned_service(trips: DataFrame, calls: DataFrame, days: DataFrame) -> Data
     return per_service.join(days, "service_id").groupBy("route_id", "service_date").agg(*totals)
 
 
-def service_gaps(
-    vehicle_feed: DataFrame,
-    update_feed: DataFrame,
-    trips: DataFrame,
-    days: DataFrame,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
+def service_gaps(records: DataFrame, trips: DataFrame, days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The trips on which plan and feeds disagree, on every finished service date of the feeds.
 
     The `finding` is 'missed' (planned, never seen), 'unplanned' (seen on a date it does not run)
     or 'unknown' (seen, but not in the timetable).
     """
-    sightings = stash(
-        vehicle_feed.select("run_ts", "vehicle.trip.trip_id")
-        .unionByName(update_feed.select("run_ts", "trip_update.trip.trip_id"))
-        .select(service_date("run_ts", settings).alias("service_date"), "trip_id")
-        .distinct()
-    )
+    sightings = stash(records.select(service_date("run_ts", settings).alias("service_date"), "trip_id").distinct())
     finished = sightings.where(F.col("service_date") < sightings.agg(F.max("service_date")).scalar())
     seen = finished.where("trip_id IS NOT NULL").withColumn("is_seen", F.lit(True))
     finished_days = days.join(finished.select("service_date").distinct(), "service_date", "left_semi")

@@ -12,21 +12,16 @@ _FIRST_TIME = "coalesce(arrival_seconds, departure_seconds)"
 _LAST_TIME = "coalesce(departure_seconds, arrival_seconds)"
 
 
-def along_trip() -> Series:
+def along_trip(calls: DataFrame) -> Series:
     """The calls of each trip, in order."""
-    return numbered_series("trip_id", "stop_sequence")
+    return numbered_series(calls, "trip_id", "stop_sequence")
 
 
 def timetable_calls(stop_times: DataFrame, *carry: str) -> DataFrame:
     """The distinct calls, with their times as seconds after midnight; a malformed time is null."""
-    return stop_times.select(
-        "trip_id",
-        "stop_sequence",
-        "stop_id",
-        clock_seconds("arrival_time").alias("arrival_seconds"),
-        clock_seconds("departure_time").alias("departure_seconds"),
-        *carry,
-    ).distinct()
+    calls = stop_times.select("trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time", *carry)
+    seconds = {f"{side}_seconds": clock_seconds(f"{side}_time") for side in ("arrival", "departure")}
+    return calls.distinct().withColumns(seconds).drop("arrival_time", "departure_time")
 
 
 def trip_spans(calls: DataFrame) -> DataFrame:
@@ -41,7 +36,7 @@ def trip_spans(calls: DataFrame) -> DataFrame:
 def trip_segments(calls: DataFrame, place: str = "stop_id") -> DataFrame:
     """One row per pair of neighbouring calls, with the `place` column of each end."""
     ends = calls.select("trip_id", "stop_sequence", place)
-    paired = along_trip().annotate(ends, start=previous(F.struct("stop_sequence", place)))
+    paired = along_trip(ends).annotate(ends, start=previous(F.struct("stop_sequence", place)))
     return paired.where("start IS NOT NULL").selectExpr(
         "trip_id",
         "start.stop_sequence AS from_sequence",
@@ -71,14 +66,15 @@ def clock_time_audit(stop_times: DataFrame) -> DataFrame:
         f"min_by({_FIRST_TIME}, {timed_sequence}) AS first_seconds",
         f"max_by({_LAST_TIME}, {timed_sequence}) AS last_seconds",
     )
-    ordered = along_trip().annotate(calls, time_before=previous(F.expr(_LAST_TIME)))
+    ordered = along_trip(stop_times).annotate(calls, time_before=previous(F.expr(_LAST_TIME)))
     return ordered.groupBy("trip_id").agg(*map(F.expr, measures))
 
 
 def interpolate_times(calls: DataFrame) -> DataFrame:
     """Space untimed calls evenly between the timed calls around them; `origin` tells which are which."""
-    numbered = along_trip().annotate(calls, place=sum_before(F.lit(1)))
-    anchored = along_trip().annotate(
+    trips = along_trip(calls)
+    numbered = trips.annotate(calls, place=sum_before(F.lit(1)))
+    anchored = trips.annotate(
         numbered,
         before=previous(F.expr(f"if({_IS_TIMED}, struct(place, {_LAST_TIME} AS seconds), NULL)")),
         after=following(F.expr(f"if({_IS_TIMED}, struct(place, {_FIRST_TIME} AS seconds), NULL)")),

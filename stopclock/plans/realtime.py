@@ -1,47 +1,22 @@
 """The job that follows every collection run: validate, compute delays, store and publish."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.functions.clock import service_date
-from stopclock.operators.facts import Timetable, accepted_candidates, checked_candidates
+from stopclock.operators.facts import run_summary
 from stopclock.operators.feed_quality import FEEDS, landed_late, require_complete
-from stopclock.operators.keys import union_all
-from stopclock.operators.matching import reconciliation
 from stopclock.plans.fact_load import FactLoader, quarantine_entities
 from stopclock.plans.publish import publish_kpis
 from stopclock.plans.views import TransitData
 from stopclock.plans.warehouse import Warehouse
-from stopclock.scratch import cached, staged
+from stopclock.scratch import checkpoint, workspace
 from stopclock.session import side_by_side
 from stopclock.settings import DEFAULTS, Settings
 
 
-def run_summary(
-    runs: DataFrame, positions: DataFrame, updates: DataFrame, timetable: Timetable, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Account for each run: what it brought, and what became of its fact candidates."""
-    candidates = checked_candidates(positions, timetable, settings)
-    counted = {
-        "nb_positions": positions,
-        "nb_updates": updates,
-        "nb_rejected": candidates.where("is_rejected"),
-        "nb_stored": accepted_candidates(positions, timetable, settings),
-    }
-    summary = runs.join(reconciliation(candidates, updates), "run_ts", "left")
-    for name, rows in counted.items():
-        summary = summary.join(rows.groupBy("run_ts").agg(F.count("*").alias(name)), "run_ts", "left")
-    return summary.fillna(0).withColumns(
-        {
-            "service_date": service_date("run_ts", settings),
-            "nb_candidates": F.col("nb_total"),
-            "nb_ignored": F.expr("nb_total - nb_rejected - nb_stored"),
-        }
-    )
-
-
 def run_realtime(
     spark: SparkSession,
     input_dir: str,
@@ -68,20 +43,27 @@ def run_realtime(
             require_complete(feed, rules)
 
     warehouse = Warehouse(spark, warehouse_dir)
-    checks = [lambda feed=feed, rules=rules: quarantine_entities(warehouse, feed, rules) for feed, rules in feeds]
-    side_by_side(spark, [lambda: warehouse.seed_timetable(data), *checks])
-
-    timetable = warehouse.timetable()
-    runs = union_all(feed.select("run_ts") for feed, _ in feeds).distinct()
-    with cached(data.positions) as positions, staged(data.updates) as updates:
-        FactLoader(warehouse, timetable, settings).append(positions, updates)
-        side_by_side(
+    with workspace(spark) as save:
+        positions, updates, runs, *_ = side_by_side(
             spark,
             [
-                lambda: warehouse.run_log.merge(runs, run_summary(runs, positions, updates, timetable, settings)),
-                lambda: publish_kpis(warehouse, kpi_dir, settings),
+                lambda: save(data.positions),
+                lambda: save(data.updates),
+                lambda: checkpoint(data.records.select("run_ts").distinct()),
+                partial(warehouse.seed_timetable, data),
+                *(partial(quarantine_entities, warehouse, feed, rules) for feed, rules in feeds),
             ],
         )
+        timetable = warehouse.timetable()
+
+        def store_and_publish() -> None:
+            FactLoader(warehouse, timetable, settings).append(positions, updates)
+            publish_kpis(warehouse, kpi_dir, settings)
+
+        _, summary = side_by_side(
+            spark, [store_and_publish, lambda: save(run_summary(runs, positions, updates, timetable, settings))]
+        )
+        warehouse.run_log.merge(runs, summary)
     return warehouse.run_log.read_scope(runs)
 
 

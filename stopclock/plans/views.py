@@ -6,9 +6,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.operators import delays, dimensions, facts, feeds, matching, service, timetable
+from stopclock.functions.clock import instant_at
+from stopclock.operators import delays, dimensions, facts, feed_quality, feeds, matching, repair, service, timetable
+from stopclock.scratch import checkpoint_measuring
 from stopclock.settings import DEFAULTS, Settings
-from stopclock.sources.inputs import read_table
+from stopclock.sources.inputs import read_table, spread_if_small
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,6 +57,11 @@ class TransitData:
         """The dates on which each service runs."""
         return service.service_days(self.table("calendar"), self.table("calendar_dates"))
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """The rows of both feeds, unchecked."""
+        return feed_quality.all_records(self.table("vehicle_feed"), self.table("update_feed"))
+
     @cached_property
     def positions(self) -> DataFrame:
         """The usable vehicle positions."""
@@ -63,7 +70,7 @@ class TransitData:
     @cached_property
     def updates(self) -> DataFrame:
         """The usable predicted calls."""
-        return feeds.trip_updates(self.table("update_feed"))
+        return feeds.trip_updates(spread_if_small(self.table("update_feed"), "run_ts", "entity_id"))
 
     @cached_property
     def stops_ahead(self) -> DataFrame:
@@ -91,22 +98,23 @@ class TransitData:
         return facts.fact_rows(self.accepted, self.updates)
 
     def last_snapshot(self) -> DataFrame:
-        """The fact rows of the latest snapshot.
+        """The fact rows of the latest snapshot that has any.
 
-        The vehicle feed alone tells which runs served it, and only those are read from the much
-        larger update feed.
+        That is nearly always the latest one served, which two columns of the vehicle feed tell.
+        Only if it gives no facts is the whole feed matched with the timetable.
         """
+        newest = self._latest_facts(repair.served_snapshots(self.table("vehicle_feed")))
+        newest, counts = checkpoint_measuring(newest, nb_rows=F.count("*"))
+        return newest if counts["nb_rows"] else self._latest_facts(self.accepted)
+
+    def _latest_facts(self, servings: DataFrame) -> DataFrame:
+        """The facts of the greatest `xtr_ts` in `servings`, read from the runs that served it only."""
         run = F.unix_micros("run_ts")
-        snapshots = self.accepted.groupBy(F.unix_micros("xtr_ts").alias("snapshot")).agg(F.min(run), F.max(run))
-        latest = snapshots.orderBy(F.desc("snapshot")).first()
-        if latest is None:
-            return self.facts.limit(0)
-        xtr_ts, first_run, last_run = (F.timestamp_micros(F.lit(micros)) for micros in latest)
-        its_runs = F.col("run_ts").between(first_run, last_run)
-        accepted = facts.accepted_candidates(self.positions.where(its_runs), self.timetable, self.settings)
-        return facts.fact_rows(accepted.where(F.col("xtr_ts") == xtr_ts), self.updates.where(its_runs))
+        snapshots = servings.groupBy(F.unix_micros("xtr_ts").alias("snapshot")).agg(F.min(run), F.max(run))
+        xtr_ts, first_run, last_run = map(instant_at, snapshots.orderBy(F.desc("snapshot")).first() or [None] * 3)
+        return self.where(F.col("run_ts").between(first_run, last_run)).facts.where(F.col("xtr_ts") == xtr_ts)
 
     def last_run_delays(self) -> DataFrame:
         """The `delays` of the latest run that has any."""
         last_run = feeds.listed_calls(self.table("update_feed")).agg(F.max(F.unix_micros("run_ts"))).first()[0]
-        return self.delays.where(F.col("run_ts") == F.timestamp_micros(F.lit(last_run).cast("long")))
+        return self.delays.where(F.col("run_ts") == instant_at(last_run))

@@ -1,10 +1,12 @@
 """The star schema on storage, with its logs and its quarantine."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.functions.clock import instant_at
 from stopclock.operators.downloads import DOWNLOAD_KEY
 from stopclock.operators.facts import FACT_KEY, Timetable, dangling_keys
 from stopclock.operators.feed_quality import FEEDS
@@ -19,7 +21,6 @@ from stopclock.sources.tables import DayTable, SnapshotTable
 log = logging.getLogger(__name__)
 
 FACT_TABLE = "vehicle_next_stop_times"
-TIMETABLE_DIMENSIONS = ("dim_route", "dim_stop", "dim_trip")
 
 
 class Quarantine:
@@ -71,6 +72,7 @@ class Warehouse:
             "dim_trip": timetable_table("dim_trip", schemas.DIM_TRIP),
         }
         self.stop_times = timetable_table("stop_times", schemas.INPUTS["stop_times"])
+        self.calls = SnapshotTable(spark, f"{root}/calls", schemas.CALLS)
         self.stop_history = SnapshotTable(spark, f"{root}/stop_history", schemas.STOP_HISTORY)
         self.dim_time = DayTable(spark, f"{root}/dim_time", schemas.DIM_TIME, ["event_ts"], "event_ts")
         self.facts = DayTable(spark, f"{root}/{FACT_TABLE}", schemas.FACT, FACT_KEY, "xtr_ts", serial="position_id")
@@ -90,16 +92,26 @@ class Warehouse:
         log.info("%s holds %d rows", name, nb_rows)
         return self.dimensions[name].read().drop("dataset_id")
 
+    def replace_stop_times(self, rows: DataFrame) -> int:
+        """Store stop times as they are, and parse them once into the calls that every load joins.
+
+        Downloads are loaded unchecked, so one listing of each call is picked.
+        """
+        nb_rows = self.stop_times.replace(rows)
+        call = ["trip_id", "stop_sequence"]
+        listings = self.stop_times.read().dropna(subset=call)
+        self.calls.replace(timetable_calls(last_per(listings, call, ["dataset_id", "stop_id", "arrival_time", "departure_time"])))
+        return nb_rows
+
     def seed_timetable(self, data: TransitData) -> None:
         """Take from the input folder whichever timetable tables the warehouse does not have yet."""
-        edition = data.timetable
         steps = [
-            lambda name=name: self.replace_dimension(name, getattr(edition, name))
-            for name in TIMETABLE_DIMENSIONS
-            if not self.dimensions[name].exists()
+            partial(self.replace_dimension, name, getattr(data.timetable, name))
+            for name, table in self.dimensions.items()
+            if not table.exists()
         ]
-        if not self.stop_times.exists():
-            steps.append(lambda: self.stop_times.replace(data.table("stop_times").withColumn("dataset_id", F.lit(None))))
+        if not self.calls.exists():
+            steps.append(partial(self.replace_stop_times, data.table("stop_times").withColumn("dataset_id", F.lit(None))))
         side_by_side(self.spark, steps)
 
     def dimension(self, name: str) -> DataFrame:
@@ -107,11 +119,8 @@ class Warehouse:
         return last_per(self.dimensions[name].read(), ["id"], ["dataset_id"]).drop("dataset_id")
 
     def timetable(self) -> Timetable:
-        """The stored timetable. Stop times are loaded unchecked, so one listing of each call is picked."""
-        listings = timetable_calls(self.stop_times.read().dropna(subset=["trip_id", "stop_sequence"]), "dataset_id")
-        preference = ["dataset_id", "stop_id", "arrival_seconds", "departure_seconds"]
-        calls = last_per(listings, ["trip_id", "stop_sequence"], preference).drop("dataset_id")
-        return Timetable(*map(self.dimension, TIMETABLE_DIMENSIONS), calls)
+        """The stored timetable."""
+        return Timetable(**{name: self.dimension(name) for name in self.dimensions}, calls=self.calls.read())
 
     def last_snapshot(self) -> DataFrame:
         """The stored facts of the latest snapshot, found without opening any earlier day."""
@@ -119,7 +128,7 @@ class Warehouse:
             facts = self.facts.read([day])
             micros = facts.agg(F.max(F.unix_micros("xtr_ts"))).first()[0]
             if micros is not None:
-                return facts.where(F.col("xtr_ts") == F.timestamp_micros(F.lit(micros)))
+                return facts.where(F.col("xtr_ts") == instant_at(micros))
         return self.facts.read([])
 
     def verify_time_dimension(self) -> None:

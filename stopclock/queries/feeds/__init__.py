@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.operators import feed_quality, feeds
+from stopclock.operators import feed_quality
 from stopclock.operators.dimensions import route_dimension
 from stopclock.operators.feed_quality import FEEDS, FeedRules
 from stopclock.operators.keys import union_all
 from stopclock.plans.archive import decode_archive
 from stopclock.plans.fact_load import quarantine_entities
+from stopclock.plans.views import TransitData
 from stopclock.plans.warehouse import Warehouse
 from stopclock.session import side_by_side
 from stopclock.sources.inputs import read_table
@@ -18,11 +19,10 @@ from stopclock.sources.inputs import read_table
 log = logging.getLogger(__name__)
 
 
-def _read_and_report(spark: SparkSession, data_dir: str, rules: FeedRules) -> DataFrame:
-    feed = read_table(spark, data_dir, rules.table)
-    gaps = feed_quality.snapshot_quality(feed, rules).agg(*(F.sum(name).alias(name) for name in rules.tallies))
+def _report_gaps(data: TransitData, rules: FeedRules) -> None:
+    per_run = feed_quality.snapshot_quality(data.table(rules.table), rules)
+    gaps = per_run.agg(*(F.sum(name).alias(name) for name in rules.tallies))
     log.info("Tolerated gaps in the %s feed: %s", rules.name, gaps.first().asDict())
-    return feed
 
 
 def decode_vehicle_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +37,16 @@ def decode_update_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One complete position per run and entity. Logs how many vehicles name no stop."""
-    return feeds.vehicle_positions(_read_and_report(spark, data_dir, feed_quality.VEHICLE_RULES))
+    data = TransitData(spark, data_dir)
+    _report_gaps(data, feed_quality.VEHICLE_RULES)
+    return data.positions
 
 
 def feed_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One predicted call per run, entity and stop sequence. Logs how many times are missing."""
-    return feeds.trip_updates(_read_and_report(spark, data_dir, feed_quality.UPDATE_RULES))
+    data = TransitData(spark, data_dir)
+    _report_gaps(data, feed_quality.UPDATE_RULES)
+    return data.updates
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +67,10 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs before which a feed was silent, or in which it served an old snapshot."""
-    return union_all(feed_quality.outages(read_table(spark, data_dir, rules.table), rules) for rules in FEEDS)
+    return feed_quality.outages(TransitData(spark, data_dir).records)
 
 
 def route_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension member of each route id in the feeds, to show how much data falls to Unknown."""
-    vehicle_feed, update_feed = (read_table(spark, data_dir, rules.table) for rules in FEEDS)
-    return feed_quality.route_usage(vehicle_feed, update_feed, route_dimension(read_table(spark, data_dir, "routes")))
+    data = TransitData(spark, data_dir)
+    return feed_quality.route_usage(data.records, route_dimension(data.table("routes")))

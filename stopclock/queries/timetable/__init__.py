@@ -32,6 +32,4 @@ def scheduled_service_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned trips that never showed up in the feeds, and trips that ran without being planned."""
     data = TransitData(spark, data_dir)
-    return service.service_gaps(
-        data.table("vehicle_feed"), data.table("update_feed"), data.table("trips"), data.service_days
-    )
+    return service.service_gaps(data.records, data.table("trips"), data.service_days)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.functions.clock import instant_at
 from stopclock.operators import dimensions, facts
 from stopclock.operators.feed_quality import landed_late
 from stopclock.operators.keys import union_all
@@ -71,7 +72,7 @@ def fact_restart_append(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = FactLoader(warehouse, data.timetable)
     run = F.unix_micros("run_ts")
     midpoint = data.table("vehicle_feed").agg(F.shiftright(F.min(run) + F.max(run), 1)).first()[0]
-    first_half = data.where(F.col("run_ts") <= F.timestamp_micros(F.lit(midpoint).cast("long")))
+    first_half = data.where(F.col("run_ts") <= instant_at(midpoint))
 
     def attempt(number: int, offered: TransitData) -> DataFrame:
         nb_offered, nb_inserted = side_by_side(spark, [offered.accepted.count, lambda: loader.load(offered)])

@@ -5,12 +5,13 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stopclock.filesystem import OwnFolder
+from stopclock.session import prunable_timestamps
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -59,21 +60,29 @@ def stash(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     it in a join exactly when it is small.
     """
     spark = rows.sparkSession
-    path = f"{(folder or new_folder(spark, 'stash')).path}/rows"
-    rows.write.parquet(path)
+    path = f"{folder.path if folder else shared_root(spark)}/stash-{uuid.uuid4().hex}"
+    with prunable_timestamps(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """A `stash` that is dropped when the block ends."""
-    folder = new_folder(rows.sparkSession, "staging")
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like `stash` whose results are all dropped when the block ends."""
+    folder = new_folder(spark, "staging")
     try:
-        yield stash(rows, folder)
+        yield functools.partial(stash, folder=folder)
     finally:
         folder.remove()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """A `stash` that is dropped when the block ends."""
+    with workspace(rows.sparkSession) as save:
+        yield save(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during the block; lost parts are computed again from their source."""

@@ -1,7 +1,10 @@
 """Spark sessions, and running independent steps of a job side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +22,11 @@ RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
 }
 
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+_writes_lock = threading.Lock()
+_writes_under_way: Counter[int] = Counter()
+_timestamp_type_before: dict[int, str] = {}
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; results do not depend on them."""
@@ -37,3 +45,26 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def prunable_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Write Parquet timestamps as microseconds within the block, and restore the setting after it.
+
+    Spark's default type carries no statistics, so a filter on a time range would skip no files.
+    The type can only be chosen for the whole session, which several writes may share.
+    """
+    session = spark._jsparkSession.hashCode()
+    with _writes_lock:
+        if not _writes_under_way[session]:
+            _timestamp_type_before[session] = spark.conf.get(_TIMESTAMP_TYPE)
+            spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+        _writes_under_way[session] += 1
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            _writes_under_way[session] -= 1
+            if not _writes_under_way[session]:
+                del _writes_under_way[session]
+                spark.conf.set(_TIMESTAMP_TYPE, _timestamp_type_before.pop(session))

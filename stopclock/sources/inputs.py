@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.sources import schemas
 
+# Spark cuts a small input into splits of 4 MB, so this many stand for at most 128 MB.
+_FEW_SPLITS = 32
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(schemas.INPUTS[table]).parquet(f"{folder}/{table}.parquet")
 
 
+def spread_if_small(scan: DataFrame, *key: str) -> DataFrame:
+    """Share out by key a scan too small to occupy all cores, before work that multiplies its rows."""
+    nb_cores = scan.sparkSession.sparkContext.defaultParallelism
+    nb_tasks = min(nb_cores, _FEW_SPLITS)
+    return scan.repartition(nb_tasks, *key) if scan.rdd.getNumPartitions() < nb_tasks else scan
+
+
 def stream_table(
     spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:

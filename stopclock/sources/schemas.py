@@ -63,6 +63,8 @@ DIM_STOP = """
 
 DIM_TRIP = "id string, headsign string, short_name string, direction_id int"
 
+CALLS = "trip_id string, stop_sequence int, stop_id string, arrival_seconds int, departure_seconds int"
+
 DIM_TIME = """
     event_ts timestamp, date date, year int, month int, day_of_month int, week int,
     day_of_week int, time string, hour int, minute int"""

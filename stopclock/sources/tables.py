@@ -10,10 +10,11 @@ from pyspark.sql.types import DateType, StructType
 
 from stopclock import filesystem
 from stopclock.filesystem import OwnFolder
-from stopclock.functions.clock import epoch_date
+from stopclock.functions.clock import epoch_date, instant_at
 from stopclock.operators.changes import row_changes
 from stopclock.operators.keys import with_key_in, without_key_in
 from stopclock.scratch import staged
+from stopclock.session import prunable_timestamps
 
 _COMPLETE = "_COMPLETE"
 _APPLIED = "_APPLIED"
@@ -80,7 +81,8 @@ class SnapshotTable(_Table):
         folder = OwnFolder(self.spark, self.path, f"version={max(self._versions(), default=0) + 1}")
         written = Observation()
         counted = self._as_declared(rows).observe(written, F.count("*").alias("nb_rows"))
-        counted.write.mode("append").parquet(folder.path)
+        with prunable_timestamps(rows.sparkSession):
+            counted.write.mode("append").parquet(folder.path)
         filesystem.touch(self.spark, f"{folder.path}/{_COMPLETE}")
         # A long-running writer keeps its last two versions: a reader may still be on the older.
         self._written.append(folder)
@@ -147,11 +149,10 @@ class DayTable(_Table):
         if not self._is_timed:
             return self.read(self._days_of(rows))
         micros = F.unix_micros(self.dated_by)
-        days, first, last = rows.agg(F.collect_set(self._day()), F.min(micros), F.max(micros)).first()
+        days, first, last = rows.agg(self._day_names(), F.min(micros), F.max(micros)).first()
         if not days:
             return self._no_rows()
-        bounds = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
-        return self.read(days).where(F.col(self.dated_by).between(*bounds))
+        return self.read(days).where(F.col(self.dated_by).between(instant_at(first), instant_at(last)))
 
     def read_from(self, rows: DataFrame) -> DataFrame:
         """The stored rows from the first day of `rows` on."""
@@ -202,7 +203,7 @@ class DayTable(_Table):
         outgoing = changes.where("before IS NOT NULL").select("before.*")
 
         outdated_days = self._days_of(outgoing)
-        is_outdated = self._day().isin(outdated_days)
+        is_outdated = self._day().cast("string").isin(outdated_days)
         # New rows go in before old ones go out, so a stop in between loses nothing.
         additions = incoming.where(~is_outdated)
         if not additions.isEmpty():
@@ -212,11 +213,13 @@ class DayTable(_Table):
             self._rewrite(outdated_days, kept.unionByName(incoming.where(is_outdated)))
 
     def _day(self) -> Column:
-        date = epoch_date(F.unix_seconds(self.dated_by)) if self._is_timed else F.col(self.dated_by)
-        return date.cast("string")
+        return epoch_date(F.unix_seconds(self.dated_by)) if self._is_timed else F.col(self.dated_by)
+
+    def _day_names(self) -> Column:
+        return F.collect_set(self._day()).cast("array<string>")
 
     def _days_of(self, rows: DataFrame) -> list[str]:
-        return rows.agg(F.collect_set(self._day())).first()[0]
+        return rows.agg(self._day_names()).first()[0]
 
     def _days_in(self, folder: str) -> list[str]:
         names = filesystem.children(self.spark, folder)
@@ -242,7 +245,9 @@ class DayTable(_Table):
         written = Observation()
         writer = rows.observe(written, *measures).write.mode("append").partitionBy("day")
         # Under one attempt id, Hadoop would also commit the files that a killed job left behind.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(folder)
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        with prunable_timestamps(rows.sparkSession):
+            writer.parquet(folder)
         if self.serial:
             self._last_serial = max(last_serial, written.get["last_serial"] or 0)
         return written.get["nb_rows"]
@@ -268,7 +273,8 @@ class DayTable(_Table):
         folders = {day: f"{copy}/day={day}" for day in self._days_in(copy)}
         rows = self._read_folders(list(folders.values())).withColumn("day", self._day())
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("day").parquet(self.path)
+        with prunable_timestamps(self.spark):
+            writer.partitionBy("day").parquet(self.path)
         # A dynamic overwrite passes over the days that have no rows left.
         for day, folder in folders.items():
             if not filesystem.children(self.spark, folder):

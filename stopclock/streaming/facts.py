@@ -4,7 +4,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 
-from stopclock.operators import facts, kpis
+from stopclock.operators import facts, kpis, repair
 from stopclock.operators.feed_quality import FEEDS, UPDATE_RULES, VEHICLE_RULES
 from stopclock.operators.feeds import trip_updates, vehicle_positions
 from stopclock.operators.matching import next_stop_predictions
@@ -29,9 +29,9 @@ class SnapshotRefreshJob(RunRefreshJob):
         """Recompute the snapshots in `servings`, from all feed rows of the runs that served them."""
 
     def refresh(self, runs: DataFrame) -> None:
-        served = facts.served_snapshots(self.logged(VEHICLE_RULES, runs))
+        served = repair.served_snapshots(self.logged(VEHICLE_RULES, runs))
         known = self.servings.read_around(served).unionByName(served).distinct()
-        with staged(facts.affected_servings(known, runs)) as servings:
+        with staged(repair.affected_servings(known, runs)) as servings:
             side_by_side(
                 self.spark,
                 [

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopclock.operators.feed_quality import FeedRules
 from stopclock.plans.views import TransitData
-from stopclock.scratch import staged
+from stopclock.scratch import workspace
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources import schemas
 from stopclock.sources.inputs import stream_table
@@ -99,8 +99,10 @@ class RunRefreshJob(StreamJob):
         """Recompute whatever depends on these runs."""
 
     def process(self, batch: DataFrame) -> None:
-        self.feed_log.append(self.feed_log.read([]).unionByName(batch, allowMissingColumns=True))
-        with staged(batch.select("run_ts").distinct()) as runs:
+        rows = self.feed_log.read([]).unionByName(batch, allowMissingColumns=True)
+        with workspace(self.spark) as save:
+            steps = [lambda: self.feed_log.append(rows), lambda: save(rows.select("run_ts").distinct())]
+            _, runs = side_by_side(self.spark, steps)
             self.refresh(runs)
 
     def logged(self, rules: FeedRules, runs: DataFrame) -> DataFrame:
