@@ -122,8 +122,9 @@ def snapshot_quality(feed: DataFrame, rules: FeedRules) -> DataFrame:
 
 def all_records(vehicle_feed: DataFrame, update_feed: DataFrame) -> DataFrame:
     """The rows of both feeds, unchecked, with the columns that they share and the name of their `feed`."""
+    shared = ["record_id", "run_ts", "entity_id", "header_timestamp"]
     return union_all(
-        feed.selectExpr(f"'{rules.name}' AS feed", "record_id", "run_ts", "header_timestamp", f"{rules.trip}.*")
+        feed.selectExpr(f"'{rules.name}' AS feed", *shared, f"{rules.trip}.*")
         for feed, rules in zip((vehicle_feed, update_feed), FEEDS)
     )
 
