@@ -2,10 +2,10 @@
 
 import bisect
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stopclock.functions.clock import scheduled_instant, service_date
@@ -121,20 +121,22 @@ def _placed_fixes(positions: DataFrame, lines: DataFrame, segments: DataFrame, s
     return fixes.select(*fix_key, "record_id", "vehicle_id", "shape_m").join(placed, fix_key, "left")
 
 
-def _interpolate(timeline: DataFrame, value: str) -> DataFrame:
-    """Fill the gaps of a column linearly along each journey; `is_between` is false where it is only held."""
-    known = F.when(F.col(value).isNotNull(), F.struct("along_m", F.col(value).alias("value")))
+def _so_far(direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+    order = map(direction, ("along_m", "vehicle_timestamp", "stop_sequence"))
+    return Window.partitionBy(*JOURNEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    def nearest(direction) -> Column:
-        window = Window.partitionBy(*JOURNEY).orderBy(*map(direction, ("along_m", "vehicle_timestamp", "stop_sequence")))
-        return F.last(known, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    filled = f"""coalesce({value},
-        behind.value + (ahead.value - behind.value) * try_divide(along_m - behind.along_m, ahead.along_m - behind.along_m),
-        behind.value, ahead.value)"""
-    return timeline.withColumns({"behind": nearest(F.asc), "ahead": nearest(F.desc)}).withColumns(
+def _interpolate(timeline: DataFrame, value: str, axis: str) -> DataFrame:
+    """Fill a column's gaps linearly over an axis; `is_between` is false where its value is only held."""
+    known = F.expr(f"if({value} IS NULL, NULL, struct({axis} AS x, {value} AS y))")
+    around = {
+        "behind": F.last(known, ignorenulls=True).over(_so_far(F.asc)),
+        "ahead": F.last(known, ignorenulls=True).over(_so_far(F.desc)),
+    }
+    on_slope = f"behind.y + (ahead.y - behind.y) * try_divide({axis} - behind.x, ahead.x - behind.x)"
+    return timeline.withColumns(around).withColumns(
         {
-            value: F.expr(f"if(along_m IS NULL, NULL, {filled})"),
+            value: F.expr(f"if({axis} IS NULL, NULL, coalesce({value}, {on_slope}, behind.y, ahead.y))"),
             "is_between": F.expr("behind IS NOT NULL AND ahead IS NOT NULL"),
         }
     )
@@ -161,8 +163,11 @@ def matched_traces(
     planned = F.unix_seconds(scheduled_instant("service_date", "due", settings.timezone)).cast("double")
     passed = journeys.join(_placed_calls(calls, stops, lines, segments), "trip_id").withColumn("planned", planned)
 
-    timeline = _interpolate(fixes.unionByName(passed, allowMissingColumns=True), "planned")
-    timeline = _interpolate(timeline.withColumn("delay", F.expr("vehicle_timestamp - rint(planned)")), "delay")
+    # A time that runs backwards in the timetable is treated like a missing one.
+    in_order = F.when(F.col("planned") >= F.max("planned").over(_so_far()), F.col("planned"))
+    timeline = fixes.unionByName(passed, allowMissingColumns=True).withColumn("planned", in_order)
+    timeline = _interpolate(timeline, "planned", axis="along_m").withColumn("planned", F.rint("planned"))
+    timeline = _interpolate(timeline.withColumn("delay", F.expr("vehicle_timestamp - planned")), "delay", "planned")
     return timeline.selectExpr(
         *JOURNEY,
         "if(record_id IS NULL, 'stop', 'fix') AS kind",
@@ -173,8 +178,8 @@ def matched_traces(
         "along_m",
         "least(try_divide(along_m, shape_m), if(along_m IS NULL, NULL, 1)) AS progress",
         "off_line_m",
-        "timestamp_seconds(bigint(rint(planned))) AS scheduled_time",
-        "timestamp_seconds(coalesce(vehicle_timestamp, bigint(rint(planned) + rint(delay)))) AS passing_time",
+        "timestamp_seconds(bigint(planned)) AS scheduled_time",
+        "timestamp_seconds(coalesce(vehicle_timestamp, bigint(planned + rint(delay)))) AS passing_time",
         "bigint(rint(delay)) AS delay_seconds",
         """CASE
             WHEN along_m IS NULL THEN 'unmatched'

@@ -11,7 +11,10 @@ import random
 from tests.builders import epoch, paris
 
 # Ids that sloppy code confuses with each other, with null, or with CSV syntax, or sorts wrongly.
-AWKWARD_IDS = ["09", "9", " 9", "", "null", "Unknown", "a,b", 'q"x', "é", "é", "～", "\U0001f68c"]
+AWKWARD_IDS = [
+    *("09", "9", " 9", "", "null", "Unknown", "a,b", 'q"x'),
+    *("\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\N{BUS}"),
+]
 
 # Both changes of summer time, and an ordinary week.
 DATES = ["2025-03-29", "2025-10-20", "2025-10-21", "2025-10-22", "2025-10-23", "2025-10-25", "2025-10-28"]
@@ -181,7 +184,7 @@ def _csv_text(dice: _Dice, rows: list[dict]) -> str:
         fields = [dice.often(row.get(name), dice.choice(["n/a", "1.5", "NaN", "9" * 12]), 0.01) for name in columns]
         writer.writerow(dice.often(fields, dice.choice([fields[1:], [*fields, "extra"], []]), 0.04))
         text.write(dice.often("", f'"never closed{"," * (len(columns) - 1)}{ending}', 0.03))
-    return dice.choice(["", "﻿"]) + dice.often(text.getvalue(), text.getvalue().rstrip(), 0.3)
+    return dice.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + dice.often(text.getvalue(), text.getvalue().rstrip(), 0.3)
 
 
 def _schedule_files(dice: _Dice, tables: dict[str, list]) -> list[dict]:
