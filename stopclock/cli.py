@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from stopclock.plans.archive import unpack_archive
 from stopclock.plans.dashboard import refresh_dashboard
 from stopclock.plans.publish import publish_kpis
 from stopclock.plans.realtime import backfill_late_rows, run_realtime
@@ -17,6 +18,7 @@ from stopclock.plans.warehouse import Warehouse
 from stopclock.queries import catalog
 from stopclock.session import build_session
 from stopclock.settings import Settings
+from stopclock.sources.inputs import read_table
 from stopclock.streaming import facts, updates, vehicles
 
 _STREAMS = {
@@ -48,6 +50,14 @@ def _schedule(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if actions.where(f"action = 'missing' AND download_date = '{args.date}'").isEmpty() else 1
 
 
+def _decode(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Decode the binary messages of the input folder into its two feed tables."""
+    archive = read_table(spark, args.input, "feed_archive")
+    if args.since:
+        archive = archive.where(archive["fetched_at"] >= args.since)
+    unpack_archive(archive, args.input, Warehouse(spark, args.warehouse), _settings(args))
+
+
 def _realtime(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the collected runs into the warehouse and publish the indicators."""
     runs = run_realtime(spark, args.input, args.warehouse, args.kpi, _settings(args), args.since, args.strict)
@@ -113,6 +123,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add_job(_schedule, "landing", "warehouse").add_argument("--date", required=True, type=datetime.date.fromisoformat)
 
+    decode = add_job(_decode, "input", "warehouse", has_settings=True)
+    decode.add_argument("--since", type=_instant, help="ignore messages fetched before this instant")
+
     realtime = add_job(_realtime, "input", "warehouse", "kpi", has_settings=True)
     realtime.add_argument("--since", type=_instant, help="first run to read; UTC unless an offset is given")
     realtime.add_argument("--strict", action="store_true", help="fail on a missing required field")

@@ -38,13 +38,12 @@ class OwnFolder:
     """A folder made by this object. It is the only kind of path that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, name: str):
-        self._spark = spark
         self.path = f"{parent}/{name}"
-        if exists(spark, self.path):
+        self._filesystem, self._hadoop_path = _resolve(spark, self.path)
+        if self._filesystem.exists(self._hadoop_path):
             raise FileExistsError(self.path)
-        make_folder(spark, self.path)
+        self._filesystem.mkdirs(self._hadoop_path)
 
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
-        filesystem, hadoop_path = _resolve(self._spark, self.path)
-        filesystem.delete(hadoop_path, True)
+        self._filesystem.delete(self._hadoop_path, True)

@@ -15,6 +15,9 @@ DAY = 86_400
 # H:MM:SS or HH:MM:SS; hours from 24 mean after midnight.
 CLOCK_PATTERN = r"\A[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\z"
 
+# Timestamps count microseconds in 64 bits; this leaves room to shift them between zones.
+_GREATEST_EPOCH = 9 * 10**12
+
 
 def clock_seconds(clock: ColumnOrName, same_day_only: bool = False) -> Column:
     """Seconds after midnight of a timetable clock time, null if it is malformed.
@@ -43,6 +46,12 @@ def _wall_clock_epoch(instant: ColumnOrName, timezone: str) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(instant, timezone))
 
 
+def from_epoch(epoch: ColumnOrName) -> Column:
+    """The instant of a feed's epoch seconds; null if no timestamp can hold it, as when it counts nanoseconds."""
+    epoch = as_column(epoch)
+    return F.timestamp_seconds(F.when(epoch.between(-_GREATEST_EPOCH, _GREATEST_EPOCH), epoch))
+
+
 def instant_at(micros: int | None) -> Column:
     """A timestamp literal. Unlike a naive datetime, microseconds mean the same on every machine."""
     return F.timestamp_micros(F.lit(micros).cast("long"))

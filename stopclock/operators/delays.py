@@ -1,9 +1,8 @@
 """Predicted calls compared with the timetable."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stopclock.functions.clock import scheduled_instant, seconds_between, service_date
+from stopclock.functions.clock import from_epoch, scheduled_instant, seconds_between, service_date
 from stopclock.functions.punctuality import on_time_status
 from stopclock.operators.keys import last_per
 from stopclock.settings import DEFAULTS, Settings
@@ -38,7 +37,7 @@ def with_outcome(rows: DataFrame) -> DataFrame:
     """Add the `OUTCOME` columns to rows with scheduled times and predicted epochs."""
     outcome = {}
     for side in SIDES:
-        real = F.timestamp_seconds(f"{side}_time")
+        real = from_epoch(f"{side}_time")
         offset = seconds_between(f"scheduled_{side}_time", real)
         outcome[f"real_{side}_time"] = real
         outcome[f"{side}_time_offset"] = offset
@@ -54,7 +53,7 @@ def predicted_delays(updates: DataFrame, calls: DataFrame, settings: Settings =
         "run_ts",
         "entity_id",
         "record_id",
-        F.timestamp_seconds("xtr_timestamp").alias("xtr_ts"),
+        from_epoch("xtr_timestamp").alias("xtr_ts"),
         "trip_id",
         "route_id",
         "stop_id",

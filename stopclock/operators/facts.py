@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions import labels_where
-from stopclock.functions.clock import service_date
+from stopclock.functions.clock import from_epoch, service_date
 from stopclock.operators.delays import OUTCOME, SCHEDULED_TIMES, SIDES, with_outcome
-from stopclock.operators.dimensions import conform_routes, flag_members
+from stopclock.operators.dimensions import FACT_TIMES, conform_routes, flag_members
 from stopclock.operators.keys import any_null, first_per, union_all
 from stopclock.operators.matching import REMAINING_STOP_COLUMNS, reconciliation, remaining_stops, with_predictions
 from stopclock.settings import DEFAULTS, Settings
@@ -27,7 +27,7 @@ FOREIGN_KEYS = (
 )
 
 # What keeps a candidate out of the table: a null in a required column, or an id that its dimension lacks.
-_REQUIRED = [*SCHEDULED_TIMES, "stop_id"]
+_REQUIRED = [*FACT_TIMES, *SCHEDULED_TIMES, "stop_id"]
 _MUST_RESOLVE = ["trip_id", "current_stop_id", "stop_id"]
 
 _REJECTIONS = {
@@ -69,7 +69,8 @@ def rejected_candidates(candidates: DataFrame) -> DataFrame:
 
 
 def _first_servings(positions: DataFrame) -> DataFrame:
-    return first_per(positions, ["xtr_timestamp", "vehicle_id", "trip_id", "stop_id"], ["run_ts", "record_id"])
+    timed = positions.where(from_epoch("vehicle_timestamp").isNotNull())
+    return first_per(timed, ["xtr_timestamp", "vehicle_id", "trip_id", "stop_id"], ["run_ts", "record_id"])
 
 
 def accepted_candidates(positions: DataFrame, timetable: Timetable, settings: Settings = DEFAULTS) -> DataFrame:
@@ -131,14 +132,16 @@ def run_summary(
 
 
 def constraint_report(candidates: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per service date and rule, how many `checked_candidates` break it.
+    """Per service date and rule about the timetable, how many `checked_candidates` break it.
 
     Unknown routes are reported too, although a load maps them to the Unknown member.
     """
-    rules = [*_REJECTIONS, "fk_route_id"]
+    about_the_feed = [f"null_{column}" for column in FACT_TIMES]
+    conditions = {rule: condition for rule, condition in _REJECTIONS.items() if rule not in about_the_feed}
+    rules = [*conditions, "fk_route_id"]
     per_route = candidates.groupBy("service_date", "route_id").agg(
         F.count("*").alias("nb_checked"),
-        *(F.expr(f"count_if({condition})").alias(rule) for rule, condition in _REJECTIONS.items()),
+        *(F.expr(f"count_if({condition})").alias(rule) for rule, condition in conditions.items()),
     )
     flagged = flag_members(per_route, "route_id", routes.selectExpr("route_id AS id"), "known_route")
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions import ColumnOrName
+from stopclock.functions.clock import instant_at
 
 
 class ConstraintError(ValueError):
@@ -56,6 +57,12 @@ def without_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Da
     return _join_on_key(rows, others, key, "left_anti")
 
 
+def within_time_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose timestamp lies in the range of the others', as a filter that scans can skip files by."""
+    first, last = others.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
+    return rows.where(F.col(column).between(instant_at(first), instant_at(last)))
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """Whether one of the columns is null."""
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))

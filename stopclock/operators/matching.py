@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.functions.clock import service_date
+from stopclock.functions.clock import from_epoch, service_date
 from stopclock.operators.delays import CALL, OUTCOME, SCHEDULED_TIMES, with_outcome, with_scheduled_times
 from stopclock.operators.keys import any_null, first_per, last_per
 from stopclock.settings import DEFAULTS, Settings
@@ -63,8 +63,8 @@ def remaining_stops(
     """
     located = current_stops(positions, calls).withColumns(
         {
-            "xtr_ts": F.timestamp_seconds("xtr_timestamp"),
-            "vehicle_ts": F.timestamp_seconds("vehicle_timestamp"),
+            "xtr_ts": from_epoch("xtr_timestamp"),
+            "vehicle_ts": from_epoch("vehicle_timestamp"),
             "service_date": service_date("run_ts", settings),
         }
     )

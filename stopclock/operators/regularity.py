@@ -1,6 +1,6 @@
 """How journeys relate to each other: gaps at a stop, time between stops and delay handed on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.clock import service_date
@@ -53,6 +53,30 @@ def headway_summary(gaps: DataFrame, bunched_below: float = 0.25) -> DataFrame:
     )
 
 
+def waiting_times(gaps: DataFrame, frequent_up_to_seconds: int = 1800) -> DataFrame:
+    """Per route, how long a passenger waits who comes to the stop at a random moment.
+
+    Such a passenger is more likely to fall into a long gap, so the mean wait is the sum of squared
+    `headways` over twice their sum, and uneven gaps lengthen it. Only gaps planned short enough for
+    people to ignore the timetable count; a vehicle that has overtaken leaves a gap of 0.
+    """
+
+    def mean_wait(gap: Column) -> Column:
+        return F.try_divide(F.sum(F.pow(gap, 2)), 2 * F.sum(gap))
+
+    planned, real = mean_wait(F.col("planned_gap")), mean_wait(F.greatest("real_gap", F.lit(0)))
+    return (
+        gaps.where(F.col("planned_gap") <= frequent_up_to_seconds)
+        .groupBy("route_id")
+        .agg(
+            F.count("*").alias("nb_gaps"),
+            planned.alias("planned_wait_seconds"),
+            real.alias("real_wait_seconds"),
+            (real - planned).alias("excess_wait_seconds"),
+        )
+    )
+
+
 def rides(events: DataFrame, calls: DataFrame) -> DataFrame:
     """Real and planned seconds between neighbouring calls of a journey, where both were observed."""
     ends = trip_segments(calls).selectExpr("*", "stack(2, from_sequence, -1, to_sequence, 1) AS (stop_sequence, sign)")

@@ -1,8 +1,8 @@
 """Finding the facts that new feed rows can change, and the rows needed to compute them again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stopclock.functions.clock import from_epoch
 from stopclock.operators.feed_quality import FeedRules
 
 _ENTITY = ["run_ts", "entity_id"]
@@ -11,7 +11,7 @@ _RUN_TRIP = ["run_ts", "trip_id"]
 
 def served_snapshots(vehicle_feed: DataFrame, *carry: str) -> DataFrame:
     """Which run served which snapshot. A frozen feed serves one snapshot in several runs."""
-    served = vehicle_feed.select("run_ts", F.timestamp_seconds("header_timestamp").alias("xtr_ts"), *carry)
+    served = vehicle_feed.select("run_ts", from_epoch("header_timestamp").alias("xtr_ts"), *carry)
     return served.where("xtr_ts IS NOT NULL").distinct()
 
 

@@ -1,10 +1,11 @@
 """Planned service from the calendars, and how the feeds compare with it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.clock import service_date
 from stopclock.operators.delays import JOURNEY
+from stopclock.operators.keys import first_per
 from stopclock.operators.timetable import trip_spans
 from stopclock.scratch import stash
 from stopclock.settings import DEFAULTS, Settings
@@ -49,6 +50,47 @@ def planned_service(trips: DataFrame, calls: DataFrame, days: DataFrame) -> Data
     return per_service.join(days, "service_id").groupBy("route_id", "service_date").agg(*totals)
 
 
+def peak_vehicles(trips: DataFrame, calls: DataFrame, days: DataFrame) -> DataFrame:
+    """The most trips that each route has under way at once on each date, and when that is first so.
+
+    Starts and ends are netted per second before the sweep, which bounds its length.
+    """
+    changes = (
+        trips.join(trip_spans(calls).where("first_seconds < last_seconds"), "trip_id")
+        .selectExpr("route_id", "service_id", "stack(2, first_seconds, 1, last_seconds, -1) AS (seconds, change)")
+        .groupBy("route_id", "service_id", "seconds")
+        .agg(F.sum("change").alias("change"))
+        .join(days, "service_id")
+        .groupBy("route_id", "service_date", "seconds")
+        .agg(F.sum("change").alias("change"))
+    )
+    under_way = F.sum("change").over(Window.partitionBy("route_id", "service_date").orderBy("seconds"))
+    sweep = changes.select("route_id", "service_date", under_way.alias("nb_vehicles"), "seconds")
+    peaks = first_per(sweep, ["route_id", "service_date"], [F.desc("nb_vehicles"), "seconds"])
+    return peaks.withColumnRenamed("seconds", "peak_seconds")
+
+
+def feed_coverage(records: DataFrame, trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per route of the timetable and service date, how many of the trips seen are in which feed.
+
+    Facts take a vehicle without predictions to be on time, so a route is flattered if its
+    `predicted_share`, that of the trips with positions which also have predictions, is low.
+    """
+    journeys = records.groupBy(service_date("run_ts", settings).alias("service_date"), "trip_id").agg(
+        F.expr("any(feed = 'vehicle') AS has_positions"), F.expr("any(feed = 'update') AS has_predictions")
+    )
+    return (
+        journeys.join(trips, "trip_id")
+        .groupBy("route_id", "service_date")
+        .agg(
+            F.count("*").alias("nb_trips_seen"),
+            F.count_if("has_positions").alias("nb_with_positions"),
+            F.count_if("has_predictions").alias("nb_with_predictions"),
+            F.expr("avg(int(has_predictions)) FILTER (WHERE has_positions) AS predicted_share"),
+        )
+    )
+
+
 def service_gaps(records: DataFrame, trips: DataFrame, days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The trips on which plan and feeds disagree, on every finished service date of the feeds.
 

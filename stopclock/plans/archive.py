@@ -1,26 +1,50 @@
-"""Decoding archived feed messages."""
+"""Decoding archived feed messages, on their own or into the feed tables."""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock import filesystem
+from stopclock.operators.feed_quality import FEEDS
 from stopclock.operators.feeds import trip_updates, vehicle_positions
+from stopclock.operators.keys import within_time_of
 from stopclock.plans.warehouse import Warehouse
-from stopclock.scratch import stash
-from stopclock.sources.feed_messages import decode_messages, message_entities, undecodable_messages
+from stopclock.scratch import staged, stash
+from stopclock.session import prunable_timestamps
+from stopclock.settings import DEFAULTS, Settings
+from stopclock.sources.feed_messages import as_feed_rows, decode_messages, message_entities, undecodable_messages
+from stopclock.sources.inputs import read_table
 
 log = logging.getLogger(__name__)
 
 _FLATTEN = {"vehicle": vehicle_positions, "update": trip_updates}
 
 
+def _quarantine(messages: DataFrame, warehouse: Warehouse) -> None:
+    nb_new = warehouse.quarantine.messages.append_absent(undecodable_messages(messages))
+    log.info("Quarantined %d undecodable messages", nb_new)
+
+
 def decode_archive(archive: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
     """The flat rows in the archived messages of the 'vehicle' or 'update' feed.
 
     Entities are validated as in the live feed. Messages that cannot be decoded are quarantined.
     """
     messages = stash(decode_messages(archive.where(F.col("feed") == feed)))
-    nb_new = warehouse.quarantine.messages.append_absent(undecodable_messages(messages))
-    log.info("Quarantined %d archived messages of the %s feed", nb_new, feed)
+    _quarantine(messages, warehouse)
     return _FLATTEN[feed](message_entities(messages), snapshot="message_id").drop("record_id")
+
+
+def unpack_archive(archive: DataFrame, input_dir: str, warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
+    """Add the entities of binary messages to the feed tables of an input folder, unless they are there."""
+    spark = archive.sparkSession
+    with staged(decode_messages(archive)) as messages, prunable_timestamps(spark):
+        _quarantine(messages, warehouse)
+        entities = as_feed_rows(message_entities(messages), settings)
+        for rules in FEEDS:
+            path = f"{input_dir}/{rules.table}.parquet"
+            filesystem.make_folder(spark, path)
+            rows = entities.where(F.col("feed") == rules.name)
+            stored = within_time_of(read_table(spark, input_dir, rules.table), rows, "run_ts")
+            rows.join(stored, "record_id", "left_anti").select(*stored.columns).write.mode("append").parquet(path)

@@ -1,6 +1,7 @@
 """Decoding, flattening and checking the live feeds."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,12 +58,19 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine_entities(warehouse, read_table(spark, data_dir, rules.table), rules)
         return feed_quality.missing_fields(warehouse.quarantine.entities[rules.name].read(), rules)
 
-    return union_all(side_by_side(spark, [lambda rules=rules: set_aside(rules) for rules in FEEDS]))
+    return union_all(side_by_side(spark, [partial(set_aside, rules) for rules in FEEDS]))
 
 
-def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each snapshot would pass strict validation, and its counts of tolerated gaps."""
-    return union_all(feed_quality.snapshot_quality(read_table(spark, data_dir, rules.table), rules) for rules in FEEDS)
+def feed_quality_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Whether each snapshot would pass strict validation, and its counts of tolerated gaps.
+
+    With `strict`, a missing required field raises an error that names it.
+    """
+    feeds = [(read_table(spark, data_dir, rules.table), rules) for rules in FEEDS]
+    if strict:
+        for feed, rules in feeds:
+            feed_quality.require_complete(feed, rules)
+    return union_all(feed_quality.snapshot_quality(feed, rules) for feed, rules in feeds)
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return regularity.headway_summary(regularity.headways(TransitData(spark, data_dir).events))
 
 
+def route_excess_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer than planned passengers wait for each route, because its gaps are uneven."""
+    return regularity.waiting_times(regularity.headways(TransitData(spark, data_dir).events))
+
+
 def segment_ride_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real against planned time between neighbouring stops, to find where time is lost."""
     data = TransitData(spark, data_dir)

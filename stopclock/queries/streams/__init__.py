@@ -28,7 +28,7 @@ def stream_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live vehicle reports, without redelivered rows and snapshots served twice."""
-    return _drain(vehicles.DistinctReports, spark, data_dir).drop("xtr_ts")
+    return _drain(vehicles.DistinctReports, spark, data_dir).drop("filed_at")
 
 
 def stream_vehicle_latest(spark: SparkSession, data_dir: str) -> DataFrame:

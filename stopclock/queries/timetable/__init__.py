@@ -29,6 +29,18 @@ def scheduled_service_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.planned_service(data.table("trips"), data.calls, data.service_days)
 
 
+def peak_vehicle_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least number of vehicles that each route's timetable needs on each date, and when it needs them."""
+    data = TransitData(spark, data_dir)
+    return service.peak_vehicles(data.table("trips"), data.calls, data.service_days)
+
+
+def route_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each route's daily trips have positions and predictions, to tell how far its figures hold."""
+    data = TransitData(spark, data_dir)
+    return service.feed_coverage(data.records, data.table("trips"))
+
+
 def missed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned trips that never showed up in the feeds, and trips that ran without being planned."""
     data = TransitData(spark, data_dir)

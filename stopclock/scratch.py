@@ -6,8 +6,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stopclock.filesystem import OwnFolder
@@ -53,14 +54,26 @@ def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
+@functools.cache
+def _stash_folder(spark: SparkSession) -> OwnFolder:
+    folder = new_folder(spark, "stash")
+
+    @atexit.register
+    def remove_while_the_jvm_is_up() -> None:
+        with suppress(Py4JError, OSError):
+            folder.remove()
+
+    return folder
+
+
 def stash(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
-    """Cut lineage by way of Parquet files on shared storage.
+    """Cut lineage by way of Parquet files on shared storage, which last until the program ends.
 
     Unlike a checkpoint, the result is read by column and has a measured size, so Spark broadcasts
     it in a join exactly when it is small.
     """
     spark = rows.sparkSession
-    path = f"{folder.path if folder else shared_root(spark)}/stash-{uuid.uuid4().hex}"
+    path = f"{(folder or _stash_folder(spark)).path}/{uuid.uuid4().hex}"
     with prunable_timestamps(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -81,14 +94,3 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """A `stash` that is dropped when the block ends."""
     with workspace(rows.sparkSession) as save:
         yield save(rows)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors during the block; lost parts are computed again from their source."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources import schemas, wire
 
 # The decoder travels with its tasks, so executors need no installed copy of this package.
@@ -32,6 +33,9 @@ _VEHICLE = {
 _ENTITY = {1: ("entity_id", pa.string()), 3: ("trip_update", _TRIP_UPDATE), 4: ("vehicle", _VEHICLE)}
 FEED_MESSAGE = {1: ("header", {3: ("timestamp", pa.int64())}), 2: ("entities", [_ENTITY])}
 
+# A message is at most 2 GiB and an entity at least two bytes.
+_MAX_ENTITIES = 2**30
+
 _ENVELOPE = ["message_id", "fetched_at", "agency_id", "feed"]
 _DECODED = f"""{schemas.INPUTS["feed_archive"]}, malformed boolean, header_timestamp bigint,
     entities array<struct<
@@ -79,3 +83,20 @@ def message_entities(decoded: DataFrame) -> DataFrame:
     )
     entities = listed.select(*_ENVELOPE, "header_timestamp", "record_id", "entity.*")
     return entities.where("entity_id IS NOT NULL")
+
+
+def as_feed_rows(entities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give `message_entities` the columns of the feed tables, so that any job can start from messages.
+
+    A message belongs to the run nearest its fetch, and message ids must rise with time. Operators
+    number their entities independently, so the operator becomes part of the entity's name.
+    """
+    period = settings.frequency_min * 60
+    return entities.withColumns(
+        {
+            "record_id": F.col("message_id") * _MAX_ENTITIES + F.col("record_id"),
+            "run_ts": F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / period + 0.5) * period),
+            "received_at": F.col("fetched_at"),
+            "entity_id": F.concat_ws("/", F.url_encode("agency_id"), "entity_id"),
+        }
+    )

@@ -168,14 +168,17 @@ class DayTable(_Table):
         self.recover()
         return self._write(rows, self.path)
 
-    def append_absent(self, rows: DataFrame, extent: DataFrame | None = None) -> int:
-        """Add the rows whose key is not stored yet, and return their number.
+    def absent(self, rows: DataFrame, extent: DataFrame | None = None) -> DataFrame:
+        """The rows whose key is not stored.
 
         `extent` spares an evaluation of costly rows: any frame that covers their `dated_by` values.
         """
         self.recover()
-        stored = self.read_around(rows if extent is None else extent)
-        return self._write(without_key_in(rows, stored, self.key), self.path)
+        return without_key_in(rows, self.read_around(rows if extent is None else extent), self.key)
+
+    def append_absent(self, rows: DataFrame, extent: DataFrame | None = None) -> int:
+        """Add the `absent` rows, which must not share a key, and return their number."""
+        return self._write(self.absent(rows, extent), self.path)
 
     def merge(self, scope: DataFrame, rows: DataFrame) -> None:
         """Insert, update and delete until the stored rows in `scope` equal `rows`."""

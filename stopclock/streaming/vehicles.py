@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.functions.clock import from_epoch, instant_at
 from stopclock.operators import fleet
 from stopclock.operators.feed_quality import VEHICLE_RULES
 from stopclock.operators.feeds import vehicle_reports
@@ -22,12 +23,13 @@ class DistinctReports(StreamJob):
 
     def declare_tables(self) -> None:
         schema = """xtr_timestamp bigint, vehicle_id string, vehicle_timestamp bigint, trip_id string,
-            stop_id string, latitude double, longitude double, xtr_ts timestamp"""
-        self.output = self.day_table("reports", schema, self.report, "xtr_ts")
+            stop_id string, latitude double, longitude double, filed_at timestamp"""
+        self.output = self.day_table("reports", schema, self.report, "filed_at")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reports = vehicle_reports(stream).dropna(subset=["xtr_timestamp", "vehicle_id"])
-        return reports.select(*self.report, F.timestamp_seconds("xtr_timestamp").alias("xtr_ts"))
+        filed_at = F.coalesce(from_epoch("xtr_timestamp"), instant_at(0))
+        return reports.select(*self.report, filed_at.alias("filed_at"))
 
     def process(self, batch: DataFrame) -> None:
         self.output.append_absent(batch.distinct(), extent=batch)

@@ -64,6 +64,20 @@ def test_the_last_snapshot_is_the_last_one_with_facts(spark, inputs):
     assert tuples(kpis.kpi_on_time_gauge(spark, folder)) == [(1, 1, 0)]
 
 
+def test_epochs_in_the_wrong_unit_do_not_stop_a_load(spark, inputs, tmp_path):
+    millis, nanos = epoch(RUN) * 10**3, epoch(RUN) * 10**9
+    folder = inputs(
+        **one_line(),
+        vehicle_feed=[position(1, RUN, "C", fix=nanos), position(2, RUN, "C", entity="2", fix=millis)],
+        update_feed=[update(1, RUN, [(3, "C", nanos)])],
+    )
+    data, warehouse = TransitData(spark, folder), Warehouse(spark, str(tmp_path))
+    assert [FactLoader(warehouse, data.timetable).load(data) for _ in range(2)] == [1, 0]
+    assert tuples(warehouse.facts.read(), "unix_seconds(vehicle_ts)", "arrival_on_time_status") == [(millis, -1)]
+    assert tuples(warehouse.dim_time.read(), "unix_seconds(event_ts)") == [(epoch(RUN),), (millis,)]
+    assert tuples(warehouse.quarantine.candidates.read(), "record_id", "reasons") == [(1, ["null_vehicle_ts"])]
+
+
 def test_options_for_loops_and_untyped_stops(spark, inputs):
     folder = inputs(
         stops=[{"stop_id": "A"}], stop_times=[call("T", 1, "A"), call("T", 5, "A")], vehicle_feed=[position(1, RUN)]

@@ -7,13 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stopclock.cli import main
 from stopclock.plans.archive import decode_archive
+from stopclock.plans.views import TransitData
 from stopclock.plans.warehouse import Warehouse
 from stopclock.queries import feeds
 from stopclock.sources import wire
 from stopclock.sources.feed_messages import FEED_MESSAGE
 from stopclock.sources.inputs import read_table
-from tests.builders import frame, paris, position, tuples, update
+from tests.builders import epoch, frame, one_line, paris, position, tuples, update
 
 UNKNOWN_FIELDS = b"\x78\x96\x01" + b"\x71" + bytes(8) + b"\x6a\x02\xff\xff" + b"\x65" + bytes(4) + b"\x5b\x08\x01\x5c"
 
@@ -130,6 +132,26 @@ def test_update_messages_keep_the_last_listing_of_each_call(spark, inputs):
     assert tuples(calls) == [(7, "1", "T", "09", "A", 0, 10, 10, 5), (7, "1", "T", "09", "B", 1, None, None, 5)]
 
 
+def test_facts_can_start_from_binary_messages(spark, inputs, tmp_path):
+    run = "2025-10-21 08:00"
+    messages = [
+        ("07:59:58", "OP", "vehicle", position(1, run, "C")),
+        ("08:00:03", "OTHER", "vehicle", position(1, run, "C", vehicle="008")),
+        ("08:00:40", "OP", "update", update(1, run, [(3, "C", epoch("2025-10-21 08:23"))])),
+    ]
+    archive = [
+        (n, paris(f"2025-10-21 {time}"), agency, feed, encode({"header": {"timestamp": epoch(run)}, "entities": [row]}))
+        for n, (time, agency, feed, row) in enumerate(messages)
+    ]
+    folder = inputs(**one_line(), feed_archive=archive)
+    for _ in range(2):
+        assert main(["decode", f"--input={folder}", f"--warehouse={tmp_path}"]) == 0
+
+    data = TransitData(spark, folder)
+    assert data.records.count() == 3
+    assert tuples(data.facts, "vehicle_id", "arrival_time_offset") == [("007", 180), ("008", 180)]
+
+
 def test_the_sample_archive_names_trips_of_the_timetable(spark, sample_dir):
     positions = feeds.decode_vehicle_messages(spark, sample_dir)
     known = positions.join(read_table(spark, sample_dir, "trips"), "trip_id", "left_semi")

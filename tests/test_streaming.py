@@ -21,7 +21,7 @@ JOBS = [
     (updates.DelayAlerts, "stream_delay_alerts", []),
     (updates.RouteWindows, "stream_route_delay_windows", []),
     (updates.LateRecords, "stream_late_records", []),
-    (vehicles.DistinctReports, "stream_dedup", ["xtr_ts"]),
+    (vehicles.DistinctReports, "stream_dedup", ["filed_at"]),
     (vehicles.LatestPositions, "stream_vehicle_latest", []),
     (vehicles.DutySessions, "stream_vehicle_sessions", []),
 ]
