@@ -62,7 +62,8 @@ class ArrivalCorrection:
         spark, rows, effects = revised.sparkSession, _with_features(revised, settings), {}
         for name, features in _EFFECTS.items():
             median = "percentile_approx(final_offset - predicted_offset, 0.5, 200)"
-            effect = rows.groupBy(*features).agg(F.expr(f"{median} * count(*) / (count(*) + {_SHRINKAGE[name]}) AS seconds"))
+            weight = f"count(*) / (count(*) + {_SHRINKAGE[name]})"
+            effect = rows.groupBy(*features).agg(F.expr(f"{median} * {weight} AS seconds"))
             effect.write.parquet(f"{folder}/{name}")
             effects[name] = spark.read.schema(effect.schema).parquet(f"{folder}/{name}")
             rows = _add_effect(rows, effects[name], features)

@@ -53,7 +53,8 @@ def _with_features(journeys: DataFrame, history: DataFrame, leave_own_out: bool)
         total, count = f"coalesce(lateness - {own_sum}, 0)", f"coalesce(nb_journeys - {own_count}, 0)"
         prior = f"{wider}_mean" if wider else 0
         mean = F.expr(f"({total} + {_PRIOR_JOURNEYS} * {prior}) / ({count} + {_PRIOR_JOURNEYS})")
-        rows = rows.join(history, F.expr(f"group = {key}"), "left").withColumn(f"{name}_mean", mean).drop(*history.columns)
+        rows = rows.join(history, F.expr(f"group = {key}"), "left")
+        rows = rows.withColumn(f"{name}_mean", mean).drop(*history.columns)
     features = F.array(
         F.expr("trip_mean - network_mean"),
         F.expr("hour_mean - network_mean"),
@@ -82,8 +83,10 @@ class LateRisk:
         examples = _with_features(journeys, history, leave_own_out=True).select("ended_late", "features")
         # One late and one punctual pseudo-journey keep the fit defined on any history, even none.
         prior = spark.range(2, numPartitions=1).selectExpr("id = 1", "array(0D, 0D, 0D)")
-        training = examples.union(prior).select(F.expr("double(ended_late)"), array_to_vector(F.col("features")))
-        fitted = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4).fit(checkpoint(training.toDF("label", "features")))
+        training = examples.union(prior).select(
+            F.col("ended_late").cast("double").alias("label"), array_to_vector(F.col("features")).alias("features")
+        )
+        fitted = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4).fit(checkpoint(training))
 
         model = cls(history, fitted.intercept, fitted.coefficients.toArray().tolist())
         coefficients = F.lit(model.intercept).alias("intercept"), F.lit(model.weights).alias("weights")

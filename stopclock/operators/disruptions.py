@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import time_slot
 from stopclock.functions.geo import great_circle_m, is_usable, point
-from stopclock.operators.delays import JOURNEY
+from stopclock.operators.delays import EVENT_KEY, JOURNEY
 from stopclock.operators.dimensions import with_station
 from stopclock.operators.graph import connected_components
 from stopclock.operators.keys import first_per
@@ -20,10 +20,10 @@ def unusual_delays(events: DataFrame, min_excess_seconds: int = 300, min_spreads
     is more. A stop that is always slow is thus no disruption.
     """
     place = ["route_id", "stop_id"]
-    arrivals = stash(
-        events.select(*JOURNEY, *place, "stop_sequence", "scheduled_arrival_time", "real_arrival_time", "arrival_time_offset")
-    )
-    usual = exact_quantiles(arrivals, place, "arrival_time_offset", {"q1": 0.25, "median": 0.5, "q3": 0.75}, "nb_events")
+    times = ["scheduled_arrival_time", "real_arrival_time"]
+    arrivals = stash(events.select(*EVENT_KEY, *place, *times, "arrival_time_offset"))
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    usual = exact_quantiles(arrivals, place, "arrival_time_offset", quartiles, count_as="nb_events")
     return (
         arrivals.join(usual, place)
         .withColumn("excess", F.expr("arrival_time_offset - median"))
@@ -59,10 +59,11 @@ def find_disruptions(
     grouped = located.join(connected_components(edges), "node")
 
     due_first = ["scheduled_arrival_time", F.desc("excess"), "trip_id", "stop_sequence"]
+    described = ["station_id", "stop_id", "route_id", "trip_id", "stop_lat", "stop_lon"]
     origins = first_per(grouped, ["component"], due_first).selectExpr(
         "component",
         "concat_ws('@', station_id, unix_seconds(scheduled_arrival_time)) AS episode_id",
-        *(f"{name} AS origin_{name}" for name in ("station_id", "stop_id", "route_id", "trip_id", "stop_lat", "stop_lon")),
+        *(f"{name} AS origin_{name}" for name in described),
     )
     distance = great_circle_m(point("origin_stop_lat", "origin_stop_lon"), point("stop_lat", "stop_lon"))
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stopclock.functions import labels_where
 from stopclock.functions.clock import from_epoch, service_date
 from stopclock.operators.delays import OUTCOME, SCHEDULED_TIMES, SIDES, with_outcome
-from stopclock.operators.dimensions import FACT_TIMES, conform_routes, flag_members
+from stopclock.operators.dimensions import conform_routes, flag_members
 from stopclock.operators.keys import any_null, first_per, union_all
 from stopclock.operators.matching import REMAINING_STOP_COLUMNS, reconciliation, remaining_stops, with_predictions
 from stopclock.settings import DEFAULTS, Settings
@@ -26,15 +26,17 @@ FOREIGN_KEYS = (
     ("stop_id", "dim_stop", "id"),
 )
 
-# What keeps a candidate out of the table: a null in a required column, or an id that its dimension lacks.
-_REQUIRED = [*FACT_TIMES, *SCHEDULED_TIMES, "stop_id"]
-_MUST_RESOLVE = ["trip_id", "current_stop_id", "stop_id"]
-
-_REJECTIONS = {
-    **{f"null_{column}": f"{column} IS NULL" for column in _REQUIRED},
-    **{f"fk_{column}": f"{column} IS NOT NULL AND known_{column} IS NULL" for column in _MUST_RESOLVE},
+# The rules that keep a candidate out of the table, each with the condition that breaks it.
+_TIMETABLE_RULES = {
+    "null_scheduled_arrival_time": "arrival_seconds IS NULL",
+    "null_scheduled_departure_time": "departure_seconds IS NULL",
+    "null_stop_id": "stop_id IS NULL",
+    "fk_trip_id": "known_trip IS NULL",
+    "fk_current_stop_id": "known_current_stop IS NULL",
+    "fk_stop_id": "stop_id IS NOT NULL AND known_stop IS NULL",
 }
-_IS_REJECTED = " OR ".join(f"({condition})" for condition in _REJECTIONS.values())
+_RULES = {"null_xtr_ts": "xtr_ts IS NULL", "null_vehicle_ts": "vehicle_ts IS NULL", **_TIMETABLE_RULES}
+_EVIDENCE = ["arrival_seconds", "departure_seconds", "known_trip", "known_current_stop", "known_stop"]
 
 
 @dataclass(frozen=True)
@@ -50,26 +52,26 @@ class Timetable:
 def checked_candidates(
     positions: DataFrame, timetable: Timetable, settings: Settings = DEFAULTS, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """The stops ahead of each position, with `is_rejected` and the lookups that decide it.
+    """The stops ahead of each position, with `is_rejected` and the columns that decide it.
 
     Dimensions are looked up for positions and calls, before the join multiplies the two.
     """
-    calls = flag_members(timetable.calls, "stop_id", timetable.dim_stop, "known_stop_id")
-    calls = flag_members(calls, "trip_id", timetable.dim_trip, "known_trip_id")
-    positions = flag_members(positions, "stop_id", timetable.dim_stop, "known_current_stop_id")
-    lookups = [f"known_{column}" for column in _MUST_RESOLVE]
-    candidates = remaining_stops(positions, calls, settings, [*lookups, *carry])
-    return candidates.withColumn("is_rejected", F.expr(_IS_REJECTED))
+    calls = flag_members(timetable.calls, "stop_id", timetable.dim_stop, "known_stop")
+    calls = flag_members(calls, "trip_id", timetable.dim_trip, "known_trip")
+    positions = flag_members(positions, "stop_id", timetable.dim_stop, "known_current_stop")
+    is_rejected = F.expr(" OR ".join(f"({condition})" for condition in _RULES.values()))
+    return remaining_stops(positions, calls, settings, [*_EVIDENCE, *carry]).withColumn("is_rejected", is_rejected)
 
 
 def rejected_candidates(candidates: DataFrame) -> DataFrame:
     """The `checked_candidates` that cannot be stored, with all their `reasons`."""
-    reasons = labels_where({rule: F.expr(condition) for rule, condition in _REJECTIONS.items()})
+    reasons = labels_where({rule: F.expr(condition) for rule, condition in _RULES.items()})
     return candidates.where("is_rejected").select(*REMAINING_STOP_COLUMNS, reasons.alias("reasons"))
 
 
 def _first_servings(positions: DataFrame) -> DataFrame:
-    timed = positions.where(from_epoch("vehicle_timestamp").isNotNull())
+    """Of the positions that would give the same fact keys, the one that came first."""
+    timed = positions.where(from_epoch("xtr_timestamp").isNotNull() & from_epoch("vehicle_timestamp").isNotNull())
     return first_per(timed, ["xtr_timestamp", "vehicle_id", "trip_id", "stop_id"], ["run_ts", "record_id"])
 
 
@@ -77,20 +79,21 @@ def accepted_candidates(positions: DataFrame, timetable: Timetable, settings: Se
     """One storable candidate per fact key, from the first run that served its snapshot.
 
     Candidates of one key share their calls and so their fate. The winner is therefore chosen among
-    positions, and the foreign keys are checked on calls, both of which are many times fewer.
+    positions, and foreign keys are checked on calls, both of which are many times fewer.
     """
+    calls = timetable.calls.join(timetable.dim_trip.selectExpr("id AS trip_id"), "trip_id", "left_semi")
+    calls = calls.join(timetable.dim_stop.selectExpr("id AS stop_id"), "stop_id", "left_semi")
     winners = conform_routes(_first_servings(positions), timetable.dim_route)
-    calls = timetable.calls
-    for column, dimension in (("trip_id", timetable.dim_trip), ("stop_id", timetable.dim_stop)):
-        calls = calls.join(dimension.selectExpr(f"id AS {column}"), column, "left_semi")
-    return remaining_stops(winners, calls, settings).where(~any_null(_REQUIRED))
+    clock_times = ["arrival_seconds", "departure_seconds"]
+    candidates = remaining_stops(winners, calls, settings, clock_times)
+    # An untimed call can be a vehicle's current stop, so it drops out only as a stop ahead.
+    return candidates.where(~any_null(clock_times)).drop(*clock_times)
 
 
 def fact_rows(accepted: DataFrame, updates: DataFrame) -> DataFrame:
     """Complete the `accepted_candidates`. A vehicle without a prediction follows the timetable."""
     expected = {
-        f"{side}_time": F.expr(f"if(has_update, {side}_time, unix_seconds(scheduled_{side}_time))")
-        for side in SIDES
+        f"{side}_time": F.expr(f"if(has_update, {side}_time, unix_seconds(scheduled_{side}_time))") for side in SIDES
     }
     return with_outcome(with_predictions(accepted, updates).withColumns(expected)).select(
         "vehicle_id",
@@ -136,16 +139,14 @@ def constraint_report(candidates: DataFrame, routes: DataFrame) -> DataFrame:
 
     Unknown routes are reported too, although a load maps them to the Unknown member.
     """
-    about_the_feed = [f"null_{column}" for column in FACT_TIMES]
-    conditions = {rule: condition for rule, condition in _REJECTIONS.items() if rule not in about_the_feed}
-    rules = [*conditions, "fk_route_id"]
     per_route = candidates.groupBy("service_date", "route_id").agg(
         F.count("*").alias("nb_checked"),
-        *(F.expr(f"count_if({condition})").alias(rule) for rule, condition in conditions.items()),
+        *(F.expr(f"count_if({condition})").alias(rule) for rule, condition in _TIMETABLE_RULES.items()),
     )
-    flagged = flag_members(per_route, "route_id", routes.selectExpr("route_id AS id"), "known_route")
+    rules = [*_TIMETABLE_RULES, "fk_route_id"]
     return (
-        flagged.withColumn("fk_route_id", F.expr("if(known_route, 0, nb_checked)"))
+        flag_members(per_route, "route_id", routes.selectExpr("route_id AS id"), "known_route")
+        .withColumn("fk_route_id", F.expr("if(known_route, 0, nb_checked)"))
         .groupBy("service_date")
         .agg(*(F.sum(name).alias(name) for name in ("nb_checked", *rules)))
         .unpivot(["service_date", "nb_checked"], rules, "rule_name", "nb_violations")

@@ -50,12 +50,14 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     A node without outgoing links passes its score evenly to all nodes.
     """
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    flows = links.join(outflow, "source").selectExpr("source", "target", "weight / outflow AS share", "false AS is_sink")
+    flows = links.join(outflow, "source").selectExpr("source", "target", "weight / outflow AS share")
     # A link without weight from each node to itself keeps those in play that receive nothing.
-    anchors = nodes.toDF("source").join(outflow, "source", "left").selectExpr(
-        "source", "source AS target", "0D AS share", "outflow IS NULL AS is_sink"
+    anchors = (
+        nodes.toDF("source")
+        .join(outflow, "source", "left")
+        .selectExpr("source", "source AS target", "0D AS share", "outflow IS NULL AS is_sink")
     )
-    transitions = stash(flows.unionByName(anchors))
+    transitions = stash(flows.unionByName(anchors, allowMissingColumns=True))
     nb_nodes, nb_sinks = transitions.agg(F.count_if(F.col("share") == 0), F.count_if("is_sink")).first()
     even = 1 / max(nb_nodes, 1)
 
@@ -63,8 +65,11 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     in_sinks = nb_sinks * even
     for _ in range(iterations):
         base = (1 - damping + damping * in_sinks) * even
-        received = transitions.join(scores, "source").groupBy("target").agg(
-            F.expr(f"{base!r}D + {damping!r}D * sum(score * share) AS score"), F.expr("max(is_sink) AS is_sink")
+        score = base + damping * F.sum(F.expr("score * share"))
+        received = (
+            transitions.join(scores, "source")
+            .groupBy("target")
+            .agg(score.alias("score"), F.max("is_sink").alias("is_sink"))
         )
         received, totals = checkpoint_measuring(received, in_sinks=F.expr("sum(if(is_sink, score, 0))"))
         scores, in_sinks = received.selectExpr("target AS source", "score"), totals["in_sinks"] or 0.0

@@ -14,9 +14,9 @@ class ConstraintError(ValueError):
     """Rows break a primary key, not-null or foreign key rule."""
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same column names."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
+def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
+    """All rows of one or more frames, with their columns matched by name."""
+    return reduce(lambda first, second: first.unionByName(second, allow_missing_columns), frames)
 
 
 def top_per(

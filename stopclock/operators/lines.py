@@ -29,7 +29,8 @@ def shape_segments(shapes: DataFrame) -> DataFrame:
 def measured_segments(shapes: DataFrame) -> DataFrame:
     """The `shape_segments` with their `length_m`, and the metres of line before them as `start_m`."""
     length = great_circle_m(point("from_lat", "from_lon"), point("to_lat", "to_lon"))
-    return _along_shape(shapes).annotate(shape_segments(shapes).withColumn("length_m", length), start_m=sum_before("length_m"))
+    segments = shape_segments(shapes).withColumn("length_m", length)
+    return _along_shape(shapes).annotate(segments, start_m=sum_before("length_m"))
 
 
 def on_segment() -> Projection:
@@ -37,33 +38,46 @@ def on_segment() -> Projection:
     return project_on_segment(point("latitude", "longitude"), point("from_lat", "from_lon"), point("to_lat", "to_lon"))
 
 
+def _cell(degrees: Column) -> Column:
+    return F.floor(degrees / _CELL_DEGREES)
+
+
 def _by_cell(segments: DataFrame, margin_m: float) -> DataFrame:
     """Each segment in every grid cell that comes within the margin of it, possibly more than once.
 
     A segment is walked in steps of one cell, so its cells grow with its length and not its area.
     """
-    nb_steps = f"greatest(ceil(greatest(abs(to_lat - from_lat), abs(to_lon - from_lon)) / {_CELL_DEGREES}), 1)"
-    lat_margin = f"{margin_m / METRES_PER_DEGREE}D"
-    narrowest = f"cos(radians(least(abs(from_lat + (to_lat - from_lat) * step / nb_steps) + {_CELL_DEGREES} + {lat_margin}, 90)))"
-    steps = segments.selectExpr("*", f"{nb_steps} AS nb_steps").selectExpr("*", "explode(sequence(0, nb_steps - 1)) AS step")
-    for axis, margin in (("lat", lat_margin), ("lon", f"least({lat_margin} / {narrowest}, 360)")):
-        ends = ", ".join(f"from_{axis} + (to_{axis} - from_{axis}) * {step} / nb_steps" for step in ("step", "(step + 1)"))
-        first, last = f"least({ends}) - {margin}", f"greatest({ends}) + {margin}"
-        cells = f"sequence(floor(({first}) / {_CELL_DEGREES}), floor(({last}) / {_CELL_DEGREES}))"
-        steps = steps.selectExpr("*", f"explode({cells}) AS {axis}_cell")
-    return steps.drop("step", "nb_steps")
 
+    def step_ends(axis: str) -> list[Column]:
+        return [F.expr(f"from_{axis} + (to_{axis} - from_{axis}) * (step + {end}) / nb_steps") for end in (0, 1)]
 
-def join_near(points: DataFrame, segments: DataFrame, within_m: float, how: str = "inner") -> DataFrame:
-    """Join points with the segments of their shape that are at most `within_m` away, through a grid."""
+    def cells(axis: str, margin: Column | float) -> Column:
+        ends = step_ends(axis)
+        return F.explode(F.sequence(_cell(F.least(*ends) - margin), _cell(F.greatest(*ends) + margin)))
 
-    def cell(degrees: str) -> Column:
-        return F.expr(f"floor({degrees} / {_CELL_DEGREES})")
+    lat_margin = margin_m / METRES_PER_DEGREE
+    nearest_the_pole = F.least(F.abs(step_ends("lat")[0]) + _CELL_DEGREES + lat_margin, F.lit(90))
+    lon_margin = F.least(lat_margin / F.cos(F.radians(nearest_the_pole)), F.lit(360))
+    return (
+        segments.withColumn("nb_steps", _cell(F.expr("greatest(abs(to_lat - from_lat), abs(to_lon - from_lon))")) + 1)
+        .withColumn("step", F.expr("explode(sequence(0, nb_steps - 1))"))
+        .withColumn("lat_cell", cells("lat", lat_margin))
+        .withColumn("lon_cell", cells("lon", lon_margin))
+        .drop("step", "nb_steps")
+    )
 
-    in_cell = (F.col("lat_cell") == cell("latitude")) & (F.col("lon_cell") == cell("longitude"))
+
+def join_near(points: DataFrame, segments: DataFrame, within_m: float, how: str = "inner") -> DataFrame:
+    """Join points with the segments of their shape that are at most `within_m` away, through a grid.
+
+    Segments with an unusable end are near nothing.
+    """
+    usable = segments.where(is_usable(point("from_lat", "from_lon")) & is_usable(point("to_lat", "to_lon")))
+    index = _by_cell(usable, within_m).withColumnRenamed("shape_id", "line_id")
+    in_cell = (F.col("lat_cell") == _cell(F.col("latitude"))) & (F.col("lon_cell") == _cell(F.col("longitude")))
     is_near = F.expr("line_id = shape_id") & in_cell & (on_segment().distance_m <= within_m)
-    index = _by_cell(segments, within_m).withColumnRenamed("shape_id", "line_id")
-    return points.join(index, is_near, how).drop("line_id", "lat_cell", "lon_cell")
+    # Spark would size the index by its segments, which are many times fewer, and might broadcast it.
+    return points.join(index.hint("merge"), is_near, how).drop("line_id", "lat_cell", "lon_cell")
 
 
 def off_route(positions: DataFrame, trips: DataFrame, shapes: DataFrame, beyond_m: float = ON_LINE_M) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import from_epoch, service_date
 from stopclock.operators.delays import CALL, OUTCOME, SCHEDULED_TIMES, with_outcome, with_scheduled_times
-from stopclock.operators.keys import any_null, first_per, last_per
+from stopclock.operators.keys import any_null, first_per
 from stopclock.settings import DEFAULTS, Settings
 
 RUN_CALL = ["run_ts", *CALL]
@@ -82,8 +82,10 @@ def with_predictions(stops_ahead: DataFrame, updates: DataFrame) -> DataFrame:
 
     The updates need no timetable of their own: a call and a run settle the scheduled times.
     """
-    predictions = last_per(updates, RUN_CALL, ["record_id"]).selectExpr(
-        *RUN_CALL, "arrival_time", "departure_time", "true AS has_update"
+    predictions = updates.groupBy(*RUN_CALL).agg(
+        F.max_by("arrival_time", "record_id").alias("arrival_time"),
+        F.max_by("departure_time", "record_id").alias("departure_time"),
+        F.lit(True).alias("has_update"),
     )
     return stops_ahead.join(_never_broadcast(predictions), RUN_CALL, "left")
 

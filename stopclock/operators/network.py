@@ -59,8 +59,10 @@ def fewest_rides(calls: DataFrame, origin: DataFrame) -> DataFrame:
     """The least number of rides from the origin to each station that can be reached."""
 
     def ride_once(reached: DataFrame) -> DataFrame:
-        boardings = calls.join(reached, "station_id").groupBy("trip_id").agg(
-            F.min("stop_sequence").alias("boarded_at"), F.expr("min(nb_rides) + 1 AS nb_rides")
+        boardings = (
+            calls.join(reached, "station_id")
+            .groupBy("trip_id")
+            .agg(F.min("stop_sequence").alias("boarded_at"), F.expr("min(nb_rides) + 1 AS nb_rides"))
         )
         return calls.join(boardings, "trip_id").where("stop_sequence > boarded_at").select("station_id", "nb_rides")
 

@@ -1,6 +1,6 @@
 """Punctuality of routes and stops, from the observed arrivals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.punctuality import LATE, NEARLY_ON_TIME, ON_TIME
@@ -97,19 +97,33 @@ def delay_drift(events: DataFrame) -> DataFrame:
     )
     moments = points.groupBy(*JOURNEY, "route_id").agg(
         F.count("*").alias("n"),
-        *(F.expr(f"{measure}({axis}) AS {measure}_{axis}") for measure in ("min", "avg", "max") for axis in "xy"),
-        *(F.expr(f"regr_s{axes}(y, x) AS s{axes}") for axes in ("xx", "xy", "yy")),
+        F.min("x").alias("min_x"),
+        F.avg("x").alias("avg_x"),
+        F.max("x").alias("max_x"),
+        F.min("y").alias("min_y"),
+        F.avg("y").alias("avg_y"),
+        F.max("y").alias("max_y"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_syy("y", "x").alias("syy"),
     )
+
+    def pooled_scatter(a: str, b: str) -> Column:
+        """The scatter within journeys plus that between them."""
+        between = f"sum(n * avg_{a} * avg_{b}) - sum(n * avg_{a}) * sum(n * avg_{b}) / sum(n)"
+        return F.expr(f"sum(s{a}{b}) + ({between}) AS s{a}{b}")
+
     start = F.min("min_x").over(Window.partitionBy(*JOURNEY))
     shifted = moments.withColumns({name: F.col(name) - start for name in ("min_x", "avg_x", "max_x")})
     pooled = shifted.groupBy("route_id").agg(
         F.sum("n").alias("nb_events"),
-        *(F.expr(f"sum(n * avg_{axis}) / sum(n) AS mean_{axis}") for axis in "xy"),
-        *(F.expr(f"min(min_{axis}) < max(max_{axis}) AS {axis}_varies") for axis in "xy"),
-        *(
-            F.expr(f"sum(s{a}{b} + n * avg_{a} * avg_{b}) - sum(n * avg_{a}) * sum(n * avg_{b}) / sum(n) AS s{a}{b}")
-            for a, b in ("xx", "xy", "yy")
-        ),
+        F.expr("sum(n * avg_x) / sum(n) AS mean_x"),
+        F.expr("sum(n * avg_y) / sum(n) AS mean_y"),
+        F.expr("min(min_x) < max(max_x) AS x_varies"),
+        F.expr("min(min_y) < max(max_y) AS y_varies"),
+        pooled_scatter("x", "x"),
+        pooled_scatter("x", "y"),
+        pooled_scatter("y", "y"),
     )
     return pooled.withColumn("per_second", F.expr("if(x_varies, try_divide(sxy, sxx), NULL)")).selectExpr(
         "route_id",

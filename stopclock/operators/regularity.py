@@ -117,7 +117,8 @@ def segment_times(observed_rides: DataFrame) -> DataFrame:
 
 def carried_delays(events: DataFrame, positions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each journey next to the same vehicle's previous one: the delay it came in with and left with."""
-    journeys = _arrivals(events).groupBy(*JOURNEY).agg(
+    arrivals = _arrivals(events)
+    journeys = arrivals.groupBy(*JOURNEY).agg(
         F.expr("min_by(planned, stop_sequence) AS planned_start"),
         F.expr("max_by(planned, stop_sequence) AS planned_end"),
         F.expr("min_by(real - planned, stop_sequence) AS starting_offset"),

@@ -8,9 +8,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stopclock.functions.clock import scheduled_instant, service_date
+from stopclock.functions.clock import from_epoch, minutes_between, scheduled_instant, service_date
 from stopclock.functions.geo import is_usable, point
-from stopclock.operators.delays import JOURNEY
+from stopclock.operators.delays import CALL, JOURNEY
 from stopclock.operators.keys import first_per, last_per
 from stopclock.operators.lines import ON_LINE_M, join_near, measured_segments, on_segment
 from stopclock.operators.timetable import trip_spans
@@ -96,7 +96,7 @@ def _expected_m(seconds_under_way: Column) -> Column:
 
 
 def _placed_calls(calls: DataFrame, stops: DataFrame, lines: DataFrame, segments: DataFrame) -> DataFrame:
-    timed = calls.selectExpr("trip_id", "stop_sequence", "stop_id", "coalesce(arrival_seconds, departure_seconds) AS due")
+    timed = calls.selectExpr(*CALL, "coalesce(arrival_seconds, departure_seconds) AS due")
     places = stops.selectExpr("stop_id", "stop_lat AS latitude", "stop_lon AS longitude")
     points = (
         timed.join(places.where(is_usable(point("latitude", "longitude"))), "stop_id")
@@ -108,7 +108,8 @@ def _placed_calls(calls: DataFrame, stops: DataFrame, lines: DataFrame, segments
 
 def _placed_fixes(positions: DataFrame, lines: DataFrame, segments: DataFrame, settings: Settings) -> DataFrame:
     """One fix per journey and second, which bounds a trace; `along_m` is null if it has no place."""
-    is_current = F.expr(f"xtr_timestamp - vehicle_timestamp BETWEEN -60 AND {settings.stale_from_min * 60 - 60}")
+    age = minutes_between(from_epoch("vehicle_timestamp"), from_epoch("xtr_timestamp"))
+    is_current = (age >= -1) & (age < settings.stale_from_min)
     current = positions.where(is_usable(point("latitude", "longitude")) & is_current)
     start = F.unix_seconds(scheduled_instant("service_date", "first_seconds", settings.timezone))
     fix_key = [*JOURNEY, "vehicle_timestamp"]

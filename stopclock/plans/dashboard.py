@@ -1,6 +1,8 @@
 """Preparing the data of the dashboard's panels from the published indicators."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import SparkSession
 
 from stopclock.operators import reports
 from stopclock.plans import publish
@@ -8,26 +10,23 @@ from stopclock.session import side_by_side
 from stopclock.sources.tables import SnapshotTable
 
 
-def refresh_dashboard(spark: SparkSession, kpi_dir: str, dashboard_dir: str) -> dict[str, DataFrame]:
+def refresh_dashboard(spark: SparkSession, kpi_dir: str, dashboard_dir: str) -> dict[str, SnapshotTable]:
     """Replace the four panel tables and return them by name.
 
     `chart_points` feeds the five bar, line and gauge panels; the others feed one panel each.
     """
     panels = {
-        "chart_points": (
-            reports.chart_points,
-            [publish.STALE_VEHICLES, publish.SNAPSHOT_DELAY, publish.ROUTE_DELAY, publish.STOP_DELAY, publish.ON_TIME_GAUGE],
+        "chart_points": reports.chart_points(
+            stale=publish.STALE_VEHICLES.read(spark, kpi_dir),
+            per_snapshot=publish.SNAPSHOT_DELAY.read(spark, kpi_dir),
+            per_route=publish.ROUTE_DELAY.read(spark, kpi_dir),
+            at_stop=publish.STOP_DELAY.read(spark, kpi_dir),
+            gauge=publish.ON_TIME_GAUGE.read(spark, kpi_dir),
         ),
-        "vehicle_map": (reports.vehicle_map, [publish.VEHICLE_DELAY]),
-        "station_map": (reports.station_map, [publish.STATION_DELAY]),
-        "delay_heatmap": (reports.delay_heatmap, [publish.WEEKDAY_DELAY]),
+        "vehicle_map": reports.vehicle_map(publish.VEHICLE_DELAY.read(spark, kpi_dir)),
+        "station_map": reports.station_map(publish.STATION_DELAY.read(spark, kpi_dir)),
+        "delay_heatmap": reports.delay_heatmap(publish.WEEKDAY_DELAY.read(spark, kpi_dir)),
     }
-
-    def refresh(name: str) -> DataFrame:
-        shape, outputs = panels[name]
-        rows = shape(*(output.read(spark, kpi_dir) for output in outputs))
-        table = SnapshotTable(spark, f"{dashboard_dir}/{name}", rows.schema.simpleString())
-        table.replace(rows)
-        return table.read()
-
-    return dict(zip(panels, side_by_side(spark, [lambda name=name: refresh(name) for name in panels])))
+    tables = {name: SnapshotTable(spark, f"{dashboard_dir}/{name}", panels[name].schema.toDDL()) for name in panels}
+    side_by_side(spark, [partial(tables[name].replace, panels[name]) for name in panels])
+    return tables

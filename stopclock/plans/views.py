@@ -1,6 +1,6 @@
 """An input folder, and the results that many jobs derive from it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import instant_at
 from stopclock.operators import delays, dimensions, facts, feed_quality, feeds, matching, repair, service, timetable
-from stopclock.scratch import checkpoint_measuring
+from stopclock.scratch import checkpoint_measuring, stash
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources.inputs import read_table, spread_if_small
 
@@ -52,6 +52,10 @@ class TransitData:
             calls=self.calls,
         )
 
+    def saved_timetable(self) -> facts.Timetable:
+        """The `timetable` with its calls parsed once, for a job that joins them many times."""
+        return replace(self.timetable, calls=stash(self.calls))
+
     @cached_property
     def service_days(self) -> DataFrame:
         """The dates on which each service runs."""

@@ -30,26 +30,18 @@ class Quarantine:
         def table(name: str, schema: str, key: list[str], dated_by: str) -> DayTable:
             return DayTable(spark, f"{root}/{name}", schema, key, dated_by)
 
+        def input_rows(name: str, source: str, reason: str, key: str, dated_by: str) -> DayTable:
+            return table(name, f"{schemas.INPUTS[source]}, {reason}", [key], dated_by)
+
+        missing = "missing_fields array<string>"
         self.entities = {
-            rules.name: table(
-                f"{rules.name}_entities",
-                f"{schemas.INPUTS[rules.table]}, missing_fields array<string>",
-                ["record_id"],
-                "run_ts",
-            )
-            for rules in FEEDS
+            feed.name: input_rows(f"{feed.name}_entities", feed.table, missing, "record_id", "run_ts") for feed in FEEDS
         }
-        self.candidates = table(
-            "fact_candidates",
-            schemas.REJECTED_CANDIDATES,
-            ["record_id", "current_stop_sequence", "stop_sequence"],
-            "run_ts",
-        )
-        self.messages = table("messages", f"{schemas.INPUTS['feed_archive']}, fault string", ["message_id"], "fetched_at")
-        self.records = table("timetable_records", schemas.MALFORMED_RECORDS, ["file_id", "line_number"], "download_date")
-        self.files = table(
-            "timetable_files", f"{schemas.INPUTS['schedule_files']}, violation string", ["file_id"], "download_date"
-        )
+        self.messages = input_rows("messages", "feed_archive", "fault string", "message_id", "fetched_at")
+        self.files = input_rows("files", "schedule_files", "violation string", "file_id", "download_date")
+        self.records = table("records", schemas.MALFORMED_RECORDS, ["file_id", "line_number"], "download_date")
+        candidate_key = ["record_id", "current_stop_sequence", "stop_sequence"]
+        self.candidates = table("fact_candidates", schemas.REJECTED_CANDIDATES, candidate_key, "run_ts")
 
 
 class Warehouse:
@@ -100,7 +92,8 @@ class Warehouse:
         nb_rows = self.stop_times.replace(rows)
         call = ["trip_id", "stop_sequence"]
         listings = self.stop_times.read().dropna(subset=call)
-        self.calls.replace(timetable_calls(last_per(listings, call, ["dataset_id", "stop_id", "arrival_time", "departure_time"])))
+        picked = last_per(listings, call, ["dataset_id", "stop_id", "arrival_time", "departure_time"])
+        self.calls.replace(timetable_calls(picked))
         return nb_rows
 
     def seed_timetable(self, data: TransitData) -> None:
@@ -111,7 +104,8 @@ class Warehouse:
             if not table.exists()
         ]
         if not self.calls.exists():
-            steps.append(partial(self.replace_stop_times, data.table("stop_times").withColumn("dataset_id", F.lit(None))))
+            stop_times = data.table("stop_times").withColumn("dataset_id", F.lit(None))
+            steps.append(partial(self.replace_stop_times, stop_times))
         side_by_side(self.spark, steps)
 
     def dimension(self, name: str) -> DataFrame:

@@ -96,4 +96,4 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the indicators, write all panels from those files, and return the points of the charts."""
     folder = new_folder(spark, "dashboard").path
     _publish(spark, data_dir, f"{folder}/kpi")
-    return refresh_dashboard(spark, f"{folder}/kpi", f"{folder}/panels")["chart_points"]
+    return refresh_dashboard(spark, f"{folder}/kpi", f"{folder}/panels")["chart_points"].read()

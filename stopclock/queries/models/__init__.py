@@ -22,8 +22,9 @@ def learned_arrival_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     training, test = split_by_date(stash(with_final_offset(predictions)), predictions)
     folder = new_folder(spark, "arrival-correction").path
     cases = ArrivalCorrection.fit(training, folder).predict(test)
+    offsets = ["feed_offset", "final_offset", "predicted_offset"]
     cases, errors = checkpoint_measuring(
-        cases.select("run_ts", "entity_id", "stop_sequence", "trip_id", "feed_offset", "final_offset", "predicted_offset"),
+        cases.select("run_ts", "entity_id", "stop_sequence", "trip_id", *offsets),
         feed=F.expr("avg(abs(feed_offset - final_offset))"),
         model=F.expr("avg(abs(predicted_offset - final_offset))"),
     )
@@ -37,8 +38,9 @@ def learned_late_trip_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     journeys = stash(journey_outcomes(data.events, data.table("trips"), data.calls))
     training, test = split_by_date(journeys, journeys)
     folder = new_folder(spark, "late-risk").path
+    risks = LateRisk.fit(training, folder).predict(test)
     risks, outcomes = checkpoint_measuring(
-        LateRisk.fit(training, folder).predict(test).select("service_date", "trip_id", "route_id", "ended_late", "risk"),
+        risks.select("service_date", "trip_id", "route_id", "ended_late", "risk"),
         are_mixed=F.expr("min(ended_late) < max(ended_late)"),
     )
     labelled = risks.selectExpr("risk AS rawPrediction", "double(ended_late) AS label")

@@ -51,6 +51,7 @@ def earliest_arrival_from_hub(
     """The earliest timetabled arrival at each station for a traveller who sets out from the hub."""
     data = TransitData(spark, data_dir)
     stops = data.table("stops")
-    running = data.table("trips").join(data.service_days.where(F.col("service_date") == date), "service_id", "left_semi")
+    services = data.service_days.where(F.col("service_date") == date)
+    running = data.table("trips").join(services, "service_id", "left_semi")
     calls = network.station_calls(data.calls.join(running, "trip_id", "left_semi"), stops)
     return network.earliest_arrivals(calls, network.station_of(stops, stop_id), start_seconds)

@@ -53,7 +53,7 @@ def stop_station_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_next_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact table: per vehicle and snapshot, each stop ahead with its times, delay and status."""
     data, warehouse = TransitData(spark, data_dir), Warehouse.in_scratch(spark)
-    FactLoader(warehouse, data.timetable).load(data)
+    FactLoader(warehouse, data.saved_timetable()).load(data)
     return warehouse.facts.read()
 
 
@@ -69,7 +69,7 @@ def fact_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_restart_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first half of the runs, resume with all of them and retry; count what each attempt stores."""
     data, warehouse = TransitData(spark, data_dir), Warehouse.in_scratch(spark)
-    loader = FactLoader(warehouse, data.timetable)
+    loader = FactLoader(warehouse, data.saved_timetable())
     run = F.unix_micros("run_ts")
     midpoint = data.table("vehicle_feed").agg(F.shiftright(F.min(run) + F.max(run), 1)).first()[0]
     first_half = data.where(F.col("run_ts") <= instant_at(midpoint))
@@ -91,7 +91,7 @@ def fact_restart_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rows that landed within their run, repair with the later ones, and count the changes per day."""
     data, warehouse = TransitData(spark, data_dir), Warehouse.in_scratch(spark)
-    loader = FactLoader(warehouse, data.timetable)
+    loader = FactLoader(warehouse, data.saved_timetable())
 
     def stored_per_day(name: str) -> DataFrame:
         return warehouse.facts.read().groupBy("service_date").agg(F.count("*").alias(name))

@@ -1,6 +1,7 @@
 """Streams over both feeds: the fact table, the network's delay and the next-stop join."""
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -32,13 +33,8 @@ class SnapshotRefreshJob(RunRefreshJob):
         served = repair.served_snapshots(self.logged(VEHICLE_RULES, runs))
         known = self.servings.read_around(served).unionByName(served).distinct()
         with staged(repair.affected_servings(known, runs)) as servings:
-            side_by_side(
-                self.spark,
-                [
-                    lambda: self.servings.append_absent(servings),
-                    lambda: self.refresh_snapshots(*(self.logged(rules, servings) for rules in FEEDS), servings),
-                ],
-            )
+            self.servings.append_absent(servings)
+            self.refresh_snapshots(self.logged(VEHICLE_RULES, servings), self.logged(UPDATE_RULES, servings), servings)
 
 
 class FactIngest(SnapshotRefreshJob):
@@ -50,10 +46,8 @@ class FactIngest(SnapshotRefreshJob):
         self.output = self.warehouse.facts
 
     def refresh(self, runs: DataFrame) -> None:
-        checks = [
-            lambda rules=rules: quarantine_entities(self.warehouse, self.logged(rules, runs), rules) for rules in FEEDS
-        ]
-        side_by_side(self.spark, [lambda: self.warehouse.seed_timetable(self.static()), *checks])
+        checks = [partial(quarantine_entities, self.warehouse, self.logged(rules, runs), rules) for rules in FEEDS]
+        side_by_side(self.spark, [partial(self.warehouse.seed_timetable, self.static()), *checks])
         super().refresh(runs)
 
     def refresh_snapshots(self, vehicle_feed: DataFrame, update_feed: DataFrame, servings: DataFrame) -> None:

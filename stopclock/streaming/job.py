@@ -2,13 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopclock.operators.feed_quality import FeedRules
+from stopclock.operators.keys import union_all
 from stopclock.plans.views import TransitData
 from stopclock.scratch import workspace
 from stopclock.session import side_by_side
@@ -51,13 +51,14 @@ class StreamJob(ABC):
 
     def start(self, continuous: bool = True, max_bytes_per_batch: int | None = None) -> StreamingQuery:
         """Run a batch every collection period, or, if not `continuous`, until what has landed is done."""
+
+        def read(feed: FeedRules) -> DataFrame:
+            rows = stream_table(self.spark, self.input_dir, feed.table, max_bytes_per_batch)
+            return rows.withColumn("feed", F.lit(feed.name))
+
         for table in self._day_tables:
             table.recover()
-        streams = (
-            stream_table(self.spark, self.input_dir, rules.table, max_bytes_per_batch).withColumn("feed", F.lit(rules.name))
-            for rules in self.feeds
-        )
-        stream = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), streams)
+        stream = union_all(map(read, self.feeds), allow_missing_columns=True)
         trigger = {"processingTime": f"{self.settings.frequency_min} minutes"} if continuous else {"availableNow": True}
         return (
             self.transform(stream)

@@ -91,7 +91,8 @@ class LateRecords(StreamJob):
         with staged(batch.select(*self.lags.schema.names).distinct()) as lags:
             self.lags.append_absent(lags)
             hours = lags.select(*self.output.key).distinct()
-            summary = self.lags.read_scope(hours).groupBy(*self.output.key).agg(
+            all_lags = self.lags.read_scope(hours)
+            summary = all_lags.groupBy(*self.output.key).agg(
                 F.count("*").alias("nb_records"),
                 F.count_if(F.col("lag_seconds") > LATE_SECONDS).alias("nb_late"),
                 F.count_if(F.col("lag_seconds") > VERY_LATE_SECONDS).alias("nb_very_late"),

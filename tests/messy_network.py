@@ -72,7 +72,8 @@ def _stops(dice: _Dice) -> list[dict]:
         for stop_id in ids
     ]
     stops[0]["location_type"] = 0
-    corners = [(10, 179.9995), (10, -179.9995), (89.9995, 0), (89.9995, 180), (0, 0), (0, 0.001), (95, 2), (5, 5), (5, 5)]
+    corners = [(10, 179.9995), (10, -179.9995), (89.9995, 0), (89.9995, 180)]
+    corners += [(0, 0), (0, 0.001), (95, 2), (5, 5), (5, 5)]
     stops += [{"stop_id": f"far{n}", "stop_lat": lat, "stop_lon": lon} for n, (lat, lon) in enumerate(corners)]
     chains = [("self", "self"), ("ring1", "ring2"), ("ring2", "ring1"), ("tail", "ring1")]
     return stops + [{"stop_id": child, "parent_station": parent, "location_type": 0} for child, parent in chains]
@@ -155,7 +156,8 @@ def _feeds(dice: _Dice, trips: list[dict], calls: list[dict]) -> tuple[list[dict
     for date, run, header in _runs(dice):
         for _ in range(dice.often(16, 0)):
             trip, its_calls = pick_trip()
-            place = dice.often((46 + dice.random() / 60, 2 + dice.random() / 50), dice.choice([(0, 0), (91, 2), (None, 2)]))
+            in_town = 46 + dice.random() / 60, 2 + dice.random() / 50
+            place = dice.often(in_town, dice.choice([(0, 0), (91, 2), (None, 2)]))
             report = {
                 "trip": trip,
                 "position": dice.often({"latitude": place[0], "longitude": place[1]}, rate=0.02),
@@ -184,10 +186,11 @@ def _csv_text(dice: _Dice, rows: list[dict]) -> str:
         fields = [dice.often(row.get(name), dice.choice(["n/a", "1.5", "NaN", "9" * 12]), 0.01) for name in columns]
         writer.writerow(dice.often(fields, dice.choice([fields[1:], [*fields, "extra"], []]), 0.04))
         text.write(dice.often("", f'"never closed{"," * (len(columns) - 1)}{ending}', 0.03))
-    return dice.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + dice.often(text.getvalue(), text.getvalue().rstrip(), 0.3)
+    byte_order_mark = dice.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"])
+    return byte_order_mark + dice.often(text.getvalue(), text.getvalue().rstrip(), 0.3)
 
 
-def _schedule_files(dice: _Dice, tables: dict[str, list]) -> list[dict]:
+def _schedule_files(dice: _Dice, tables: dict[str, list]) -> list[tuple]:
     files = []
     for dataset in range(3):
         for table in ("routes", "stops", "trips", "stop_times", "shapes"):
@@ -197,8 +200,9 @@ def _schedule_files(dice: _Dice, tables: dict[str, list]) -> list[dict]:
             text = _csv_text(dice, rows)
             for day in (4, 5, 6, 8, 9):
                 text = dice.often(text, _csv_text(dice, rows), 0.6)
-                file = {"dataset_id": dataset, "download_date": datetime.date(2025, 11, day), "file_name": f"{table}.txt"}
-                files += dice.often([{**file, "file_id": len(files), "csv_text": dice.often(text, "", 0.03)}], [], 0.15)
+                date = datetime.date(2025, 11, day)
+                file = len(files), dataset, date, f"{table}.txt", dice.often(text, "", 0.03)
+                files += dice.often([file], [], 0.15)
     return files
 
 

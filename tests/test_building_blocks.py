@@ -18,12 +18,10 @@ from tests.builders import frame, tuples
 def test_running_values_do_not_depend_on_where_groups_are_cut(spark, monkeypatch, max_window_rows):
     monkeypatch.setattr(series, "MAX_WINDOW_ROWS", max_window_rows)
     dice = random.Random(3)
-    groups = {
-        key: [(place, dice.choice([None, None, dice.randrange(100)])) for place in sorted(dice.sample(range(-50, 150), size))]
-        for key, size in (("hot", 90), ("small", 5), ("single", 1))
-    }
     expected = []
-    for key, members in groups.items():
+    for key, size in (("hot", 90), ("small", 5), ("single", 1)):
+        places = sorted(dice.sample(range(-50, 150), size))
+        members = [(place, dice.choice([None, None, dice.randrange(100)])) for place in places]
         for place, value in members:
             before = [v for p, v in members if p < place and v is not None]
             after = [v for p, v in members if p > place and v is not None]

@@ -43,7 +43,10 @@ def test_large_distinct_counts_are_close(spark):
     feed = spark.range(300_000).selectExpr(
         "string(id % 2) AS agency_id",
         "timestamp_seconds(0) AS run_ts",
-        "struct(struct(string(id) AS id) AS vehicle, struct(string(id DIV 4) AS trip_id) AS trip, string(NULL) AS stop_id) AS vehicle",
+        """struct(
+            struct(string(id) AS id) AS vehicle,
+            struct(string(id DIV 4) AS trip_id) AS trip,
+            string(NULL) AS stop_id) AS vehicle""",
     )
     (network,) = tuples(sketches.fleet_coverage(feed).where("level = 'network'"), "nb_vehicles", "nb_trips", "nb_stops")
     assert network == pytest.approx((300_000, 75_000, 0), rel=0.03)
@@ -90,10 +93,8 @@ def test_models_answer_without_any_history(spark, inputs):
 
 def test_profiles_are_band_means_and_lie_nearest_their_own_centre(spark, messy_dir):
     hour = "hour(timezone('Europe/Paris', timezone('UTC', scheduled_arrival_time)))"
-    bands = ", ".join(
-        f"coalesce(avg(arrival_time_offset) FILTER ({hour} // 4 = {start // 4}), avg(arrival_time_offset)) AS delay_{start:02}"
-        for start in range(0, 24, 4)
-    )
+    mean = "avg(arrival_time_offset)"
+    bands = ", ".join(f"coalesce({mean} FILTER ({hour} // 4 = {n}), {mean}) AS delay_{4 * n:02}" for n in range(6))
     clustered = models.learned_route_profiles(spark, messy_dir)
     expected = f"SELECT route_id, {bands} FROM ({sql_for('observed_stop_events')}) GROUP BY route_id"
     assert_same_rows(clustered.drop("cluster_id"), run_sql(expected, messy_dir))

@@ -84,7 +84,8 @@ def test_options_for_loops_and_untyped_stops(spark, inputs):
     )
     data = TransitData(spark, folder)
     for first_only, expected in ((False, [(1,), (5,)]), (True, [(1,)])):
-        assert tuples(matching.current_stops(data.positions, data.calls, first_only), "current_stop_sequence") == expected
+        located = matching.current_stops(data.positions, data.calls, first_only)
+        assert tuples(located, "current_stop_sequence") == expected
     assert dimensions.stop_dimension(data.table("stops")).count() == 0
     assert dimensions.stop_dimension(data.table("stops"), untyped_is_stop=True).count() == 1
 
@@ -145,7 +146,8 @@ def test_the_realtime_job_run_after_run(spark, inputs, tmp_path):
     assert tuples(warehouse.facts.read())[:3] == first
     assert_facts_match_sql(warehouse.facts.read(), folder)
     assert tuples(warehouse.dim_time.read(), "time") == [("08:00:00",), ("08:15:00",)]
-    assert tuples(warehouse.quarantine.entities["vehicle"].read(), "record_id", "missing_fields") == [(2, ["vehicle_id"])]
+    faulty = warehouse.quarantine.entities["vehicle"].read()
+    assert tuples(faulty, "record_id", "missing_fields") == [(2, ["vehicle_id"])]
     reasons = ["null_scheduled_arrival_time", "null_scheduled_departure_time", "fk_stop_id"]
     assert tuples(warehouse.quarantine.candidates.read(), "record_id", "reasons") == [(1, reasons), (3, reasons)]
 

@@ -44,10 +44,11 @@ def values_of(kind):
     if isinstance(kind, list):
         return st.lists(values_of(kind[0]), max_size=3)
     if isinstance(kind, dict):
-        fields = dict(kind.values())
-        return st.fixed_dictionaries(
-            {name: values_of(child) if isinstance(child, list) else st.none() | values_of(child) for name, child in fields.items()}
-        )
+        fields = {
+            name: values_of(child) if isinstance(child, list) else st.none() | values_of(child)
+            for name, child in kind.values()
+        }
+        return st.fixed_dictionaries(fields)
     return {
         pa.string(): st.text(max_size=5),
         pa.float64(): st.floats(width=32, allow_nan=False),
@@ -95,7 +96,8 @@ def test_malformed_payloads(payload):
 
 
 def test_the_last_value_wins_and_parts_of_a_message_merge():
-    (message,) = decode(encode({"header": {"timestamp": 1}}) + encode({"header": {"timestamp": 2}}) + encode({"header": {}}))
+    headers = [{"timestamp": 1}, {"timestamp": 2}, {}]
+    (message,) = decode(b"".join(encode({"header": header}) for header in headers))
     assert message["header"] == {"timestamp": 2}
 
 
@@ -126,7 +128,10 @@ def test_vehicle_messages_are_flattened_and_the_undecodable_quarantined(spark, t
 
 def test_update_messages_keep_the_last_listing_of_each_call(spark, inputs):
     run = "2025-10-21 08:00"
-    entities = [update(1, run, [(0, "A", 10), (1, "B", 20)]), update(2, run, [(1, "B", 21), (1, "B", None), (2, None, 30)])]
+    entities = [
+        update(1, run, [(0, "A", 10), (1, "B", 20)]),
+        update(2, run, [(1, "B", 21), (1, "B", None), (2, None, 30)]),
+    ]
     payload = encode({"header": {"timestamp": 5}, "entities": entities}, noise=UNKNOWN_FIELDS)
     calls = feeds.decode_update_messages(spark, inputs(feed_archive=[(7, paris(run), "OP", "update", payload)]))
     assert tuples(calls) == [(7, "1", "T", "09", "A", 0, 10, 10, 5), (7, "1", "T", "09", "B", 1, None, None, 5)]

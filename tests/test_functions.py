@@ -62,7 +62,8 @@ def test_the_service_day_changes_at_four_in_summer_and_winter(evaluate):
 def test_the_service_day_follows_the_settings(spark):
     settings = Settings(timezone="Asia/Tokyo", service_day_start_hour=2)
     rows = frame(spark, "t timestamp", [(utc("2025-10-20 16:59:59"),), (utc("2025-10-20 17:00:00"),)])
-    assert [str(row[0]) for row in rows.select(clock.service_date("t", settings)).collect()] == ["2025-10-20", "2025-10-21"]
+    dates = rows.select(clock.service_date("t", settings)).collect()
+    assert [str(date) for (date,) in dates] == ["2025-10-20", "2025-10-21"]
 
 
 def test_scheduled_instants_around_the_changes_of_summer_time(evaluate):

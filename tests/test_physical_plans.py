@@ -20,7 +20,8 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["kpi_route_delay", "kpi_stop_delay_evolution", "vehicle_with_updates", "nearby_stations", "check_primary_keys"]
+    "name",
+    ["kpi_route_delay", "kpi_stop_delay_evolution", "vehicle_with_updates", "nearby_stations", "check_primary_keys"],
 )
 def test_joins_have_keys_and_no_python_runs(spark, sample_dir, plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop|Python", plan_of(catalog()[name](spark, sample_dir)))
@@ -48,7 +49,8 @@ def test_a_stop_filter_reaches_the_timetable_scan(spark, sample_dir, plan_of):
 
 
 def test_departure_boards_read_one_run(spark, sample_dir, plan_of):
-    assert re.search(r"PushedFilters: .*EqualTo\(run_ts,", plan_of(catalog()["station_departure_boards"](spark, sample_dir)))
+    plan = plan_of(catalog()["station_departure_boards"](spark, sample_dir))
+    assert re.search(r"PushedFilters: .*EqualTo\(run_ts,", plan)
 
 
 def test_feed_reports_leave_the_predictions_unread(spark, sample_dir, plan_of):

@@ -20,7 +20,8 @@ def test_uploads_are_merged_by_serial_number(spark, tmp_path):
         return tuples(register.employees.read())
 
     load(20, '1,"Cars, ""Nord""",A,depot,1', "2,,B,depot,2", "3,Trams,C,depot,3")
-    second = ['1,Renamed,"",,', "2,Named,B2,relief,5", "2,Named,B2,relief,5", "3,Trams,x,,", "3,Trams,X,,", ",,,,", "4,New,,,"]
+    second = ['1,Renamed,"",,', "2,Named,B2,relief,5", "2,Named,B2,relief,5"]
+    second += ["3,Trams,x,,", "3,Trams,X,,", ",,,,", "4,New,,,"]
     expected = [
         (1, 'Cars, "Nord"', "", None, None),
         (2, None, "B2", "relief", 5),

@@ -22,7 +22,8 @@ def data_files(folder):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return DayTable(spark, str(tmp_path), "id bigint, at timestamp, name string, v int", ["at", "name"], "at", serial="id")
+    schema = "id bigint, at timestamp, name string, v int"
+    return DayTable(spark, str(tmp_path), schema, ["at", "name"], "at", serial="id")
 
 
 @pytest.fixture
@@ -117,7 +118,8 @@ def test_a_writer_prunes_only_its_own_versions(spark, tmp_path):
 
 
 def test_text_survives_csv(spark, tmp_path):
-    texts = ["007", " padded ", "", None, 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash\\", "#hash", "null", "x" * 50_000]
+    texts = ["007", " padded ", "", None, 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash\\"]
+    texts += ["#hash", "null", "x" * 50_000]
     rows = frame(spark, "text string, at timestamp, v double", [(text, MONDAY, 0.1 + 0.2) for text in texts] + [()])
     write_csv(rows, str(tmp_path / "out"))
     assert tuples(read_csv(spark, str(tmp_path / "out"), "text string, at timestamp, v double")) == tuples(rows)

@@ -66,7 +66,8 @@ def test_a_blockage_is_one_episode_and_a_slow_stop_is_none(spark, inputs):
     stop_times, feed = [], []
     for trip, (stops, start) in lines.items():
         minutes = [8 * 60 + start + 3 * n for n in range(len(stops))]
-        stop_times += [call(trip, n, stop, f"{minutes[n] // 60}:{minutes[n] % 60:02}:00") for n, stop in enumerate(stops)]
+        clocks = [f"{minute // 60}:{minute % 60:02}:00" for minute in minutes]
+        stop_times += [call(trip, n, stop, clocks[n]) for n, stop in enumerate(stops)]
         for day in range(10, 25):
             delays = [900 * (stop in blocked.get((trip, day), "")) + 2000 * (stop == "X") for stop in stops]
             calls = [(n, stop, epoch(f"2025-10-{day}") + 60 * minutes[n] + delays[n]) for n, stop in enumerate(stops)]
