@@ -8,7 +8,7 @@ from stopclock.functions.geo import great_circle_m, is_usable, point
 from stopclock.operators.delays import EVENT_KEY, JOURNEY
 from stopclock.operators.dimensions import with_station
 from stopclock.operators.graph import connected_components
-from stopclock.operators.keys import first_per
+from stopclock.operators.keys import as_lookup, first_per
 from stopclock.operators.quantiles import exact_quantiles
 from stopclock.scratch import stash
 
@@ -25,7 +25,7 @@ def unusual_delays(events: DataFrame, min_excess_seconds: int = 300, min_spreads
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     usual = exact_quantiles(arrivals, place, "arrival_time_offset", quartiles, count_as="nb_events")
     return (
-        arrivals.join(usual, place)
+        arrivals.join(as_lookup(usual), place)
         .withColumn("excess", F.expr("arrival_time_offset - median"))
         .where(f"excess > greatest({min_excess_seconds}, {min_spreads} * (q3 - q1))")
         .select(*arrivals.columns, "excess")
@@ -67,7 +67,7 @@ def find_disruptions(
     )
     distance = great_circle_m(point("origin_stop_lat", "origin_stop_lon"), point("stop_lat", "stop_lon"))
     return (
-        grouped.join(origins, "component")
+        grouped.join(as_lookup(origins), "component")
         .groupBy("episode_id", "origin_station_id", "origin_stop_id", "origin_route_id", "origin_trip_id")
         .agg(
             F.min("service_date").alias("service_date"),

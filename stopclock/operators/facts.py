@@ -56,8 +56,8 @@ def checked_candidates(
 
     Dimensions are looked up for positions and calls, before the join multiplies the two.
     """
-    calls = flag_members(timetable.calls, "stop_id", timetable.dim_stop, "known_stop")
-    calls = flag_members(calls, "trip_id", timetable.dim_trip, "known_trip")
+    calls = flag_members(timetable.calls, "trip_id", timetable.dim_trip, "known_trip")
+    calls = flag_members(calls, "stop_id", timetable.dim_stop, "known_stop")
     positions = flag_members(positions, "stop_id", timetable.dim_stop, "known_current_stop")
     is_rejected = F.expr(" OR ".join(f"({condition})" for condition in _RULES.values()))
     return remaining_stops(positions, calls, settings, [*_EVIDENCE, *carry]).withColumn("is_rejected", is_rejected)

@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.operators.keys import as_lookup
 from stopclock.scratch import checkpoint, checkpoint_measuring, stash
 
 _JOINS_PER_CHECKPOINT = 10
@@ -50,7 +51,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     A node without outgoing links passes its score evenly to all nodes.
     """
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    flows = links.join(outflow, "source").selectExpr("source", "target", "weight / outflow AS share")
+    flows = links.join(as_lookup(outflow), "source").selectExpr("source", "target", "weight / outflow AS share")
     # A link without weight from each node to itself keeps those in play that receive nothing.
     anchors = (
         nodes.toDF("source")

@@ -41,6 +41,15 @@ def last_per(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataF
     return first_per(rows, key, [F.desc(name) for name in order])
 
 
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """Prepare a summary per key for a join with rows in which one key may be hot.
+
+    Spark splits the partition of a hot key only if the join shuffles both sides itself. A summary
+    that is still partitioned by its key would prevent that, so it gives up its partitioning.
+    """
+    return summary.hint("rebalance")
+
+
 def _join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     others = others.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key))
     same_key = " AND ".join(f"`{name}` <=> `_other_{name}`" for name in key)
@@ -57,10 +66,10 @@ def without_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Da
     return _join_on_key(rows, others, key, "left_anti")
 
 
-def within_time_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows whose timestamp lies in the range of the others', as a filter that scans can skip files by."""
-    first, last = others.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
-    return rows.where(F.col(column).between(instant_at(first), instant_at(last)))
+def in_time_range(rows: DataFrame, column: str) -> Column:
+    """The condition that a timestamp lies in the range it has in these rows; scans can skip files by it."""
+    first, last = rows.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
+    return F.col(column).between(instant_at(first), instant_at(last))
 
 
 def any_null(columns: Sequence[str]) -> Column:

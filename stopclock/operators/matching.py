@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import from_epoch, service_date
 from stopclock.operators.delays import CALL, OUTCOME, SCHEDULED_TIMES, with_outcome, with_scheduled_times
-from stopclock.operators.keys import any_null, first_per
+from stopclock.operators.keys import any_null, as_lookup, first_per
 from stopclock.settings import DEFAULTS, Settings
 
 RUN_CALL = ["run_ts", *CALL]
@@ -45,10 +45,11 @@ def current_stops(positions: DataFrame, calls: DataFrame, first_visit_only: bool
 
 def unmatched_positions(positions: DataFrame, calls: DataFrame) -> DataFrame:
     """The positions that have no current stop, with the reason."""
+    served = calls.select("trip_id", "stop_id").distinct()
     timetabled = calls.selectExpr("trip_id", "'stop_not_on_trip' AS reason").distinct()
     return (
-        positions.join(calls.select("trip_id", "stop_id").distinct(), ["trip_id", "stop_id"], "left_anti")
-        .join(timetabled, "trip_id", "left")
+        positions.join(as_lookup(served), ["trip_id", "stop_id"], "left_anti")
+        .join(as_lookup(timetabled), "trip_id", "left")
         .fillna({"reason": "unknown_trip"})
         .select("record_id", "run_ts", "vehicle_id", "route_id", "trip_id", "stop_id", "reason")
     )

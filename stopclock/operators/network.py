@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock.operators.dimensions import with_station
 from stopclock.operators.graph import connected_components, page_rank, tree_roots
+from stopclock.operators.keys import as_lookup
 from stopclock.operators.series import least_before
 from stopclock.operators.timetable import along_trip, trip_segments
 from stopclock.scratch import checkpoint_measuring, stash
@@ -27,10 +28,11 @@ def station_groups(calls: DataFrame) -> DataFrame:
     """The groups of stations that trips connect, each named by its smallest station id."""
     # A trip's stations are tied to one of them, not to each other, which keeps the edges linear.
     hubs = calls.groupBy("trip_id").agg(F.min("station_id").alias("a"))
-    edges = stash(calls.join(hubs, "trip_id").selectExpr("a", "station_id AS b").distinct())
+    edges = stash(calls.join(as_lookup(hubs), "trip_id").selectExpr("a", "station_id AS b").distinct())
     labels = connected_components(edges)
     groups = labels.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("nb_stations"))
-    return labels.join(groups, "component").selectExpr("node AS station_id", "component_id", "nb_stations")
+    members = labels.join(as_lookup(groups), "component")
+    return members.selectExpr("node AS station_id", "component_id", "nb_stations")
 
 
 def _spread(origin: DataFrame, label: str, ride_once: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -64,7 +66,8 @@ def fewest_rides(calls: DataFrame, origin: DataFrame) -> DataFrame:
             .groupBy("trip_id")
             .agg(F.min("stop_sequence").alias("boarded_at"), F.expr("min(nb_rides) + 1 AS nb_rides"))
         )
-        return calls.join(boardings, "trip_id").where("stop_sequence > boarded_at").select("station_id", "nb_rides")
+        onward = calls.join(as_lookup(boardings), "trip_id").where("stop_sequence > boarded_at")
+        return onward.select("station_id", "nb_rides")
 
     return _spread(origin.withColumn("nb_rides", F.lit(0)), "nb_rides", ride_once)
 

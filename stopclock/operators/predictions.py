@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import seconds_between
 from stopclock.operators.delays import EVENT_KEY, arrival_delays
-from stopclock.operators.keys import last_per
+from stopclock.operators.keys import as_lookup, last_per
 from stopclock.scratch import stash
 
 
@@ -32,7 +32,7 @@ def with_final_offset(predictions: DataFrame) -> DataFrame:
     finals = last_per(predictions, EVENT_KEY, ["run_ts", "record_id"]).selectExpr(
         *EVENT_KEY, "run_ts AS final_run_ts", "feed_offset AS final_offset"
     )
-    return predictions.join(finals, EVENT_KEY).where("run_ts < final_run_ts").drop("final_run_ts")
+    return predictions.join(as_lookup(finals), EVENT_KEY).where("run_ts < final_run_ts").drop("final_run_ts")
 
 
 def error_by_horizon(revised: DataFrame, step_min: int = 5, last_min: int = 60) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.geo import great_circle_m, in_space, is_usable, point
-from stopclock.operators.keys import first_per
+from stopclock.operators.keys import as_lookup, first_per
 
 STATIONS_PER_PART = 250
 
@@ -32,7 +32,7 @@ def station_pairs(stops: DataFrame, within_m: float = 300) -> DataFrame:
         return F.array(*(F.expr(f"floor({axis} + {shift}D)") for axis, shift in zip("xyz", shifts)))
 
     residents = stations.select(F.col("station").alias("a"), cube((0, 0, 0)).alias("cube"))
-    sizes = residents.groupBy("cube").agg(F.ceil(F.count("*") / STATIONS_PER_PART).alias("nb_parts"))
+    sizes = as_lookup(residents.groupBy("cube").agg(F.ceil(F.count("*") / STATIONS_PER_PART).alias("nb_parts")))
     residents = residents.join(sizes, "cube").withColumn("part", F.pmod(F.xxhash64("a.stop_id"), "nb_parts"))
     around = F.array(*map(cube, itertools.product((-0.5, 0.5), repeat=3)))
     # A fixed task count: Spark would merge these few bytes into one task, whatever they yield.

@@ -21,13 +21,18 @@ def affected_servings(served: DataFrame, touched: DataFrame) -> DataFrame:
     return served.join(snapshots, snapshots.columns, "left_semi")
 
 
-def touched_trips(records: DataFrame, new_records: DataFrame) -> DataFrame:
-    """The runs and trips that new records concern: their own, and those of the listings they overwrite."""
-    entity = ["feed", *_ENTITY]
-    return records.join(new_records.select(*entity).distinct(), entity, "left_semi").select(*_RUN_TRIP).distinct()
+def listed_entities(records: DataFrame) -> DataFrame:
+    """The distinct entities that records of both feeds list."""
+    return records.select("feed", *_ENTITY).distinct()
+
+
+def touched_trips(records: DataFrame, entities: DataFrame) -> DataFrame:
+    """The runs and trips that new listings of entities concern: their own, and those that they overwrite."""
+    listings = records.select(*entities.columns, "trip_id").distinct()
+    return listings.join(entities, entities.columns, "left_semi").select(*_RUN_TRIP).distinct()
 
 
 def deciding_entities(feed: DataFrame, rules: FeedRules, trips: DataFrame) -> DataFrame:
     """The entities that list one of these runs' trips. All their listings decide what holds for it."""
-    listings = feed.select(*_ENTITY, f"{rules.trip}.trip_id")
+    listings = feed.select(*_ENTITY, f"{rules.trip}.trip_id").distinct()
     return listings.join(trips, _RUN_TRIP, "left_semi").select(*_ENTITY).distinct()

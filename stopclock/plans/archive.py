@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stopclock import filesystem
 from stopclock.operators.feed_quality import FEEDS
 from stopclock.operators.feeds import trip_updates, vehicle_positions
-from stopclock.operators.keys import within_time_of
+from stopclock.operators.keys import in_time_range
 from stopclock.plans.warehouse import Warehouse
 from stopclock.scratch import staged, stash
 from stopclock.session import prunable_timestamps
@@ -46,5 +46,5 @@ def unpack_archive(archive: DataFrame, input_dir: str, warehouse: Warehouse, set
             path = f"{input_dir}/{rules.table}.parquet"
             filesystem.make_folder(spark, path)
             rows = entities.where(F.col("feed") == rules.name)
-            stored = within_time_of(read_table(spark, input_dir, rules.table), rows, "run_ts")
+            stored = read_table(spark, input_dir, rules.table).where(in_time_range(rows, "run_ts"))
             rows.join(stored, "record_id", "left_anti").select(*stored.columns).write.mode("append").parquet(path)

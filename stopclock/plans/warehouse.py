@@ -10,7 +10,7 @@ from stopclock.functions.clock import instant_at
 from stopclock.operators.downloads import DOWNLOAD_KEY
 from stopclock.operators.facts import FACT_KEY, Timetable, dangling_keys
 from stopclock.operators.feed_quality import FEEDS
-from stopclock.operators.keys import any_null, last_per, require_none, require_primary_key, union_all
+from stopclock.operators.keys import any_null, as_lookup, last_per, require_none, require_primary_key, union_all
 from stopclock.operators.timetable import timetable_calls
 from stopclock.plans.views import TransitData
 from stopclock.scratch import new_folder
@@ -110,7 +110,7 @@ class Warehouse:
 
     def dimension(self, name: str) -> DataFrame:
         """A stored dimension with one row per id; of data sets that share an id, the greatest wins."""
-        return last_per(self.dimensions[name].read(), ["id"], ["dataset_id"]).drop("dataset_id")
+        return as_lookup(last_per(self.dimensions[name].read(), ["id"], ["dataset_id"]).drop("dataset_id"))
 
     def timetable(self) -> Timetable:
         """The stored timetable."""

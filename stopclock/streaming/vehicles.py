@@ -7,6 +7,7 @@ from stopclock.functions.clock import from_epoch, instant_at
 from stopclock.operators import fleet
 from stopclock.operators.feed_quality import VEHICLE_RULES
 from stopclock.operators.feeds import vehicle_reports
+from stopclock.operators.keys import as_lookup
 from stopclock.scratch import staged
 from stopclock.sources.tables import SnapshotTable
 from stopclock.streaming.job import StreamJob
@@ -69,20 +70,22 @@ class DutySessions(StreamJob):
         return vehicle_reports(stream).where("vehicle_id IS NOT NULL").select(*self.sightings.key)
 
     def process(self, batch: DataFrame) -> None:
-        gap_micros = fleet.SESSION_GAP_MIN * 60_000_000
         with staged(batch.distinct()) as seen:
             self.sightings.append_absent(seen)
-            earliest = seen.groupBy("vehicle_id").agg(F.min("run_ts").alias("since"))
-            reach = earliest.selectExpr("vehicle_id", f"timestamp_micros(unix_micros(since) - {gap_micros}) AS reach")
-            reached = (
-                self.output.read_from(reach.selectExpr("reach AS last_run_ts"))
-                .join(reach, "vehicle_id")
-                .where("last_run_ts > reach")
-            )
-            starts = (
-                earliest.unionByName(reached.selectExpr("vehicle_id", "first_run_ts AS since"))
-                .groupBy("vehicle_id")
-                .agg(F.min("since").alias("since"))
-            )
-            history = self.sightings.read_from(starts.selectExpr("since AS run_ts")).join(starts, "vehicle_id")
-            self.output.merge(reached.select(*self.output.key), fleet.duty_sessions(history.where("run_ts >= since")))
+            reached = self._sessions_in_reach(seen)
+            redone = seen.drop("trip_id").union(reached.select("vehicle_id", "first_run_ts"))
+            history = self.sightings.read_from(redone).join(_earliest_runs(redone), "vehicle_id")
+            # Left partitioned by vehicle, all sightings of a shared id would stay in one task.
+            sessions = fleet.duty_sessions(history.where("run_ts >= earliest").hint("rebalance"))
+            self.output.merge(reached.select(*self.output.key), sessions)
+
+    def _sessions_in_reach(self, seen: DataFrame) -> DataFrame:
+        """The stored sessions that had not ended for good before their vehicle's earliest new sighting."""
+        gap_micros = fleet.SESSION_GAP_MIN * 60_000_000
+        reach = _earliest_runs(seen).withColumn("reach", F.timestamp_micros(F.unix_micros("earliest") - gap_micros))
+        recent = self.output.read_from(reach.selectExpr("reach AS last_run_ts"))
+        return recent.join(reach, "vehicle_id").where("last_run_ts > reach")
+
+
+def _earliest_runs(sightings: DataFrame) -> DataFrame:
+    return as_lookup(sightings.groupBy("vehicle_id").agg(F.min("run_ts").alias("earliest")))

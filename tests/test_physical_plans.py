@@ -5,6 +5,7 @@ import re
 import pytest
 
 from stopclock.operators import feeds
+from stopclock.operators.keys import as_lookup
 from stopclock.plans.views import TransitData
 from stopclock.queries import catalog
 from stopclock.sources.inputs import read_table, spread_if_small
@@ -38,6 +39,17 @@ def test_repeated_listings_are_dropped_before_the_shuffle(spark, sample_dir, pla
     assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")
 
 
+def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(50_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id % 1000) AS key")
+    joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_only_a_small_scan_is_shared_out_by_key(spark):
     large = spark.range(100, numPartitions=64)
     assert spread_if_small(large, "id") is large
