@@ -117,15 +117,15 @@ def newest_records(schedule_files: DataFrame, table: str) -> DataFrame:
     return read_records(newest, table)
 
 
-def stop_times_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The calls that `new` inserts, deletes or changes, or lists in conflicting ways."""
-    key, compared = ["trip_id", "stop_sequence"], ["stop_id", "arrival_time", "departure_time"]
-    values = F.struct(*(F.nullif(name, F.lit("")).alias(name) for name in compared))
+def _edition_diff(old: DataFrame, new: DataFrame, key: list[str], compared: list[str]) -> DataFrame:
+    """Each key that differs, with its `change` and the structs `old` and `new`. Empty text is null."""
+    texts = [name for name, kind in old.dtypes if kind == "string"]
+    values = F.struct(*(F.nullif(name, F.lit("")).alias(name) if name in texts else name for name in compared))
     both = old.select(*key, values.alias("old")).unionByName(
         new.dropna(subset=key).select(*key, values.alias("new")), allowMissingColumns=True
     )
-    # A call's listings differ exactly if their least and greatest do, so one aggregation is enough.
-    per_call = both.groupBy(*key).agg(
+    # A key's listings differ exactly if their least and greatest do, so one aggregation is enough.
+    per_key = both.groupBy(*key).agg(
         F.max("old").alias("old"), F.max("new").alias("new"), (F.min("new") != F.max("new")).alias("conflict")
     )
     change = """CASE
@@ -133,12 +133,22 @@ def stop_times_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         WHEN old IS NULL THEN 'inserted'
         WHEN new IS NULL THEN 'deleted'
         WHEN old <> new THEN 'changed' END AS change"""
-    sides = (
-        column
-        for name in compared
-        for column in (f"old.{name} AS old_{name}", f"if(conflict, NULL, new.{name}) AS new_{name}")
-    )
-    return per_call.selectExpr(*key, change, *sides).where("change IS NOT NULL")
+    return per_key.selectExpr(*key, change, "old", "if(conflict, NULL, new) AS new").where("change IS NOT NULL")
+
+
+def stop_times_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The calls that `new` inserts, deletes or changes, or lists in conflicting ways."""
+    key, compared = _PRIMARY_KEYS["stop_times"], ["stop_id", "arrival_time", "departure_time"]
+    sides = (f"{side}.{name} AS {side}_{name}" for name in compared for side in ("old", "new"))
+    return _edition_diff(old, new, key, compared).selectExpr(*key, "change", *sides)
+
+
+def dimension_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The members that `new` inserts, deletes, changes or lists in conflicting ways, and in which columns."""
+    compared = old.drop("id").columns
+    differing = (F.expr(f"if(old.{name} <=> new.{name}, NULL, '{name}')") for name in compared)
+    changed_columns = F.when(F.col("change") == "changed", F.concat_ws(",", *differing))
+    return _edition_diff(old, new, ["id"], compared).select("id", "change", changed_columns.alias("changed_columns"))
 
 
 def stop_versions(schedule_files: DataFrame) -> DataFrame:

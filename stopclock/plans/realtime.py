@@ -36,7 +36,9 @@ def run_realtime(
         since: Leave the runs before this instant unread.
         strict: Fail before anything is written if an entity lacks a required field.
     """
-    data = TransitData(spark, input_dir, settings, None if since is None else F.col("run_ts") >= since)
+    data = TransitData(spark, input_dir, settings)
+    if since is not None:
+        data = data.since(since)
     feeds = [(data.table(rules.table), rules) for rules in FEEDS]
     if strict:
         for feed, rules in feeds:
@@ -78,4 +80,6 @@ def backfill_late_rows(
     data, warehouse = TransitData(spark, input_dir, settings), Warehouse(spark, warehouse_dir)
     warehouse.seed_timetable(data)
     is_late = landed_late(settings) if since is None else landed_late(settings) & (F.col("received_at") >= since)
+    for rules in FEEDS:
+        quarantine_entities(warehouse, data.where(is_late).table(rules.table), rules)
     return FactLoader(warehouse, warehouse.timetable(), settings).backfill(data, is_late)

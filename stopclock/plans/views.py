@@ -1,5 +1,6 @@
 """An input folder, and the results that many jobs derive from it."""
 
+import datetime
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import instant_at
 from stopclock.operators import delays, dimensions, facts, feed_quality, feeds, matching, repair, service, timetable
+from stopclock.operators.keys import in_time_range
 from stopclock.scratch import checkpoint_measuring, stash
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources.inputs import read_table, spread_if_small
@@ -37,6 +39,15 @@ class TransitData:
         combined = condition if self.feed_filter is None else self.feed_filter & condition
         return TransitData(self.spark, self.folder, self.settings, combined)
 
+    def since(self, instant: datetime.datetime) -> "TransitData":
+        """The runs from an instant on; if the feed was frozen then, from the run that first served that snapshot."""
+        feed = self.table("vehicle_feed").select("run_ts", "header_timestamp").distinct()
+        is_recent = F.col("run_ts") >= instant
+        recent_headers = feed.where(is_recent).select("header_timestamp")
+        oldest = recent_headers.agg(F.min("header_timestamp")).first()[0]
+        servings = feed.where(F.col("header_timestamp") >= oldest).join(recent_headers, "header_timestamp", "left_semi")
+        return self.where(is_recent | in_time_range(servings, "run_ts"))
+
     @cached_property
     def calls(self) -> DataFrame:
         """The distinct calls of the timetable."""

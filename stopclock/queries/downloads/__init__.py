@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.operators import downloads
+from stopclock.operators.dimensions import route_members, stop_dimension, trip_dimension
+from stopclock.operators.keys import union_all
 from stopclock.plans.schedule_load import load_schedule
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.inputs import read_table
@@ -59,6 +61,18 @@ def schedule_stop_times_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.stop_times_diff(read_table(spark, data_dir, "stop_times"), newest)
 
 
+def schedule_dimension_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes, stops and trips that the newest downloads would add to, drop from or change in the dimensions."""
+    files = read_landing(spark, data_dir)
+    members = {"routes": route_members, "stops": stop_dimension, "trips": trip_dimension}
+
+    def diff(table: str) -> DataFrame:
+        editions = read_table(spark, data_dir, table), downloads.newest_records(files, table)
+        return downloads.dimension_diff(*map(members[table], editions)).select(F.lit(table).alias("table_name"), "*")
+
+    return union_all(map(diff, members))
+
+
 def stop_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dated versions of every stop, so that renamings, moves and closures can be traced."""
     history = Warehouse.in_scratch(spark).stop_history

@@ -8,7 +8,8 @@ SELECT
 FROM (
     SELECT
         file_id, file_name,
-        item[CASE file_name WHEN 'routes.txt' THEN 'route_id' WHEN 'stops.txt' THEN 'stop_id' ELSE 'trip_id' END] AS key_id,
+        item[CASE file_name
+            WHEN 'routes.txt' THEN 'route_id' WHEN 'stops.txt' THEN 'stop_id' ELSE 'trip_id' END] AS key_id,
         CASE file_name WHEN 'stop_times.txt' THEN whole['stop_sequence'] END AS key_sequence
     FROM file_numbers WHERE file_name IN ('routes.txt', 'stops.txt', 'trips.txt', 'stop_times.txt')
 )

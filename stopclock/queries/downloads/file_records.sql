@@ -1,7 +1,10 @@
 -- The sound records of all downloaded files, each as a map from column name to text.
 WITH lines AS (
     SELECT * EXCLUDE (csv_text, texts), unnest(texts) AS line, generate_subscripts(texts, 1)::BIGINT AS line_number
-    FROM (SELECT *, regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS texts FROM schedule_files)
+    FROM (
+        SELECT *, regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS texts
+        FROM schedule_files
+    )
 ), split AS (
     SELECT *, [
         nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')

@@ -7,7 +7,9 @@ WITH entities AS (
 ), faults AS (
     SELECT feed, run_ts, count(DISTINCT record_id) AS nb FROM feed_quarantine GROUP BY ALL
 ), items AS (
-    SELECT 'update' AS feed, run_ts, count(*) AS nb, count(arrival_time) AS arrivals, count(departure_time) AS departures
+    SELECT
+        'update' AS feed, run_ts, count(*) AS nb,
+        count(arrival_time) AS arrivals, count(departure_time) AS departures
     FROM update_items GROUP BY run_ts
 )
 SELECT

@@ -17,5 +17,7 @@ WITH placed AS (
 SELECT
     trip_id, stop_sequence, stop_id,
     coalesce(arrives, estimate) AS arrival_seconds, coalesce(leaves, estimate) AS departure_seconds,
-    CASE WHEN arrives IS NOT NULL THEN 'timetable' WHEN estimate IS NOT NULL THEN 'interpolated' ELSE 'unknown' END AS origin
+    CASE
+        WHEN arrives IS NOT NULL THEN 'timetable' WHEN estimate IS NOT NULL THEN 'interpolated'
+        ELSE 'unknown' END AS origin
 FROM estimated

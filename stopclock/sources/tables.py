@@ -19,6 +19,17 @@ from stopclock.session import prunable_timestamps
 _COMPLETE = "_COMPLETE"
 _APPLIED = "_APPLIED"
 
+_ROWS_PER_TASK = 2**33
+_MAX_TASKS = 2**24
+
+
+def _unique_number() -> Column:
+    """A number from 0 that no other row of the write gets, even if its task is tried again.
+
+    Tasks take numbers in turn, so a write uses up as many as its largest task needs, however wide it is.
+    """
+    return F.monotonically_increasing_id() % _ROWS_PER_TASK * _MAX_TASKS + F.spark_partition_id()
+
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -239,10 +250,8 @@ class DayTable(_Table):
         rows = self._shaped(rows).withColumn("day", self._day()).hint("rebalance", "day")
         measures = [F.count("*").alias("nb_rows")]
         if self.serial:
-            # Numbers are drawn in the writing tasks, so a retried task cannot clash with another.
             last_serial = self._take_last_serial()
-            fresh = F.monotonically_increasing_id() + (last_serial + 1)
-            rows = rows.withColumn(self.serial, F.coalesce(self.serial, fresh))
+            rows = rows.withColumn(self.serial, F.coalesce(self.serial, _unique_number() + (last_serial + 1)))
             measures.append(F.max(self.serial).alias("last_serial"))
 
         written = Observation()
@@ -259,7 +268,10 @@ class DayTable(_Table):
         """The greatest number in use. It is forgotten until the next write has succeeded."""
         known, self._last_serial = self._last_serial, None
         if known is None and self.days():
-            known = self.read().agg(F.max(self.serial)).first()[0]
+            # The last day nearly always holds it, and then file statistics spare reading the others.
+            for rows in (self.read(self.days()[-1:]), self.read()):
+                greater = rows.where(F.col(self.serial) > (known or 0))
+                known = greater.agg(F.max(self.serial)).first()[0] or known
         return known or 0
 
     def _rewrite(self, days: Sequence[str], rows: DataFrame) -> None:

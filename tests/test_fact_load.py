@@ -160,6 +160,13 @@ def test_the_realtime_job_run_after_run(spark, inputs, tmp_path):
     assert published(kpi_dir / "delay_evolution_per_stop")[1] == [["C", "09", "T", "2025-10-21T06:20:00Z", "1", "60.0"]]
 
 
+def test_a_frozen_run_loaded_on_its_own_is_logged_as_ignored(spark, inputs, tmp_path):
+    feed = [position(1, "2025-10-21 07:45"), position(2, RUN), position(3, NEXT_RUN, header=epoch(RUN))]
+    folder = inputs(**one_line(), vehicle_feed=feed)
+    log = run_realtime(spark, folder, f"{tmp_path}/warehouse", f"{tmp_path}/kpi", since=paris(NEXT_RUN))
+    assert tuples(log, "run_ts", "nb_stored", "nb_ignored") == [(paris(RUN), 3, 0), (paris(NEXT_RUN), 0, 3)]
+
+
 def test_the_audit_finds_a_fact_without_its_dimension(spark, inputs, tmp_path):
     data = TransitData(spark, inputs(**one_line(), vehicle_feed=[position(1, RUN)]))
     warehouse = Warehouse(spark, str(tmp_path))

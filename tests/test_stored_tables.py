@@ -46,6 +46,12 @@ def test_only_absent_keys_are_appended(table, rows):
     assert len({row[0] for row in stored}) == 3
 
 
+def test_a_new_writer_numbers_on_from_any_day(spark, table, rows):
+    for day, name in ((TUESDAY, "a"), (MONDAY, "b"), (TUESDAY, "c")):
+        DayTable(spark, table.path, table.schema.toDDL(), table.key, "at", serial="id").append(rows((day, name, 1)))
+    assert tuples(table.read(), "id", "name") == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_merge_touches_only_what_differs(table, rows):
     table.append(rows((MONDAY, "same", 1), (TUESDAY, "changed", 1), (TUESDAY, "outside", 1), (WEDNESDAY, "gone", 1)))
     serials, monday_files = dict(tuples(table.read(), "name", "id")), set(table.read(["2025-10-20"]).inputFiles())
