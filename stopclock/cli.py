@@ -89,7 +89,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _staff(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a CSV upload into the employee register."""
-    StaffRegister(spark, args.register).load(args.upload, args.date)
+    StaffRegister(spark, args.register).load(args.upload, args.date, line_breaks_in_fields=not args.one_line_records)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,7 +136,10 @@ def _parser() -> argparse.ArgumentParser:
     add_job(_publish, "warehouse", "kpi", has_settings=True)
     add_job(_dashboard, "kpi", "output")
     add_job(_audit, "warehouse")
-    add_job(_staff, "upload", "register").add_argument("--date", required=True, type=datetime.date.fromisoformat)
+
+    staff = add_job(_staff, "upload", "register")
+    staff.add_argument("--date", required=True, type=datetime.date.fromisoformat)
+    staff.add_argument("--one-line-records", action="store_true", help="lets many tasks read one large file")
 
     stream = add_job(_stream, "input", "output", has_settings=True)
     stream.add_argument("name", choices=_STREAMS)

@@ -1,5 +1,8 @@
 """Groups of routes whose delays follow the same pattern over the day."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,11 +10,12 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import HOUR, local_seconds
 from stopclock.scratch import checkpoint
+from stopclock.session import side_by_side
 from stopclock.settings import DEFAULTS, Settings
 
 _BAND_HOURS = 4
 _BANDS = [f"delay_{hour:02d}" for hour in range(0, 24, _BAND_HOURS)]
-_MAX_STARTS = 10
+_NB_STARTS = 4
 
 
 def delay_profiles(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -25,16 +29,16 @@ def delay_profiles(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def cluster_profiles(profiles: DataFrame, nb_clusters: int = 4) -> DataFrame:
-    """Add the k-means `cluster_id`. A start that leaves a cluster empty is tried again with another seed."""
+    """Add a `cluster_id` from the best of several k-means starts; cluster 0 is the most punctual."""
     points = checkpoint(profiles).withColumn("features", array_to_vector(F.array(*_BANDS)))
     nb_possible = points.select(*_BANDS).distinct().limit(nb_clusters).count()
     if nb_possible < 2:
         return points.select(*profiles.columns, F.lit(0).alias("cluster_id"))
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=nb_possible, seed=seed, maxIter=100, predictionCol="cluster_id").fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(points).drop("features")
+    starts = [partial(KMeans(k=nb_possible, seed=seed, maxIter=100).fit, points) for seed in range(_NB_STARTS)]
+    best = min(side_by_side(profiles.sparkSession, starts), key=lambda model: model.summary.trainingCost)
+    ranks = np.argsort(np.argsort([centre.mean() for centre in best.clusterCenters()]))
+    cluster_id = F.lit(ranks.tolist())[F.col("prediction")]
+    return best.transform(points).select(*profiles.columns, cluster_id.alias("cluster_id"))
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

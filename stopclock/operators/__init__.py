@@ -1 +1,12 @@
-"""Transformations from DataFrames to DataFrames. They know no input or output paths."""
+"""Transformations from DataFrames to DataFrames. They know no input or output paths.
+
+Most only build a plan. Those that iterate, or read a costly result twice, run jobs and keep their
+intermediate results in the session's checkpoint folder.
+
+General building blocks: keys, changes, series, quantiles, graph.
+From the feeds to the dashboard: feeds, delays, matching, dimensions, facts, repair, kpis, reports.
+Checks and timetables: feed_quality, downloads, timetable, service.
+Analyses of delays: punctuality, regularity, passengers, predictions, disruptions, alerts, sketches.
+Analyses of vehicles and places: fleet, lines, traces, proximity, network.
+Back office: staff, orders.
+"""

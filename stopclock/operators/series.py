@@ -20,7 +20,13 @@ MAX_WINDOW_ROWS = 500_000
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows on one side of a row, which can be put together from blocks."""
+    """An aggregate over the rows on one side of a row, which can be put together from blocks.
+
+    Attributes:
+        in_window: The aggregate over a window of values.
+        of_block: The aggregate of a whole block, from its values and their places in the order.
+        combine: Joins the result within the row's own block with that of the blocks beyond it.
+    """
 
     value: Column
     in_window: Callable[[Column], Column]
@@ -59,6 +65,11 @@ def least_before(value: ColumnOrName) -> Running:
     return Running(as_column(value), F.min, lambda values, _: F.min(values), F.least)
 
 
+def greatest_before(value: ColumnOrName) -> Running:
+    """The greatest value before the row."""
+    return Running(as_column(value), F.max, lambda values, _: F.max(values), F.greatest)
+
+
 def sum_before(value: ColumnOrName) -> Running:
     """The total of the values before the row; 0 for the first."""
     return Running(

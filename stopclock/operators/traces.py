@@ -2,24 +2,29 @@
 
 import bisect
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.clock import from_epoch, minutes_between, scheduled_instant, service_date
 from stopclock.functions.geo import is_usable, point
 from stopclock.operators.delays import CALL, JOURNEY
-from stopclock.operators.keys import first_per, last_per
+from stopclock.operators.keys import as_lookup, first_per, last_per
 from stopclock.operators.lines import ON_LINE_M, join_near, measured_segments, on_segment
+from stopclock.operators.series import Series, following, greatest_before, previous
 from stopclock.operators.timetable import trip_spans
 from stopclock.scratch import stash
+from stopclock.session import side_by_side
 from stopclock.settings import DEFAULTS, Settings
 
 # Noise may put a point this far behind the one before it.
 _SLACK_M = 50
 
+# A trip with more sequence numbers than this is placed in parts, each on its own.
+_CALLS_PER_PART = 100_000
+
 
 def _best_forward_chain(steps: Column, places: Column, scores: Column) -> Column:
     """The indices of the best-scoring candidates that move forward, at most one for each step."""
@@ -54,7 +59,7 @@ def place_in_order(points: DataFrame, key: Sequence[str], step: str, segments: D
 
     A line that loops passes some points twice. The choice is made for the whole trace at once: as
     many points as possible, close to the line, and near their `expected_m` where that is known.
-    Points that are off the line or out of order get no row.
+    Points that are off the line or out of order get no row. A key's steps must be bounded in number.
     """
     projection = on_segment()
     near = join_near(points, segments, ON_LINE_M).select(
@@ -86,7 +91,8 @@ def place_in_order(points: DataFrame, key: Sequence[str], step: str, segments: D
 
 def _trip_lines(trips: DataFrame, calls: DataFrame, segments: DataFrame) -> DataFrame:
     lengths = segments.groupBy("shape_id").agg(F.sum("length_m").alias("shape_m"))
-    return trips.select("trip_id", "shape_id").join(lengths, "shape_id").join(trip_spans(calls), "trip_id", "left")
+    with_length = trips.select("trip_id", "shape_id").join(as_lookup(lengths), "shape_id")
+    return with_length.join(trip_spans(calls), "trip_id", "left")
 
 
 def _expected_m(seconds_under_way: Column) -> Column:
@@ -102,8 +108,10 @@ def _placed_calls(calls: DataFrame, stops: DataFrame, lines: DataFrame, segments
         timed.join(places.where(is_usable(point("latitude", "longitude"))), "stop_id")
         .join(lines, "trip_id")
         .withColumn("expected_m", _expected_m(F.expr("due - first_seconds")))
+        .withColumn("part", F.expr(f"stop_sequence DIV {_CALLS_PER_PART}"))
     )
-    return timed.join(place_in_order(points, ["trip_id"], "stop_sequence", segments), ["trip_id", "stop_sequence"])
+    placed = place_in_order(points, ["trip_id", "part"], "stop_sequence", segments)
+    return timed.join(placed.drop("part"), ["trip_id", "stop_sequence"])
 
 
 def _placed_fixes(positions: DataFrame, lines: DataFrame, segments: DataFrame, settings: Settings) -> DataFrame:
@@ -122,27 +130,30 @@ def _placed_fixes(positions: DataFrame, lines: DataFrame, segments: DataFrame, s
     return fixes.select(*fix_key, "record_id", "vehicle_id", "shape_m").join(placed, fix_key, "left")
 
 
-def _so_far(direction: Callable[[str], Column] = F.asc) -> WindowSpec:
-    order = map(direction, ("along_m", "vehicle_timestamp", "stop_sequence"))
-    return Window.partitionBy(*JOURNEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-
-def _interpolate(timeline: DataFrame, value: str, axis: str) -> DataFrame:
+def _interpolate(series: Series, timeline: DataFrame, value: str, axis: str) -> DataFrame:
     """Fill a column's gaps linearly over an axis; `is_between` is false where its value is only held."""
     known = F.expr(f"if({value} IS NULL, NULL, struct({axis} AS x, {value} AS y))")
-    around = {
-        "behind": F.last(known, ignorenulls=True).over(_so_far(F.asc)),
-        "ahead": F.last(known, ignorenulls=True).over(_so_far(F.desc)),
-    }
     on_slope = f"behind.y + (ahead.y - behind.y) * try_divide({axis} - behind.x, ahead.x - behind.x)"
-    return timeline.withColumns(around).withColumns(
-        {
-            value: F.expr(f"if({axis} IS NULL, NULL, coalesce({value}, {on_slope}, behind.y, ahead.y))"),
-            "is_between": F.expr("behind IS NOT NULL AND ahead IS NOT NULL"),
-        }
+    return (
+        series.annotate(timeline, behind=previous(known), ahead=following(known))
+        .withColumn(value, F.expr(f"bigint(rint(coalesce({value}, {on_slope}, behind.y, ahead.y)))"))
+        .withColumn("is_between", F.expr("behind IS NOT NULL AND ahead IS NOT NULL"))
+        .drop("behind", "ahead")
     )
 
 
+def _with_delays(timeline: DataFrame) -> DataFrame:
+    """Give the fixes of each journey a `planned` time from its stops, and its stops a `delay` from the fixes."""
+    timeline = stash(timeline.withColumn("step", F.coalesce("vehicle_timestamp", "stop_sequence")))
+    series = Series(timeline, JOURNEY, ["along_m", "step"], block=F.floor("along_m"))
+    # A time that runs backwards in the timetable is treated like a missing one.
+    timeline = series.annotate(timeline, latest=greatest_before("planned"))
+    timeline = timeline.withColumn("planned", F.expr("if(planned < latest, NULL, planned)"))
+    timeline = _interpolate(series, timeline, "planned", axis="along_m")
+    timeline = timeline.withColumn("delay", F.expr("vehicle_timestamp - planned"))
+    return _interpolate(series, timeline, "delay", axis="planned")
+
+
 def matched_traces(
     positions: DataFrame,
     calls: DataFrame,
@@ -159,17 +170,22 @@ def matched_traces(
     """
     segments = stash(measured_segments(shapes))
     lines = stash(_trip_lines(trips, calls, segments))
-    fixes = stash(_placed_fixes(positions, lines, segments, settings))
-    journeys = fixes.where("along_m IS NOT NULL").select(*JOURNEY, "shape_m").distinct()
-    planned = F.unix_seconds(scheduled_instant("service_date", "due", settings.timezone)).cast("double")
-    passed = journeys.join(_placed_calls(calls, stops, lines, segments), "trip_id").withColumn("planned", planned)
-
-    # A time that runs backwards in the timetable is treated like a missing one.
-    in_order = F.when(F.col("planned") >= F.max("planned").over(_so_far()), F.col("planned"))
-    timeline = fixes.unionByName(passed, allowMissingColumns=True).withColumn("planned", in_order)
-    timeline = _interpolate(timeline, "planned", axis="along_m").withColumn("planned", F.rint("planned"))
-    timeline = _interpolate(timeline.withColumn("delay", F.expr("vehicle_timestamp - planned")), "delay", "planned")
-    return timeline.selectExpr(
+    fixes, placed_calls = side_by_side(
+        positions.sparkSession,
+        [
+            lambda: stash(_placed_fixes(positions, lines, segments, settings)),
+            lambda: stash(_placed_calls(calls, stops, lines, segments)),
+        ],
+    )
+    matched, unmatched = fixes.where("along_m IS NOT NULL"), fixes.where("along_m IS NULL")
+    passed = (
+        matched.select(*JOURNEY, "shape_m")
+        .distinct()
+        .join(placed_calls, "trip_id")
+        .withColumn("planned", F.unix_seconds(scheduled_instant("service_date", "due", settings.timezone)))
+    )
+    timeline = _with_delays(matched.unionByName(passed, allowMissingColumns=True))
+    return timeline.unionByName(unmatched, allowMissingColumns=True).selectExpr(
         *JOURNEY,
         "if(record_id IS NULL, 'stop', 'fix') AS kind",
         "record_id",
@@ -177,11 +193,11 @@ def matched_traces(
         "stop_sequence",
         "stop_id",
         "along_m",
-        "least(try_divide(along_m, shape_m), if(along_m IS NULL, NULL, 1)) AS progress",
+        "try_divide(along_m, greatest(along_m, shape_m)) AS progress",
         "off_line_m",
-        "timestamp_seconds(bigint(planned)) AS scheduled_time",
-        "timestamp_seconds(coalesce(vehicle_timestamp, bigint(planned + rint(delay)))) AS passing_time",
-        "bigint(rint(delay)) AS delay_seconds",
+        "timestamp_seconds(planned) AS scheduled_time",
+        "timestamp_seconds(coalesce(vehicle_timestamp, planned + delay)) AS passing_time",
+        "delay AS delay_seconds",
         """CASE
             WHEN along_m IS NULL THEN 'unmatched'
             WHEN record_id IS NOT NULL THEN 'observed'

@@ -30,13 +30,15 @@ class StaffRegister:
             dated_by="upload_date",
         )
 
-    def load(self, csv_path: str, upload_date: datetime.date) -> None:
+    def load(self, csv_path: str, upload_date: datetime.date, line_breaks_in_fields: bool = True) -> None:
         """Merge one CSV upload by serial number, all or nothing. Loading it again changes nothing.
 
         Rows without a serial number, or whose number the upload lists in two ways, are quarantined.
+        A single large file is read by many tasks only without `line_breaks_in_fields`.
         """
         self.employees.create()
-        with staged(screen_upload(read_csv(self.spark, csv_path, schemas.EMPLOYEES))) as staging:
+        upload = read_csv(self.spark, csv_path, schemas.EMPLOYEES, line_breaks_in_fields)
+        with staged(screen_upload(upload)) as staging:
             rejected = staging.where("violation IS NOT NULL").withColumn("upload_date", F.lit(upload_date))
             merged = upsert_employees(self.employees.read(), staging.where("violation IS NULL"))
             nb_rejected, nb_employees = side_by_side(
