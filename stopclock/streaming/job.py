@@ -21,8 +21,8 @@ from stopclock.sources.tables import DayTable, SnapshotTable
 class StreamJob(ABC):
     """Keeps the table `output` current from the files that land in the input folder.
 
-    All tables and the stream's checkpoint lie under `output_dir`, which must be shared storage. A
-    job started again on the same folder resumes where it stopped.
+    All tables and the stream's checkpoint lie under `output_dir`, which must be on shared storage
+    and serve no other stream. A job started again on the same folder resumes where it stopped.
     """
 
     feeds: Sequence[FeedRules]

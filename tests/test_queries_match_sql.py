@@ -1,5 +1,7 @@
 """Every query that has an equivalent SQL statement returns what that statement does."""
 
+from pathlib import Path
+
 import pytest
 
 from stopclock.operators import series
@@ -51,4 +53,6 @@ def test_with_groups_too_large_for_one_window(spark, messy_dir, monkeypatch, nam
 
 
 def test_every_query_says_what_it_is_for():
-    assert all(query.__doc__ for query in QUERIES.values())
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listing
