@@ -16,6 +16,8 @@ from stopclock.session import prunable_timestamps
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 @functools.cache
 def _single_machine_root() -> str:
@@ -66,21 +68,20 @@ def _stash_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
-def stash(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+def stash(rows: DataFrame, folder: OwnFolder | None = None, compression: str | None = None) -> DataFrame:
     """Cut lineage by way of Parquet files on shared storage, which last until the program ends.
 
-    Unlike a checkpoint, the result is read by column and has a measured size, so Spark broadcasts
-    it in a join exactly when it is small.
+    Unlike a checkpoint, the result is read by column. Spark sizes it by its compressed files.
     """
     spark = rows.sparkSession
     path = f"{(folder or _stash_folder(spark)).path}/{uuid.uuid4().hex}"
     with prunable_timestamps(spark):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Save]:
     """Gives a function like `stash` whose results are all dropped when the block ends."""
     folder = new_folder(spark, "staging")
     try:
