@@ -4,12 +4,18 @@
 and `embeddings.parquet` (vec_id, embedding). TOKENIZER_DIR names the folder of the vocabularies.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.llm.approximate_search import approximate_top_k
+from stopclock.llm.exact_search import exact_top_k
+from stopclock.llm.jaccard_join import near_copy_components
 from stopclock.llm.mixing import mix_sources
 from stopclock.llm.packing import pack_sequences
 from stopclock.llm.quality import fit_quality, score_quality
+from stopclock.llm.substring_dedup import remove_repeats
 from stopclock.llm.token_counts import count_section_tokens, sentences
 from stopclock.llm.token_files import read_token_files, write_token_files
 from stopclock.llm.tokenizer import tokenizer_file
@@ -23,6 +29,11 @@ WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 1
 _HELD_OUT_FOLD = {"quality": (3, 1), "toxic": (5, 0)}
 
 
+def equivalent_sql(query: str) -> str:
+    """The DuckDB statement that says what the query of this name returns, for checking it on small data."""
+    return Path(__file__).with_name(f"{query}.sql").read_text(encoding="utf-8")
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the three tables, with all the columns that it has."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -61,6 +72,31 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages, with a digest of the words that stay."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept_words = F.trim(F.regexp_replace(F.coalesce("document.text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return remove_repeats(documents).select("document.doc_id", "n_words", "n_removed", digest)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a Jaccard similarity of 0.8 on shingles of five words."""
+    return near_copy_components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth vector, among all others."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products found for every twentieth vector, among all others."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return approximate_top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good; a third of the labels are held out."""
     documents = read_corpus_table(spark, data_dir, "documents")
