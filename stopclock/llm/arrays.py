@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -92,7 +92,7 @@ def list_values(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about 2 MB of text, which bounds a task's memory. No row is cut."""
+    """The rows in slices of about 4 MB of text, which bounds a task's memory. No row is cut."""
     for batch in batches:
         if pa.types.is_list(batch[column].type):
             texts, rows = list_values(batch[column])

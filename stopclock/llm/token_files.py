@@ -17,6 +17,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,15 @@ from pyspark.sql import functions as F
 
 from stopclock import filesystem
 from stopclock.llm import stream_vbyte
-from stopclock.llm.arrays import binary_rows, bounds_of, small_batches
-from stopclock.llm.corpus import ids_and_texts, in_id_order
-from stopclock.llm.tokenizer import ID_TYPE, Encoded, SharedTokenizer
-from stopclock.scratch import staged
+from stopclock.llm.arrays import binary_rows, bounds_of, run_bounds, small_batches, text_bytes
+from stopclock.llm.corpus import dropping_shuffle_files, in_id_order
+from stopclock.llm.tokenizer import ID_TYPE, SharedTokenizer
+from stopclock.scratch import workspace
 
 _MAGIC = b"SVB1"
 _U32 = "<I"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
+_ENCODED = "shard long, start long, doc_id long, ids binary"
 _BLOCKS = "shard long, file string, offset long, size long, first_doc_id long, start long, n_tokens long"
 
 
@@ -52,30 +54,10 @@ def write_token_files(
         raise FileExistsError(f"{folder} holds token files already")
     filesystem.make_folder(spark, folder)
     uri = filesystem.full_uri(spark, folder)
-    tokenizer = SharedTokenizer(spark, tokenizer_path)
-    id_of_rank = _ids_by_frequency(documents, tokenizer, end_id)
-
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = small_batches(batches)
-        if (first := next(blocks, None)) is None:
-            return
-        rank_of_id = np.zeros(id_of_rank.max() + 1, ID_TYPE)
-        rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
-        shard, start = TaskContext.get().partitionId(), 0
-        name = f"shard-{shard:08d}-{uuid.uuid4().hex}.svb"
-        storage, path = FileSystem.from_uri(uri)
-        with storage.open_output_stream(f"{path}/{name}") as file:
-            file.write(_MAGIC + struct.pack(_U32, len(id_of_rank)) + id_of_rank.tobytes())
-            for batch in itertools.chain([first], blocks):
-                encoded = tokenizer.encode(batch["text"]).ended_with(end_id)
-                block = _encode_block(batch["doc_id"], encoded, rank_of_id)
-                place = {"shard": [shard], "file": [name], "offset": [file.tell()], "size": [len(block)]}
-                content = {"first_doc_id": batch["doc_id"][:1], "start": [start], "n_tokens": [len(encoded.ids)]}
-                file.write(block)
-                start += len(encoded.ids)
-                yield pa.record_batch(place | content)
-
-    with staged(in_id_order(documents, shard_text_bytes).mapInArrow(write_shard, _BLOCKS)) as blocks:
+    encode = partial(_encode_shard, SharedTokenizer(spark, tokenizer_path), end_id)
+    with workspace(spark) as save, dropping_shuffle_files(spark):
+        encoded = save(in_id_order(documents, shard_text_bytes).mapInArrow(encode, _ENCODED), compression="zstd")
+        blocks = save(encoded.mapInArrow(partial(_write_shards, uri, _ids_by_frequency(encoded)), _BLOCKS))
         shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
         shards = shards.selectExpr("shard", "sum(total) OVER (ORDER BY shard) - total AS before")
         index = blocks.join(shards, "shard").withColumn("start", F.expr("before + start")).drop("before")
@@ -107,28 +89,60 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return shared_out.mapInArrow(read_blocks, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _ids_by_frequency(documents: DataFrame, tokenizer: SharedTokenizer, end_id: int) -> np.ndarray:
+def _encode_shard(tokenizer: SharedTokenizer, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    start = 0
+    for batch in small_batches(batches):
+        ids, bounds, _ = tokenizer.encode(batch["text"]).ended_with(end_id)
+        place = {"shard": np.full(len(batch), TaskContext.get().partitionId()), "start": start + bounds[:-1]}
+        yield pa.record_batch(place | {"doc_id": batch["doc_id"], "ids": binary_rows(ids, bounds)})
+        start += len(ids)
+
+
+def _ids_by_frequency(encoded: DataFrame) -> np.ndarray:
     """The ids that occur, commonest first. There are no more of them than the vocabulary has."""
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            counts = np.bincount(tokenizer.encode(batch["text"]).ids, minlength=end_id + 1)
-            counts[end_id] += len(batch)
+        for batch in small_batches(batches, "ids"):
+            counts = np.bincount(text_bytes(batch["ids"])[0].view(ID_TYPE))
             yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    counts = ids_and_texts(documents).select("text").mapInArrow(count_ids, "id long, count long")
+    counts = encoded.select("ids").mapInArrow(count_ids, "id long, count long")
     totals = counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     return totals.sort_by([("count", "descending"), ("id", "ascending")])["id"].to_numpy().astype(ID_TYPE)
 
 
-def _encode_block(doc_ids: pa.Array, encoded: Encoded, rank_of_id: np.ndarray) -> bytes:
-    documents = np.empty(len(doc_ids), _DOCUMENT)
-    documents["doc_id"] = doc_ids.fill_null(0).to_numpy()
-    documents["is_null"] = doc_ids.is_null().to_numpy(zero_copy_only=False)
-    documents["n_tokens"] = np.diff(encoded.bounds)
-    control, data = stream_vbyte.encode(rank_of_id.take(encoded.ids))
+def _write_shards(uri: str, id_of_rank: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a file for each shard that the task reads, and give the index rows of its blocks."""
+    rank_of_id = np.zeros(id_of_rank.max(initial=0) + 1, ID_TYPE)
+    rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
+    storage, path = FileSystem.from_uri(uri)
+    slices = (
+        batch[start:end]
+        for batch in small_batches(batches, "ids")
+        for start, end in itertools.pairwise(run_bounds(batch["shard"].to_numpy()))
+    )
+    for shard, blocks in itertools.groupby(slices, key=lambda rows: rows["shard"][0].as_py()):
+        name = f"shard-{shard:08d}-{uuid.uuid4().hex}.svb"
+        with storage.open_output_stream(f"{path}/{name}") as file:
+            file.write(_MAGIC + struct.pack(_U32, len(id_of_rank)) + id_of_rank.tobytes())
+            for rows in blocks:
+                block, n_tokens = _encode_block(rows, rank_of_id)
+                place = {"shard": [shard], "file": [name], "offset": [file.tell()], "size": [len(block)]}
+                content = {"first_doc_id": rows["doc_id"][:1], "start": rows["start"][:1], "n_tokens": [n_tokens]}
+                file.write(block)
+                yield pa.record_batch(place | content)
+
+
+def _encode_block(rows: pa.RecordBatch, rank_of_id: np.ndarray) -> tuple[bytes, int]:
+    id_bytes, bounds = text_bytes(rows["ids"])
+    documents = np.empty(len(rows), _DOCUMENT)
+    documents["doc_id"] = rows["doc_id"].fill_null(0).to_numpy()
+    documents["is_null"] = rows["doc_id"].is_null().to_numpy(zero_copy_only=False)
+    documents["n_tokens"] = np.diff(bounds) // ID_TYPE.itemsize
+    ranks = rank_of_id.take(id_bytes.view(ID_TYPE))
+    control, data = stream_vbyte.encode(ranks)
     body = b"".join([struct.pack(_U32, len(documents)), documents.tobytes(), control.tobytes(), data.tobytes()])
-    return struct.pack(_U32, zlib.crc32(body)) + body
+    return struct.pack(_U32, zlib.crc32(body)) + body, len(ranks)
 
 
 def _decode_block(block: bytes, id_of_rank: np.ndarray, start: int) -> pa.RecordBatch:

@@ -1,12 +1,14 @@
 """Encoding whole texts with the `tokenizers` library, without encoding the same word twice.
 
-Byte-level BPE never forms a token from the end of a word and the white space after it. A text can
-therefore be cut there, and the tokens of its pieces are exactly those of the whole. Each worker
+Byte-level BPE never forms a token from the end of a word and the white space or punctuation after it.
+A text can be cut there, and the tokens of its pieces are exactly those of the whole. Each worker
 remembers the pieces that it has met and hands only new ones to the library. A tokenizer that does
 not have this property is given whole texts instead.
 """
 
+import functools
 import os
+import string
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,7 +25,10 @@ ID_TYPE = np.dtype("<u4")
 
 _MEMORY_BYTES = 64 << 20
 _PIECES_PER_CALL = 2048
-_TRIAL_PIECES = ["It's", " 12", " cuts.", "\n\nOf", "  the", "\t(é)", " \r\n"]
+_TRIAL_PIECES = ["It's", " 12", " cuts", ".", "\n\nOf", ",", "  the", "\t(é)", " \r\n"]
+
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_PUNCTUATION = ".,:;!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,6 +59,12 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return cuts[(second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
 
 
+def _letter_ends(data: np.ndarray) -> np.ndarray:
+    """The positions of punctuation after an ASCII letter."""
+    cuts = np.flatnonzero(functools.reduce(np.logical_or, (data[1:] == mark for mark in _PUNCTUATION.encode())))
+    return cuts[_IS_LETTER[data[cuts]]] + 1
+
+
 class _Encoder:
     """A tokenizer with a bounded memory of the pieces that it has encoded."""
 
@@ -65,14 +76,15 @@ class _Encoder:
         self._pieces = pa.array([], pa.string())
         self._known = self._encode_pieces([])
         whole, cut = self._encode_pieces(["".join(_TRIAL_PIECES)]), self._encode_pieces(_TRIAL_PIECES)
-        self._may_cut = np.array_equal(whole.ids, cut.ids)
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._may_cut = np.array_equal(whole.ids, cut.ids) and set(added).isdisjoint(_PUNCTUATION + string.whitespace)
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, text_bounds = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         if self._may_cut:
-            is_cut[_word_ends(data)] = True
+            is_cut[_word_ends(data)] = is_cut[_letter_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_rows(data, cuts).view(pa.string()).dictionary_encode()
         occurrences = pieces.indices.to_numpy()
