@@ -16,8 +16,6 @@ import numpy as np
 
 from stopclock.llm.arrays import hash_pairs, run_heads
 
-_LENGTH_BITS = 6
-
 
 class Symbols(NamedTuple):
     """Symbol i stands for words[starts[i]:ends[i]] and depends on words[context_starts[i]:context_ends[i]]."""
@@ -45,17 +43,20 @@ def parse(words: np.ndarray, width: int) -> Iterator[Symbols]:
         yield level.take(new[level.context_ends[new] - level.context_starts[new] <= width])
 
 
-def window_anchors(words: np.ndarray, width: int) -> np.ndarray:
-    """For the window at each position, a name of the longest symbol that depends on its words alone.
+def window_anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the window at each position, the name and number of the longest symbol that depends on its words alone.
 
-    Equal windows have equal anchors, and neighbouring windows mostly share theirs.
+    Equal windows have anchors of one name, but never of one number: each occurrence has its own.
+    Neighbouring windows mostly share theirs.
     """
     # Row j holds the best symbol for the 2^j windows from each position on; two such spans cover any range.
     best = np.zeros((width.bit_length(), len(words)), np.uint64)
     row_of_count = np.array([count.bit_length() - 1 for count in range(width + 1)])
+    names = []
     for symbols in parse(words, width):
-        lengths = np.minimum(symbols.ends - symbols.starts, 2**_LENGTH_BITS - 1).astype(np.uint64)
-        ranks = lengths << (64 - _LENGTH_BITS) | symbols.names >> _LENGTH_BITS
+        numbers = sum(map(len, names)) + np.arange(len(symbols.names), dtype=np.uint64)
+        names.append(symbols.names)
+        ranks = (symbols.ends - symbols.starts).astype(np.uint64) << 48 | symbols.names >> 48 << 32 | numbers
         firsts, ends = np.maximum(symbols.context_ends - width, 0), symbols.context_starts + 1
         rows = row_of_count[ends - firsts]
         np.maximum.at(best.reshape(-1), rows * len(words) + firsts, ranks)
@@ -64,7 +65,8 @@ def window_anchors(words: np.ndarray, width: int) -> np.ndarray:
         half = 1 << row
         np.maximum(best[row], best[row + 1], out=best[row])
         np.maximum(best[row, half:], best[row + 1, :-half], out=best[row, half:])
-    return best[0]
+    numbers = best[0].astype(np.uint32)
+    return np.concatenate(names)[numbers], numbers
 
 
 def _contexts_with_neighbours(level: Symbols, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -29,7 +29,7 @@ _ANCHOR = np.dtype([("name", "<u4"), ("position", "<u4"), ("nb_windows", "u1"),
 _STRETCH = np.dtype([("position", "<u4"), ("nb_windows", "u1")])
 _WINDOW = np.dtype([("name", "<u8"), ("check", "<u4"), ("position", "<u4"), ("doc_id", "<i8")])
 _POSITION = np.dtype("<u4")
-_LONGEST_STRETCH = 255
+_WIDEST_WINDOW = 255
 _LAST_ID = 2**63 - 1
 
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
@@ -47,6 +47,8 @@ def remove_repeats(documents: DataFrame, window: int = 20, chunk_bytes: int = 4
     is read whole. Rows that share an id count as separate documents, so the second of two identical
     rows is a repeat; null ids come last. No rows give no rows.
     """
+    if not 1 <= window <= _WIDEST_WINDOW:
+        raise ValueError(f"window must be from 1 to {_WIDEST_WINDOW}")
     rest = F.struct("*").withField("text", F.lit("")).alias("document")
     chunks = Chunks(documents, chunk_bytes, rest)
     anchors = chunks.first_pass(partial(_send_anchors, window, chunks.count))
@@ -62,11 +64,9 @@ def remove_repeats(documents: DataFrame, window: int = 20, chunk_bytes: int = 4
 def _send_anchors(window: int, nb_buckets: int, chunk: int, documents: pa.Table) -> pa.Table:
     words = split_words(documents["text"])
     positions = np.flatnonzero(words.remaining() >= window)
-    counter = np.arange(len(positions))
-    names = window_anchors(words.hashes()[0], window)[positions]
-    runs = run_bounds(names, positions - counter)
-    heads = np.flatnonzero((counter - np.repeat(runs[:-1], np.diff(runs))) % _LONGEST_STRETCH == 0)
-    names = scramble(names[heads])
+    names, numbers = window_anchors(words.hashes()[0], window)
+    heads = np.flatnonzero(run_heads(numbers[positions], positions - np.arange(len(positions))))
+    names = scramble(names[positions[heads]])
 
     # Names that agree by chance in their bucket and 32 bits only cost a needless verification.
     anchors = np.empty(len(heads), _ANCHOR)

@@ -33,14 +33,15 @@ def numbered(first, last):
 def test_equal_windows_have_equal_anchors_in_any_surroundings(parts, width, seed):
     shared, before, between, after = parts
     words = before + shared + between + shared * 2 + after + shared
-    anchors, seen = window_anchors(scramble(np.array(words, np.uint64) + 10 * seed), width), {}
-    for start in range(len(words) - width + 1):
-        assert seen.setdefault(tuple(words[start : start + width]), anchors[start]) == anchors[start]
+    names, numbers = window_anchors(scramble(np.array(words, np.uint64) + 10 * seed), width)
+    for a, b in itertools.combinations(range(len(words) - width + 1), 2):
+        if words[a : a + width] == words[b : b + width]:
+            assert names[a] == names[b] and numbers[a] != numbers[b]
 
 
 def test_anchors_are_far_fewer_than_windows():
-    anchors = window_anchors(scramble(np.arange(1, 20_000, dtype=np.uint64)), 20)
-    assert len(set(anchors)) < len(anchors) / 4
+    _, numbers = window_anchors(scramble(np.arange(1, 20_000, dtype=np.uint64)), 20)
+    assert len(set(numbers)) < len(numbers) / 4
 
 
 @pytest.mark.parametrize("window", [3, 20])
@@ -48,6 +49,7 @@ def test_repeats_are_those_of_brute_force(spark, window):
     generator, passage = random.Random(1), prose(1, 60)
     texts = [*ODD_TEXTS, prose(2, 40_000), "ha " * 900, "tick tock " * 400, "ha " * 19, "ha " * 20]
     texts += [f"{prose(n, n)}\n{changed(passage, n % 3 / 30, n)} {prose(-n, n % 7)}" for n in range(60)]
+    texts += [f"{numbered(100 * n, 100 * n + n % 9)} " * (21 // (n % 9 + 1) + n // 9) for n in range(45)]
     texts += [passage] * 30 + [" ".join(generator.choices("ab", [9, 1], k=150)) for _ in range(20)]
     rows = list(zip(generator.sample(range(-500, 500), len(texts)), texts))
     rows += [(700, prose(700, 50))] * 2 + [(None, passage + " " + prose(701, 30))]
