@@ -32,6 +32,13 @@ def in_id_order(documents: DataFrame, part_bytes: int) -> DataFrame:
     return ranged.sortWithinPartitions(*order).drop("tie")
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The `size` rows whose distinct key hashes lowest. A threshold first keeps all but a few out of the sort."""
+    share = min((2 * size + 100) / (rows.count() or 1), 1)
+    threshold = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    return rows.where(F.xxhash64(key) <= threshold).orderBy(F.xxhash64(key), key).limit(size)
+
+
 @contextmanager
 def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees an action's shuffle files as it ends, not at some later garbage collection."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.llm.arrays import scramble, small_batches
-from stopclock.llm.corpus import ids_and_texts
+from stopclock.llm.corpus import hash_sample, ids_and_texts
 from stopclock.llm.words import shingle_sets
 from stopclock.scratch import Save
 
@@ -28,7 +28,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int,
     """
     known = labels.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(label AS INT) AS label")
     known = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    drawn = hash_sample(known, "doc_id", max_examples)
     with_text = ids_and_texts(documents).join(F.broadcast(drawn), "doc_id")
     sample = save(with_text.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
 

@@ -56,14 +56,15 @@ def fit_quality(
         examples = fitting.selectExpr("total", "label", "CAST(text AS BINARY) AS text").toArrow().sort_by("total")
     texts, classes = examples["text"].to_numpy(), examples["label"].to_numpy()
 
+    material = _without_boilerplate(texts, classes)
     # Dictionaries of different sizes would favour the class that has more text.
-    size = min(dictionary_bytes, *(sum(map(len, texts[classes == label])) // 4 for label in (0, 1)))
+    size = min(dictionary_bytes, *(sum(map(len, material[classes == label])) // 4 for label in (0, 1)))
     folds = np.argsort(np.argsort(classes, kind="stable")) % _FOLDS
     measures = np.empty((len(texts), 2))
     for fold in range(_FOLDS):
-        unseen = folds == fold
-        measures[unseen] = _measure(texts[unseen], _compressors(_dictionaries(texts[~unseen], classes[~unseen], size)))
-    return QualityModel(_dictionaries(texts, classes, size), Calibration.fit(measures, classes))
+        seen = folds != fold
+        measures[~seen] = _measure(texts[~seen], _compressors(_dictionaries(material[seen], classes[seen], size)))
+    return QualityModel(_dictionaries(material, classes, size), Calibration.fit(measures, classes))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, score_as: str = "score") -> DataFrame:
@@ -93,6 +94,13 @@ def keep_good(documents: DataFrame, model: QualityModel, threshold: float = 0.5)
     return scored.where(F.col("score") >= threshold).select("document.*")
 
 
+def _without_boilerplate(texts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Drop the lines that occur under both labels. One dictionary might learn them by chance, and the other not."""
+    bad, good = ({line for text in texts[classes == label] for line in text.split(b"\n")} for label in (0, 1))
+    shared = (bad & good) - {b""}
+    return np.array([b"\n".join(line for line in text.split(b"\n") if line not in shared) for text in texts], object)
+
+
 def _segments(text: bytes) -> list[bytes]:
     """The whole text in segments of equal length."""
     count = math.ceil(len(text) / _SEGMENT_BYTES)

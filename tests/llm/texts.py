@@ -36,6 +36,11 @@ def prose(seed: int, nb_words: int, vocabulary: int = 3000) -> str:
     return "".join(words).rstrip()
 
 
+def junk(seed: int, nb_words: int) -> str:
+    """Prose that is deliberately spoiled with capitals and symbols."""
+    return "".join(f" {word.upper()}$$$" for word in prose(seed, nb_words).split())
+
+
 def changed(text: str, share: float, seed: int) -> str:
     """The text with a share of its words replaced."""
     generator = random.Random(seed)
