@@ -7,6 +7,7 @@ not have this property is given whole texts instead.
 """
 
 import functools
+import itertools
 import os
 import string
 from pathlib import Path
@@ -30,6 +31,12 @@ _TRIAL_PIECES = ["It's", " 12", " cuts", ".", "\n\nOf", ",", "  the", "\t(é)",
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _PUNCTUATION = ".,:;!?"
 
+# White space and then Latin text, whose length neither case folding nor composition changes.
+_PLAIN_PIECE = r"^[ \t-\r]+[!-~À-ÿ]+$"
+_PLAIN_PIECES_PER_TEXT = 64
+# A byte-level vocabulary spells each white-space byte b as the character 256 + b.
+_WITHOUT_SPACE = dict.fromkeys(256 + ord(space) for space in string.whitespace)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -51,6 +58,12 @@ class Encoded(NamedTuple):
         return Encoded(np.insert(self.ids, self.bounds[1:], end_id), self.bounds + np.arange(len(self.bounds)))
 
 
+def _concatenate(parts: list[Encoded]) -> Encoded:
+    ids, bounds, spans = zip(*parts)
+    ends = (own[1:] + before for own, before in zip(bounds, bounds_of(list(map(len, ids)))))
+    return Encoded(np.concatenate(ids), np.concatenate([[0], *ends]), np.concatenate(spans))
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """The positions of ASCII white space after a character that is surely no white space."""
     cuts = np.flatnonzero(is_space(data[1:]) & (data[:-1] > 0x20)) + 1
@@ -69,13 +82,15 @@ class _Encoder:
     """A tokenizer with a bounded memory of the pieces that it has encoded."""
 
     def __init__(self, definition: str, with_spans: bool):
+        # Spark has given each core a task already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._with_spans = with_spans
         self._pieces = pa.array([], pa.string())
-        self._known = self._encode_pieces([])
-        whole, cut = self._encode_pieces(["".join(_TRIAL_PIECES)]), self._encode_pieces(_TRIAL_PIECES)
+        self._known = self._encode_each(self._pieces)
+        whole, cut = (self._encode_each(pa.array(trial)) for trial in (["".join(_TRIAL_PIECES)], _TRIAL_PIECES))
         added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         self._may_cut = np.array_equal(whole.ids, cut.ids) and set(added).isdisjoint(_PUNCTUATION + string.whitespace)
 
@@ -110,15 +125,11 @@ class _Encoder:
         entries[places[hits]] = hits
 
         missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._pieces) + np.arange(len(missing))
-        new_pieces = distinct.take(missing)
-        old, new = self._known, self._encode_pieces(new_pieces.to_numpy(zero_copy_only=False).tolist())
-        self._pieces = pa.concat_arrays([self._pieces, new_pieces])
-        self._known = Encoded(
-            np.concatenate([old.ids, new.ids]),
-            np.concatenate([old.bounds, new.bounds[1:] + old.bounds[-1]]),
-            np.concatenate([old.spans, new.spans]),
-        )
+        is_plain = pc.match_substring_regex(distinct.take(missing), _PLAIN_PIECE).to_numpy(zero_copy_only=False)
+        plain, others = distinct.take(missing[is_plain]), distinct.take(missing[~is_plain])
+        entries[np.append(missing[is_plain], missing[~is_plain])] = len(self._pieces) + np.arange(len(missing))
+        self._known = _concatenate([self._known, self._encode_in_a_row(plain), self._encode_each(others)])
+        self._pieces = pa.concat_arrays([self._pieces, plain, others])
         return entries
 
     def _forget_newer_half(self) -> None:
@@ -127,10 +138,34 @@ class _Encoder:
         bounds = self._known.bounds[: len(self._pieces) + 1]
         self._known = Encoded(self._known.ids[: bounds[-1]], bounds, self._known.spans[: bounds[-1]])
 
-    def _encode_pieces(self, pieces: list[str]) -> Encoded:
+    @functools.cached_property
+    def _widths(self) -> np.ndarray:
+        """For each id, how many bytes other than white space it stands for."""
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            widths[number] = len(token.removesuffix(suffix).translate(_WITHOUT_SPACE))
+        return widths
+
+    def _encode_in_a_row(self, pieces: pa.Array) -> Encoded:
+        """Encode plain pieces as running text, which is twice as fast, and tell them apart by their widths."""
+        if self._with_spans or not self._may_cut:
+            return self._encode_each(pieces)
+        data, bounds = text_bytes(pieces)
+        texts = binary_rows(data, np.append(bounds[:-1:_PLAIN_PIECES_PER_TEXT], len(data))).view(pa.string())
+        encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(itertools.chain.from_iterable(encode([text])[0].ids for text in texts.to_pylist()), ID_TYPE)
+        token_ends, piece_ends = bounds_of(self._widths[ids]), bounds_of(~is_space(data))[bounds]
+        cuts = np.searchsorted(token_ends, piece_ends)
+        if cuts[-1] != len(ids) or not np.array_equal(token_ends[cuts], piece_ends):
+            return self._encode_each(pieces)
+        return Encoded(ids, cuts, self._known.spans[:0])
+
+    def _encode_each(self, pieces: pa.Array) -> Encoded:
         ids, lengths, spans = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)], [np.empty((0, 2), np.int32)]
         for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[start : start + _PIECES_PER_CALL]
+            some = pieces[start : start + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, ID_TYPE))
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))

@@ -28,19 +28,23 @@ def byte_file():
     return tokenizer_file("byte_bpe_50k.json")
 
 
+def encoders(spark, path):
+    return Tokenizer.from_file(path), SharedTokenizer(spark, path), SharedTokenizer(spark, path, with_spans=True)
+
+
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
-def both(request, spark):
-    path = tokenizer_file(request.param)
-    return Tokenizer.from_file(path), SharedTokenizer(spark, path, with_spans=True)
+def each_vocabulary(request, spark):
+    return encoders(spark, tokenizer_file(request.param))
 
 
-def assert_same_encoding(library, shared, texts):
-    encoded, characters = shared.encode(pa.array(texts, pa.string())), 0
-    for text, start, end in zip(texts, encoded.bounds, encoded.bounds[1:]):
-        expected = library.encode(text or "", add_special_tokens=False)
-        assert encoded.ids[start:end].tolist() == expected.ids
-        assert list(map(tuple, encoded.spans[start:end] - characters)) == expected.offsets
-        characters += len(text or "")
+def assert_same_encoding(library, ids_only, with_spans, texts):
+    expected = [library.encode(text or "", add_special_tokens=False) for text in texts]
+    for shared in (ids_only, with_spans):
+        encoded = shared.encode(pa.array(texts, pa.string()))
+        assert [ids.tolist() for ids in np.split(encoded.ids, encoded.bounds[1:-1])] == [each.ids for each in expected]
+    characters_before = np.cumsum([0, *(len(text or "") for text in texts)])
+    for spans, before, each in zip(np.split(encoded.spans, encoded.bounds[1:-1]), characters_before, expected):
+        assert list(map(tuple, spans - before)) == each.offsets
 
 
 def ids_of(row):
@@ -49,22 +53,22 @@ def ids_of(row):
 
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.text(" \n\t  \u0085́'sé1.Σa日") | st.text(), max_size=6))
-def test_pieces_encode_like_whole_texts(both, texts):
-    assert_same_encoding(*both, texts + ODD_TEXTS)
+def test_pieces_encode_like_whole_texts(each_vocabulary, texts):
+    assert_same_encoding(*each_vocabulary, texts + ODD_TEXTS)
 
 
 def test_a_full_memory_changes_no_token(spark, byte_file, monkeypatch):
     monkeypatch.setattr(tokenizer, "_MEMORY_BYTES", 2000)
-    library, shared = Tokenizer.from_file(byte_file), SharedTokenizer(spark, byte_file, with_spans=True)
+    forgetful = encoders(spark, byte_file)
     for seed in range(5):
-        assert_same_encoding(library, shared, [prose(seed, 300)])
+        assert_same_encoding(*forgetful, [prose(seed, 300)])
 
 
 def test_a_tokenizer_that_must_not_be_cut_gets_whole_texts(spark, byte_file, tmp_path):
     library = Tokenizer.from_file(byte_file)
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     library.save(path := str(tmp_path / "prefixed.json"))
-    assert_same_encoding(library, SharedTokenizer(spark, path, with_spans=True), ODD_TEXTS)
+    assert_same_encoding(*encoders(spark, path), ODD_TEXTS)
 
 
 def test_the_bytes_of_five_integers():
