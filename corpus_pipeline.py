@@ -6,6 +6,7 @@ include, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopclock.llm.corpus import dropping_shuffle_files
 from stopclock.llm.jaccard_join import drop_near_copies
@@ -33,8 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words or more that occur earlier. A row goes only if this takes all its words."""
-    return remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words").select("document.*")
+    """Cut passages of 20 words or more that occur earlier, and keep any `n_chars` true.
+
+    A row goes only if this takes all its words.
+    """
+    cut = remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words").select("document.*")
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
