@@ -57,6 +57,12 @@ def instant_at(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
+def epoch_minute(epoch: ColumnOrName) -> Column:
+    """The number of the minute that holds an epoch; exact even for one that no timestamp can hold."""
+    epoch = as_column(epoch)
+    return F.call_function("div", epoch, F.lit(60)) - (epoch % 60 < 0).cast("int")
+
+
 def epoch_date(epoch: ColumnOrName) -> Column:
     """The UTC date of an epoch in seconds."""
     return F.date_from_unix_date(F.floor(as_column(epoch) / DAY).cast("int"))

@@ -51,6 +51,9 @@ def find_disruptions(
     Delays are pooled into cells of one station and time slot, and touching cells form an episode,
     so a busy hub adds no pairs of events. The likely origin is the arrival that was due first: what
     comes later may have caught its delay from there. `spread_m` is the farthest stop from it.
+
+    Every unusual delay is in one episode. Its `kind` is 'minor' with fewer than `min_events` delays,
+    else 'one_journey' if a single late vehicle explains it, else 'spreading'.
     """
     coordinates = stops.where(is_usable(point("stop_lat", "stop_lon"))).select("stop_id", "stop_lat", "stop_lon")
     cell = F.struct("station_id", time_slot("scheduled_arrival_time", slot_seconds).alias("slot"))
@@ -66,6 +69,8 @@ def find_disruptions(
         *(f"{name} AS origin_{name}" for name in described),
     )
     distance = great_circle_m(point("origin_stop_lat", "origin_stop_lon"), point("stop_lat", "stop_lon"))
+    kind = F.expr(f"""CASE
+        WHEN nb_events < {min_events} THEN 'minor' WHEN nb_journeys = 1 THEN 'one_journey' ELSE 'spreading' END""")
     return (
         grouped.join(as_lookup(origins), "component")
         .groupBy("episode_id", "origin_station_id", "origin_stop_id", "origin_route_id", "origin_trip_id")
@@ -81,5 +86,5 @@ def find_disruptions(
             F.avg("excess").alias("avg_excess_seconds"),
             F.max("excess").alias("max_excess_seconds"),
         )
-        .where(F.col("nb_events") >= min_events)
+        .withColumn("kind", kind)
     )

@@ -7,7 +7,7 @@ window's size is then bounded by time, even for an id that a whole depot shares.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopclock.functions.clock import from_epoch, minutes_between, service_date
+from stopclock.functions.clock import epoch_minute, from_epoch, service_date
 from stopclock.functions.geo import great_circle_m, is_usable, point
 from stopclock.operators.keys import any_null, last_per
 from stopclock.settings import DEFAULTS, Settings
@@ -17,7 +17,7 @@ SESSION_GAP_MIN = 50
 
 def stale_episodes(positions: DataFrame, settings: Settings = DEFAULTS, max_gap_min: int = 30) -> DataFrame:
     """The unbroken spells in which a vehicle kept reporting an old position."""
-    age = minutes_between(from_epoch("vehicle_timestamp"), from_epoch("xtr_timestamp"))
+    age = epoch_minute("xtr_timestamp") - epoch_minute("vehicle_timestamp")
     reports = last_per(positions.withColumn("age", age), ["vehicle_id", "run_ts"], ["record_id"])
     history = Window.partitionBy("vehicle_id").orderBy("run_ts")
     is_stale, moment = F.col("age") >= settings.stale_from_min, F.unix_micros("run_ts")

@@ -50,6 +50,14 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep a growing table out of a broadcast join.
+
+    Spark sizes calls and predictions by their compressed files, which are a hundred times smaller.
+    """
+    return rows.hint("merge")
+
+
 def _join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     others = others.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key))
     same_key = " AND ".join(f"`{name}` <=> `_other_{name}`" for name in key)

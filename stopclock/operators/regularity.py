@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import service_date
 from stopclock.operators.delays import EVENT_KEY, JOURNEY
-from stopclock.operators.keys import last_per
+from stopclock.operators.keys import last_per, never_broadcast
 from stopclock.operators.quantiles import exact_quantiles
 from stopclock.operators.series import Series, previous
 from stopclock.operators.timetable import trip_segments
@@ -57,23 +57,24 @@ def waiting_times(gaps: DataFrame, frequent_up_to_seconds: int = 1800) -> DataFr
     """Per route, how long a passenger waits who comes to the stop at a random moment.
 
     Such a passenger is more likely to fall into a long gap, so the mean wait is the sum of squared
-    `headways` over twice their sum, and uneven gaps lengthen it. Only gaps planned short enough for
-    people to ignore the timetable count; a vehicle that has overtaken leaves a gap of 0.
+    `headways` over twice their sum, and uneven gaps lengthen it. A vehicle that has overtaken leaves
+    a gap of 0. All gaps count; the two `frequent` columns repeat the figures for those that are
+    planned short enough for people to ignore the timetable.
     """
 
     def mean_wait(gap: Column) -> Column:
         return F.try_divide(F.sum(F.pow(gap, 2)), 2 * F.sum(gap))
 
-    planned, real = mean_wait(F.col("planned_gap")), mean_wait(F.greatest("real_gap", F.lit(0)))
-    return (
-        gaps.where(F.col("planned_gap") <= frequent_up_to_seconds)
-        .groupBy("route_id")
-        .agg(
-            F.count("*").alias("nb_gaps"),
-            planned.alias("planned_wait_seconds"),
-            real.alias("real_wait_seconds"),
-            (real - planned).alias("excess_wait_seconds"),
-        )
+    planned, real = F.col("planned_gap"), F.greatest("real_gap", F.lit(0))
+    is_frequent = planned <= frequent_up_to_seconds
+    frequent_excess = mean_wait(F.when(is_frequent, real)) - mean_wait(F.when(is_frequent, planned))
+    return gaps.groupBy("route_id").agg(
+        F.count("*").alias("nb_gaps"),
+        mean_wait(planned).alias("planned_wait_seconds"),
+        mean_wait(real).alias("real_wait_seconds"),
+        (mean_wait(real) - mean_wait(planned)).alias("excess_wait_seconds"),
+        F.count_if(is_frequent).alias("nb_frequent_gaps"),
+        frequent_excess.alias("frequent_excess_wait_seconds"),
     )
 
 
@@ -83,7 +84,7 @@ def rides(events: DataFrame, calls: DataFrame) -> DataFrame:
     # Signed sums take the place of a self-join, so the events are computed and shuffled once.
     return (
         _arrivals(events)
-        .join(ends, ["trip_id", "stop_sequence"])
+        .join(never_broadcast(ends), ["trip_id", "stop_sequence"])
         .groupBy(*JOURNEY, "from_sequence", "from_stop_id", "to_stop_id")
         .agg(
             F.count("*").alias("nb_ends"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stopclock.functions.clock import from_epoch, minutes_between, scheduled_instant, service_date
 from stopclock.functions.geo import is_usable, point
 from stopclock.operators.delays import CALL, JOURNEY
-from stopclock.operators.keys import as_lookup, first_per, last_per
+from stopclock.operators.keys import as_lookup, first_per, last_per, never_broadcast
 from stopclock.operators.lines import ON_LINE_M, join_near, measured_segments, on_segment
 from stopclock.operators.series import Series, following, greatest_before, previous
 from stopclock.operators.timetable import trip_spans
@@ -22,8 +22,8 @@ from stopclock.settings import DEFAULTS, Settings
 # Noise may put a point this far behind the one before it.
 _SLACK_M = 50
 
-# A trip with more sequence numbers than this is placed in parts, each on its own.
-_CALLS_PER_PART = 100_000
+# A receiver's clock may run this far ahead of the feed's.
+_CLOCK_SLACK_MIN = 1
 
 
 def _best_forward_chain(steps: Column, places: Column, scores: Column) -> Column:
@@ -59,7 +59,7 @@ def place_in_order(points: DataFrame, key: Sequence[str], step: str, segments: D
 
     A line that loops passes some points twice. The choice is made for the whole trace at once: as
     many points as possible, close to the line, and near their `expected_m` where that is known.
-    Points that are off the line or out of order get no row. A key's steps must be bounded in number.
+    Points that are off the line or out of order get no row.
     """
     projection = on_segment()
     near = join_near(points, segments, ON_LINE_M).select(
@@ -102,32 +102,55 @@ def _expected_m(seconds_under_way: Column) -> Column:
 
 
 def _placed_calls(calls: DataFrame, stops: DataFrame, lines: DataFrame, segments: DataFrame) -> DataFrame:
-    timed = calls.selectExpr(*CALL, "coalesce(arrival_seconds, departure_seconds) AS due")
+    """Every call with its place on the line, or with the `obstacle` to one."""
     places = stops.selectExpr("stop_id", "stop_lat AS latitude", "stop_lon AS longitude")
-    points = (
-        timed.join(places.where(is_usable(point("latitude", "longitude"))), "stop_id")
-        .join(lines, "trip_id")
-        .withColumn("expected_m", _expected_m(F.expr("due - first_seconds")))
-        .withColumn("part", F.expr(f"stop_sequence DIV {_CALLS_PER_PART}"))
+    obstacle = F.when(F.col("shape_m").isNull(), "no_line").when(~_has_coordinates(), "no_coordinates")
+    points = stash(
+        calls.selectExpr(*CALL, "coalesce(arrival_seconds, departure_seconds) AS due")
+        .join(places, "stop_id", "left")
+        .join(lines, "trip_id", "left")
+        .withColumns({"expected_m": _expected_m(F.expr("due - first_seconds")), "obstacle": obstacle})
     )
-    placed = place_in_order(points, ["trip_id", "part"], "stop_sequence", segments)
-    return timed.join(placed.drop("part"), ["trip_id", "stop_sequence"])
+    placed = place_in_order(points.where("obstacle IS NULL"), ["trip_id"], "stop_sequence", segments)
+    return points.select(*CALL, "due", "shape_m", "obstacle").join(placed, ["trip_id", "stop_sequence"], "left")
+
+
+def _has_coordinates() -> Column:
+    return is_usable(point("latitude", "longitude")).eqNullSafe(True)
 
 
 def _placed_fixes(positions: DataFrame, lines: DataFrame, segments: DataFrame, settings: Settings) -> DataFrame:
-    """One fix per journey and second, which bounds a trace; `along_m` is null if it has no place."""
+    """Every position with its place on the line, or with the `obstacle` to one.
+
+    An old fix still tells where the vehicle was at its own time, unless that was before the journey.
+    """
     age = minutes_between(from_epoch("vehicle_timestamp"), from_epoch("xtr_timestamp"))
-    is_current = (age >= -1) & (age < settings.stale_from_min)
-    current = positions.where(is_usable(point("latitude", "longitude")) & is_current)
     start = F.unix_seconds(scheduled_instant("service_date", "first_seconds", settings.timezone))
-    fix_key = [*JOURNEY, "vehicle_timestamp"]
+    under_way = F.unix_seconds(from_epoch("vehicle_timestamp")) - start
+    is_of_journey = (age < settings.stale_from_min) | (under_way >= -60 * settings.stale_from_min).eqNullSafe(True)
+    obstacle = (
+        F.when(F.col("shape_m").isNull(), "no_line")
+        .when(~_has_coordinates(), "no_coordinates")
+        .when(age.isNull() | (age < -_CLOCK_SLACK_MIN), "impossible_time")
+        .when(~is_of_journey, "before_journey")
+    )
     fixes = stash(
-        last_per(current.withColumn("service_date", service_date("run_ts", settings)), fix_key, ["record_id"])
-        .join(lines, "trip_id")
-        .withColumn("expected_m", _expected_m(F.col("vehicle_timestamp") - start))
+        positions.withColumn("service_date", service_date("run_ts", settings))
+        .join(lines, "trip_id", "left")
+        .withColumns({"expected_m": _expected_m(under_way), "obstacle": obstacle})
+    )
+    # One fix speaks for each second of a journey, which bounds a trace.
+    fix_key = [*JOURNEY, "vehicle_timestamp"]
+    chosen = last_per(fixes.where("obstacle IS NULL"), fix_key, ["record_id"])
+    placed = chosen.select(*fix_key, "record_id").join(
+        place_in_order(chosen, JOURNEY, "vehicle_timestamp", segments), fix_key, "left"
+    )
+    return (
+        fixes.select(*fix_key, "record_id", "vehicle_id", "shape_m", "obstacle")
+        .join(placed.selectExpr("record_id", "along_m", "off_line_m", "true AS is_chosen"), "record_id", "left")
+        .withColumn("obstacle", F.expr("coalesce(obstacle, if(is_chosen, NULL, 'repeated'))"))
+        .drop("is_chosen")
     )
-    placed = place_in_order(fixes, JOURNEY, "vehicle_timestamp", segments)
-    return fixes.select(*fix_key, "record_id", "vehicle_id", "shape_m").join(placed, fix_key, "left")
 
 
 def _interpolate(series: Series, timeline: DataFrame, value: str, axis: str) -> DataFrame:
@@ -144,8 +167,9 @@ def _interpolate(series: Series, timeline: DataFrame, value: str, axis: str) ->
 
 def _with_delays(timeline: DataFrame) -> DataFrame:
     """Give the fixes of each journey a `planned` time from its stops, and its stops a `delay` from the fixes."""
-    timeline = stash(timeline.withColumn("step", F.coalesce("vehicle_timestamp", "stop_sequence")))
-    series = Series(timeline, JOURNEY, ["along_m", "step"], block=F.floor("along_m"))
+    order = {"is_fix": F.col("record_id").isNotNull(), "step": F.coalesce("vehicle_timestamp", "stop_sequence")}
+    timeline = stash(timeline.withColumns(order))
+    series = Series(timeline, JOURNEY, ["along_m", *order], block=F.floor("along_m"))
     # A time that runs backwards in the timetable is treated like a missing one.
     timeline = series.annotate(timeline, latest=greatest_before("planned"))
     timeline = timeline.withColumn("planned", F.expr("if(planned < latest, NULL, planned)"))
@@ -165,8 +189,12 @@ def matched_traces(
     """Each journey as a timeline along its line, from positions alone: its fixes and its stops.
 
     The timetable, spread along the line, gives every placed fix a delay, and the delays of the
-    fixes around a stop give its passing time. `basis` is 'observed' or 'unmatched' for a fix, and
-    'interpolated' or 'extrapolated' for a stop. Fixes with a stale or future time are not used.
+    fixes around a stop give its passing time. `basis` is then 'observed' for a fix, and 'interpolated'
+    or 'extrapolated' for a stop.
+
+    Every position, and every call of its journey, has a row. For the rest `basis` says what is wrong:
+    'no_line', 'no_coordinates', or 'unmatched' if off the line or out of order; for a fix also
+    'impossible_time', 'before_journey' or 'repeated'; for a stop also 'no_fix' to time it by.
     """
     segments = stash(measured_segments(shapes))
     lines = stash(_trip_lines(trips, calls, segments))
@@ -177,30 +205,31 @@ def matched_traces(
             lambda: stash(_placed_calls(calls, stops, lines, segments)),
         ],
     )
-    matched, unmatched = fixes.where("along_m IS NOT NULL"), fixes.where("along_m IS NULL")
     passed = (
-        matched.select(*JOURNEY, "shape_m")
+        fixes.select(*JOURNEY)
         .distinct()
-        .join(placed_calls, "trip_id")
+        .join(never_broadcast(placed_calls), "trip_id")
         .withColumn("planned", F.unix_seconds(scheduled_instant("service_date", "due", settings.timezone)))
     )
-    timeline = _with_delays(matched.unionByName(passed, allowMissingColumns=True))
-    return timeline.unionByName(unmatched, allowMissingColumns=True).selectExpr(
+    points = fixes.unionByName(passed, allowMissingColumns=True)
+    timeline = _with_delays(points.where("along_m IS NOT NULL"))
+    return timeline.unionByName(points.where("along_m IS NULL"), allowMissingColumns=True).select(
         *JOURNEY,
-        "if(record_id IS NULL, 'stop', 'fix') AS kind",
+        F.expr("if(record_id IS NULL, 'stop', 'fix') AS kind"),
         "record_id",
         "vehicle_id",
         "stop_sequence",
         "stop_id",
         "along_m",
-        "try_divide(along_m, greatest(along_m, shape_m)) AS progress",
+        F.expr("try_divide(along_m, greatest(along_m, shape_m)) AS progress"),
         "off_line_m",
-        "timestamp_seconds(planned) AS scheduled_time",
-        "timestamp_seconds(coalesce(vehicle_timestamp, planned + delay)) AS passing_time",
-        "delay AS delay_seconds",
-        """CASE
-            WHEN along_m IS NULL THEN 'unmatched'
+        from_epoch("planned").alias("scheduled_time"),
+        from_epoch(F.expr("coalesce(vehicle_timestamp, planned + delay)")).alias("passing_time"),
+        F.col("delay").alias("delay_seconds"),
+        F.expr("""CASE
+            WHEN along_m IS NULL THEN coalesce(obstacle, 'unmatched')
             WHEN record_id IS NOT NULL THEN 'observed'
+            WHEN delay IS NULL THEN 'no_fix'
             WHEN is_between THEN 'interpolated'
-            ELSE 'extrapolated' END AS basis""",
+            ELSE 'extrapolated' END AS basis"""),
     )

@@ -9,10 +9,11 @@ from stopclock.plans.views import TransitData
 from stopclock.queries.punctuality import disruption_episodes
 from stopclock.queries.vehicles import match_vehicle_traces
 from stopclock.scratch import checkpoint
-from tests.builders import call, epoch, paris, position, tuples, update
+from tests.builders import call, epoch, one_line, paris, position, tuples, update
 
 
-def test_an_out_and_back_trip_is_told_apart_by_the_order_of_its_fixes(spark, inputs):
+@pytest.mark.parametrize(("spacing", "untimed"), [(1, 3), (500_000_000, 1)])
+def test_an_out_and_back_trip_is_told_apart_by_the_order_of_its_fixes(spark, inputs, spacing, untimed):
     """The line runs north and returns on the same street; the vehicle is a minute late throughout."""
 
     def fix(record_id, clock, lat, lon=2.0):
@@ -23,7 +24,9 @@ def test_an_out_and_back_trip_is_told_apart_by_the_order_of_its_fixes(spark, inp
         trips=[{"trip_id": "T", "shape_id": "L"}],
         shapes=[("L", 46.0, 2.0, 1), ("L", 46.02, 2.0, 2), ("L", 46.02, 2.0, 3), ("L", 46.0, 2.0, 9)],
         stops=[{"stop_id": stop, "stop_lat": lat, "stop_lon": 2.0} for stop, lat in latitudes.items()],
-        stop_times=[call("T", n, stop, None if n == 3 else f"08:{n}0:00") for n, stop in enumerate("ABCBA")],
+        stop_times=[
+            call("T", n * spacing, stop, None if n == untimed else f"08:{n}0:00") for n, stop in enumerate("ABCBA")
+        ],
         vehicle_feed=[
             fix(1, "08:06", 46.005),
             fix(1, "08:06", 46.005),
@@ -39,17 +42,43 @@ def test_an_out_and_back_trip_is_told_apart_by_the_order_of_its_fixes(spark, inp
         (1, 0.125, "observed"),
         (2, 0.375, "observed"),
         (3, None, "unmatched"),
+        (4, None, "no_coordinates"),
         (5, 0.625, "observed"),
         (6, 0.875, "observed"),
     ]
     assert tuples(trace.where("kind = 'stop'"), "stop_sequence", "passing_time", "delay_seconds", "basis") == [
-        (n, paris(f"2025-10-21 08:{n}1"), 60, "extrapolated" if n in (0, 4) else "interpolated") for n in range(5)
+        (n * spacing, paris(f"2025-10-21 08:{n}1"), 60, "extrapolated" if n in (0, 4) else "interpolated")
+        for n in range(5)
+    ]
+
+
+def test_every_position_and_every_call_of_its_journey_has_a_row(spark, inputs):
+    def fix(record_id, run, clock, trip="T"):
+        at = epoch(f"2025-10-21 {clock}")
+        return position(record_id, f"2025-10-21 {run}", trip=trip, entity=trip, fix=at, place=(46.005, 2.0))
+
+    tables = one_line()
+    tables["trips"].append({"trip_id": "U", "shape_id": "L"})
+    tables["stop_times"] += [call("T", 4, "nowhere"), call("U", 1, "A", "08:00:00"), call("ghost", 1, "A")]
+    feed = [fix(1, "08:00", "05:00"), fix(2, "08:30", "08:06"), fix(3, "08:45", "08:06")]
+    feed += [fix(4, "08:00", "09:00", "U"), fix(5, "08:00", "08:00", "ghost")]
+    folder = inputs(**tables, shapes=[("L", 46.0, 2.0, 1), ("L", 46.02, 2.0, 2)], vehicle_feed=feed)
+    assert tuples(match_vehicle_traces(spark, folder), "trip_id", "record_id", "stop_id", "delay_seconds", "basis") == [
+        *(("T", None, stop, 60, "extrapolated") for stop in "ABC"),
+        ("T", None, "nowhere", None, "no_coordinates"),
+        ("T", 1, None, None, "before_journey"),
+        ("T", 2, None, None, "repeated"),
+        ("T", 3, None, 60, "observed"),
+        ("U", None, "A", None, "no_fix"),
+        ("U", 4, None, None, "impossible_time"),
+        ("ghost", None, "A", None, "no_line"),
+        ("ghost", 5, None, None, "no_line"),
     ]
 
 
 def test_passing_times_agree_with_the_update_feed_which_they_never_saw(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    trace = match_vehicle_traces(spark, folder).where("along_m IS NOT NULL")
+    trace = match_vehicle_traces(spark, folder).where("along_m IS NOT NULL AND basis <> 'no_fix'")
     both = trace.join(TransitData(spark, folder).events, ["service_date", "trip_id", "stop_sequence"])
     matched, observed = np.array(tuples(both, "delay_seconds", "arrival_time_offset")).T
     assert len(matched) > 10_000
@@ -76,7 +105,8 @@ def test_a_blockage_is_one_episode_and_a_slow_stop_is_none(spark, inputs):
 
     episodes = disruption_episodes(spark, inputs(stops=stops, stop_times=stop_times, update_feed=feed + feed[:9]))
     columns = "origin_stop_id", "origin_trip_id", "service_date", "nb_journeys", "nb_routes", "nb_stations", "spread_m"
-    assert tuples(episodes, *columns) == [
-        ("B", "1late", datetime.date(2025, 10, 24), 1, 1, 4, pytest.approx(3336, abs=1)),
-        ("C", "1a", datetime.date(2025, 10, 24), 3, 2, 4, pytest.approx(2224, abs=1)),
+    assert tuples(episodes, *columns, "kind") == [
+        ("B", "1a", datetime.date(2025, 10, 22), 1, 1, 1, 0, "minor"),
+        ("B", "1late", datetime.date(2025, 10, 24), 1, 1, 4, pytest.approx(3336, abs=1), "one_journey"),
+        ("C", "1a", datetime.date(2025, 10, 24), 3, 2, 4, pytest.approx(2224, abs=1), "spreading"),
     ]
