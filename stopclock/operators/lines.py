@@ -3,16 +3,26 @@
 Points are rows with a `shape_id`, a `latitude` and a `longitude`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopclock.functions.geo import METRES_PER_DEGREE, Projection, great_circle_m, is_usable, point, project_on_segment
+from stopclock.functions.geo import (
+    METRES_PER_DEGREE,
+    Point,
+    Projection,
+    great_circle_m,
+    is_usable,
+    point,
+    project_on_segment,
+)
+from stopclock.operators.keys import never_broadcast
 from stopclock.operators.series import Series, numbered_series, previous, sum_before
 from stopclock.scratch import stash
 
 ON_LINE_M = 150
 
 _CELL_DEGREES = 0.005
+_CELLS_PER_BOX = 4
 
 
 def _along_shape(shapes: DataFrame) -> Series:
@@ -80,16 +90,41 @@ def join_near(points: DataFrame, segments: DataFrame, within_m: float, how: str
     return points.join(index.hint("merge"), is_near, how).drop("line_id", "lat_cell", "lon_cell")
 
 
+def join_nearest(points: DataFrame, key: str, segments: DataFrame) -> DataFrame:
+    """Join points, named by `key`, with a few segments of their shape among which is the nearest.
+
+    Segments are gathered in boxes by a coarse grid. A box is opened only if it is no farther away
+    than a corner of the line in some other box.
+    """
+    box = F.struct(*(_cell(F.col(f"from_{axis}") / _CELLS_PER_BOX).alias(axis) for axis in ("lat", "lon")))
+    boxed = segments.withColumn("box", box)
+    boxes = boxed.groupBy("shape_id", "box").agg(
+        F.min(F.struct("from_lat", "from_lon")).alias("corner"),
+        *(F.expr(f"min(least(from_{axis}, to_{axis})) AS least_{axis}") for axis in ("lat", "lon")),
+        *(F.expr(f"max(greatest(from_{axis}, to_{axis})) AS greatest_{axis}") for axis in ("lat", "lon")),
+    )
+    here, corner = point("latitude", "longitude"), point("corner.from_lat", "corner.from_lon")
+    edge = Point(*(F.least(F.greatest(at, f"least_{axis}"), f"greatest_{axis}") for axis, at in here._asdict().items()))
+    at_least, at_most = (project_on_segment(here, place, place).distance_m for place in (edge, corner))
+    return (
+        points.join(never_broadcast(boxes), "shape_id")
+        .withColumn("may_be_nearest", at_least <= F.min(at_most).over(Window.partitionBy(key)))
+        .where("may_be_nearest")
+        .select(*points.columns, "box")
+        .join(never_broadcast(boxed), ["shape_id", "box"])
+    )
+
+
 def off_route(positions: DataFrame, trips: DataFrame, shapes: DataFrame, beyond_m: float = ON_LINE_M) -> DataFrame:
     """The positions more than `beyond_m` from every place on the line of their trip.
 
-    Only these few are measured against their whole line; the grid clears all others.
+    Only for these few is the nearest place looked for; the grid clears all others.
     """
     usable = positions.where(is_usable(point("latitude", "longitude")))
     segments = stash(shape_segments(shapes))
+    far = join_near(usable.join(trips.select("trip_id", "shape_id"), "trip_id"), segments, beyond_m, "left_anti")
     return (
-        join_near(usable.join(trips.select("trip_id", "shape_id"), "trip_id"), segments, beyond_m, "left_anti")
-        .join(segments, "shape_id")
+        join_nearest(far, "record_id", segments)
         .groupBy("record_id", "run_ts", "vehicle_id", "trip_id", "shape_id")
         .agg(F.min(on_segment().distance_m).alias("distance_m"))
         .where(F.col("distance_m") > beyond_m)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock.operators.dimensions import with_station
 from stopclock.operators.graph import connected_components, page_rank, tree_roots
-from stopclock.operators.keys import as_lookup
+from stopclock.operators.keys import as_lookup, never_broadcast
 from stopclock.operators.series import least_before
 from stopclock.operators.timetable import along_trip, trip_segments
 from stopclock.scratch import checkpoint_measuring, stash
@@ -62,11 +62,12 @@ def fewest_rides(calls: DataFrame, origin: DataFrame) -> DataFrame:
 
     def ride_once(reached: DataFrame) -> DataFrame:
         boardings = (
-            calls.join(reached, "station_id")
+            never_broadcast(calls)
+            .join(reached, "station_id")
             .groupBy("trip_id")
             .agg(F.min("stop_sequence").alias("boarded_at"), F.expr("min(nb_rides) + 1 AS nb_rides"))
         )
-        onward = calls.join(as_lookup(boardings), "trip_id").where("stop_sequence > boarded_at")
+        onward = never_broadcast(calls).join(as_lookup(boardings), "trip_id").where("stop_sequence > boarded_at")
         return onward.select("station_id", "nb_rides")
 
     return _spread(origin.withColumn("nb_rides", F.lit(0)), "nb_rides", ride_once)
@@ -77,9 +78,11 @@ def earliest_arrivals(calls: DataFrame, origin: DataFrame, start_seconds: int) -
     trips = along_trip(calls)
 
     def ride_once(reached: DataFrame) -> DataFrame:
+        boardings = never_broadcast(calls).join(reached, "station_id").where("departure_seconds >= reached_at")
+        ridden = calls.join(boardings.select("trip_id").distinct(), "trip_id", "left_semi")
         # Times may run backwards, so each call looks at the earliest boarding anywhere before it.
         boarding = F.expr("if(departure_seconds >= reached_at, departure_seconds, NULL)")
-        aboard = trips.annotate(calls.join(reached, "station_id", "left"), left_at=least_before(boarding))
+        aboard = trips.annotate(ridden.join(reached, "station_id", "left"), left_at=least_before(boarding))
         return aboard.where("arrival_seconds >= left_at").select("station_id", "arrival_seconds")
 
     start = origin.withColumn("reached_at", F.lit(start_seconds))

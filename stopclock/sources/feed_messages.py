@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources import schemas, wire
+from stopclock.sources.inputs import spread_if_small
 
 # The decoder travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(wire)
@@ -67,7 +68,7 @@ def decode_messages(archive: DataFrame) -> DataFrame:
         WHEN malformed AND payload IS NULL THEN 'no_payload'
         WHEN malformed THEN 'malformed'
         WHEN header_timestamp IS NULL THEN 'no_header_timestamp' END""")
-    decoded = archive.select(*_ENVELOPE, "payload").mapInArrow(decode_batches, _DECODED)
+    decoded = spread_if_small(archive.select(*_ENVELOPE, "payload"), "message_id").mapInArrow(decode_batches, _DECODED)
     return decoded.withColumn("fault", fault).drop("malformed")
 
 

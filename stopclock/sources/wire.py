@@ -1,6 +1,8 @@
 """Protocol Buffers wire format to Arrow, for a whole batch of messages at a time.
 
-Each nesting level is one set of NumPy cursors that advance together, so no Python runs per value.
+Each nesting level is one set of NumPy cursors that advance together, so no Python runs per value. Only
+a few long messages are first cut into their fields by a plain cursor.
+
 A layout maps field numbers to (name, kind); a kind is an Arrow type, a layout, or [layout] for a
 repeated message. As the format prescribes, unknown fields are skipped, the last value of a field
 wins and the parts of an embedded message are merged.
@@ -14,6 +16,9 @@ VARINT, FIXED64, DELIMITED, GROUP_START, GROUP_END, FIXED32 = range(6)
 # A stretch of bytes: its payload, the output row it belongs to, and its tag and value as a field.
 _SPAN = np.dtype([(name, np.int64) for name in ("payload", "row", "start", "end", "tag", "value")])
 
+# With fewer messages than this, a round of NumPy calls costs more than a plain step through each.
+_FEW_MESSAGES = 128
+
 
 def _wire_type(kind) -> int:
     if isinstance(kind, pa.DataType) and kind != pa.string():
@@ -42,11 +47,33 @@ class _Batch:
         ends[going] = self.size + 1
         return values, ends
 
+    def cut_up(self, messages: np.ndarray) -> np.ndarray:
+        """The same bytes in more spans: one for each leading delimited field, and one for whatever follows."""
+        data, starts, counts = self.data.data, [], []
+        for at, end in zip(messages["start"].tolist(), messages["end"].tolist()):
+            before = len(starts)
+            while at < end:
+                starts.append(at)
+                if data[at] & 0x87 != DELIMITED:
+                    break
+                at, length, shift = at + 1, 0, 0
+                while data[at] >= 0x80 and shift < 63:
+                    at, length, shift = at + 1, length | (data[at] & 0x7F) << shift, shift + 7
+                at += 1 + (length | data[at] << shift)
+            counts.append(len(starts) - before)
+        spans = np.repeat(messages, counts)
+        spans["start"], spans["end"] = starts, np.roll(starts, -1)
+        spans["end"][np.cumsum(counts) - 1] = messages["end"]
+        return spans
+
     def fields(self, messages: np.ndarray) -> np.ndarray:
         """The fields of all these messages, in the order of their bytes."""
         rest = messages[messages["start"] < messages["end"]]
         found, group_depth = [rest[:0]], np.zeros(len(rest), np.int64)
         while rest.size:
+            if rest.size < _FEW_MESSAGES and not group_depth.any():
+                rest = self.cut_up(rest)
+                group_depth = np.zeros(len(rest), np.int64)
             field = rest.copy()
             field["tag"], body = self.varints(rest["start"])
             field["value"], after = self.varints(body)
