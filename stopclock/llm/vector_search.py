@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.llm.arrays import binary_rows, list_values, ranges, row_numbers, run_bounds, text_bytes
+from stopclock.llm.corpus import hash_sample
 from stopclock.operators.keys import last_per, top_per
 from stopclock.scratch import Save, stash, workspace
 
@@ -143,7 +144,7 @@ def _nearest_pivots(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _fit_pivots(vectors: DataFrame, nb_vectors: int, dimension: int) -> np.ndarray:
     nb_rows = min(_SAMPLE_ROWS_PER_PIVOT * (math.isqrt(nb_vectors) // 8 + 1), _SAMPLE_COMPONENTS // dimension or 1)
-    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(nb_rows).toArrow().sort_by("vec_id")
+    drawn = hash_sample(vectors, "vec_id", nb_rows).toArrow().sort_by("vec_id")
     sample = _matrix(drawn["embedding"].combine_chunks(), dimension)
     pivots = sample[::_SAMPLE_ROWS_PER_PIVOT]
     for _ in range(_LLOYD_STEPS if len(sample) else 0):
