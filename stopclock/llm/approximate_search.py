@@ -71,7 +71,12 @@ class OneBitCodes:
 
 
 def approximate_top_k(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 1.9, seed: int = 0, segment_rows: int = 4096
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    confidence: float = 1.9,
+    seed: int = 0,
+    segment_rows: int = 4096,
 ) -> DataFrame:
     """For each query, the `k` largest inner products found, as (query_id, rank, vec_id, score).
 

@@ -4,12 +4,14 @@ WITH split AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n_words FROM split
 ), windows AS (
     SELECT doc_id, place,
-        md5_number(string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING))
+        md5_number(string_agg(word, ' ') OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING))
             AS passage
     FROM words
     QUALIFY place + 20 <= n_words
 ), repeats AS (
-    SELECT doc_id, place AS start FROM windows QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+    SELECT doc_id, place AS start FROM windows
+    QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
 ), kept AS (
     SELECT words.doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
     FROM words ASOF LEFT JOIN repeats ON words.doc_id = repeats.doc_id AND place >= start

@@ -17,7 +17,8 @@ class PivotDistances:
     score_type = np.int64
 
     def __init__(self, dimension: int):
-        self.record_type = np.dtype([("vec_id", "<i8"), ("distance", "<f8"), ("length", "<f8"), ("vector", "<f8", (dimension,))])
+        measures = [("distance", "<f8"), ("length", "<f8")]
+        self.record_type = np.dtype([("vec_id", "<i8"), *measures, ("vector", "<f8", (dimension,))])
 
     def encode(self, records: np.ndarray, pivot: np.ndarray) -> np.ndarray:
         """Key the vectors by their distance."""

@@ -37,7 +37,8 @@ def temperature_exponent(
         return target_entropy is None or entropy < target_entropy * math.log(nb_sources)
 
     def keeps_the_limit(exponent: float) -> bool:
-        repeats_of_smallest = budget * min(sources_by_size) ** (exponent - 1) / _sum_of_powers(sources_by_size, exponent)
+        smallest = min(sources_by_size)
+        repeats_of_smallest = budget * smallest**exponent / _sum_of_powers(sources_by_size, exponent) / smallest
         return max_repeats is None or repeats_of_smallest <= max_repeats
 
     return _least_where(lambda exponent: is_too_uneven(exponent) and keeps_the_limit(exponent))
@@ -109,7 +110,8 @@ def _schedule(sizes: DataFrame, weight: Column, budget: int, seed: int) -> DataF
         .withColumn("quota", F.round(F.col("weight") * budget).cast("long"))
         .withColumn("epoch", F.expr("explode(sequence(0, CAST(quota DIV source_tokens AS INT)))"))
     )
-    permuted = Window.partitionBy("origin", "epoch").orderBy(F.xxhash64(F.lit(seed), "origin", "epoch", "block"), "block")
+    lot = F.xxhash64(F.lit(seed), "origin", "epoch", "block")
+    permuted = Window.partitionBy("origin", "epoch").orderBy(lot, "block")
     drawn_before = F.expr("epoch * source_tokens - block_tokens") + F.sum("block_tokens").over(permuted)
     readings = blocks.withColumn("room", F.col("quota") - drawn_before).where("room > 0")
     readings = readings.withColumn("position", F.expr("1 - room / quota"))

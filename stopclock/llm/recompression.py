@@ -91,7 +91,8 @@ def _compress_runs(level: Symbols, words: np.ndarray, width: int) -> tuple[Symbo
     starts, ends = _contexts_with_neighbours(level, width)
     first_words, last_words = words[level.starts], words[level.ends - 1]
     np.copyto(starts, np.minimum(level.context_starts, level.starts - 1), where=_differs_from_previous(last_words))
-    np.copyto(ends, np.maximum(level.context_ends, level.ends + 1), where=np.roll(_differs_from_previous(first_words), -1))
+    differs_from_next = np.roll(_differs_from_previous(first_words), -1)
+    np.copyto(ends, np.maximum(level.context_ends, level.ends + 1), where=differs_from_next)
     merged, new, _, sizes = _merge(level._replace(context_starts=starts, context_ends=ends), run_heads(level.names))
     merged.names[new] = hash_pairs(merged.names[new], sizes.astype(np.uint64))
     return merged, new

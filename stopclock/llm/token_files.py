@@ -89,7 +89,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return shared_out.mapInArrow(read_blocks, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _encode_shard(tokenizer: SharedTokenizer, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_shard(
+    tokenizer: SharedTokenizer, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     start = 0
     for batch in small_batches(batches):
         ids, bounds, _ = tokenizer.encode(batch["text"]).ended_with(end_id)

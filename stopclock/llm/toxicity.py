@@ -125,7 +125,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     prior = (nb_toxic + 1) / (nb_examples + 2)
     counts = sample.select("label", "text").mapInArrow(count_by_label, "term binary, toxic long, clean long")
     toxic, clean = F.sum("toxic"), F.sum("clean")
-    lifts = counts.groupBy("term").agg(F.greatest(_lift(toxic, clean, prior), _lift(clean, toxic, 1 - prior)).alias("lift"))
+    lift = F.greatest(_lift(toxic, clean, prior), _lift(clean, toxic, 1 - prior))
+    lifts = counts.groupBy("term").agg(lift.alias("lift"))
     best = lifts.where(F.col("lift") >= _LEAST_LIFT).orderBy(F.desc("lift"), "term").limit(max_terms)
     return pa.array([bytes(row.term) for row in best.collect()], pa.binary())
 

@@ -23,7 +23,8 @@ INSULTS = ["blorg", "zanx", "quöff", "wuzzle"]
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_recall"), [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.8)]
+    ("query", "label", "least_recall"),
+    [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.8)],
 )
 def test_held_out_labels_are_predicted_with_calibrated_scores(spark, data_root, query, label, least_recall):
     folder = f"{data_root}/sf0.1"
@@ -84,7 +85,7 @@ def test_the_index_is_exact_and_skips_blocks(monkeypatch):
     rows, terms = np.nonzero(matrix)
     index = BlockMaxIndex(terms, matrix[rows, terms], bounds_of(np.count_nonzero(matrix, axis=1)), 40, block_size=16)
     read, read_blocks = [], index._read_blocks
-    monkeypatch.setattr(index, "_read_blocks", lambda blocks, *query: read.extend(blocks) or read_blocks(blocks, *query))
+    monkeypatch.setattr(index, "_read_blocks", lambda some, *query: read.extend(some) or read_blocks(some, *query))
     for query in matrix[:200]:
         cosines = (matrix @ query).round(12)
         expected = [row for row in np.argsort(-cosines, kind="stable")[:5] if cosines[row] > 0]

@@ -29,7 +29,7 @@ def numbered(first, last):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.integers(1, 4), max_size=30), min_size=4, max_size=4), st.integers(1, 21), st.integers(0, 99))
+@given(st.tuples(*[st.lists(st.integers(1, 4), max_size=30)] * 4), st.integers(1, 21), st.integers(0, 99))
 def test_equal_windows_have_equal_anchors_in_any_surroundings(parts, width, seed):
     shared, before, between, after = parts
     words = before + shared + between + shared * 2 + after + shared
@@ -87,7 +87,8 @@ def brute_force_components(rows, percent):
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     groups = {doc_id: {doc_id} for doc_id, _ in rows}
     for (a, ours), (b, theirs) in itertools.combinations(sets, 2):
-        if ours and None not in (a, b) and b not in groups[a] and 100 * len(ours & theirs) >= percent * len(ours | theirs):
+        may_link = ours and None not in (a, b) and b not in groups[a]
+        if may_link and 100 * len(ours & theirs) >= percent * len(ours | theirs):
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return Counter((doc_id, len(ours), min(groups[doc_id])) for doc_id, ours in sets)
@@ -120,7 +121,8 @@ def test_a_similarity_of_exactly_the_threshold_links_and_one_row_of_each_group_s
 def test_chains_and_stars_that_span_tasks_are_connected(spark):
     edges = [(n, n + 1) for n in range(100)] + [(999, n) for n in range(200, 260)] + [(-7, 500), (500, -7)]
     with workspace(spark) as save:
-        found = dict(smallest_reachable(spark.createDataFrame(edges, "a long, b long"), save, edges_per_task=40).collect())
+        graph = spark.createDataFrame(edges, "a long, b long")
+        found = dict(smallest_reachable(graph, save, edges_per_task=40).collect())
     assert found == dict.fromkeys(range(101), 0) | dict.fromkeys([999, *range(200, 260)], 200) | {-7: -7, 500: -7}
 
 

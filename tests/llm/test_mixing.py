@@ -32,7 +32,8 @@ def test_each_source_gets_its_budget_in_whole_epochs_and_a_part(spark):
     rows = documents(spark, [(n, "a b c d", "big" if n % 10 else None) for n in range(2000)], SCHEMA)
     options = {"target_entropy": ENTROPY_AT_ONE_HALF, "max_repeats": None}
     mixture = mix_sources(rows, **options)
-    assert not any(word in mixture._jdf.queryExecution().executedPlan().toString() for word in ("EvalPython", "InArrow"))
+    plan = mixture._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "InArrow" not in plan
     draws = mixture.collect()
 
     assert Counter((row.document.source, row.epoch) for row in draws) == {

@@ -127,7 +127,8 @@ def test_packing_puts_every_id_in_one_sequence(spark):
             start += length
     expected.sort(key=lambda piece: (-piece[0], piece[1] is None, piece[1:3]))
 
-    found = pack_sequences(documents(spark, ROWS), path, end_id=1, part_text_bytes=80_000).orderBy("sequence_id").collect()
+    packed = pack_sequences(documents(spark, ROWS), path, end_id=1, part_text_bytes=80_000)
+    found = packed.orderBy("sequence_id").collect()
     assert [row.sequence_id for row in found] == list(range(len(expected)))
     assert [(row.length, row.doc_id, row.start, row.doc_tokens, ids_of(row)) for row in found] == expected
 
@@ -161,7 +162,8 @@ def test_sentence_counts_match_a_count_token_by_token(spark, byte_file):
 
 
 def test_fields_are_counted_with_their_separators(spark, byte_file):
-    rows = spark.createDataFrame([(1, "Hello world", "again"), (2, None, "Hello")], "doc_id long, title string, body string")
+    schema = "doc_id long, title string, body string"
+    rows = spark.createDataFrame([(1, "Hello world", "again"), (2, None, "Hello")], schema)
     counts = count_field_tokens(rows, ["title", "body"], byte_file).select("doc_id", "field", "n_tokens")
     assert set(counts.collect()) == {(1, "title", 3), (1, "body", 1), (2, "title", 0), (2, "body", 1)}
 

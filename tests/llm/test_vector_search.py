@@ -46,7 +46,8 @@ def test_exact_search_is_brute_force(spark, dimension):
 
 def test_exact_scores_keep_all_their_digits(spark):
     rows = [(0, [2.0**22, 1 / 256]), (1, [2.0**22, 1 / 256]), (2, [2.0**22, 2 / 256]), (3, [-0.001]), (4, [])]
-    assert run(exact_top_k, spark, rows) == [(0, 1, 2, 2**60 + 2), (0, 2, 1, 2**60 + 1), (0, 3, 4, 0), (0, 4, 3, -(2**30))]
+    expected = [(0, 1, 2, 2**60 + 2), (0, 2, 1, 2**60 + 1), (0, 3, 4, 0), (0, 4, 3, -(2**30))]
+    assert run(exact_top_k, spark, rows) == expected
 
 
 def test_ceilings_hold_and_exclude_far_annuli():
