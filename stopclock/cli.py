@@ -8,12 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from stopclock.plans.archive import unpack_archive
+from stopclock.plans.archive import replay_archive, unpack_archive
 from stopclock.plans.dashboard import refresh_dashboard
 from stopclock.plans.publish import publish_kpis
 from stopclock.plans.realtime import backfill_late_rows, run_realtime
 from stopclock.plans.schedule_load import load_schedule
 from stopclock.plans.staff import StaffRegister
+from stopclock.plans.views import TransitData
 from stopclock.plans.warehouse import Warehouse
 from stopclock.queries import catalog
 from stopclock.session import build_session
@@ -45,7 +46,7 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 def _schedule(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the timetable downloads up to a date; exits with 1, to be retried, if a file is missing."""
-    actions = load_schedule(spark, args.landing, args.warehouse, args.date)
+    actions = load_schedule(spark, args.landing, args.warehouse, args.date, _settings(args))
     actions.groupBy("download_date", "file_name", "action").count().orderBy("download_date", "file_name").show(100)
     return 0 if actions.where(f"action = 'missing' AND download_date = '{args.date}'").isEmpty() else 1
 
@@ -58,6 +59,13 @@ def _decode(spark: SparkSession, args: argparse.Namespace) -> None:
     unpack_archive(archive, args.input, Warehouse(spark, args.warehouse), _settings(args))
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the facts of the input folder's binary messages."""
+    data, warehouse = TransitData(spark, args.input, _settings(args)), Warehouse(spark, args.warehouse)
+    warehouse.seed_timetable(data)
+    print(f"Stored {replay_archive(data.table('feed_archive'), warehouse, settings=data.settings)} new fact rows")
+
+
 def _realtime(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the collected runs into the warehouse and publish the indicators."""
     runs = run_realtime(spark, args.input, args.warehouse, args.kpi, _settings(args), args.since, args.strict)
@@ -118,10 +126,12 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument(f"--{folder}", required=True, metavar="PATH")
         for field in dataclasses.fields(Settings) if has_settings else ():
             flag = f"--{field.name.replace('_', '-')}"
-            job.add_argument(flag, type=field.type, default=field.default, help="default: %(default)s")
+            kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
+            job.add_argument(flag, default=field.default, help="default: %(default)s", **kind)
         return job
 
-    add_job(_schedule, "landing", "warehouse").add_argument("--date", required=True, type=datetime.date.fromisoformat)
+    schedule = add_job(_schedule, "landing", "warehouse", has_settings=True)
+    schedule.add_argument("--date", required=True, type=datetime.date.fromisoformat)
 
     decode = add_job(_decode, "input", "warehouse", has_settings=True)
     decode.add_argument("--since", type=_instant, help="ignore messages fetched before this instant")
@@ -133,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = add_job(_backfill, "input", "warehouse", has_settings=True)
     backfill.add_argument("--since", type=_instant, help="ignore late rows that landed before this instant")
 
+    add_job(_replay, "input", "warehouse", has_settings=True)
     add_job(_publish, "warehouse", "kpi", has_settings=True)
     add_job(_dashboard, "kpi", "output")
     add_job(_audit, "warehouse")

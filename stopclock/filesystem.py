@@ -1,5 +1,7 @@
 """The few folder operations that Spark has no API for, on any file system that it can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +42,22 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(hadoop_path)
 
 
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Make a line of text the content of a small file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.create(hadoop_path, True)) as file:
+        file.write(f"{line}\n".encode())
+
+
+def read_line(spark: SparkSession, path: str) -> str:
+    """What `write_line` wrote; empty if it never did, or was stopped halfway."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    if not filesystem.exists(hadoop_path):
+        return ""
+    with closing(filesystem.open(hadoop_path)) as file:
+        return bytes(file.readAllBytes()).decode().rpartition("\n")[0]
+
+
 class OwnFolder:
     """A folder made by this object. It is the only kind of path that the library removes."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stopclock.functions.clock import from_epoch, scheduled_instant, seconds_between, service_date
 from stopclock.functions.punctuality import on_time_status
-from stopclock.operators.keys import last_per
+from stopclock.operators.keys import last_per, never_broadcast
 from stopclock.settings import DEFAULTS, Settings
 
 SIDES = ("arrival", "departure")
@@ -48,7 +48,7 @@ def with_outcome(rows: DataFrame) -> DataFrame:
 def predicted_delays(updates: DataFrame, calls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every predicted call with its signed delay in seconds, null where the timetable has no time."""
     dated = updates.withColumn("service_date", service_date("run_ts", settings))
-    compared = with_outcome(with_scheduled_times(dated.join(calls, CALL, "left"), settings))
+    compared = with_outcome(with_scheduled_times(dated.join(never_broadcast(calls), CALL, "left"), settings))
     return compared.select(
         "run_ts",
         "entity_id",

@@ -43,9 +43,10 @@ def route_dimension(routes: DataFrame) -> DataFrame:
 
 
 def stop_dimension(stops: DataFrame, *carry: str, untyped_is_stop: bool = False) -> DataFrame:
-    """One row per stop or station. Rows without a location type count only if `untyped_is_stop`."""
-    wanted = f"{STOP_OR_STATION} OR location_type IS NULL" if untyped_is_stop else STOP_OR_STATION
-    return stops.where(wanted).selectExpr(
+    """One row per stop or station. Rows without a location type count, as type 0, only if `untyped_is_stop`."""
+    if untyped_is_stop:
+        stops = stops.fillna({"location_type": 0})
+    return stops.where(STOP_OR_STATION).selectExpr(
         "stop_id AS id",
         "parent_station",
         "stop_name AS name",

@@ -1,7 +1,7 @@
 """Daily downloads of the timetable: which files changed, what changed in them, and their keys."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -92,6 +92,18 @@ def load_actions(decisions: DataFrame, checks: DataFrame) -> DataFrame:
     return acted.withColumn("nb_stored", F.coalesce(F.last(newly_stored, True).over(_file_history(0)), F.lit(0)))
 
 
+def inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every id of a stored timetable with the file that it comes from, and its name or number of calls."""
+    names = {"dim_route": "short_name", "dim_stop": "name", "dim_trip": "headsign"}
+    members = [
+        tables[table].selectExpr(f"'{table}' AS table_name", "id", "file_id", f"{name} AS name")
+        for table, name in names.items()
+    ]
+    calls = tables["calls"].selectExpr("'stop_times' AS table_name", "trip_id AS id", "file_id", "stop_sequence")
+    trips = calls.groupBy("table_name", "id", "file_id").agg(F.count("stop_sequence").alias("nb_calls"))
+    return union_all([*members, trips], allow_missing_columns=True).where("id IS NOT NULL")
+
+
 def file_key_violations(schedule_files: DataFrame) -> DataFrame:
     """The null and repeated primary keys within each timetable file."""
 

@@ -1,21 +1,25 @@
 """The rows of the fact table: for each vehicle and snapshot, every stop still ahead."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions import labels_where
 from stopclock.functions.clock import from_epoch, service_date
 from stopclock.operators.delays import OUTCOME, SCHEDULED_TIMES, SIDES, with_outcome
-from stopclock.operators.dimensions import conform_routes, flag_members
+from stopclock.operators.dimensions import UNKNOWN, conform_routes, flag_members
 from stopclock.operators.keys import any_null, first_per, union_all
-from stopclock.operators.matching import REMAINING_STOP_COLUMNS, reconciliation, remaining_stops, with_predictions
+from stopclock.operators.matching import REMAINING_STOP_COLUMNS, remaining_stops, update_counts, with_predictions
 from stopclock.settings import DEFAULTS, Settings
 
 FACT_KEY = ["xtr_ts", "vehicle_id", "trip_id", "current_stop_sequence", "stop_sequence"]
 
+# Under one timetable, positions that agree in these columns give the same fact keys.
+_POSITION_KEY = ["xtr_timestamp", "vehicle_id", "trip_id", "stop_id"]
+
 # The fact table's foreign keys: column, dimension and the dimension's key.
 FOREIGN_KEYS = (
     ("xtr_ts", "dim_time", "event_ts"),
@@ -49,6 +53,23 @@ class Timetable:
     calls: DataFrame
 
 
+class Edition(NamedTuple):
+    """A timetable, and the condition on `run_ts` under which it holds."""
+
+    timetable: Timetable
+    holds: Column
+
+    @classmethod
+    def for_all_runs(cls, timetable: Timetable) -> "Edition":
+        """An edition that always holds."""
+        return cls(timetable, F.lit(True))
+
+    def for_trips(self, rows: DataFrame) -> "Edition":
+        """With only the calls of these rows' trips, so that a small batch does not shuffle the whole timetable."""
+        calls = self.timetable.calls.join(rows.select("trip_id").distinct(), "trip_id", "left_semi")
+        return self._replace(timetable=replace(self.timetable, calls=calls))
+
+
 def checked_candidates(
     positions: DataFrame, timetable: Timetable, settings: Settings = DEFAULTS, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -72,7 +93,7 @@ def rejected_candidates(candidates: DataFrame) -> DataFrame:
 def _first_servings(positions: DataFrame) -> DataFrame:
     """Of the positions that would give the same fact keys, the one that came first."""
     timed = positions.where(from_epoch("xtr_timestamp").isNotNull() & from_epoch("vehicle_timestamp").isNotNull())
-    return first_per(timed, ["xtr_timestamp", "vehicle_id", "trip_id", "stop_id"], ["run_ts", "record_id"])
+    return first_per(timed, _POSITION_KEY, ["run_ts", "record_id"])
 
 
 def accepted_candidates(positions: DataFrame, timetable: Timetable, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,12 +111,50 @@ def accepted_candidates(positions: DataFrame, timetable: Timetable, settings: Se
     return candidates.where(~any_null(clock_times)).drop(*clock_times)
 
 
+def judged_candidates(
+    positions: DataFrame,
+    updates: DataFrame,
+    editions: Sequence[Edition],
+    settings: Settings = DEFAULTS,
+    precedence: str = "record_id",
+) -> DataFrame:
+    """All `checked_candidates` with their predictions; `is_stored` marks the winner of each fact key.
+
+    The first run wins, and within it the least `precedence`.
+    """
+
+    def expand(timetable: Timetable, holds: Column) -> DataFrame:
+        order = [from_epoch("vehicle_timestamp").isNull(), "run_ts", precedence]
+        is_first = F.row_number().over(Window.partitionBy(_POSITION_KEY).orderBy(order)) == 1
+        marked = positions.where(holds).withColumns({"is_first": is_first, "place": F.col(precedence)})
+        marked = flag_members(marked, "route_id", timetable.dim_route, "known_route")
+        return checked_candidates(marked, timetable, settings, ["is_first", "known_route", "place"])
+
+    is_stored = F.expr("is_first AND NOT is_rejected")
+    if len(editions) > 1:
+        # A frozen snapshot may be served under two editions, each of which has a winner of its own.
+        is_stored &= F.row_number().over(Window.partitionBy(FACT_KEY).orderBy(~is_stored, "run_ts", "place")) == 1
+    candidates = union_all(expand(*edition) for edition in editions).withColumn("is_stored", is_stored)
+    return with_predictions(candidates.drop("is_first", "place"), updates, precedence)
+
+
+def stored_facts(candidates: DataFrame) -> DataFrame:
+    """The fact rows among the `judged_candidates`."""
+    route = F.when(F.col("known_route"), F.col("route_id")).otherwise(UNKNOWN)
+    return _as_facts(candidates.where("is_stored").withColumn("route_id", route))
+
+
 def fact_rows(accepted: DataFrame, updates: DataFrame) -> DataFrame:
-    """Complete the `accepted_candidates`. A vehicle without a prediction follows the timetable."""
+    """Complete the `accepted_candidates` with their predictions."""
+    return _as_facts(with_predictions(accepted, updates))
+
+
+def _as_facts(predicted: DataFrame) -> DataFrame:
+    """A vehicle without a prediction follows the timetable."""
     expected = {
         f"{side}_time": F.expr(f"if(has_update, {side}_time, unix_seconds(scheduled_{side}_time))") for side in SIDES
     }
-    return with_outcome(with_predictions(accepted, updates).withColumns(expected)).select(
+    return with_outcome(predicted.withColumns(expected)).select(
         "vehicle_id",
         "xtr_ts",
         "vehicle_ts",
@@ -114,24 +173,29 @@ def fact_rows(accepted: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def run_summary(
-    runs: DataFrame, positions: DataFrame, updates: DataFrame, timetable: Timetable, settings: Settings = DEFAULTS
+    runs: DataFrame,
+    positions: DataFrame,
+    updates: DataFrame,
+    candidates: DataFrame,
+    faults: DataFrame,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Account for each run: what it brought, and what became of its candidates."""
-    winners = _first_servings(positions).selectExpr("record_id", "true AS is_winner")
-    candidates = checked_candidates(positions.join(winners, "record_id", "left"), timetable, settings, ["is_winner"])
+    """Account for each run: what it brought, what became of its `judged_candidates`, and any fault that refused it."""
     fates = (
+        "count(*) AS nb_candidates",
         "count_if(is_rejected) AS nb_rejected",
-        "count_if(NOT is_rejected AND is_winner IS NULL) AS nb_ignored",
-        "count_if(NOT is_rejected AND is_winner) AS nb_stored",
+        "count_if(NOT is_rejected AND NOT is_stored) AS nb_ignored",
+        "count_if(is_stored) AS nb_stored",
     )
     summary = runs.withColumn("service_date", service_date("run_ts", settings))
     for counts in (
         positions.groupBy("run_ts").agg(F.count("*").alias("nb_positions")),
         updates.groupBy("run_ts").agg(F.count("*").alias("nb_updates")),
-        reconciliation(candidates, updates, *map(F.expr, fates)).withColumnRenamed("nb_total", "nb_candidates"),
+        candidates.groupBy("run_ts").agg(*map(F.expr, fates), *update_counts()),
+        faults.groupBy("run_ts").agg(F.min("fault").alias("outcome")),
     ):
         summary = summary.join(counts, "run_ts", "left")
-    return summary.fillna(0)
+    return summary.fillna(0).fillna({"outcome": "loaded"})
 
 
 def constraint_report(candidates: DataFrame, routes: DataFrame) -> DataFrame:

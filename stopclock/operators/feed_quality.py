@@ -72,9 +72,14 @@ UPDATE_RULES = FeedRules(
 FEEDS = (VEHICLE_RULES, UPDATE_RULES)
 
 
+def landed_within(minutes: int) -> Column:
+    """Whether a feed row landed at most this long after its run."""
+    return F.expr(f"unix_micros(received_at) - unix_micros(run_ts) <= {minutes * 60_000_000}")
+
+
 def landed_late(settings: Settings = DEFAULTS) -> Column:
     """Whether a feed row landed after the next run was due, and so missed the load of its own."""
-    return F.expr(f"unix_micros(received_at) - unix_micros(run_ts) > {settings.frequency_min * 60_000_000}")
+    return ~landed_within(settings.frequency_min)
 
 
 def faulty_entities(feed: DataFrame, rules: FeedRules) -> DataFrame:
@@ -122,7 +127,7 @@ def snapshot_quality(feed: DataFrame, rules: FeedRules) -> DataFrame:
 
 def all_records(vehicle_feed: DataFrame, update_feed: DataFrame) -> DataFrame:
     """The rows of both feeds, unchecked, with the columns that they share and the name of their `feed`."""
-    shared = ["record_id", "run_ts", "entity_id", "header_timestamp"]
+    shared = ["record_id", "run_ts", "received_at", "entity_id", "header_timestamp"]
     return union_all(
         feed.selectExpr(f"'{rules.name}' AS feed", *shared, f"{rules.trip}.*")
         for feed, rules in zip((vehicle_feed, update_feed), FEEDS)

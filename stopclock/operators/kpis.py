@@ -1,6 +1,7 @@
 """The eight punctuality indicators.
 
-Four describe one snapshot and take only its fact rows; the others take any stretch of history.
+Four describe one snapshot and take only its fact rows; the others take any stretch of history, or,
+in their `pooled` form, totals that have been stored for it.
 Facts are aggregated before a dimension is joined, so the joins see one row per route or stop.
 """
 
@@ -11,7 +12,6 @@ from stopclock.functions.clock import clock_text, iso_weekday, local_date, local
 from stopclock.functions.punctuality import NEARLY_ON_TIME, NO_DATA, ON_TIME
 from stopclock.operators.dimensions import station_rollup
 from stopclock.operators.keys import first_per
-from stopclock.operators.quantiles import exact_quantiles
 from stopclock.settings import DEFAULTS, Settings
 
 _OFFSETS = ("arrival_time_offset", "departure_time_offset")
@@ -26,10 +26,15 @@ def fresh(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return facts.where(_position_age() <= settings.frequency_min)
 
 
-def _offset_totals(facts: DataFrame, key: str) -> DataFrame:
+def _offset_totals(facts: DataFrame, *key: Column | str) -> DataFrame:
     counts = (F.count(offset).alias(f"nb_{offset}") for offset in _OFFSETS)
     sums = (F.sum(offset).alias(f"sum_{offset}") for offset in _OFFSETS)
-    return facts.groupBy(key).agg(*counts, *sums)
+    return facts.groupBy(*key).agg(*counts, *sums)
+
+
+def delay_totals(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The count and sum of both offsets per snapshot, route and `is_fresh`."""
+    return _offset_totals(facts, "xtr_ts", "route_id", (_position_age() <= settings.frequency_min).alias("is_fresh"))
 
 
 def _pooled_offsets() -> list[Column]:
@@ -83,31 +88,37 @@ def on_time_gauge(snapshot: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def delay_per_snapshot(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The mean arrival delay of the whole network in each snapshot."""
-    return (
-        fresh(facts, settings)
-        .where("arrival_time_offset IS NOT NULL")
-        .groupBy("xtr_ts")
-        .agg(F.count("*").alias("nb_data_arrival"), F.avg("arrival_time_offset").alias("avg_arrival_time_offset"))
-    )
+    return pooled_per_snapshot(_offset_totals(fresh(facts, settings), "xtr_ts"))
+
+
+def pooled_per_snapshot(fresh_totals: DataFrame) -> DataFrame:
+    """`delay_per_snapshot` from totals."""
+    pooled = fresh_totals.groupBy("xtr_ts").agg(*_pooled_offsets()).where("nb_arrival_time_offset > 0")
+    return pooled.selectExpr("xtr_ts", "nb_arrival_time_offset AS nb_data_arrival", "avg_arrival_time_offset")
 
 
 def route_delay(facts: DataFrame, dim_route: DataFrame) -> DataFrame:
     """The mean delay of each route; apply `fresh` to leave out stale positions."""
+    return pooled_per_route(_offset_totals(facts, "route_id"), dim_route)
+
+
+def pooled_per_route(totals: DataFrame, dim_route: DataFrame) -> DataFrame:
+    """`route_delay` from totals."""
     labels = dim_route.selectExpr("id AS route_id", "short_name AS name", "color")
-    totals = _offset_totals(facts, "route_id").groupBy("route_id").agg(*_pooled_offsets())
-    return labels.join(totals, "route_id", "right")
+    return labels.join(totals.groupBy("route_id").agg(*_pooled_offsets()), "route_id", "right")
 
 
 def delay_by_weekday_and_time(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The mean delay by the local weekday and time of day of the snapshot."""
-    return (
-        _offset_totals(fresh(facts, settings), "xtr_ts")
-        .groupBy(
-            iso_weekday(local_date("xtr_ts", settings.timezone)).alias("day_of_week"),
-            clock_text(local_seconds("xtr_ts", settings.timezone)).alias("time"),
-        )
-        .agg(*_pooled_offsets())
-    )
+    return pooled_by_weekday_and_time(_offset_totals(fresh(facts, settings), "xtr_ts"), settings)
+
+
+def pooled_by_weekday_and_time(fresh_totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`delay_by_weekday_and_time` from totals."""
+    return fresh_totals.groupBy(
+        iso_weekday(local_date("xtr_ts", settings.timezone)).alias("day_of_week"),
+        clock_text(local_seconds("xtr_ts", settings.timezone)).alias("time"),
+    ).agg(*_pooled_offsets())
 
 
 def stop_delay_evolution(
@@ -117,14 +128,21 @@ def stop_delay_evolution(
 
     `stop_id` and `route_id` narrow the result to one stop or route.
     """
+    return pooled_per_arrival(imminent_arrivals(facts, settings, stop_id, route_id))
+
+
+def imminent_arrivals(facts: DataFrame, settings: Settings, stop_id: str | None, route_id: str | None) -> DataFrame:
+    """The fresh facts of the snapshot nearest to their scheduled arrival, if the vehicle is still to come."""
     for column, wanted in (("stop_id", stop_id), ("route_id", route_id)):
         if wanted is not None:
             facts = facts.where(F.col(column) == wanted)
     around_arrival = F.abs(minutes_between("scheduled_arrival_time", "xtr_ts")) <= settings.frequency_min / 2
-    return exact_quantiles(
-        fresh(facts, settings).where(around_arrival).where("xtr_ts < real_arrival_time"),
-        key=["stop_id", "route_id", "trip_id", "scheduled_arrival_time"],
-        value="arrival_time_offset",
-        quantiles={"median_arrival_time_offset": 0.5},
-        count_as="nb_arrival_time_offset",
+    return fresh(facts, settings).where(around_arrival).where("xtr_ts < real_arrival_time")
+
+
+def pooled_per_arrival(arrivals: DataFrame) -> DataFrame:
+    """`stop_delay_evolution` from `imminent_arrivals`. A group is one call as seen by its one or two vehicles."""
+    return arrivals.groupBy("stop_id", "route_id", "trip_id", "scheduled_arrival_time").agg(
+        F.count("arrival_time_offset").alias("nb_arrival_time_offset"),
+        F.median("arrival_time_offset").alias("median_arrival_time_offset"),
     )

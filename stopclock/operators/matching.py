@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import from_epoch, service_date
 from stopclock.operators.delays import CALL, OUTCOME, SCHEDULED_TIMES, with_outcome, with_scheduled_times
-from stopclock.operators.keys import any_null, as_lookup, first_per
+from stopclock.operators.keys import any_null, as_lookup, first_per, never_broadcast
 from stopclock.settings import DEFAULTS, Settings
 
 RUN_CALL = ["run_ts", *CALL]
@@ -36,11 +36,19 @@ def current_stops(positions: DataFrame, calls: DataFrame, first_visit_only: bool
 
     A loop serves a stop twice and gives two rows, unless `first_visit_only`.
     """
-    visits = calls.selectExpr("trip_id", "stop_id", "stop_sequence AS current_stop_sequence")
+    visits = calls.selectExpr("trip_id", "stop_id AS current_stop_id", "stop_sequence AS current_stop_sequence")
     if first_visit_only:
         first = F.min("current_stop_sequence").alias("current_stop_sequence")
-        visits = visits.groupBy("trip_id", "stop_id").agg(first)
-    return positions.join(visits, ["trip_id", "stop_id"]).withColumnRenamed("stop_id", "current_stop_id")
+        visits = visits.groupBy("trip_id", "current_stop_id").agg(first)
+    # As a range, the stop is no join key, so the rows stay partitioned by trip for the join with the calls ahead.
+    is_at_stop = "stop_id BETWEEN current_stop_id AND current_stop_id"
+    return positions.join(never_broadcast(visits), "trip_id").where(is_at_stop).drop("stop_id")
+
+
+def calls_ahead(positions: DataFrame, calls: DataFrame, first_visit_only: bool = False) -> DataFrame:
+    """Each of the `current_stops` with every call from there to the terminus."""
+    located = current_stops(positions, calls, first_visit_only)
+    return located.join(never_broadcast(calls), "trip_id").where("stop_sequence >= current_stop_sequence")
 
 
 def unmatched_positions(positions: DataFrame, calls: DataFrame) -> DataFrame:
@@ -48,8 +56,8 @@ def unmatched_positions(positions: DataFrame, calls: DataFrame) -> DataFrame:
     served = calls.select("trip_id", "stop_id").distinct()
     timetabled = calls.selectExpr("trip_id", "'stop_not_on_trip' AS reason").distinct()
     return (
-        positions.join(as_lookup(served), ["trip_id", "stop_id"], "left_anti")
-        .join(as_lookup(timetabled), "trip_id", "left")
+        positions.join(never_broadcast(as_lookup(served)), ["trip_id", "stop_id"], "left_anti")
+        .join(never_broadcast(as_lookup(timetabled)), "trip_id", "left")
         .fillna({"reason": "unknown_trip"})
         .select("record_id", "run_ts", "vehicle_id", "route_id", "trip_id", "stop_id", "reason")
     )
@@ -62,33 +70,29 @@ def remaining_stops(
 
     `carry` names further columns of the positions or the calls to keep.
     """
-    located = current_stops(positions, calls).withColumns(
+    dated = positions.withColumns(
         {
             "xtr_ts": from_epoch("xtr_timestamp"),
             "vehicle_ts": from_epoch("vehicle_timestamp"),
             "service_date": service_date("run_ts", settings),
         }
     )
-    ahead = located.join(calls, "trip_id").where("stop_sequence >= current_stop_sequence")
+    ahead = calls_ahead(dated, calls, settings.first_visit_only)
     return with_scheduled_times(ahead, settings).select(*REMAINING_STOP_COLUMNS, *carry)
 
 
-def _never_broadcast(updates: DataFrame) -> DataFrame:
-    """Spark sizes flattened calls by their nested, compressed source, which is many times smaller."""
-    return updates.hint("merge")
-
-
-def with_predictions(stops_ahead: DataFrame, updates: DataFrame) -> DataFrame:
+def with_predictions(stops_ahead: DataFrame, updates: DataFrame, precedence: str = "record_id") -> DataFrame:
     """Add the epochs that the same run predicts for each call; `has_update` is null without any.
 
-    The updates need no timetable of their own: a call and a run settle the scheduled times.
+    Of several predictions, that with the greatest `precedence` counts. The updates need no timetable
+    of their own: a call and a run settle the scheduled times.
     """
     predictions = updates.groupBy(*RUN_CALL).agg(
-        F.max_by("arrival_time", "record_id").alias("arrival_time"),
-        F.max_by("departure_time", "record_id").alias("departure_time"),
+        F.max_by("arrival_time", precedence).alias("arrival_time"),
+        F.max_by("departure_time", precedence).alias("departure_time"),
         F.lit(True).alias("has_update"),
     )
-    return stops_ahead.join(_never_broadcast(predictions), RUN_CALL, "left")
+    return stops_ahead.join(never_broadcast(predictions), RUN_CALL, "left")
 
 
 def stops_with_updates(stops_ahead: DataFrame, updates: DataFrame) -> DataFrame:
@@ -100,24 +104,24 @@ def stops_with_updates(stops_ahead: DataFrame, updates: DataFrame) -> DataFrame:
 def stops_without_updates(stops_ahead: DataFrame, updates: DataFrame) -> DataFrame:
     """The stops ahead for which their run has no prediction."""
     predicted = updates.select(*RUN_CALL).distinct()
-    return stops_ahead.join(_never_broadcast(predicted), RUN_CALL, "left_anti").select(*REMAINING_STOP_COLUMNS)
+    return stops_ahead.join(never_broadcast(predicted), RUN_CALL, "left_anti").select(*REMAINING_STOP_COLUMNS)
 
 
-def reconciliation(stops_ahead: DataFrame, updates: DataFrame, *more_counts: Column) -> DataFrame:
-    """Per run, the stops ahead with an update, without one, and lost for lack of a scheduled time."""
-    predicted = updates.selectExpr(*RUN_CALL, "true AS has_update").distinct()
+def update_counts() -> list[Column]:
+    """Aggregates over stops ahead: those with an update, without one, and lost for lack of a scheduled time."""
     has_update, untimed = F.col("has_update").isNotNull(), any_null(SCHEDULED_TIMES)
-    return (
-        stops_ahead.join(_never_broadcast(predicted), RUN_CALL, "left")
-        .groupBy("run_ts")
-        .agg(
-            F.count("*").alias("nb_total"),
-            F.count_if(has_update & ~untimed).alias("nb_with_updates"),
-            F.count_if(~has_update).alias("nb_without_updates"),
-            F.count_if(has_update & untimed).alias("nb_lost"),
-            *more_counts,
-        )
-    )
+    return [
+        F.count_if(has_update & ~untimed).alias("nb_with_updates"),
+        F.count_if(~has_update).alias("nb_without_updates"),
+        F.count_if(has_update & untimed).alias("nb_lost"),
+    ]
+
+
+def reconciliation(stops_ahead: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per run, the number of stops ahead and their `update_counts`."""
+    predicted = updates.selectExpr(*RUN_CALL, "true AS has_update").distinct()
+    flagged = stops_ahead.join(never_broadcast(predicted), RUN_CALL, "left")
+    return flagged.groupBy("run_ts").agg(F.count("*").alias("nb_total"), *update_counts())
 
 
 def next_stop_predictions(positions: DataFrame, updates: DataFrame) -> DataFrame:

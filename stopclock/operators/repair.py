@@ -1,38 +1,42 @@
-"""Finding the facts that new feed rows can change, and the rows needed to compute them again."""
+"""Finding the runs and snapshots that newly landed feed rows can change."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stopclock.functions.clock import from_epoch
-from stopclock.operators.feed_quality import FeedRules
 
-_ENTITY = ["run_ts", "entity_id"]
-_RUN_TRIP = ["run_ts", "trip_id"]
 
-
-def served_snapshots(vehicle_feed: DataFrame, *carry: str) -> DataFrame:
+def served_snapshots(vehicle_feed: DataFrame) -> DataFrame:
     """Which run served which snapshot. A frozen feed serves one snapshot in several runs."""
-    served = vehicle_feed.select("run_ts", from_epoch("header_timestamp").alias("xtr_ts"), *carry)
+    served = vehicle_feed.select("run_ts", from_epoch("header_timestamp").alias("xtr_ts"))
     return served.where("xtr_ts IS NOT NULL").distinct()
 
 
-def affected_servings(served: DataFrame, touched: DataFrame) -> DataFrame:
-    """The `served_snapshots` of the touched runs, or of their touched trips, in all runs that served them."""
-    snapshots = served.join(touched, touched.columns, "left_semi").drop("run_ts")
-    return served.join(snapshots, snapshots.columns, "left_semi")
+def affected_servings(served: DataFrame, runs: DataFrame) -> DataFrame:
+    """The `served_snapshots` of these runs, in all runs that served them."""
+    snapshots = served.join(runs, "run_ts", "left_semi").select("xtr_ts")
+    return served.join(snapshots, "xtr_ts", "left_semi")
 
 
-def listed_entities(records: DataFrame) -> DataFrame:
-    """The distinct entities that records of both feeds list."""
-    return records.select("feed", *_ENTITY).distinct()
+def arrivals(records: DataFrame) -> DataFrame:
+    """How many rows of both feeds have landed, and until when, per run and snapshot of the vehicle feed."""
+    snapshot = F.when(F.col("feed") == "vehicle", from_epoch("header_timestamp")).alias("xtr_ts")
+    return records.groupBy("run_ts", snapshot).agg(
+        F.count("*").alias("nb_received"), F.max("received_at").alias("received_until")
+    )
 
 
-def touched_trips(records: DataFrame, entities: DataFrame) -> DataFrame:
-    """The runs and trips that new listings of entities concern: their own, and those that they overwrite."""
-    listings = records.select(*entities.columns, "trip_id").distinct()
-    return listings.join(entities, entities.columns, "left_semi").select(*_RUN_TRIP).distinct()
+def landed_runs(arrived: DataFrame) -> DataFrame:
+    """The `arrivals` per run."""
+    return arrived.groupBy("run_ts").agg(
+        F.sum("nb_received").alias("nb_received"), F.max("received_until").alias("received_until")
+    )
 
 
-def deciding_entities(feed: DataFrame, rules: FeedRules, trips: DataFrame) -> DataFrame:
-    """The entities that list one of these runs' trips. All their listings decide what holds for it."""
-    listings = feed.select(*_ENTITY, f"{rules.trip}.trip_id").distinct()
-    return listings.join(trips, _RUN_TRIP, "left_semi").select(*_ENTITY).distinct()
+def outdated_runs(landed: DataFrame, logged: DataFrame, served: DataFrame) -> DataFrame:
+    """The `landed_runs` that have changed since they were logged, and those that share a snapshot with one."""
+    is_up_to_date = F.expr("""run_ts = log.run_ts AND nb_received <= log.nb_received
+        AND received_until <= log.received_until AND edition_date <=> log.edition_date""")
+    changed = landed.join(logged.select(F.struct(*landed.columns).alias("log")), is_up_to_date, "left_anti")
+    sharing = affected_servings(served, changed)
+    return landed.join(changed.select("run_ts").union(sharing.select("run_ts")), "run_ts", "left_semi")

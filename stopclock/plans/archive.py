@@ -1,4 +1,4 @@
-"""Decoding archived feed messages, on their own or into the feed tables."""
+"""Decoding archived feed messages, on their own, into the feed tables or into facts."""
 
 import logging
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock import filesystem
+from stopclock.functions.clock import time_slot
+from stopclock.operators.facts import Timetable
 from stopclock.operators.feed_quality import FEEDS
 from stopclock.operators.feeds import trip_updates, vehicle_positions
 from stopclock.operators.keys import in_time_range
+from stopclock.plans.fact_load import FactLoader
 from stopclock.plans.warehouse import Warehouse
 from stopclock.scratch import staged, stash
 from stopclock.session import prunable_timestamps
@@ -36,6 +39,28 @@ def decode_archive(archive: DataFrame, feed: str, warehouse: Warehouse) -> DataF
     return _FLATTEN[feed](message_entities(messages), snapshot="message_id").drop("record_id")
 
 
+def replay_archive(
+    archive: DataFrame, warehouse: Warehouse, timetable: Timetable | None = None, settings: Settings = DEFAULTS
+) -> int:
+    """Store the facts of archived messages that the warehouse lacks, and return their number.
+
+    The messages fetched within one collection period form a run. Each keeps its own entities, and
+    where two say the same, their message and entity ids decide. See `FactLoader` for the `timetable`.
+    """
+    period = settings.frequency_min * 60
+    message = F.struct("message_id", F.timestamp_seconds(time_slot("fetched_at", period) * period).alias("run_ts"))
+    placed = {"run_ts": F.col("message.run_ts"), "origin": F.struct("message.message_id", "entity_id")}
+    with staged(decode_messages(archive)) as messages:
+        _quarantine(messages, warehouse)
+        entities = message_entities(messages).withColumn("message", message)
+        positions, updates = (
+            flatten(entities.where(F.col("feed") == feed), snapshot="message").withColumns(placed)
+            for feed, flatten in _FLATTEN.items()
+        )
+        positions = positions.withColumn("record_id", F.xxhash64("origin"))
+        return FactLoader(warehouse, timetable, settings).append(positions, updates, precedence="origin")
+
+
 def unpack_archive(archive: DataFrame, input_dir: str, warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
     """Add the entities of binary messages to the feed tables of an input folder, unless they are there."""
     spark = archive.sparkSession

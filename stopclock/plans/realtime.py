@@ -1,19 +1,16 @@
 """The job that follows every collection run: validate, compute delays, store and publish."""
 
 import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.operators.facts import run_summary
-from stopclock.operators.feed_quality import FEEDS, landed_late, require_complete
-from stopclock.plans.fact_load import FactLoader, quarantine_entities
+from stopclock.functions.clock import instant_at
+from stopclock.operators.feed_quality import FEEDS, require_complete
+from stopclock.plans.fact_load import FactLoader
 from stopclock.plans.publish import publish_kpis
 from stopclock.plans.views import TransitData
 from stopclock.plans.warehouse import Warehouse
-from stopclock.scratch import checkpoint, workspace
-from stopclock.session import side_by_side
 from stopclock.settings import DEFAULTS, Settings
 
 
@@ -28,45 +25,25 @@ def run_realtime(
 ) -> DataFrame:
     """Load the runs in the input folder, publish the indicators, and return those runs' log rows.
 
-    A rerun stores nothing twice. The timetable is the warehouse's; a new warehouse is seeded with
-    that of the input folder.
+    A run that is stored already is computed again only if rows have landed for it since, and its facts
+    are then replaced. Each run uses the warehouse's timetable of its service date; a new warehouse is
+    seeded with that of the input folder.
 
     Args:
-        settings: Holds the collection frequency and the time zone, among others.
+        settings: Holds the collection frequency, the time zone and the rules that refuse single runs.
         since: Leave the runs before this instant unread.
         strict: Fail before anything is written if an entity lacks a required field.
     """
     data = TransitData(spark, input_dir, settings)
     if since is not None:
         data = data.since(since)
-    feeds = [(data.table(rules.table), rules) for rules in FEEDS]
-    if strict:
-        for feed, rules in feeds:
-            require_complete(feed, rules)
+    for rules in FEEDS if strict else ():
+        require_complete(data.table(rules.table), rules)
 
     warehouse = Warehouse(spark, warehouse_dir)
-    with workspace(spark) as save:
-        positions, updates, runs, *_ = side_by_side(
-            spark,
-            [
-                lambda: save(data.positions),
-                lambda: save(data.updates),
-                lambda: checkpoint(data.records.select("run_ts").distinct()),
-                partial(warehouse.seed_timetable, data),
-                *(partial(quarantine_entities, warehouse, feed, rules) for feed, rules in feeds),
-            ],
-        )
-        timetable = warehouse.timetable()
-
-        def store_and_publish() -> None:
-            FactLoader(warehouse, timetable, settings).append(positions, updates)
-            publish_kpis(warehouse, kpi_dir, settings)
-
-        _, summary = side_by_side(
-            spark, [store_and_publish, lambda: save(run_summary(runs, positions, updates, timetable, settings))]
-        )
-        warehouse.run_log.merge(runs, summary)
-    return warehouse.run_log.read_scope(runs)
+    FactLoader(warehouse, settings=settings).catch_up(data)
+    publish_kpis(warehouse, kpi_dir, settings)
+    return warehouse.run_log.read_scope(data.records.select("run_ts").distinct())
 
 
 def backfill_late_rows(
@@ -76,10 +53,9 @@ def backfill_late_rows(
     settings: Settings = DEFAULTS,
     since: datetime.datetime | None = None,
 ) -> DataFrame:
-    """Repair the stored facts for the rows that landed late, `since` an instant; count the changes per day."""
-    data, warehouse = TransitData(spark, input_dir, settings), Warehouse(spark, warehouse_dir)
-    warehouse.seed_timetable(data)
-    is_late = landed_late(settings) if since is None else landed_late(settings) & (F.col("received_at") >= since)
-    for rules in FEEDS:
-        quarantine_entities(warehouse, data.where(is_late).table(rules.table), rules)
-    return FactLoader(warehouse, warehouse.timetable(), settings).backfill(data, is_late)
+    """Repair the runs for which rows have landed, `since` an instant, after their load; count the changes per day."""
+    data = TransitData(spark, input_dir, settings)
+    if since is not None:
+        recent = data.records.where(F.col("received_at") >= since)
+        data = data.since(instant_at(recent.agg(F.min(F.unix_micros("run_ts"))).first()[0]))
+    return FactLoader(Warehouse(spark, warehouse_dir), settings=settings).backfill(data)

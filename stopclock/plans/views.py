@@ -2,7 +2,7 @@
 
 import datetime
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ class TransitData:
         combined = condition if self.feed_filter is None else self.feed_filter & condition
         return TransitData(self.spark, self.folder, self.settings, combined)
 
-    def since(self, instant: datetime.datetime) -> "TransitData":
+    def since(self, instant: datetime.datetime | Column) -> "TransitData":
         """The runs from an instant on; if the feed was frozen then, from the run that first served that snapshot."""
         feed = self.table("vehicle_feed").select("run_ts", "header_timestamp").distinct()
         is_recent = F.col("run_ts") >= instant
@@ -53,15 +53,19 @@ class TransitData:
         """The distinct calls of the timetable."""
         return timetable.timetable_calls(self.table("stop_times"))
 
+    def dimension(self, name: str) -> DataFrame:
+        """The rows of 'dim_route', 'dim_stop' or 'dim_trip'."""
+        source, build = {
+            "dim_route": ("routes", dimensions.route_dimension),
+            "dim_stop": ("stops", partial(dimensions.stop_dimension, untyped_is_stop=self.settings.untyped_is_stop)),
+            "dim_trip": ("trips", dimensions.trip_dimension),
+        }[name]
+        return build(self.table(source))
+
     @cached_property
     def timetable(self) -> facts.Timetable:
         """The dimensions and calls that facts refer to."""
-        return facts.Timetable(
-            dim_route=dimensions.route_dimension(self.table("routes")),
-            dim_stop=dimensions.stop_dimension(self.table("stops")),
-            dim_trip=dimensions.trip_dimension(self.table("trips")),
-            calls=self.calls,
-        )
+        return facts.Timetable(*map(self.dimension, ("dim_route", "dim_stop", "dim_trip")), calls=self.calls)
 
     def saved_timetable(self) -> facts.Timetable:
         """The `timetable` with its calls parsed once, for a job that joins them many times."""

@@ -1,25 +1,23 @@
 """The star schema on storage, with its logs and its quarantine."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock import filesystem
 from stopclock.functions.clock import instant_at
-from stopclock.operators.downloads import DOWNLOAD_KEY
-from stopclock.operators.facts import FACT_KEY, Timetable, dangling_keys
+from stopclock.operators.facts import FACT_KEY, dangling_keys
 from stopclock.operators.feed_quality import FEEDS
-from stopclock.operators.keys import any_null, as_lookup, last_per, require_none, require_primary_key, union_all
-from stopclock.operators.timetable import timetable_calls
+from stopclock.operators.keys import any_null, require_none, require_primary_key, union_all
+from stopclock.plans.editions import DIMENSIONS, StoredTimetable, TimetableTable
+from stopclock.plans.totals import KpiTotals
 from stopclock.plans.views import TransitData
 from stopclock.scratch import new_folder
 from stopclock.session import side_by_side
 from stopclock.sources import schemas
 from stopclock.sources.tables import DayTable, SnapshotTable
 
-log = logging.getLogger(__name__)
-
 FACT_TABLE = "vehicle_next_stop_times"
 
 
@@ -42,34 +40,23 @@ class Quarantine:
         self.records = table("records", schemas.MALFORMED_RECORDS, ["file_id", "line_number"], "download_date")
         candidate_key = ["record_id", "current_stop_sequence", "stop_sequence"]
         self.candidates = table("fact_candidates", schemas.REJECTED_CANDIDATES, candidate_key, "run_ts")
+        self.runs = table("runs", schemas.REFUSED_RUNS, ["run_ts", "fault"], "run_ts")
 
 
 class Warehouse:
-    """The tables under one root folder. Opening a warehouse writes nothing.
-
-    Timetable rows carry the `dataset_id` of the download they came from; it is null for those of
-    the edition that the warehouse was seeded with.
-    """
+    """The tables under one root folder. Opening a warehouse writes nothing."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-
-        def timetable_table(name: str, schema: str) -> SnapshotTable:
-            return SnapshotTable(spark, f"{root}/{name}", f"{schema}, dataset_id bigint")
-
-        self.dimensions = {
-            "dim_route": timetable_table("dim_route", schemas.DIM_ROUTE),
-            "dim_stop": timetable_table("dim_stop", schemas.DIM_STOP),
-            "dim_trip": timetable_table("dim_trip", schemas.DIM_TRIP),
-        }
-        self.stop_times = timetable_table("stop_times", schemas.INPUTS["stop_times"])
-        self.calls = SnapshotTable(spark, f"{root}/calls", schemas.CALLS)
+        self.timetable = StoredTimetable(spark, root)
         self.stop_history = SnapshotTable(spark, f"{root}/stop_history", schemas.STOP_HISTORY)
         self.dim_time = DayTable(spark, f"{root}/dim_time", schemas.DIM_TIME, ["event_ts"], "event_ts")
-        self.facts = DayTable(spark, f"{root}/{FACT_TABLE}", schemas.FACT, FACT_KEY, "xtr_ts", serial="position_id")
+        self.facts = DayTable(
+            spark, f"{root}/{FACT_TABLE}", schemas.FACT, FACT_KEY, "xtr_ts", serial="position_id", hourly=True
+        )
+        self.totals = KpiTotals(self.facts, f"{root}/totals")
         self.run_log = DayTable(spark, f"{root}/run_log", schemas.RUN_LOG, ["run_ts"], "run_ts")
-        self.download_log = DayTable(spark, f"{root}/download_log", schemas.DOWNLOAD_LOG, DOWNLOAD_KEY, "download_date")
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
 
     @classmethod
@@ -77,44 +64,25 @@ class Warehouse:
         """A new, empty warehouse in the session's shared checkpoint folder."""
         return cls(spark, new_folder(spark, "warehouse").path)
 
-    def replace_dimension(self, name: str, rows: DataFrame) -> DataFrame:
-        """Check the ids of a whole dimension, store it, and return it as stored."""
+    def seed_dimension(self, name: str, rows: DataFrame) -> DataFrame:
+        """Check the ids of a whole dimension, store it as what holds before any download, and return it as stored."""
         require_primary_key(rows, ["id"], name)
-        nb_rows = self.dimensions[name].replace(rows.withColumn("dataset_id", F.lit(None)))
-        log.info("%s holds %d rows", name, nb_rows)
-        return self.dimensions[name].read().drop("dataset_id")
-
-    def replace_stop_times(self, rows: DataFrame) -> int:
-        """Store stop times as they are, and parse them once into the calls that every load joins.
-
-        Downloads are loaded unchecked, so one listing of each call is picked.
-        """
-        nb_rows = self.stop_times.replace(rows)
-        call = ["trip_id", "stop_sequence"]
-        listings = self.stop_times.read().dropna(subset=call)
-        picked = last_per(listings, call, ["dataset_id", "stop_id", "arrival_time", "departure_time"])
-        self.calls.replace(timetable_calls(picked))
-        return nb_rows
+        seed = self.timetable.tables[name].seed
+        seed.replace(rows)
+        return seed.read()
 
     def seed_timetable(self, data: TransitData) -> None:
-        """Take from the input folder whichever timetable tables the warehouse does not have yet."""
-        steps = [
-            partial(self.replace_dimension, name, getattr(data.timetable, name))
-            for name, table in self.dimensions.items()
-            if not table.exists()
-        ]
-        if not self.calls.exists():
-            stop_times = data.table("stop_times").withColumn("dataset_id", F.lit(None))
-            steps.append(partial(self.replace_stop_times, stop_times))
-        side_by_side(self.spark, steps)
-
-    def dimension(self, name: str) -> DataFrame:
-        """A stored dimension with one row per id; of data sets that share an id, the greatest wins."""
-        return as_lookup(last_per(self.dimensions[name].read(), ["id"], ["dataset_id"]).drop("dataset_id"))
-
-    def timetable(self) -> Timetable:
-        """The stored timetable."""
-        return Timetable(**{name: self.dimension(name) for name in self.dimensions}, calls=self.calls.read())
+        """Seed whichever timetable tables the input folder has and the warehouse has no seed of."""
+
+        def seed(table: TimetableTable) -> None:
+            if table.seed.exists() or not filesystem.exists(self.spark, f"{data.folder}/{table.source}.parquet"):
+                return
+            if table.name in DIMENSIONS:
+                self.seed_dimension(table.name, data.dimension(table.name))
+            else:
+                table.seed.replace(table.rows_of(data.table(table.source)))
+
+        side_by_side(self.spark, [partial(seed, table) for table in self.timetable.tables.values()])
 
     def last_snapshot(self) -> DataFrame:
         """The stored facts of the latest snapshot, found without opening any earlier day."""
@@ -133,15 +101,17 @@ class Warehouse:
 
     def verify_foreign_keys(self) -> None:
         """Raise `ConstraintError` unless all six foreign keys of the stored facts resolve."""
-        dimensions = {name: table.read() for name, table in self.dimensions.items()}
+        dimensions = {name: self.timetable.members(name) for name in DIMENSIONS}
         dangling = dangling_keys(self.facts.read(), {**dimensions, "dim_time": self.dim_time.read()})
         require_none(dangling, f"{FACT_TABLE} refers to members that its dimensions lack")
 
     def row_counts(self) -> DataFrame:
         """The size of each table of the star, and the last snapshot of the fact table."""
-        tables = {**self.dimensions, "dim_time": self.dim_time, FACT_TABLE: self.facts}
+        newest = self.timetable.rows_on()
+        tables = {name: newest[name] for name in DIMENSIONS}
+        tables |= {"dim_time": self.dim_time.read(), FACT_TABLE: self.facts.read()}
         return union_all(
-            table.read().selectExpr(
+            table.selectExpr(
                 f"'{name}' AS table_name",
                 "count(*) AS nb_rows",
                 f"{'max(xtr_ts)' if name == FACT_TABLE else 'timestamp(NULL)'} AS last_xtr_ts",

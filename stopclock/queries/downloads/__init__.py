@@ -1,5 +1,7 @@
 """Daily downloads of the timetable."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +9,18 @@ from stopclock.operators import downloads
 from stopclock.operators.dimensions import route_members, stop_dimension, trip_dimension
 from stopclock.operators.keys import union_all
 from stopclock.plans.schedule_load import load_schedule
+from stopclock.plans.views import TransitData
 from stopclock.plans.warehouse import Warehouse
+from stopclock.scratch import stash
 from stopclock.sources.inputs import read_table
 from stopclock.sources.landing import read_landing
-from stopclock.sources.timetable_csv import malformed_records, read_records
+from stopclock.sources.timetable_csv import malformed_records, parse_lines, sound_records
 
 
 def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    files = read_landing(spark, data_dir).where(F.col("file_name") == f"{table}.txt")
-    Warehouse.in_scratch(spark).quarantine.records.append_absent(malformed_records(files))
-    return read_records(files, table).drop("dataset_id", "download_date", "file_name")
+    lines = stash(parse_lines(read_landing(spark, data_dir), table))
+    Warehouse.in_scratch(spark).quarantine.records.append_absent(malformed_records(lines))
+    return sound_records(lines).drop("dataset_id", "download_date", "file_name")
 
 
 def scan_routes_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,21 @@ def schedule_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = downloads.download_dates(read_landing(spark, data_dir))
     if dates:
         load_schedule(spark, data_dir, warehouse.root, dates[-1])
-    return warehouse.download_log.read().drop("file_id", "last_digest")
+    return warehouse.timetable.log.read().drop("file_id", "last_digest")
+
+
+def schedule_replace_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a seeded warehouse onto the downloads day by day, and list what is in force after each and from where."""
+    warehouse = Warehouse.in_scratch(spark)
+    warehouse.seed_timetable(TransitData(spark, data_dir))
+    dates = downloads.download_dates(read_landing(spark, data_dir))
+    for date in dates:
+        load_schedule(spark, data_dir, warehouse.root, date)
+
+    def in_force(date: datetime.date) -> DataFrame:
+        return downloads.inventory(warehouse.timetable.rows_on(date)).select(F.lit(date).alias("download_date"), "*")
+
+    return union_all(map(in_force, dates)) if dates else in_force(datetime.date.max).limit(0)
 
 
 def schedule_stop_times_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,6 @@ SELECT
     map(map_keys(item), [
         try_cast(regexp_extract(v, '^\s*[+-]?\d+\s*$') AS INT) FOR v IN map_values(item)]) AS whole,
     map(map_keys(item), [
-        try_cast(regexp_extract(v, '^\s*[+-]?[\d.]+([eE][+-]?\d+)?\s*$') AS DOUBLE)
+        nullif(nullif(try_cast(regexp_extract(v, '^\s*[+-]?[\d.]+([eE][+-]?\d+)?\s*$') AS DOUBLE), 'inf'), '-inf')
         FOR v IN map_values(item)]) AS fractional
 FROM file_records

@@ -7,11 +7,15 @@ WITH lines AS (
     )
 ), split AS (
     SELECT *, [
-        nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
-        FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1)
+        nullif(if(
+            field LIKE '"%',
+            replace(regexp_extract(field, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                || regexp_replace(field, '^"([^"]|"")*"', ''),
+            field), '')
+        FOR field IN regexp_extract_all(line || ',', '((?:"(?:[^"]|"")*")?(?:[^",][^,]*)?),', 1)
     ] AS fields
     FROM lines
-    WHERE line <> '' AND regexp_full_match(line || ',', '(("([^"]|"")*"|[^",][^,]*|),)+')
+    WHERE line <> '' AND regexp_full_match(line || ',', '(("([^"]|"")*")?([^",][^,]*)?,)+')
 )
 SELECT r.file_id, r.dataset_id, r.download_date, r.file_name, r.line_number, map(h.fields, r.fields) AS item
 FROM split r JOIN split h ON h.file_id = r.file_id AND h.line_number = 1

@@ -1,30 +1,22 @@
 """Decoding, flattening and checking the live feeds."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopclock.operators import feed_quality
+from stopclock.operators.consistency import update_contradictions
 from stopclock.operators.dimensions import route_dimension
 from stopclock.operators.feed_quality import FEEDS, FeedRules
 from stopclock.operators.keys import union_all
 from stopclock.plans.archive import decode_archive
 from stopclock.plans.fact_load import quarantine_entities
+from stopclock.plans.figures import feed_gaps, report
 from stopclock.plans.views import TransitData
 from stopclock.plans.warehouse import Warehouse
 from stopclock.session import side_by_side
 from stopclock.sources.inputs import read_table
 
-log = logging.getLogger(__name__)
-
-
-def _report_gaps(data: TransitData, rules: FeedRules) -> None:
-    per_run = feed_quality.snapshot_quality(data.table(rules.table), rules)
-    gaps = per_run.agg(*(F.sum(name).alias(name) for name in rules.tallies))
-    log.info("Tolerated gaps in the %s feed: %s", rules.name, gaps.first().asDict())
-
 
 def decode_vehicle_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle positions in archived binary messages; undecodable messages are quarantined."""
@@ -37,16 +29,16 @@ def decode_update_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One complete position per run and entity. Logs how many vehicles name no stop."""
+    """One complete position per run and entity. Reports how many vehicles name no stop."""
     data = TransitData(spark, data_dir)
-    _report_gaps(data, feed_quality.VEHICLE_RULES)
+    report(spark, feed_gaps("feed_vehicle_positions", data.table("vehicle_feed"), feed_quality.VEHICLE_RULES))
     return data.positions
 
 
 def feed_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One predicted call per run, entity and stop sequence. Logs how many times are missing."""
+    """One predicted call per run, entity and stop sequence. Reports how many times are missing."""
     data = TransitData(spark, data_dir)
-    _report_gaps(data, feed_quality.UPDATE_RULES)
+    report(spark, feed_gaps("feed_trip_updates", data.table("update_feed"), feed_quality.UPDATE_RULES))
     return data.updates
 
 
@@ -82,3 +74,9 @@ def route_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension member of each route id in the feeds, to show how much data falls to Unknown."""
     data = TransitData(spark, data_dir)
     return feed_quality.route_usage(data.records, route_dimension(data.table("routes")))
+
+
+def check_update_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip updates that contradict the timetable or themselves, to be reported to their operators."""
+    data = TransitData(spark, data_dir)
+    return update_contradictions(data.table("update_feed"), data.table("trips"), data.calls)

@@ -10,6 +10,7 @@ from stopclock.models import route_profiles, split_by_date
 from stopclock.models.arrival_correction import ArrivalCorrection
 from stopclock.models.late_risk import LateRisk, journey_outcomes
 from stopclock.operators.predictions import arrival_predictions, with_final_offset
+from stopclock.plans.figures import Figure, report
 from stopclock.plans.views import TransitData
 from stopclock.scratch import checkpoint_measuring, new_folder, stash
 
@@ -17,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def learned_arrival_correction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's early predictions on the test days, corrected by a model. Logs the error of both."""
+    """The feed's early predictions on the test days, corrected by a model. Reports the error of both."""
     predictions = arrival_predictions(TransitData(spark, data_dir).delays, "entity_id", "stop_id")
     training, test = split_by_date(stash(with_final_offset(predictions)), predictions)
     folder = new_folder(spark, "arrival-correction").path
@@ -28,12 +29,15 @@ def learned_arrival_correction(spark: SparkSession, data_dir: str) -> DataFrame:
         feed=F.expr("avg(abs(feed_offset - final_offset))"),
         model=F.expr("avg(abs(predicted_offset - final_offset))"),
     )
-    log.info("Saved the model in %s; mean absolute test errors in seconds: %s", folder, errors)
+    log.info("Saved the model in %s", folder)
+    job, what = "learned_arrival_correction", "seconds of mean absolute test error"
+    figures = [Figure.of(job, f"{name}_error", error, f"{what} for the {name}", 1) for name, error in errors.items()]
+    report(spark, figures)
     return cases
 
 
 def learned_late_trip_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of ending late for each journey of the test days. Logs the area under the ROC curve."""
+    """The risk of ending late for each journey of the test days. Reports the area under the ROC curve."""
     data = TransitData(spark, data_dir)
     journeys = stash(journey_outcomes(data.events, data.table("trips"), data.calls))
     training, test = split_by_date(journeys, journeys)
@@ -45,7 +49,8 @@ def learned_late_trip_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     labelled = risks.selectExpr("risk AS rawPrediction", "double(ended_late) AS label")
     area = BinaryClassificationEvaluator().evaluate(labelled) if outcomes["are_mixed"] else None
-    log.info("Saved the model in %s; test area under the ROC curve: %s", folder, area)
+    log.info("Saved the model in %s", folder)
+    report(spark, [Figure.of("learned_late_trip_risk", "area_under_roc", area, "test area under the ROC curve", 3)])
     return risks
 
 

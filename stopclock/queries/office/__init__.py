@@ -1,20 +1,41 @@
 """Back-office figures. The staff register is kept by `stopclock.plans.staff`."""
 
-import logging
+import itertools
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from stopclock.operators.feed_quality import UPDATE_RULES, VEHICLE_RULES
 from stopclock.operators.orders import order_totals
-from stopclock.scratch import checkpoint_measuring
+from stopclock.plans.editions import DIMENSIONS
+from stopclock.plans.figures import Figure, feed_gaps, order_figures, report, row_count
+from stopclock.plans.views import TransitData
+from stopclock.plans.warehouse import Warehouse
+from stopclock.scratch import stash
+from stopclock.session import side_by_side
 from stopclock.sources.inputs import read_table
 
-log = logging.getLogger(__name__)
-
 
 def order_value_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and total value of the orders in each event's JSON object. Logs the overall total."""
-    per_event = order_totals(read_table(spark, data_dir, "events"))
-    totals, overall = checkpoint_measuring(per_event, value=F.sum("total_order_value"))
-    log.info("All orders together are worth %.2f", overall["value"] or 0)
+    """The number and total value of the orders in each event's JSON object. Reports the overall total."""
+    totals = stash(order_totals(read_table(spark, data_dir, "events")))
+    report(spark, order_figures("order_value_totals", totals))
     return totals
+
+
+def job_figures_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the dimension, feed and order jobs, and print and store their counts and totals."""
+    data, warehouse = TransitData(spark, data_dir), Warehouse.in_scratch(spark)
+
+    def dimension_job(name: str) -> list[Figure]:
+        return row_count(name, warehouse.seed_dimension(name, data.dimension(name)))
+
+    jobs = [
+        *(partial(dimension_job, name) for name in DIMENSIONS),
+        partial(row_count, "feed_vehicle_positions", data.positions),
+        partial(feed_gaps, "feed_vehicle_positions", data.table("vehicle_feed"), VEHICLE_RULES),
+        partial(row_count, "feed_trip_updates", data.updates),
+        partial(feed_gaps, "feed_trip_updates", data.table("update_feed"), UPDATE_RULES),
+        partial(order_figures, "order_value_totals", order_totals(data.table("events"))),
+    ]
+    return report(spark, list(itertools.chain.from_iterable(side_by_side(spark, jobs))))

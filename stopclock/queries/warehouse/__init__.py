@@ -5,33 +5,43 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import instant_at
 from stopclock.operators import dimensions, facts
-from stopclock.operators.feed_quality import landed_late
+from stopclock.operators.downloads import download_dates
+from stopclock.operators.feed_quality import landed_late, landed_within
 from stopclock.operators.keys import union_all
+from stopclock.plans.archive import replay_archive
 from stopclock.plans.fact_load import FactLoader, build_warehouse
+from stopclock.plans.figures import report, row_count
+from stopclock.plans.publish import publish_kpis
 from stopclock.plans.realtime import run_realtime
+from stopclock.plans.schedule_load import load_schedule
 from stopclock.plans.views import TransitData
 from stopclock.plans.warehouse import Warehouse
 from stopclock.scratch import checkpoint, new_folder
 from stopclock.session import side_by_side
+from stopclock.settings import Settings
 from stopclock.sources.inputs import read_table
+from stopclock.sources.landing import read_landing
+
+
+def _store_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    stored = Warehouse.in_scratch(spark).seed_dimension(name, TransitData(spark, data_dir).dimension(name))
+    report(spark, row_count(name, stored))
+    return stored
 
 
 def dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and store the route dimension, which has a member for routes that the timetable lacks."""
-    rows = dimensions.route_dimension(read_table(spark, data_dir, "routes"))
-    return Warehouse.in_scratch(spark).replace_dimension("dim_route", rows)
+    return _store_dimension(spark, data_dir, "dim_route")
 
 
 def dim_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and store the dimension of stops and stations."""
-    rows = dimensions.stop_dimension(read_table(spark, data_dir, "stops"))
-    return Warehouse.in_scratch(spark).replace_dimension("dim_stop", rows)
+    return _store_dimension(spark, data_dir, "dim_stop")
 
 
 def dim_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and store the trip dimension."""
-    rows = dimensions.trip_dimension(read_table(spark, data_dir, "trips"))
-    return Warehouse.in_scratch(spark).replace_dimension("dim_trip", rows)
+    return _store_dimension(spark, data_dir, "dim_trip")
 
 
 def dim_time_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +101,14 @@ def fact_restart_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rows that landed within their run, repair with the later ones, and count the changes per day."""
     data, warehouse = TransitData(spark, data_dir), Warehouse.in_scratch(spark)
-    loader = FactLoader(warehouse, data.saved_timetable())
+    loader = FactLoader(warehouse)
 
     def stored_per_day(name: str) -> DataFrame:
         return warehouse.facts.read().groupBy("service_date").agg(F.count("*").alias(name))
 
-    loader.load(data.where(~landed_late()))
+    loader.catch_up(data.where(~landed_late()))
     before = checkpoint(stored_per_day("nb_before"))
-    changes = loader.backfill(data, landed_late())
+    changes = loader.backfill(data)
     after = stored_per_day("nb_after")
     return before.join(changes, "service_date", "full").join(after, "service_date", "full").fillna(0)
 
@@ -120,4 +130,48 @@ def realtime_collect_store_publish(spark: SparkSession, data_dir: str) -> DataFr
     """Take every run from the raw feeds to the published indicators, and account for each."""
     folder = new_folder(spark, "realtime").path
     run_log = run_realtime(spark, data_dir, f"{folder}/warehouse", f"{folder}/kpi")
-    return run_log.drop("nb_with_updates", "nb_without_updates", "nb_lost")
+    counts = ["nb_positions", "nb_updates", "nb_candidates", "nb_rejected", "nb_ignored", "nb_stored"]
+    return run_log.select("run_ts", "service_date", *counts)
+
+
+def realtime_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all runs under the four optional rules, and tell which runs are refused and why."""
+    settings = Settings(
+        refuse_missing_fields=True, refuse_past_midnight=True, first_visit_only=True, untyped_is_stop=True
+    )
+    warehouse = build_warehouse(TransitData(spark, data_dir, settings), Warehouse.in_scratch(spark))
+    faults = warehouse.quarantine.runs.read().groupBy("run_ts").pivot("fault", ["missing_field", "past_midnight"])
+    counts = faults.sum("nb_faults").toDF("run_ts", "nb_faulty", "nb_past_midnight")
+    logged = warehouse.run_log.read().join(counts, "run_ts", "left").fillna(0)
+    return logged.select("run_ts", "outcome", "nb_faulty", "nb_past_midnight", "nb_stored")
+
+
+def archive_fact_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact table from archived binary messages of both feeds."""
+    data, warehouse = TransitData(spark, data_dir), Warehouse.in_scratch(spark)
+    replay_archive(data.table("feed_archive"), warehouse, data.saved_timetable())
+    return warehouse.facts.read()
+
+
+def warehouse_job_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, reload, change the timetable and repair on one warehouse; after each stage, sum up what it holds."""
+    data, warehouse = TransitData(spark, data_dir), Warehouse.in_scratch(spark)
+    kpi_dir = new_folder(spark, "kpi").path
+
+    def stage(number: int, landed: TransitData) -> DataFrame:
+        FactLoader(warehouse).catch_up(landed)
+        published = publish_kpis(warehouse, kpi_dir).agg(F.max("last_xtr_ts")).scalar()
+        stored = warehouse.facts.read().groupBy(F.lit(number).alias("stage"), "service_date")
+        stored = stored.agg(
+            F.count("*").alias("nb_facts"),
+            F.count_distinct("trip_id").alias("nb_trips"),
+            F.zeroifnull(F.sum("arrival_time_offset")).alias("sum_arrival_time_offset"),
+        )
+        logged = warehouse.run_log.read().groupBy("service_date").agg(F.sum("nb_stored").alias("nb_logged"))
+        figures = stored.join(logged, "service_date", "left")
+        return checkpoint(figures.select(*stored.columns, "nb_logged", published.alias("published_xtr_ts")))
+
+    stages = [stage(1, data.where(landed_within(2))), stage(2, data.where(landed_within(15)))]
+    for last_date in download_dates(read_landing(spark, data_dir))[-1:]:
+        load_schedule(spark, data_dir, warehouse.root, last_date)
+    return union_all([*stages, stage(3, data)])

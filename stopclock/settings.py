@@ -14,6 +14,10 @@ class Settings:
         stale_from_min: Age in minutes from which a position is reported as stale.
         hub_stop_id: The stop whose delay curve the dashboard shows, and where journey searches start.
         hub_route_id: The route of that delay curve.
+        refuse_missing_fields: Store no fact of a run in which an entity lacks a required field.
+        refuse_past_midnight: Store no fact of a run that needs a clock time from 24:00:00.
+        first_visit_only: Match a position on a loop trip with the first call at its stop, not with each.
+        untyped_is_stop: Take a stop without a location type for one of type 0.
     """
 
     timezone: str = "Europe/Paris"
@@ -22,6 +26,10 @@ class Settings:
     stale_from_min: int = 15
     hub_stop_id: str = "4271"
     hub_route_id: str = "09"
+    refuse_missing_fields: bool = False
+    refuse_past_midnight: bool = False
+    first_visit_only: bool = False
+    untyped_is_stop: bool = False
 
     def __post_init__(self) -> None:
         if self.frequency_min <= 0:
@@ -29,5 +37,10 @@ class Settings:
         if not 0 <= self.service_day_start_hour < 24:
             raise ValueError("service_day_start_hour must be from 0 to 23")
 
+    @property
+    def refuses_runs(self) -> bool:
+        """Whether any rule can refuse a whole run."""
+        return self.refuse_missing_fields or self.refuse_past_midnight
+
 
 DEFAULTS = Settings()

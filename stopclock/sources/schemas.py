@@ -85,7 +85,18 @@ STOP_HISTORY = """
 RUN_LOG = """
     run_ts timestamp, service_date date, nb_positions bigint, nb_updates bigint,
     nb_candidates bigint, nb_rejected bigint, nb_ignored bigint, nb_stored bigint,
-    nb_with_updates bigint, nb_without_updates bigint, nb_lost bigint"""
+    nb_with_updates bigint, nb_without_updates bigint, nb_lost bigint,
+    outcome string, nb_received bigint, received_until timestamp, edition_date date"""
+
+REFUSED_RUNS = "run_ts timestamp, fault string, nb_faults bigint, at_fault array<string>"
+
+DELAY_TOTALS = """
+    xtr_ts timestamp, route_id string, is_fresh boolean, nb_arrival_time_offset bigint,
+    nb_departure_time_offset bigint, sum_arrival_time_offset bigint, sum_departure_time_offset bigint"""
+
+HUB_ARRIVALS = """
+    xtr_ts timestamp, vehicle_id string, trip_id string, current_stop_sequence int, stop_sequence int,
+    stop_id string, route_id string, scheduled_arrival_time timestamp, arrival_time_offset bigint"""
 
 DOWNLOAD_LOG = """
     dataset_id bigint, download_date date, file_name string, action string, nb_read bigint,

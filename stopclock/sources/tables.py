@@ -1,5 +1,6 @@
 """Parquet tables that jobs can write again after a stop. Each table has one writer at a time."""
 
+import datetime
 import secrets
 import uuid
 from collections.abc import Iterable, Sequence
@@ -10,7 +11,7 @@ from pyspark.sql.types import DateType, StructType
 
 from stopclock import filesystem
 from stopclock.filesystem import OwnFolder
-from stopclock.functions.clock import epoch_date, instant_at
+from stopclock.functions.clock import HOUR, epoch_date, instant_at, time_slot
 from stopclock.operators.changes import row_changes
 from stopclock.operators.keys import with_key_in, without_key_in
 from stopclock.scratch import staged
@@ -18,6 +19,7 @@ from stopclock.session import prunable_timestamps
 
 _COMPLETE = "_COMPLETE"
 _APPLIED = "_APPLIED"
+_LAST_SERIAL = "_LAST_SERIAL"
 
 _ROWS_PER_TASK = 2**33
 _MAX_TASKS = 2**24
@@ -31,6 +33,11 @@ def _unique_number() -> Column:
     return F.monotonically_increasing_id() % _ROWS_PER_TASK * _MAX_TASKS + F.spark_partition_id()
 
 
+def _day_order(day: str) -> tuple[int, ...]:
+    """As text, the five-digit year of an epoch in milliseconds would not sort last."""
+    return tuple(map(int, day.rsplit("-", 2)))
+
+
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -44,7 +51,7 @@ class _Table:
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._no_rows()
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _as_declared(self, rows: DataFrame) -> DataFrame:
         casts = (f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
@@ -102,6 +109,31 @@ class SnapshotTable(_Table):
         return written.get["nb_rows"]
 
 
+class DownloadTable(_Table):
+    """The rows of downloaded files, in one folder for each `dataset_id` and `download_date`."""
+
+    def store(self, rows: DataFrame) -> None:
+        """Write the folders of these rows anew, and leave all others alone."""
+        rows = self._as_declared(rows).hint("rebalance", "dataset_id", "download_date")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("dataset_id", "download_date").parquet(self.path)
+
+    def read(self, files: Iterable[tuple[int, datetime.date]]) -> DataFrame:
+        """The rows of some pairs of data set and date."""
+        folders = [f"{self.path}/dataset_id={dataset}/download_date={day}" for dataset, day in files]
+        return self._read_partitions(folders)
+
+    def read_until(self, day: str) -> DataFrame:
+        """The rows of all files up to a date."""
+        rows = self._read_partitions([self.path] if filesystem.exists(self.spark, self.path) else [])
+        return rows.where(F.col("download_date") <= day)
+
+    def _read_partitions(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._no_rows()
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
+
 class DayTable(_Table):
     """A growing table, partitioned by the UTC day of one of its columns.
 
@@ -112,6 +144,7 @@ class DayTable(_Table):
         key: The columns that identify a row; nulls are equal.
         dated_by: The date or timestamp column that decides the partition; never null.
         serial: A bigint column that the table fills with a unique number for each new row.
+        hourly: Cut each day into its hours, so that a change rewrites less.
     """
 
     def __init__(
@@ -122,17 +155,18 @@ class DayTable(_Table):
         key: Sequence[str],
         dated_by: str,
         serial: str | None = None,
+        hourly: bool = False,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.dated_by = dated_by
         self.serial = serial
-        self._last_serial: int | None = None
+        self._hourly = hourly
         self._is_timed = not isinstance(self.schema[dated_by].dataType, DateType)
 
     def create(self) -> None:
         """Write the schema, so that any Parquet reader can open the table while it is empty."""
-        undated = f"{self.path}/day=__HIVE_DEFAULT_PARTITION__"
+        undated = "/".join([self.path, *(f"{name}=__HIVE_DEFAULT_PARTITION__" for name in self._partitioning())])
         if not filesystem.exists(self.spark, undated):
             self._no_rows().write.parquet(undated)
 
@@ -167,8 +201,8 @@ class DayTable(_Table):
 
     def read_from(self, rows: DataFrame) -> DataFrame:
         """The stored rows from the first day of `rows` on."""
-        first = min(self._days_of(rows), default=None) if self.days() else None
-        return self.read(day for day in self.days() if first and day >= first)
+        first = min(map(_day_order, self._days_of(rows)), default=None) if self.days() else None
+        return self.read(day for day in self.days() if first and _day_order(day) >= first)
 
     def read_scope(self, scope: DataFrame) -> DataFrame:
         """The stored rows that equal a row of `scope` in all its columns, `dated_by` among them."""
@@ -208,7 +242,7 @@ class DayTable(_Table):
     def apply(self, changes: DataFrame) -> None:
         """Carry out `changes_to`, which must have been saved: they describe files that this replaces.
 
-        Only days with an update or a deletion are rewritten, and rows keep their serial number.
+        Only partitions with an update or a deletion are rewritten, and rows keep their serial number.
         """
         after = F.col("after")
         if self.serial:
@@ -216,15 +250,30 @@ class DayTable(_Table):
         incoming = changes.where("after IS NOT NULL").select(after.alias("row")).select("row.*")
         outgoing = changes.where("before IS NOT NULL").select("before.*")
 
-        outdated_days = self._days_of(outgoing)
-        is_outdated = self._day().cast("string").isin(outdated_days)
+        outdated = outgoing.agg(F.collect_set(self._partition())).first()[0]
+        is_outdated = self._partition().isin(outdated)
         # New rows go in before old ones go out, so a stop in between loses nothing.
         additions = incoming.where(~is_outdated)
         if not additions.isEmpty():
             self._write(additions, self.path)
-        if outdated_days:
-            kept = without_key_in(self.read(outdated_days), outgoing, self.key)
-            self._rewrite(outdated_days, kept.unionByName(incoming.where(is_outdated)))
+        if outdated:
+            stored = self._read_folders([f"{self.path}/{partition}" for partition in outdated])
+            self._rewrite(outdated, without_key_in(stored, outgoing, self.key).unionByName(incoming.where(is_outdated)))
+
+    def _partitioning(self) -> dict[str, Column]:
+        hours = {"utc_hour": F.pmod(time_slot(self.dated_by, HOUR), 24)} if self._hourly else {}
+        return {"day": self._day(), **hours}
+
+    def _partition(self) -> Column:
+        """The path of a row's partition within the table."""
+        levels = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self._partitioning().items())
+        return F.concat_ws("/", *levels)
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        days = [f"day={day}" for day in self._days_in(folder)]
+        if not self._hourly:
+            return days
+        return [f"{day}/{hour}" for day in days for hour in filesystem.children(self.spark, f"{folder}/{day}")]
 
     def _day(self) -> Column:
         return epoch_date(F.unix_seconds(self.dated_by)) if self._is_timed else F.col(self.dated_by)
@@ -238,7 +287,7 @@ class DayTable(_Table):
     def _days_in(self, folder: str) -> list[str]:
         names = filesystem.children(self.spark, folder)
         days = (name.removeprefix("day=") for name in names if name.startswith("day="))
-        return [day for day in days if not day.startswith("_")]
+        return sorted((day for day in days if not day.startswith("_")), key=_day_order)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         if self.serial and self.serial not in rows.columns:
@@ -246,8 +295,11 @@ class DayTable(_Table):
         return self._as_declared(rows)
 
     def _write(self, rows: DataFrame, folder: str) -> int:
-        # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        rows = self._shaped(rows).withColumn("day", self._day()).hint("rebalance", "day")
+        partitioning = self._partitioning()
+        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+        rows = self._shaped(rows).withColumns(partitioning).hint("rebalance", *partitioning)
+        # In time order, a filter on a range of times skips most row groups.
+        rows = rows.sortWithinPartitions(*partitioning, self.dated_by)
         measures = [F.count("*").alias("nb_rows")]
         if self.serial:
             last_serial = self._take_last_serial()
@@ -255,43 +307,44 @@ class DayTable(_Table):
             measures.append(F.max(self.serial).alias("last_serial"))
 
         written = Observation()
-        writer = rows.observe(written, *measures).write.mode("append").partitionBy("day")
+        writer = rows.observe(written, *measures).write.mode("append").partitionBy(*partitioning)
         # Under one attempt id, Hadoop would also commit the files that a killed job left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         with prunable_timestamps(rows.sparkSession):
             writer.parquet(folder)
         if self.serial:
-            self._last_serial = max(last_serial, written.get["last_serial"] or 0)
+            self._note_serial(str(max(last_serial, written.get["last_serial"] or 0)))
         return written.get["nb_rows"]
 
+    def _note_serial(self, number: str) -> None:
+        filesystem.write_line(self.spark, f"{self.path}/{_LAST_SERIAL}", number)
+
     def _take_last_serial(self) -> int:
-        """The greatest number in use. It is forgotten until the next write has succeeded."""
-        known, self._last_serial = self._last_serial, None
-        if known is None and self.days():
-            # The last day nearly always holds it, and then file statistics spare reading the others.
-            for rows in (self.read(self.days()[-1:]), self.read()):
-                greater = rows.where(F.col(self.serial) > (known or 0))
-                known = greater.agg(F.max(self.serial)).first()[0] or known
-        return known or 0
-
-    def _rewrite(self, days: Sequence[str], rows: DataFrame) -> None:
-        """Replace whole days by way of a copy, from which a stopped rewrite is finished."""
+        """The greatest number in use. Its note is blank during a write, so only after a stop is the table read."""
+        noted = filesystem.read_line(self.spark, f"{self.path}/{_LAST_SERIAL}")
+        self._note_serial("")
+        if noted or not self.days():
+            return int(noted or 0)
+        return self.read().agg(F.max(self.serial)).first()[0] or 0
+
+    def _rewrite(self, partitions: Sequence[str], rows: DataFrame) -> None:
+        """Replace whole partitions by way of a copy, from which a stopped rewrite is finished."""
         copy = OwnFolder(self.spark, self.path, f"_rewrite-{uuid.uuid4().hex}")
         self._write(rows, copy.path)
-        for day in days:
-            filesystem.make_folder(self.spark, f"{copy.path}/day={day}")
+        for partition in set(partitions).difference(self._partitions_in(copy.path)):
+            filesystem.make_folder(self.spark, f"{copy.path}/{partition}")
         filesystem.touch(self.spark, f"{copy.path}/{_COMPLETE}")
         self._overwrite_from(copy.path)
         copy.remove()
 
     def _overwrite_from(self, copy: str) -> None:
-        folders = {day: f"{copy}/day={day}" for day in self._days_in(copy)}
-        rows = self._read_folders(list(folders.values())).withColumn("day", self._day())
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        partitioning = self._partitioning()
+        rows = self._read_folders([f"{copy}/day={day}" for day in self._days_in(copy)])
+        writer = rows.withColumns(partitioning).sortWithinPartitions(*partitioning, self.dated_by).write
         with prunable_timestamps(self.spark):
-            writer.partitionBy("day").parquet(self.path)
-        # A dynamic overwrite passes over the days that have no rows left.
-        for day, folder in folders.items():
-            if not filesystem.children(self.spark, folder):
-                self._no_rows().write.mode("overwrite").parquet(f"{self.path}/day={day}")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(partitioning))
+        # A dynamic overwrite passes over the partitions that have no rows left.
+        filled = {"/".join(file.split("/")[-1 - len(partitioning) : -1]) for file in rows.inputFiles()}
+        for partition in set(self._partitions_in(copy)) - filled:
+            self._no_rows().write.mode("overwrite").parquet(f"{self.path}/{partition}")
         filesystem.touch(self.spark, f"{copy}/{_APPLIED}")

@@ -1,19 +1,17 @@
 """Streams over both feeds: the fact table, the network's delay and the next-stop join."""
 
 from abc import abstractmethod
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stopclock.operators import facts, kpis, repair
-from stopclock.operators.feed_quality import FEEDS, UPDATE_RULES, VEHICLE_RULES
+from stopclock.operators.feed_quality import FEEDS, UPDATE_RULES, VEHICLE_RULES, all_records
 from stopclock.operators.feeds import trip_updates, vehicle_positions
 from stopclock.operators.matching import next_stop_predictions
-from stopclock.plans.fact_load import FactLoader, quarantine_entities
+from stopclock.plans.fact_load import FactLoader
 from stopclock.plans.publish import SNAPSHOT_DELAY
 from stopclock.plans.warehouse import Warehouse
 from stopclock.scratch import staged
-from stopclock.session import side_by_side
 from stopclock.streaming.job import RunRefreshJob
 
 
@@ -27,32 +25,31 @@ class SnapshotRefreshJob(RunRefreshJob):
 
     @abstractmethod
     def refresh_snapshots(self, vehicle_feed: DataFrame, update_feed: DataFrame, servings: DataFrame) -> None:
-        """Recompute the snapshots in `servings`, from all feed rows of the runs that served them."""
+        """Recompute the snapshots in `servings`, from all feed rows of their runs and of the batch's runs."""
 
     def refresh(self, runs: DataFrame) -> None:
         served = repair.served_snapshots(self.logged(VEHICLE_RULES, runs))
         known = self.servings.read_around(served).unionByName(served).distinct()
         with staged(repair.affected_servings(known, runs)) as servings:
             self.servings.append_absent(servings)
-            self.refresh_snapshots(self.logged(VEHICLE_RULES, servings), self.logged(UPDATE_RULES, servings), servings)
+            needed = runs.union(servings.select("run_ts")).distinct()
+            self.refresh_snapshots(self.logged(VEHICLE_RULES, needed), self.logged(UPDATE_RULES, needed), servings)
 
 
 class FactIngest(SnapshotRefreshJob):
-    """Keeps the fact table, the time dimension and the quarantine of the warehouse at `output_dir` current."""
+    """Keeps the facts of the warehouse at `output_dir` current, with their times, totals, log and quarantine."""
 
     def declare_tables(self) -> None:
         super().declare_tables()
-        self.warehouse = Warehouse(self.spark, self.output_dir)
-        self.output = self.warehouse.facts
-
-    def refresh(self, runs: DataFrame) -> None:
-        checks = [partial(quarantine_entities, self.warehouse, self.logged(rules, runs), rules) for rules in FEEDS]
-        side_by_side(self.spark, [partial(self.warehouse.seed_timetable, self.static()), *checks])
-        super().refresh(runs)
+        self.output = Warehouse(self.spark, self.output_dir).facts
 
     def refresh_snapshots(self, vehicle_feed: DataFrame, update_feed: DataFrame, servings: DataFrame) -> None:
-        loader = FactLoader(self.warehouse, self.warehouse.timetable(), self.settings)
-        loader.rebuild(vehicle_feed, update_feed, servings)
+        loader = FactLoader(self.warehouse, settings=self.settings)
+        with staged(repair.arrivals(all_records(vehicle_feed, update_feed))) as arrivals:
+            # A run can only be accounted for together with all runs that share any of its snapshots.
+            in_part = arrivals.dropna(subset="xtr_ts").join(servings, "xtr_ts", "left_anti")
+            runs = loader.landed_runs(arrivals.join(in_part, "run_ts", "left_anti"))
+            loader.rebuild(vehicle_feed, update_feed, servings, runs)
 
 
 class SnapshotDelay(SnapshotRefreshJob):
@@ -63,8 +60,9 @@ class SnapshotDelay(SnapshotRefreshJob):
         self.output = self.day_table("delay_per_snapshot", SNAPSHOT_DELAY.schema, ["xtr_ts"], "xtr_ts")
 
     def refresh_snapshots(self, vehicle_feed: DataFrame, update_feed: DataFrame, servings: DataFrame) -> None:
-        accepted = facts.accepted_candidates(vehicle_positions(vehicle_feed), self.static().timetable, self.settings)
-        delays = kpis.delay_per_snapshot(facts.fact_rows(accepted, trip_updates(update_feed)), self.settings)
+        positions, editions = vehicle_positions(vehicle_feed), self.editions(vehicle_feed, VEHICLE_RULES)
+        candidates = facts.judged_candidates(positions, trip_updates(update_feed), editions, self.settings)
+        delays = kpis.delay_per_snapshot(facts.stored_facts(candidates), self.settings)
         snapshots = servings.select("xtr_ts")
         self.output.merge(snapshots, delays.join(snapshots, "xtr_ts", "left_semi"))
 

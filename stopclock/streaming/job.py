@@ -2,14 +2,17 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopclock.operators.facts import Edition
 from stopclock.operators.feed_quality import FeedRules
 from stopclock.operators.keys import union_all
 from stopclock.plans.views import TransitData
+from stopclock.plans.warehouse import Warehouse
 from stopclock.scratch import workspace
 from stopclock.session import side_by_side
 from stopclock.settings import DEFAULTS, Settings
@@ -80,9 +83,12 @@ class StreamJob(ABC):
         self._day_tables.append(table)
         return table
 
-    def static(self) -> TransitData:
-        """The input folder as it is now, so that a batch sees the current timetable."""
-        return TransitData(self.spark, self.input_dir, self.settings)
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """The warehouse at `output_dir`, seeded once with the input folder's timetable."""
+        warehouse = Warehouse(self.spark, self.output_dir)
+        warehouse.seed_timetable(TransitData(self.spark, self.input_dir, self.settings))
+        return warehouse
 
 
 class RunRefreshJob(StreamJob):
@@ -110,3 +116,8 @@ class RunRefreshJob(StreamJob):
     def logged(self, rules: FeedRules, runs: DataFrame) -> DataFrame:
         """All rows of one feed that have landed for these runs."""
         return self.feed_log.read_scope(runs.select("run_ts")).where(F.col("feed") == rules.name)
+
+    def editions(self, feed: DataFrame, rules: FeedRules) -> list[Edition]:
+        """The stored timetables that hold for these feed rows, narrowed to their trips."""
+        trips = feed.select(f"{rules.trip}.trip_id")
+        return [edition.for_trips(trips) for edition in self.warehouse.timetable.editions(feed, self.settings)]

@@ -8,7 +8,7 @@ from stopclock.operators import alerts
 from stopclock.operators.delays import JOURNEY, predicted_delays
 from stopclock.operators.feed_quality import UPDATE_RULES
 from stopclock.operators.feeds import trip_updates
-from stopclock.operators.keys import first_per
+from stopclock.operators.keys import first_per, union_all
 from stopclock.scratch import staged
 from stopclock.session import side_by_side
 from stopclock.sources import schemas
@@ -18,11 +18,22 @@ LATE_SECONDS = 900
 VERY_LATE_SECONDS = 3_600
 
 
-class DelayAlerts(RunRefreshJob):
-    """Raises and clears an alert per journey, and corrects both when earlier readings land late."""
+class DelayJob(RunRefreshJob):
+    """A job over the delays that the update feed predicts."""
 
     feeds = [UPDATE_RULES]
 
+    def delays(self, feed: DataFrame) -> DataFrame:
+        """The `predicted_delays` of whole runs, each against the timetable of its service date."""
+        return union_all(
+            predicted_delays(trip_updates(feed.where(holds)), timetable.calls, self.settings)
+            for timetable, holds in self.editions(feed, UPDATE_RULES)
+        )
+
+
+class DelayAlerts(DelayJob):
+    """Raises and clears an alert per journey, and corrects both when earlier readings land late."""
+
     def declare_tables(self) -> None:
         key, keyed = [*JOURNEY, "run_ts"], "service_date date, trip_id string, run_ts timestamp"
         reading = "route_id string, stop_id string, arrival_time_offset bigint"
@@ -32,18 +43,15 @@ class DelayAlerts(RunRefreshJob):
     def refresh(self, runs: DataFrame) -> None:
         date = service_date("run_ts", self.settings).alias("service_date")
         feed = self.logged(UPDATE_RULES, runs)
-        delays = predicted_delays(trip_updates(feed), self.static().calls, self.settings)
-        self.readings.merge(runs.select(date, "run_ts"), alerts.trip_readings(delays))
+        self.readings.merge(runs.select(date, "run_ts"), alerts.trip_readings(self.delays(feed)))
         # Overwritten listings count here: their journey may just have lost a reading.
         with staged(feed.select(date, "trip_update.trip.trip_id").distinct()) as journeys:
             self.output.merge(journeys, alerts.alert_changes(self.readings.read_scope(journeys)))
 
 
-class RouteWindows(RunRefreshJob):
+class RouteWindows(DelayJob):
     """Keeps each route's delay over a sliding hour current, from stored totals per run."""
 
-    feeds = [UPDATE_RULES]
-
     def declare_tables(self) -> None:
         totals = """run_ts timestamp, route_id string, nb_predictions bigint, nb_late bigint,
             total_offset bigint, max_offset bigint"""
@@ -53,8 +61,7 @@ class RouteWindows(RunRefreshJob):
         self.output = self.day_table("route_windows", windows, ["route_id", "window_start"], "window_start")
 
     def refresh(self, runs: DataFrame) -> None:
-        updates = trip_updates(self.logged(UPDATE_RULES, runs))
-        self.totals.merge(runs, alerts.route_run_totals(predicted_delays(updates, self.static().calls, self.settings)))
+        self.totals.merge(runs, alerts.route_run_totals(self.delays(self.logged(UPDATE_RULES, runs))))
 
         touched = runs.select(alerts.sliding_hour())
         starts = touched.selectExpr("window.start AS window_start").distinct()

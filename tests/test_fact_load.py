@@ -171,7 +171,7 @@ def test_the_audit_finds_a_fact_without_its_dimension(spark, inputs, tmp_path):
     data = TransitData(spark, inputs(**one_line(), vehicle_feed=[position(1, RUN)]))
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.seed_timetable(data)
-    FactLoader(warehouse, warehouse.timetable()).load(data)
-    warehouse.replace_dimension("dim_stop", data.timetable.dim_stop.where("id <> 'C'"))
+    FactLoader(warehouse).load(data)
+    warehouse.seed_dimension("dim_stop", data.timetable.dim_stop.where("id <> 'C'"))
     with pytest.raises(ConstraintError, match="'stop_id', 'value': 'C'"):
         warehouse.verify_foreign_keys()

@@ -95,6 +95,15 @@ def test_malformed_payloads(payload):
     assert decode(payload) == [None]
 
 
+def test_one_long_message_takes_no_more_rounds_than_many_short_ones(monkeypatch):
+    entity = encode({"entities": [position(1, "2025-10-21 08:00")]})
+    rounds, varints = [], wire._Batch.varints
+    monkeypatch.setattr(wire._Batch, "varints", lambda batch, at: rounds.append(len(at)) or varints(batch, at))
+    messages, broken = wire.decode(pa.array([entity * 25_000 + UNKNOWN_FIELDS + entity * 25_000]), FEED_MESSAGE)
+    assert len(messages[0]["entities"]) == 50_000 and not broken.any()
+    assert len(rounds) < 100
+
+
 def test_the_last_value_wins_and_parts_of_a_message_merge():
     headers = [{"timestamp": 1}, {"timestamp": 2}, {}]
     (message,) = decode(b"".join(encode({"header": header}) for header in headers))
@@ -157,6 +166,37 @@ def test_facts_can_start_from_binary_messages(spark, inputs, tmp_path):
     assert tuples(data.facts, "vehicle_id", "arrival_time_offset") == [("007", 180), ("008", 180)]
 
 
+def test_a_replay_orders_by_message_and_entity_and_stores_nothing_twice(spark, inputs, tmp_path):
+    run = "2025-10-21 08:00"
+
+    def at_c(entity, vehicle, lat):
+        return position(1, run, "C", entity=entity, vehicle=vehicle, place=(lat, 2.0))
+
+    def due(entity, minute):
+        return update(1, run, [(3, "C", epoch(f"2025-10-21 08:{minute}"))], entity=entity)
+
+    messages = [
+        ("08:00:03", "vehicle", [at_c("9", "007", 9.0), at_c("10", "007", 10.0)]),
+        ("08:14:59", "vehicle", [at_c("1", "007", 1.0), at_c("10", "008", 8.0)]),
+        ("08:00:40", "update", [due("z", 21)]),
+        ("08:14:00", "update", [due("9", 22), due("10", 23)]),
+        ("08:15:00", "update", [due("1", 24)]),
+    ]
+    archive = [
+        (n, paris(f"2025-10-21 {time}"), "OP", feed, encode({"header": {"timestamp": epoch(run)}, "entities": rows}))
+        for n, (time, feed, rows) in enumerate(messages)
+    ]
+    folder = inputs(**one_line(), feed_archive=[*archive, (9, paris(run), "OP", "update", b"<html>")])
+    for _ in range(2):
+        assert main(["replay", f"--input={folder}", f"--warehouse={tmp_path}"]) == 0
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert tuples(warehouse.facts.read(), "vehicle_id", "latitude", "arrival_time_offset") == [
+        ("007", 10.0, 120),
+        ("008", 8.0, 120),
+    ]
+    assert tuples(warehouse.quarantine.messages.read(), "message_id") == [(9,)]
+
+
 def test_the_sample_archive_names_trips_of_the_timetable(spark, sample_dir):
     positions = feeds.decode_vehicle_messages(spark, sample_dir)
     known = positions.join(read_table(spark, sample_dir, "trips"), "trip_id", "left_semi")

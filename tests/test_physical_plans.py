@@ -34,6 +34,20 @@ def test_nothing_is_broadcast_unless_spark_has_checked_its_size(spark, sample_di
     assert "Broadcast" not in plan_of(TransitData(session, sample_dir).facts)
 
 
+@pytest.mark.parametrize("view", ["stops_ahead", "delays", "facts"])
+def test_the_calls_are_not_broadcast_however_small_their_file(spark, sample_dir, view):
+    def broadcast_scans(node, is_broadcast=False):
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        if is_broadcast and not children:
+            yield node.toString()
+        for child in children:
+            yield from broadcast_scans(child, is_broadcast or node.nodeName() == "BroadcastExchange")
+
+    plan = getattr(TransitData(spark, sample_dir), view)._jdf.queryExecution().executedPlan().initialPlan()
+    assert "stop_sequence" in plan.toString()
+    assert not [scan for scan in broadcast_scans(plan) if "stop_sequence" in scan]
+
+
 def test_repeated_listings_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(feeds.trip_updates(read_table(spark, sample_dir, "update_feed")))
     assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")

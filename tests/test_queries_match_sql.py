@@ -36,6 +36,7 @@ def test_on_the_sample_network(spark, data_root, name):
         "dashboard_refresh",
         "kpi_on_time_gauge",
         "schedule_daily_load",
+        "schedule_replace_timetable",
         "punctuality_rollup",
         "network_components",
         "fewest_rides_from_hub",

@@ -52,6 +52,14 @@ def test_a_new_writer_numbers_on_from_any_day(spark, table, rows):
     assert tuples(table.read(), "id", "name") == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_numbers_stay_unique_after_a_write_that_failed(table, rows):
+    table.append(rows((MONDAY, "a", 1)))
+    with pytest.raises(Exception, match="stopped"):
+        table.append(rows((MONDAY, "b", 1)).withColumn("v", F.raise_error("stopped")))
+    table.append(rows((TUESDAY, "c", 1)))
+    assert tuples(table.read(), "id", "name") == [(1, "a"), (2, "c")]
+
+
 def test_merge_touches_only_what_differs(table, rows):
     table.append(rows((MONDAY, "same", 1), (TUESDAY, "changed", 1), (TUESDAY, "outside", 1), (WEDNESDAY, "gone", 1)))
     serials, monday_files = dict(tuples(table.read(), "name", "id")), set(table.read(["2025-10-20"]).inputFiles())

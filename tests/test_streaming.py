@@ -1,10 +1,12 @@
 """Streams give the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import datetime
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stopclock.plans.schedule_load import load_schedule
 from stopclock.queries import streams
 from stopclock.queries.equivalent_sql import sql_for
 from stopclock.streaming import facts, updates, vehicles
@@ -71,6 +73,18 @@ def test_a_table_that_is_one_file_can_be_streamed(spark, sample_dir):
     assert_same_rows(ingested.drop("position_id"), run_sql(sql_for("fact_rows"), sample_dir))
 
 
+def test_a_late_update_is_matched_with_the_timetable_of_its_own_day(spark, inputs, tmp_path):
+    run, next_day = "2025-10-21 08:00", datetime.date(2025, 10, 22)
+    without_the_trip = [(1, 1, next_day, "stop_times.txt", "trip_id,stop_sequence\nU,1\n")]
+    folder = inputs(**one_line(), vehicle_feed=[position(1, run, "B")], schedule_files=without_the_trip)
+    job = facts.FactIngest(spark, folder, str(tmp_path))
+    job.drain()
+    load_schedule(spark, folder, str(tmp_path), next_day)
+    land(folder, "update_feed", [update(1, run, [(3, "C", epoch("2025-10-21 08:21"))], late_min=2000)])
+    assert tuples(job.drain(), "stop_id", "arrival_time_offset") == [("B", 0), ("C", 60)]
+    assert tuples(job.warehouse.run_log.read(), "nb_stored", "nb_updates") == [(2, 1)]
+
+
 def test_a_late_report_joins_two_sessions_across_midnight(spark, inputs, tmp_path):
     times = ["2025-10-21 00:45", "2025-10-21 01:30", "2025-10-21 02:20", "2025-10-21 03:00"]
     folder = inputs(vehicle_feed=[position(n, time) for n, time in enumerate(times)])
