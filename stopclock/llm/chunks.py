@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopclock.llm.arrays import binary_rows, run_bounds, text_bytes
-from stopclock.llm.corpus import parts_needed
+from stopclock.llm.corpus import MOST_TASKS, parts_needed
 
 MESSAGES = "receiver int, sender int, records binary"
 
@@ -74,7 +74,7 @@ class Chunks:
         return buckets.applyInArrow(lambda key, received: step(key[0].as_py(), received), MESSAGES)
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(self.count, number).groupBy(number)
+        return rows.repartitionById(min(self.count, MOST_TASKS), number).groupBy(number)
 
 
 def _in_order(documents: pa.Table) -> pa.Table:

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Beyond this many, a task works through several parts in turn, and a shuffle keeps a size that Spark can track.
+MOST_TASKS = 100_000
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALLEST_PART_BYTES = 1 << 20
 
@@ -28,7 +31,7 @@ def in_id_order(documents: DataFrame, part_bytes: int) -> DataFrame:
     documents = ids_and_texts(documents)
     order = [F.asc_nulls_last("doc_id"), F.asc("tie")]
     keyed = documents.withColumn("tie", F.xxhash64("text"))
-    ranged = keyed.repartitionByRange(parts_needed(documents, part_bytes), *order)
+    ranged = keyed.repartitionByRange(min(parts_needed(documents, part_bytes), MOST_TASKS), *order)
     return ranged.sortWithinPartitions(*order).drop("tie")
 
 

@@ -19,7 +19,6 @@ from stopclock.llm.tokenizer import SharedTokenizer
 from stopclock.scratch import stash
 
 _PIECES = "part long, place long, doc_id long, start long, length long, doc_tokens long, ids binary"
-_MOST_BROADCAST_ROWS = 1_000_000
 
 
 def binary_pieces(doc_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,11 +72,9 @@ def pack_sequences(
 
     with dropping_shuffle_files(documents.sparkSession):
         pieces = stash(in_id_order(documents, part_text_bytes).mapInArrow(cut, _PIECES), compression="zstd")
-    # One row for each bucket and partition turns the places within them into numbers over the whole corpus.
+    # One row for each bucket and task, of which there are at most `MOST_TASKS`, turns places into numbers.
     sizes = pieces.groupBy("length", "part").count()
-    firsts = stash(sizes.selectExpr("length", "part", "sum(count) OVER (ORDER BY length DESC, part) - count AS first"))
-    if firsts.count() <= _MOST_BROADCAST_ROWS:
-        firsts = F.broadcast(firsts)
-    return pieces.join(firsts, ["length", "part"]).selectExpr(
+    firsts = sizes.selectExpr("length", "part", "sum(count) OVER (ORDER BY length DESC, part) - count AS first")
+    return pieces.join(F.broadcast(stash(firsts)), ["length", "part"]).selectExpr(
         "first + place AS sequence_id", "length", "doc_id", "start", "doc_tokens", "ids"
     )

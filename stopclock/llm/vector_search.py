@@ -54,7 +54,12 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
 
 
 def score_ceilings(
-    lengths: np.ndarray, products: np.ndarray, distances: np.ndarray, inner: np.ndarray, outer: np.ndarray, longest: np.ndarray
+    lengths: np.ndarray,
+    products: np.ndarray,
+    distances: np.ndarray,
+    inner: np.ndarray,
+    outer: np.ndarray,
+    longest: np.ndarray,
 ) -> np.ndarray:
     """Upper bounds on inner products with vectors from `inner` to `outer` away from a pivot, at most `longest` long.
 
@@ -67,7 +72,7 @@ def score_ceilings(
 
 
 def pair_scores(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-    """The inner product of each pair of rows. Equal vectors get equal scores, which a matrix product does not promise."""
+    """The inner product of each pair of rows. Unlike in a matrix product, equal vectors get equal scores."""
     left, right = np.ascontiguousarray(left), np.ascontiguousarray(right)
     scores = np.empty(len(left_rows), left.dtype)
     for start in range(0, len(scores), _ROWS_AT_ONCE):
@@ -179,9 +184,11 @@ def _build(
 
     assigned = save(vectors.mapInArrow(assign, "vec_id long, cell long, distance double, length double, vector binary"))
     nb_segments = F.ceil(F.count("*") / segment_rows).alias("nb_segments")
-    outlines = assigned.groupBy("cell").agg(F.max("distance").alias("radius"), F.max("length").alias("longest"), nb_segments)
+    extent = F.max("distance").alias("radius"), F.max("length").alias("longest")
+    outlines = assigned.groupBy("cell").agg(*extent, nb_segments)
     numbers, *measures = (column.to_numpy() for column in outlines.toArrow().sort_by("cell").columns)
-    dealt = assigned.join(F.broadcast(outlines), "cell").withColumn("segment", F.expr("pmod(xxhash64(vec_id), nb_segments)"))
+    segment = F.pmod(F.xxhash64("vec_id"), "nb_segments")
+    dealt = assigned.join(F.broadcast(outlines), "cell").withColumn("segment", segment)
     segments = dealt.select("cell", "segment", "vec_id", "vector").groupBy("cell", "segment")
     index = save(segments.applyInArrow(encode, "cell long, segment long, records binary"))
     return _Cells(numbers, pivots[numbers], *measures), index
@@ -201,13 +208,15 @@ def _route(cells: _Cells, at_home: bool, batches: Iterator[pa.RecordBatch]) -> I
         visits = is_home if at_home else ~is_home & (ceilings >= queries["floor"][:, None])
         for cell in np.flatnonzero(visits.any(axis=0)):
             block = queries[visits[:, cell]].tobytes()
-            yield pa.record_batch({"cell": cells.numbers[[cell]], "nb_segments": cells.nb_segments[[cell]], "queries": [block]})
+            address = {"cell": cells.numbers[[cell]], "nb_segments": cells.nb_segments[[cell]]}
+            yield pa.record_batch(address | {"queries": [block]})
 
 
 def _scan(cells: _Cells, kind: IndexKind, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for cell, block, segment in zip(batch["cell"], batch["queries"], batch["records"]):
-            queries, records = np.frombuffer(block.as_py(), cells.query_type), np.frombuffer(segment.as_py(), kind.record_type)
+            queries = np.frombuffer(block.as_py(), cells.query_type)
+            records = np.frombuffer(segment.as_py(), kind.record_type)
             asking, rows = kind.candidates(records, cells.pivot(cell.as_py()), queries, k)
             left, right = queries["vector"].astype(kind.score_type), records["vector"].astype(kind.score_type)
             scores = pair_scores(left, right, asking, rows)
