@@ -42,6 +42,7 @@ _COLUMNS_AT_ONCE = 4096
 
 _SETS = """doc_id long, n_shingles long, largest_partner long, family long, digest long, typicality double,
     shingles array<long>, probes array<long>"""
+_SAME_SET = ["family", "n_shingles", "digest"]
 
 
 def near_copy_components(
@@ -58,18 +59,37 @@ def near_copy_components(
     without words, links with nothing. Rows that share an id are one node with the links of all of them.
     A row without an id links with nothing and has a null component. No rows give no rows.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be from 1 to 100")
     spark = documents.sparkSession
-    chunks = Chunks(documents, chunk_bytes)
-    counts = chunks.replies(chunks.first_pass(partial(_send_counts, shingle_words, chunks.count)), _reply_with_totals)
     with workspace(spark) as save, dropping_shuffle_files(spark):
-        sets = save(chunks.next_pass(counts, partial(_describe_sets, shingle_words, percent, chunks.count), _SETS))
+        sets = save(_described_sets(documents, shingle_words, percent, chunk_bytes))
         links = _spanning_links(sets.where("family IS NOT NULL"), percent, group_shingles, save)
         labelled = sets.join(smallest_reachable(links, save).withColumnRenamed("node", "doc_id"), "doc_id", "left")
         return stash(labelled.selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"))
 
 
+def similar_pairs(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    group_shingles: int = 1 << 16,
+    chunk_bytes: int = 4 << 20,
+) -> DataFrame:
+    """The links of `near_copy_components` themselves, as (doc_id, other_id, jaccard) with the smaller id first.
+
+    Documents with one and the same set are paired only with the first of them, at a similarity of 1, and
+    that one stands for them in all other pairs. A cluster of n different near copies has up to n²/2 links.
+    """
+    spark = documents.sparkSession
+    with workspace(spark) as save, dropping_shuffle_files(spark):
+        sets = save(_described_sets(documents, shingle_words, percent, chunk_bytes)).where("family IS NOT NULL")
+        team = F.expr("struct(family AS leader, false AS is_linked)")
+        members = save(first_per(sets, _SAME_SET, ["doc_id"]).withColumn("team", team))
+        group_pairs = _group_pairs(members, save(_team_pairs(members)), group_shingles, save)
+        links = group_pairs.mapInArrow(partial(_all_links, percent), "a long, b long, jaccard double")
+        pairs = links.unionByName(_copies(sets).withColumn("jaccard", F.lit(1.0))).where("a <> b")
+        return stash(pairs.selectExpr("least(a, b) AS doc_id", "greatest(a, b) AS other_id", "jaccard").distinct())
+
+
 def drop_near_copies(documents: DataFrame, **options: int) -> DataFrame:
     """The rows, with all their columns, that stand first in their `near_copy_components`.
 
@@ -82,6 +102,14 @@ def drop_near_copies(documents: DataFrame, **options: int) -> DataFrame:
     return kept.select("document.*")
 
 
+def _described_sets(documents: DataFrame, width: int, percent: int, chunk_bytes: int) -> DataFrame:
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
+    chunks = Chunks(documents, chunk_bytes)
+    counts = chunks.replies(chunks.first_pass(partial(_send_counts, width, chunks.count)), _reply_with_totals)
+    return chunks.next_pass(counts, partial(_describe_sets, width, percent, chunks.count), _SETS)
+
+
 def _send_counts(width: int, nb_buckets: int, chunk: int, documents: pa.Table) -> pa.Table:
     shingles, counts = np.unique(shingle_sets(documents["text"], width)[0], return_counts=True)
     records = np.empty(len(shingles), _CHUNK_COUNT)
@@ -149,12 +177,15 @@ def _links_with(other: str, percent: int) -> Column:
     return overlap * (100 + percent) >= (F.size("shingles").cast("long") + F.size(other)) * percent
 
 
+def _copies(sets: DataFrame) -> DataFrame:
+    """An edge from each document to the first that has the same set."""
+    originals = sets.groupBy(_SAME_SET).agg(F.min("doc_id").alias("b"))
+    return sets.join(as_lookup(originals), _SAME_SET).selectExpr("doc_id AS a", "b")
+
+
 def _spanning_links(sets: DataFrame, percent: int, group_shingles: int, save: Save) -> DataFrame:
     """Edges (a, b) that connect exactly the documents that all links would connect."""
-    same_set = ["family", "n_shingles", "digest"]
-    originals = sets.groupBy(same_set).agg(F.min("doc_id").alias("b"))
-    copies = sets.join(as_lookup(originals), same_set).selectExpr("doc_id AS a", "b")
-    distinct = save(first_per(sets, same_set, ["doc_id"]))
+    distinct = save(first_per(sets, _SAME_SET, ["doc_id"]))
 
     # A team is named by its leader, and by whether its members link with that leader.
     leaders = save(first_per(distinct, ["family"], [F.desc("typicality"), "doc_id"]))
@@ -163,18 +194,22 @@ def _spanning_links(sets: DataFrame, percent: int, group_shingles: int, save: Sa
     members = save(led.select(team.alias("team"), "doc_id", "n_shingles", "largest_partner", "shingles", "probes"))
     to_leaders = members.where("team.is_linked").selectExpr("doc_id AS a", "team.leader AS b")
 
-    pairs = save(_team_pairs(members, leaders, percent))
+    pairs = save(_compare_leaders(_team_pairs(members), leaders, percent))
     between_leaders = pairs.where("is_connected").selectExpr("team.leader AS a", "other.leader AS b")
     group_pairs = _group_pairs(members, pairs.where("NOT is_connected"), group_shingles, save)
-    between_groups = group_pairs.mapInArrow(partial(_search_groups, percent), "a long, b long")
-    return union_all([copies, to_leaders, between_leaders, between_groups]).where("a <> b")
+    between_groups = group_pairs.mapInArrow(partial(_links_as_stars, percent), "a long, b long")
+    return union_all([_copies(sets), to_leaders, between_leaders, between_groups]).where("a <> b")
 
 
-def _team_pairs(members: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
-    """The teams that share a probe, and whether their leaders connect them already."""
+def _team_pairs(members: DataFrame) -> DataFrame:
+    """The teams that share a probe."""
     inverted = members.select(F.explode("probes").alias("probe"), "team").distinct()
     pairs = inverted.join(inverted.toDF("probe", "other"), "probe").select("team", "other")
-    pairs = pairs.where("team < other OR (team = other AND NOT team.is_linked)").distinct()
+    return pairs.where("team < other OR (team = other AND NOT team.is_linked)").distinct()
+
+
+def _compare_leaders(pairs: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """Add to pairs of teams whether their leaders connect them already."""
     with_leaders = pairs.join(leaders.selectExpr("doc_id AS ours", "shingles"), F.expr("ours = team.leader")).join(
         leaders.selectExpr("doc_id", "shingles AS theirs"), F.expr("doc_id = other.leader")
     )
@@ -207,7 +242,8 @@ def _group_pairs(members: DataFrame, team_pairs: DataFrame, group_shingles: int,
     )
     queries = groups.selectExpr("team", "part", "members AS queries")
     targets = groups.selectExpr("team AS other", "part AS other_part", "members", "`union`")
-    return pairs.join(queries, ["team", "part"]).join(targets, ["other", "other_part"]).select("queries", "members", "union")
+    both = pairs.join(queries, ["team", "part"]).join(targets, ["other", "other_part"])
+    return both.select("queries", "members", "union")
 
 
 class _Group(NamedTuple):
@@ -234,24 +270,33 @@ class _Group(NamedTuple):
         return matrix
 
 
-def _search_groups(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links_as_stars(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        edges = [stars(*_search_group(*pair, percent)[:2]) for pair in zip(*batch.columns)]
+        yield pa.record_batch(list(stars(*map(np.concatenate, zip(*edges)))), ["a", "b"])
+
+
+def _all_links(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        links = [np.empty((2, 0), np.int64)]
-        for queries, members, union in zip(*batch.columns):
-            links.append(_search_group(_Group.of(queries), members, union.values.to_numpy(), percent))
-        yield pa.record_batch(list(stars(*np.concatenate(links, axis=1))), ["a", "b"])
+        for pair in zip(*batch.columns):
+            yield pa.record_batch(list(_search_group(*pair, percent)), ["a", "b", "jaccard"])
 
 
-def _search_group(queries: _Group, members: pa.ListScalar, union: np.ndarray, percent: int) -> np.ndarray:
+def _search_group(
+    asking: pa.ListScalar, members: pa.ListScalar, stored_union: pa.ListScalar, percent: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and the similarity of all links between the queries and the members of a group."""
+    queries, union = _Group.of(asking), stored_union.values.to_numpy()
     owners, places = queries.places_in(union)
     qualifies = 100 * np.bincount(owners, minlength=len(queries.sizes)) >= percent * queries.sizes
     if not qualifies.any():
-        return np.empty((2, 0), np.int64)
+        return queries.doc_ids[:0], queries.doc_ids[:0], np.empty(0)
     group = _Group.of(members)
     shared = union[np.unique(places[qualifies[owners]])]
     overlaps = np.zeros((qualifies.sum(), len(group.sizes)), np.int64)
     for start in range(0, len(shared), _COLUMNS_AT_ONCE):
         columns = shared[start : start + _COLUMNS_AT_ONCE]
         overlaps += (queries.incidence(columns)[qualifies] @ group.incidence(columns).T).astype(np.int64)
-    ours, theirs = np.nonzero(overlaps * (100 + percent) >= np.add.outer(queries.sizes[qualifies], group.sizes) * percent)
-    return np.stack(stars(queries.doc_ids[qualifies][ours], group.doc_ids[theirs]))
+    unions = np.add.outer(queries.sizes[qualifies], group.sizes) - overlaps
+    ours, theirs = np.nonzero(100 * overlaps >= percent * unions)
+    return queries.doc_ids[qualifies][ours], group.doc_ids[theirs], overlaps[ours, theirs] / unions[ours, theirs]

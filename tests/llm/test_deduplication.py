@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stopclock.llm import chunks
 from stopclock.llm.arrays import scramble
 from stopclock.llm.components import smallest_reachable
-from stopclock.llm.jaccard_join import drop_near_copies, near_copy_components
+from stopclock.llm.jaccard_join import drop_near_copies, near_copy_components, similar_pairs
 from stopclock.llm.recompression import window_anchors
 from stopclock.llm.substring_dedup import remove_repeats
 from stopclock.llm.words import WORD_PATTERN
@@ -79,11 +80,12 @@ def test_all_but_the_repeat_is_kept_as_it_was(spark):
     assert found.drop("text").collect() == given_rows.drop("text").collect()
 
 
-def brute_force_components(rows, percent):
-    def shingles(text):
-        words = words_of((text or "").encode().lower().decode())
-        return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} if words else set()
+def shingles(text):
+    words = words_of((text or "").encode().lower().decode())
+    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} if words else set()
+
 
+def brute_force_components(rows, percent):
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     groups = {doc_id: {doc_id} for doc_id, _ in rows}
     for (a, ours), (b, theirs) in itertools.combinations(sets, 2):
@@ -109,6 +111,18 @@ def test_components_are_those_of_brute_force(spark, percent):
     assert Counter(map(tuple, found.collect())) == brute_force_components(rows, percent)
 
 
+def test_pairs_are_those_of_brute_force_with_several_chunks_to_a_task(spark, monkeypatch):
+    monkeypatch.setattr(chunks, "MOST_TASKS", 3)
+    texts = [*(changed(prose(6, 100), n % 4 / 100, n) for n in range(60)), *(numbered(n, n + 30) for n in range(20))]
+    sets = list(map(shingles, texts))
+    expected = {(sets.index(ours), a): 1 for a, ours in enumerate(sets) if sets.index(ours) < a}
+    for a, b in itertools.combinations(sorted(set(map(sets.index, sets))), 2):
+        if (jaccard := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.8:
+            expected[a, b] = jaccard
+    found = similar_pairs(documents(spark, enumerate([*texts, None, ""])), group_shingles=600, chunk_bytes=5000)
+    assert sorted(found.collect()) == sorted((*pair, jaccard) for pair, jaccard in expected.items())
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_one_row_of_each_group_stays(spark):
     # 8 of 10 shingles link documents 1 and 2; 7 of 9 do not link 3 and 4.
     rows = [(2, numbered(1, 14)), (1, numbered(1, 12)), (3, numbered(21, 33)), (4, numbered(21, 31))]
