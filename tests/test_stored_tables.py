@@ -78,6 +78,15 @@ def test_merge_touches_only_what_differs(table, rows):
     assert data_files(table.path) == files
 
 
+def test_a_day_with_a_five_digit_year_comes_last_and_can_be_rewritten(table, rows):
+    def in_milliseconds(value):
+        return rows((MONDAY, "a", value)).withColumn("at", F.expr("timestamp_seconds(unix_millis(at))"))
+
+    table.append(in_milliseconds(1).union(rows((TUESDAY, "b", 1))))
+    table.merge(in_milliseconds(2).select("at"), in_milliseconds(2))
+    assert tuples(table.read(table.days()[-1:]), "name", "v") == [("a", 2)]
+
+
 def test_a_rewrite_that_stops_after_dropping_a_day_is_finished(table, rows, monkeypatch):
     table.append(rows((MONDAY, "changed", 1), (MONDAY, "outside", 1)))
     wanted = rows((MONDAY, "changed", 2))
