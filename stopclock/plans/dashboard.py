@@ -6,15 +6,23 @@ from pyspark.sql import SparkSession
 
 from stopclock.operators import reports
 from stopclock.plans import publish
+from stopclock.scratch import workspace
 from stopclock.session import side_by_side
 from stopclock.sources.tables import SnapshotTable
 
 
+class PublicationUnderWay(RuntimeError):
+    """The published indicators are incomplete, or changed while they were read. Try again."""
+
+
 def refresh_dashboard(spark: SparkSession, kpi_dir: str, dashboard_dir: str) -> dict[str, SnapshotTable]:
     """Replace the four panel tables and return them by name.
 
-    `chart_points` feeds the five bar, line and gauge panels; the others feed one panel each.
+    `chart_points` feeds the five bar, line and gauge panels; the others feed one panel each. If the
+    outputs are not all of one publication, `PublicationUnderWay` is raised and the panels stay as they are.
     """
+    if not (publication := publish.publication_id(spark, kpi_dir)):
+        raise PublicationUnderWay(kpi_dir)
     panels = {
         "chart_points": reports.chart_points(
             stale=publish.STALE_VEHICLES.read(spark, kpi_dir),
@@ -28,5 +36,9 @@ def refresh_dashboard(spark: SparkSession, kpi_dir: str, dashboard_dir: str) ->
         "delay_heatmap": reports.delay_heatmap(publish.WEEKDAY_DELAY.read(spark, kpi_dir)),
     }
     tables = {name: SnapshotTable(spark, f"{dashboard_dir}/{name}", panels[name].schema.toDDL()) for name in panels}
-    side_by_side(spark, [partial(tables[name].replace, panels[name]) for name in panels])
+    with workspace(spark) as save:
+        prepared = side_by_side(spark, [partial(save, rows) for rows in panels.values()])
+        if publish.publication_id(spark, kpi_dir) != publication:
+            raise PublicationUnderWay(kpi_dir)
+        side_by_side(spark, [partial(table.replace, rows) for table, rows in zip(tables.values(), prepared)])
     return tables

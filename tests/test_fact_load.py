@@ -151,7 +151,7 @@ def test_the_realtime_job_run_after_run(spark, inputs, tmp_path):
     reasons = ["null_scheduled_arrival_time", "null_scheduled_departure_time", "fk_stop_id"]
     assert tuples(warehouse.quarantine.candidates.read(), "record_id", "reasons") == [(1, reasons), (3, reasons)]
 
-    assert len(list(kpi_dir.iterdir())) == 8
+    assert sum(path.is_dir() for path in kpi_dir.iterdir()) == 8
     assert published(kpi_dir / "vehicle_ts_outliers") == (["vehicle_id", "xtr_ts", "vehicle_ts", "ts_diff_in_min"], [])
     assert published(kpi_dir / "total_average_delay_wrt_time")[1] == [
         ["2025-10-21T06:15:00Z", "1", "60.0"],

@@ -2,8 +2,11 @@
 
 import datetime
 
+import pytest
+
 from stopclock import Settings
 from stopclock.plans import publish
+from stopclock.plans.dashboard import PublicationUnderWay, refresh_dashboard
 from stopclock.plans.fact_load import build_warehouse
 from stopclock.plans.realtime import backfill_late_rows, run_realtime
 from stopclock.plans.schedule_load import load_schedule
@@ -78,6 +81,20 @@ def test_a_new_run_is_published_without_opening_older_days(spark, inputs, tmp_pa
     assert tuples(routes, "nb_arrival_time_offset", "avg_arrival_time_offset") == [(4, 15)]
 
 
+def test_the_dashboard_refuses_a_publication_that_stopped_halfway(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse.in_scratch(spark)
+    publish.publish_kpis(warehouse, str(tmp_path))
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(publish, "write_csv", stop)
+    with pytest.raises(InterruptedError):
+        publish.publish_kpis(warehouse, str(tmp_path))
+    with pytest.raises(PublicationUnderWay):
+        refresh_dashboard(spark, str(tmp_path), f"{tmp_path}/panels")
+
+
 def test_a_header_in_milliseconds_is_the_last_snapshot(spark, inputs):
     millis = epoch(RUN) * 1000
     folder = inputs(**one_line(), vehicle_feed=[position(1, RUN, header=millis), position(2, LATER_RUN)])
