@@ -52,7 +52,7 @@ def test_large_distinct_counts_are_close(spark):
     assert network == pytest.approx((300_000, 75_000, 0), rel=0.03)
 
 
-def test_corrected_arrivals_beat_the_feed_on_later_days(spark, data_root):
+def test_corrected_arrivals_beat_the_feed_on_later_days(spark, data_root, capsys):
     folder = f"{data_root}/sf0.01"
     cases = models.learned_arrival_correction(spark, folder)
     last_date = run_sql(sql_for("observed_stop_events"), folder).to_pandas().service_date.max()
@@ -62,12 +62,16 @@ def test_corrected_arrivals_beat_the_feed_on_later_days(spark, data_root):
     assert_same_rows(cases.drop("predicted_offset"), run_sql(expected, folder))
     feed, final, predicted = np.array(tuples(cases, "feed_offset", "final_offset", "predicted_offset")).T
     assert np.abs(predicted - final).mean() < 0.95 * np.abs(feed - final).mean()
+    reported = [float(line.split()[1]) for line in capsys.readouterr().out.splitlines()]
+    assert reported == pytest.approx([np.abs(guess - final).mean() for guess in (feed, predicted)], abs=0.051)
 
 
-def test_late_trips_get_the_higher_risks_on_later_days(spark, data_root):
+def test_late_trips_get_the_higher_risks_on_later_days(spark, data_root, capsys):
     late, risk = np.array(tuples(models.learned_late_trip_risk(spark, f"{data_root}/sf0.1"), "ended_late", "risk")).T
     assert ((risk > 0) & (risk < 1)).all()
-    assert (risk[late == 1, None] > risk[None, late == 0]).mean() > 0.7
+    area = (risk[late == 1, None] > risk[None, late == 0]).mean()
+    assert area > 0.7
+    assert float(capsys.readouterr().out.split()[1]) == pytest.approx(area, abs=0.005)
     assert risk.mean() == pytest.approx(late.mean(), abs=0.05)
 
 
