@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stopclock.functions.clock import HOUR
 from stopclock.functions.punctuality import NEARLY_ON_TIME_LIMIT
 from stopclock.operators.delays import JOURNEY
-from stopclock.operators.keys import last_per
+from stopclock.operators.keys import last_per, never_broadcast
 from stopclock.operators.timetable import trip_spans
 from stopclock.scratch import checkpoint
 
@@ -42,7 +42,7 @@ def journey_outcomes(events: DataFrame, trips: DataFrame, calls: DataFrame) -> D
         f"arrival_time_offset > {NEARLY_ON_TIME_LIMIT} AS ended_late",
     )
     directions = trips.select("trip_id", "direction_id")
-    return ends.join(trip_spans(calls), "trip_id", "left").join(directions, "trip_id", "left")
+    return ends.join(never_broadcast(trip_spans(calls)), "trip_id", "left").join(directions, "trip_id", "left")
 
 
 def _with_features(journeys: DataFrame, history: DataFrame, leave_own_out: bool) -> DataFrame:

@@ -28,7 +28,8 @@ def station_groups(calls: DataFrame) -> DataFrame:
     """The groups of stations that trips connect, each named by its smallest station id."""
     # A trip's stations are tied to one of them, not to each other, which keeps the edges linear.
     hubs = calls.groupBy("trip_id").agg(F.min("station_id").alias("a"))
-    edges = stash(calls.join(as_lookup(hubs), "trip_id").selectExpr("a", "station_id AS b").distinct())
+    with_hubs = never_broadcast(calls).join(as_lookup(hubs), "trip_id")
+    edges = stash(with_hubs.selectExpr("a", "station_id AS b").distinct())
     labels = connected_components(edges)
     groups = labels.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("nb_stations"))
     members = labels.join(as_lookup(groups), "component")
@@ -38,11 +39,12 @@ def station_groups(calls: DataFrame) -> DataFrame:
 def _spread(origin: DataFrame, label: str, ride_once: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Lower the `label` of stations, one ride at a time, until none improves.
 
-    `ride_once` maps the stations improved by the last ride to offers of (station_id, label).
+    `ride_once` maps the stations improved by the last ride to offers of (station_id, label). They are
+    saved, so that Spark knows when they are few, and then filters the calls without shuffling them.
     """
     best = origin.withColumn("is_improved", F.lit(True))
     while True:
-        offers = ride_once(best.where("is_improved").select("station_id", label))
+        offers = ride_once(stash(best.where("is_improved").select("station_id", label)))
         merged = (
             offers.toDF("station_id", "offer")
             .unionByName(best.selectExpr("station_id", f"{label} AS known"), allowMissingColumns=True)
@@ -61,13 +63,14 @@ def fewest_rides(calls: DataFrame, origin: DataFrame) -> DataFrame:
     """The least number of rides from the origin to each station that can be reached."""
 
     def ride_once(reached: DataFrame) -> DataFrame:
-        boardings = (
-            never_broadcast(calls)
+        boardings = stash(
+            never_broadcast(calls.join(reached, "station_id", "left_semi"))
             .join(reached, "station_id")
             .groupBy("trip_id")
             .agg(F.min("stop_sequence").alias("boarded_at"), F.expr("min(nb_rides) + 1 AS nb_rides"))
         )
-        onward = never_broadcast(calls).join(as_lookup(boardings), "trip_id").where("stop_sequence > boarded_at")
+        ridden = calls.join(boardings, "trip_id", "left_semi")
+        onward = never_broadcast(ridden).join(boardings, "trip_id").where("stop_sequence > boarded_at")
         return onward.select("station_id", "nb_rides")
 
     return _spread(origin.withColumn("nb_rides", F.lit(0)), "nb_rides", ride_once)
@@ -78,8 +81,9 @@ def earliest_arrivals(calls: DataFrame, origin: DataFrame, start_seconds: int) -
     trips = along_trip(calls)
 
     def ride_once(reached: DataFrame) -> DataFrame:
-        boardings = never_broadcast(calls).join(reached, "station_id").where("departure_seconds >= reached_at")
-        ridden = calls.join(boardings.select("trip_id").distinct(), "trip_id", "left_semi")
+        can_board = F.expr("station_id = station AND departure_seconds >= reached_at")
+        boardings = calls.join(reached.toDF("station", "reached_at"), can_board, "left_semi")
+        ridden = calls.join(stash(boardings.select("trip_id").distinct()), "trip_id", "left_semi")
         # Times may run backwards, so each call looks at the earliest boarding anywhere before it.
         boarding = F.expr("if(departure_seconds >= reached_at, departure_seconds, NULL)")
         aboard = trips.annotate(ridden.join(reached, "station_id", "left"), left_at=least_before(boarding))

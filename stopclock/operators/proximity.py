@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.geo import great_circle_m, in_space, is_usable, point
-from stopclock.operators.keys import as_lookup, first_per
+from stopclock.operators.keys import as_lookup, first_per, never_broadcast
 
 STATIONS_PER_PART = 250
 
@@ -60,7 +60,8 @@ def nearest_stops(reports: DataFrame, calls: DataFrame, stops: DataFrame) -> Dat
     candidates = (
         lost.select("record_id", "run_ts", "trip_id", *vehicle)
         .distinct()
-        .join(first_visits.join(stops.where(is_usable(stop)), "stop_id"), "trip_id")
+        .join(never_broadcast(first_visits), "trip_id")
+        .join(stops.where(is_usable(stop)), "stop_id")
         .withColumn("distance_m", great_circle_m(vehicle, stop))
         .select("record_id", "run_ts", "trip_id", "stop_id", "stop_sequence", "distance_m")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import service_date
 from stopclock.operators.delays import JOURNEY
-from stopclock.operators.keys import first_per
+from stopclock.operators.keys import first_per, never_broadcast
 from stopclock.operators.timetable import trip_spans
 from stopclock.scratch import stash
 from stopclock.settings import DEFAULTS, Settings
@@ -38,7 +38,7 @@ def planned_service(trips: DataFrame, calls: DataFrame, days: DataFrame) -> Data
 
     Trips are totalled per route and service before the calendar multiplies them by their dates.
     """
-    per_trip = trips.join(trip_spans(calls), "trip_id", "left").selectExpr(
+    per_trip = trips.join(never_broadcast(trip_spans(calls)), "trip_id", "left").selectExpr(
         "*", "1 AS nb_trips", "last_seconds - first_seconds AS service_seconds"
     )
     totals = [
@@ -56,7 +56,7 @@ def peak_vehicles(trips: DataFrame, calls: DataFrame, days: DataFrame) -> DataFr
     Starts and ends are netted per second before the sweep, which bounds its length.
     """
     changes = (
-        trips.join(trip_spans(calls).where("first_seconds < last_seconds"), "trip_id")
+        trips.join(never_broadcast(trip_spans(calls).where("first_seconds < last_seconds")), "trip_id")
         .selectExpr("route_id", "service_id", "stack(2, first_seconds, 1, last_seconds, -1) AS (seconds, change)")
         .groupBy("route_id", "service_id", "seconds")
         .agg(F.sum("change").alias("change"))

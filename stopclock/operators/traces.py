@@ -92,7 +92,7 @@ def place_in_order(points: DataFrame, key: Sequence[str], step: str, segments: D
 def _trip_lines(trips: DataFrame, calls: DataFrame, segments: DataFrame) -> DataFrame:
     lengths = segments.groupBy("shape_id").agg(F.sum("length_m").alias("shape_m"))
     with_length = trips.select("trip_id", "shape_id").join(as_lookup(lengths), "shape_id")
-    return with_length.join(trip_spans(calls), "trip_id", "left")
+    return with_length.join(never_broadcast(trip_spans(calls)), "trip_id", "left")
 
 
 def _expected_m(seconds_under_way: Column) -> Column:
