@@ -219,12 +219,15 @@ def _compare_leaders(pairs: DataFrame, leaders: DataFrame, percent: int) -> Data
 
 def _group_pairs(members: DataFrame, team_pairs: DataFrame, group_shingles: int, save: Save) -> DataFrame:
     """The `queries` of one group with the `members` and `union` of another, wherever their sizes allow a link."""
-    members = members.join(team_pairs.selectExpr("explode(array(team, other)) AS team"), "team", "left_semi")
     # A team is cut in the order of its members' sizes, by way of a histogram, so that no task sorts a whole team.
-    histogram = members.groupBy("team", "n_shingles").agg(F.expr(f"sum(greatest(n_shingles, {_LEAST_WEIGHT})) AS weight"))
-    histogram = histogram.withColumn("total", F.expr("sum(weight) OVER (PARTITION BY team ORDER BY n_shingles)"))
+    histogram = (
+        members.groupBy("team", "n_shingles")
+        .agg(F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight"))
+        .join(team_pairs.selectExpr("explode(array(team, other)) AS team").distinct(), "team")
+        .withColumn("total", F.expr("sum(weight) OVER (PARTITION BY team ORDER BY n_shingles)"))
+    )
     groups = save(
-        members.join(histogram, ["team", "n_shingles"])
+        members.join(as_lookup(histogram), ["team", "n_shingles"])
         .groupBy("team", F.expr(f"(total - 1 - pmod(xxhash64(doc_id), weight)) DIV {group_shingles} AS part"))
         .agg(
             F.min("n_shingles").alias("smallest"),
