@@ -21,6 +21,7 @@ from stopclock.llm.token_files import read_token_files, write_token_files
 from stopclock.llm.tokenizer import tokenizer_file
 from stopclock.llm.toxicity import score_toxicity
 from stopclock.scratch import new_folder
+from stopclock.sources.inputs import spread_if_small
 
 BYTE_VOCABULARY, BYTE_END_ID = "byte_bpe_50k.json", 2
 WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 1
@@ -119,5 +120,5 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each sentence, as part of its whole document."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = spread_if_small(read_corpus_table(spark, data_dir, "documents"), "doc_id")
     return count_section_tokens(documents, sentences("text"), tokenizer_file(BYTE_VOCABULARY))
