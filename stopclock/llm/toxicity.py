@@ -3,6 +3,10 @@
 A few words make a long text toxic, and among all its words they would hardly move the cosine: the
 nearest examples would be those on the same subject. Vectors therefore hold only the terms that
 go with one label clearly more often than chance, which are learned from the examples.
+
+Some of these telling terms are decisive: one is enough, in a text of any length. Others also stray into
+clean texts, and count only where they are dense. A text without a decisive term so keeps its other
+words as one background component, which draws it towards the examples that are as thinly sown.
 """
 
 import itertools
@@ -25,15 +29,26 @@ from stopclock.scratch import stash, workspace
 # A term is telling if, three standard errors down, it takes a label a quarter of the way from its prior to 1.
 _STANDARD_ERRORS = 3
 _LEAST_LIFT = 0.25
+_DECISIVE_LIFT = 0.6
+# The background is as long as a vector in which each of the other words has this weight.
+_BACKGROUND_WEIGHT = 0.4
 # A neighbour's vote weighs the cube of its cosine, and the prior votes like one with a cosine of a third.
 _VOTE_POWER = 3
 _PRIOR_WEIGHT = (1 / 3) ** _VOTE_POWER
 
-_VECTORS = "doc_id long, terms array<int>, counts array<int>"
+_VECTORS = "doc_id long, terms array<int>, counts array<int>, background double"
 _SCORES = """doc_id long, score double, terms array<string>,
     evidence array<struct<doc_id: long, label: int, cosine: double>>"""
 
 
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The telling terms, and which of them mark a text as toxic on their own."""
+
+    terms: pa.Array
+    is_decisive: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Jury:
     """The labelled examples, by ascending id, with the index of their vectors."""
@@ -72,9 +87,9 @@ def score_toxicity(
 
     The examples are a `labelled_sample` of at most `max_examples` from `labels` (doc_id, label), and
     their index, of at most `max_terms` terms, is broadcast. A term weighs (1 + ln count) times
-    (1 + ln((1 + N) / (1 + documents with it))), over all N documents. The evidence lists the `k`
-    nearest examples with their label and cosine, ties to the smaller id. Their vote is calibrated on
-    the examples, each of which is left out of its own vote.
+    (1 + ln((1 + N) / (1 + documents with it))), over all N documents, and a background 0.4 times the
+    root of its number of words. The evidence lists the `k` nearest examples with their label and cosine,
+    ties to the smaller id. Their vote is calibrated on the examples, each left out of its own vote.
 
     Whole texts count, however long. One without telling terms, null and empty ones too, has no evidence
     and scores like the examples that have none. Without examples of both labels, every text scores their
@@ -88,8 +103,8 @@ def score_toxicity(
     examples = pa.record_batch({name: examples[name].combine_chunks() for name in examples.column_names})
 
     vectors = stash(_term_counts(documents, vocabulary))
-    idf = _inverse_frequencies(vectors, len(vocabulary))
-    index = BlockMaxIndex(*_unit_vectors(examples, idf), len(vocabulary))
+    idf = _inverse_frequencies(vectors, len(vocabulary.terms))
+    index = BlockMaxIndex(*_unit_vectors(examples, idf), len(idf) + 1)
     jury = _Jury(examples["doc_id"].to_numpy(), examples["label"].to_numpy(), idf, index, k)
     calibration = Calibration.fit(jury.vote(*jury.neighbours(examples, skip_own=True)), jury.labels)
 
@@ -102,7 +117,7 @@ def score_toxicity(
                 {
                     "doc_id": batch["doc_id"],
                     "score": calibration(jury.vote(rows, cosines, bounds)),
-                    "terms": list_rows(vocabulary.take(terms).cast(pa.string()), term_bounds),
+                    "terms": list_rows(vocabulary.terms.take(terms).cast(pa.string()), term_bounds),
                     "evidence": list_rows(evidence.to_struct_array(), bounds),
                 }
             )
@@ -110,7 +125,7 @@ def score_toxicity(
     return vectors.mapInArrow(score, _SCORES)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
+def _telling_terms(sample: DataFrame, max_terms: int) -> _Vocabulary:
     def count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = split_terms(batch["text"])
@@ -125,10 +140,12 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     prior = (nb_toxic + 1) / (nb_examples + 2)
     counts = sample.select("label", "text").mapInArrow(count_by_label, "term binary, toxic long, clean long")
     toxic, clean = F.sum("toxic"), F.sum("clean")
-    lift = F.greatest(_lift(toxic, clean, prior), _lift(clean, toxic, 1 - prior))
-    lifts = counts.groupBy("term").agg(lift.alias("lift"))
-    best = lifts.where(F.col("lift") >= _LEAST_LIFT).orderBy(F.desc("lift"), "term").limit(max_terms)
-    return pa.array([bytes(row.term) for row in best.collect()], pa.binary())
+    toxic_lift = _lift(toxic, clean, prior)
+    lift = F.greatest(toxic_lift, _lift(clean, toxic, 1 - prior))
+    lifts = counts.groupBy("term").agg(lift.alias("lift"), (toxic_lift >= _DECISIVE_LIFT).alias("is_decisive"))
+    best = lifts.where(F.col("lift") >= _LEAST_LIFT).orderBy(F.desc("lift"), "term").limit(max_terms).collect()
+    terms = pa.array([bytes(row.term) for row in best], pa.binary())
+    return _Vocabulary(terms, np.array([row.is_decisive for row in best], bool))
 
 
 def _lift(hits: Column, misses: Column, prior: float) -> Column:
@@ -144,15 +161,22 @@ def _count_pairs(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.nd
     return pairs >> 32, pairs.astype(np.int32), counts.astype(np.int32)
 
 
-def _term_counts(documents: DataFrame, vocabulary: pa.Array) -> DataFrame:
+def _term_counts(documents: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = split_terms(batch["text"])
-            terms = pc.fill_null(pc.index_in(words.strings(), value_set=vocabulary), -1).to_numpy()
+            terms = pc.fill_null(pc.index_in(words.strings(), value_set=vocabulary.terms), -1).to_numpy()
             rows, terms, counts = _count_pairs(row_numbers(words.bounds)[terms >= 0], terms[terms >= 0])
-            bounds = bounds_of(np.bincount(rows, minlength=len(batch)))
+            nb_terms = np.bincount(rows, minlength=len(batch))
+            is_doubtful = (nb_terms > 0) & (np.bincount(rows, vocabulary.is_decisive[terms], len(batch)) == 0)
+            nb_other_words = np.diff(words.bounds) - np.bincount(rows, counts, len(batch))
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "terms": list_rows(terms, bounds), "counts": list_rows(counts, bounds)}
+                {
+                    "doc_id": batch["doc_id"],
+                    "terms": list_rows(terms, bounds_of(nb_terms)),
+                    "counts": list_rows(counts, bounds_of(nb_terms)),
+                    "background": _BACKGROUND_WEIGHT * np.sqrt(nb_other_words) * is_doubtful,
+                }
             )
 
     return ids_and_texts(documents).mapInArrow(count, _VECTORS)
@@ -166,8 +190,13 @@ def _inverse_frequencies(vectors: DataFrame, nb_terms: int) -> np.ndarray:
 
 
 def _unit_vectors(vectors: pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms, TF-IDF weights and bounds of term counts."""
+    """The terms, TF-IDF weights and bounds of term counts. The background is the term after the last."""
     terms, bounds = list_values(vectors["terms"])
-    terms, rows = terms.to_numpy(), row_numbers(bounds)
+    terms, backgrounds = terms.to_numpy(), vectors["background"].to_numpy()
     weights = (1 + np.log(vectors["counts"].flatten().to_numpy())) * idf[terms]
+    has_background = backgrounds > 0
+    ends = bounds[1:][has_background]
+    terms, weights = np.insert(terms, ends, len(idf)), np.insert(weights, ends, backgrounds[has_background])
+    bounds = bounds + bounds_of(has_background)
+    rows = row_numbers(bounds)
     return terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows], bounds

@@ -20,6 +20,8 @@ LABELS = "doc_id long, label int"
 ODD_LABELS = [(None, 1), (0, None), (1, 7), (10**6, 1)]
 # Made-up insults.
 INSULTS = ["blorg", "zanx", "quöff", "wuzzle"]
+# Made-up words that are rude only in numbers.
+JIBES = ["frimp", "gloam", "snerk"]
 
 
 @pytest.mark.parametrize(
@@ -117,3 +119,17 @@ def test_the_evidence_is_the_nearest_examples_by_brute_force(spark):
         nearest = sorted((-round(vectors[row.doc_id] @ vectors[n], 9), n) for n in toxic_examples)[:4]
         assert [tuple(each) for each in row.evidence] == [(n, 1, pytest.approx(-cosine)) for cosine, n in nearest]
         assert (row.score >= 0.5) == (row.doc_id in vectors)
+
+
+def test_a_word_that_strays_into_clean_texts_counts_only_where_it_is_dense(spark):
+    def example(seed):
+        endings = {0: "blorg", 1: " ".join(JIBES), 2: JIBES[seed % 3]}
+        return f"{prose(seed, 900 if seed % 10 == 2 else 80)} {endings.get(seed % 10, '')}"
+
+    labels = spark.createDataFrame([(n, int(n % 10 < 2)) for n in range(400)], LABELS)
+    short, long = prose(500, 80), prose(501, 20_000)
+    texts = [f"{short} {' '.join(JIBES)}", f"{long} {' '.join(JIBES)}", f"{long} frimp", f"{long} frimp blorg"]
+    rows = documents(spark, [*((n, example(n)) for n in range(400)), *enumerate(texts, start=500)])
+    found = score_toxicity(rows, labels).where("doc_id >= 500").orderBy("doc_id").collect()
+    assert [sorted(row.terms) for row in found] == [JIBES, JIBES, ["frimp"], ["blorg", "frimp"]]
+    assert [row.score >= 0.5 for row in found] == [True, False, False, True]
