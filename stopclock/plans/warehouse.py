@@ -61,7 +61,7 @@ class Warehouse:
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the session's shared checkpoint folder."""
+        """A new, empty warehouse in the session's shared checkpoint folder, which lasts until the program ends."""
         return cls(spark, new_folder(spark, "warehouse").path)
 
     def seed_dimension(self, name: str, rows: DataFrame) -> DataFrame:

@@ -36,11 +36,22 @@ def shared_root(spark: SparkSession) -> str:
     return _single_machine_root()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new, empty folder on shared storage."""
+def _shared_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new, empty folder on shared storage, which lasts until the program ends."""
+    folder = _shared_folder(spark, purpose)
+
+    @atexit.register
+    def remove_while_the_jvm_is_up() -> None:
+        with suppress(Py4JError, OSError):
+            folder.remove()
+
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keep them on shared storage and cut their lineage."""
     context = rows.sparkSession.sparkContext
@@ -58,14 +69,7 @@ def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 @functools.cache
 def _stash_folder(spark: SparkSession) -> OwnFolder:
-    folder = new_folder(spark, "stash")
-
-    @atexit.register
-    def remove_while_the_jvm_is_up() -> None:
-        with suppress(Py4JError, OSError):
-            folder.remove()
-
-    return folder
+    return new_folder(spark, "stash")
 
 
 def stash(rows: DataFrame, folder: OwnFolder | None = None, compression: str | None = None) -> DataFrame:
@@ -83,7 +87,7 @@ def stash(rows: DataFrame, folder: OwnFolder | None = None, compression: str | N
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Save]:
     """Gives a function like `stash` whose results are all dropped when the block ends."""
-    folder = new_folder(spark, "staging")
+    folder = _shared_folder(spark, "staging")
     try:
         yield functools.partial(stash, folder=folder)
     finally:

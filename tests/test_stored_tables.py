@@ -155,6 +155,18 @@ def test_staging_is_dropped_after_use(spark):
     assert not folder.exists()
 
 
+def test_a_scratch_folder_goes_when_the_program_ends_and_its_neighbours_stay(spark, monkeypatch, tmp_path):
+    at_exit = []
+    monkeypatch.setattr(scratch, "atexit", types.SimpleNamespace(register=at_exit.append))
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    (tmp_path / "another-job").mkdir()
+    spark.range(3).write.parquet(f"{scratch.new_folder(spark, 'report').path}/rows")
+    assert len(list(tmp_path.iterdir())) == 2
+    for step in at_exit:
+        step()
+    assert list(tmp_path.iterdir()) == [tmp_path / "another-job"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = types.SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert scratch.shared_root(types.SimpleNamespace(conf={scratch.CHECKPOINT_DIR: "hdfs:///c/"})) == "hdfs:///c"
