@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stopclock.llm.arrays import binary_rows, list_values, ranges, row_numbers, run_bounds, text_bytes
 from stopclock.llm.corpus import hash_sample
-from stopclock.operators.keys import last_per, top_per
+from stopclock.operators.keys import last_per, never_broadcast, top_per
 from stopclock.scratch import Save, stash, workspace
 
 # Bounds are widened by this share of the scores' scale, so that rounding never excludes a tie.
@@ -122,7 +122,9 @@ def search(
             route = partial(_route, cells, at_home)
             blocks = floored.repartition(nb_blocks).mapInArrow(route, "cell long, nb_segments long, queries binary")
             visits = blocks.selectExpr("cell", "explode(sequence(0, nb_segments - 1)) AS segment", "queries")
-            return visits.join(segments, ["cell", "segment"]).mapInArrow(partial(_scan, cells, kind, k), found)
+            # Spark sizes the visits like the queries, although they repeat each query for every segment.
+            paired = never_broadcast(visits).join(segments, ["cell", "segment"])
+            return paired.mapInArrow(partial(_scan, cells, kind, k), found)
 
         def best(rows: DataFrame) -> DataFrame:
             return top_per(rows, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from stopclock.llm import vector_search
 from stopclock.llm.approximate_search import OneBitCodes, approximate_top_k
 from stopclock.llm.exact_search import exact_top_k
 from stopclock.llm.vector_search import score_ceilings
@@ -91,3 +92,12 @@ def test_a_query_with_few_candidates_gets_them_all(spark):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0]), *UNUSABLE]])
 def test_no_candidates_give_no_rows(spark, search, rows):
     assert run(search, spark, rows) == []
+
+
+@pytest.mark.parametrize("search", [exact_top_k, approximate_top_k])
+def test_queries_meet_segments_without_a_broadcast(spark, search, monkeypatch, capsys):
+    top_per = vector_search.top_per
+    monkeypatch.setattr(vector_search, "top_per", lambda rows, *ranking: rows.explain() or top_per(rows, *ranking))
+    run(search, spark, list(enumerate(clustered(50, 3).tolist())))
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [cell" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in join for join in joins)
