@@ -1,8 +1,12 @@
 """Flattening the two live feeds. Within a snapshot, the last listing of an entity wins."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stopclock.operators.keys import any_null, last_per
+from stopclock.operators.keys import any_null, last_per, may_have_key_in
+
+# The columns of a predicted call, and the arrays that hold them in a listing.
+LISTED = {name: f"{name}s" for name in ("stop_id", "stop_sequence", "arrival_time", "departure_time")}
 
 
 def vehicle_reports(vehicle_feed: DataFrame, snapshot: str = "run_ts") -> DataFrame:
@@ -28,17 +32,21 @@ def vehicle_positions(vehicle_feed: DataFrame, snapshot: str = "run_ts") -> Data
     return last_per(reports.where(~any_null(reports.columns)), [snapshot, "entity_id"], ["record_id"])
 
 
-def listed_calls(update_feed: DataFrame, snapshot: str = "run_ts") -> DataFrame:
-    """Every complete call that the update feed lists, repeats included, with its `place` in its list."""
-    listings = update_feed.selectExpr(
+def _complete_listings(update_feed: DataFrame, snapshot: str) -> DataFrame:
+    return update_feed.selectExpr(
         snapshot,
         "entity_id",
         "record_id",
-        "header_timestamp",
         "trip_update.trip.trip_id AS trip_id",
         "trip_update.trip.route_id AS route_id",
+        "header_timestamp AS xtr_timestamp",
         "trip_update.stop_time_update AS calls",
-    ).where(~any_null(["header_timestamp", "trip_id", "route_id"]))
+    ).where(~any_null(["xtr_timestamp", "trip_id", "route_id"]))
+
+
+def listed_calls(update_feed: DataFrame, snapshot: str = "run_ts") -> DataFrame:
+    """Every complete call that the update feed lists, repeats included, with its `place` in its list."""
+    listings = _complete_listings(update_feed, snapshot)
     calls = listings.selectExpr("*", "posexplode(calls) AS (place, call)").selectExpr(
         snapshot,
         "entity_id",
@@ -49,13 +57,53 @@ def listed_calls(update_feed: DataFrame, snapshot: str = "run_ts") -> DataFrame:
         "call.stop_sequence AS stop_sequence",
         "call.arrival.time AS arrival_time",
         "call.departure.time AS departure_time",
-        "header_timestamp AS xtr_timestamp",
+        "xtr_timestamp",
         "place",
     )
     return calls.where(~any_null(["stop_id", "stop_sequence"]))
 
 
-def trip_updates(update_feed: DataFrame, snapshot: str = "run_ts") -> DataFrame:
-    """One predicted call per snapshot, entity and stop sequence; its times may be null."""
+def _sifted(update_feed: DataFrame, snapshot: str) -> tuple[DataFrame, DataFrame]:
+    """The feed rows whose calls are surely listed once, and all other rows."""
+    entity = [snapshot, "entity_id"]
+    relisted = update_feed.groupBy(*entity).count().where("count > 1")
+    sequences = F.col("trip_update.stop_time_update.stop_sequence")
+    may_repeat = may_have_key_in(relisted, entity) | (F.size(F.array_distinct(sequences)) < F.size(sequences))
+    return update_feed.where(~may_repeat), update_feed.where(may_repeat)
+
+
+def _winning_calls(update_feed: DataFrame, snapshot: str) -> DataFrame:
     key = [snapshot, "entity_id", "stop_sequence"]
     return last_per(listed_calls(update_feed, snapshot), key, ["record_id", "place"]).drop("place")
+
+
+def trip_updates(update_feed: DataFrame, snapshot: str = "run_ts") -> DataFrame:
+    """One predicted call per snapshot, entity and stop sequence; its times may be null."""
+    unrivalled, rivals = _sifted(update_feed, snapshot)
+    return listed_calls(unrivalled, snapshot).drop("place").unionByName(_winning_calls(rivals, snapshot))
+
+
+def trip_listings(update_feed: DataFrame, snapshot: str = "run_ts") -> DataFrame:
+    """The `trip_updates` with the calls of each record in the `LISTED` arrays, which are far cheaper to shuffle."""
+    unrivalled, rivals = _sifted(update_feed, snapshot)
+    winners = _winning_calls(rivals.repartition(snapshot, "entity_id"), snapshot)
+    complete = F.expr("filter(calls, call -> call.stop_id IS NOT NULL AND call.stop_sequence IS NOT NULL)")
+    fields = ("stop_id", "stop_sequence", "arrival.time", "departure.time")
+    arrays = {array: F.col(f"calls.{field}") for array, field in zip(LISTED.values(), fields)}
+    listings = _complete_listings(unrivalled, snapshot).withColumn("calls", complete).withColumns(arrays)
+    return listings.drop("calls").unionByName(as_listings(winners))
+
+
+def as_listings(updates: DataFrame) -> DataFrame:
+    """Predictions in the form of `trip_listings`, whether they come so or as `trip_updates`."""
+    if "stop_sequences" in updates.columns:
+        return updates
+    records = updates.groupBy(*updates.drop(*LISTED).columns).agg(F.collect_list(F.struct(*LISTED)).alias("calls"))
+    return records.withColumns({array: F.col(f"calls.{name}") for name, array in LISTED.items()}).drop("calls")
+
+
+def as_updates(listings: DataFrame) -> DataFrame:
+    """One row for each call of some `trip_listings`."""
+    calls = listings.selectExpr("*", "posexplode(stop_sequences) AS (_place, stop_sequence)")
+    values = {name: F.col(array)[F.col("_place")] for name, array in LISTED.items() if name != "stop_sequence"}
+    return calls.withColumns(values).drop("_place", *LISTED.values())

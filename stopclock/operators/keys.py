@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from stopclock.functions import ColumnOrName
 from stopclock.functions.clock import instant_at
 
+# A bitmap of hashed keys has at most this many pages of this many 64-bit words: 4 MB.
+_PAGES, _PAGE_WORDS = 2048, 256
+
 
 class ConstraintError(ValueError):
     """Rows break a primary key, not-null or foreign key rule."""
@@ -74,6 +77,49 @@ def without_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Da
     return _join_on_key(rows, others, key, "left_anti")
 
 
+def may_have_key_in(others: DataFrame, key: Sequence[str]) -> Column:
+    """A condition that every row meets whose key, of the same types, occurs in `others`; nulls are equal.
+
+    It needs no shuffle of the rows, so it picks the few that an exact step must look at. Other rows meet
+    it by chance: 3% of them at a million keys, and more beyond.
+    """
+    hashed = F.xxhash64(*key)
+    return _may_be_among(hashed, others.select(hashed.alias("hash")))
+
+
+def may_differ(first: DataFrame, second: DataFrame, bundle: Sequence[str], columns: Sequence[str]) -> Column:
+    """Like `may_have_key_in`, for the values of `bundle` whose rows differ between two frames in these columns.
+
+    Only a 64-bit checksum of each bundle is shuffled.
+    """
+    hashed = F.xxhash64(*bundle)
+    # The hash passes over nulls, so their places are hashed too.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns)).alias("digest")
+    sides = ((first, 1), (second, -1))
+    signed = union_all(rows.select(hashed.alias("hash"), digest, F.lit(sign).alias("sign")) for rows, sign in sides)
+    differs = F.expr("sum(sign * shiftright(digest, 32)) <> 0 OR sum(sign * (digest & 4294967295)) <> 0 AS differs")
+    return _may_be_among(hashed, signed.groupBy("hash").agg(differs).where("differs"))
+
+
+def _may_be_among(hashed: Column, hashes: DataFrame) -> Column:
+    def address(value: Column) -> tuple[Column, Column, Column]:
+        fields = ((0, _PAGES), (16, _PAGE_WORDS), (32, 64))
+        page, word, bit = (F.pmod(F.shiftright(value, shift), size).cast("int") for shift, size in fields)
+        return page, word, F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+
+    def bits_by(index: str) -> Column:
+        # The outer transform only names the map, so that it is built once.
+        return F.expr(f"""transform(
+            array(map_from_entries(collect_list(struct({index}, bits)))),
+            known -> transform(sequence(0, array_max(map_keys(known))), i -> try_element_at(known, i)))[0] AS bits""")
+
+    marks = hashes.select(*address(F.col("hash"))).toDF("page", "word", "bits")
+    words = marks.groupBy("page", "word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.groupBy("page").agg(bits_by("word")).agg(bits_by("page")).scalar()
+    page, word, bit = address(hashed)
+    return F.zeroifnull(F.get(F.get(bitmap, page), word)).bitwiseAND(bit) != 0
+
+
 def in_time_range(rows: DataFrame, column: str) -> Column:
     """The condition that a timestamp lies in the range it has in these rows; scans can skip files by it."""
     first, last = rows.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
