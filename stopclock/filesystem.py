@@ -22,6 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in the files at or under a path, which may be a glob."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    found = filesystem.globStatus(hadoop_path) or []
+    return sum(filesystem.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -1,10 +1,13 @@
 """Predicted calls compared with the timetable."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from stopclock.functions import ColumnOrName, as_column
 from stopclock.functions.clock import from_epoch, scheduled_instant, seconds_between, service_date
 from stopclock.functions.punctuality import on_time_status
-from stopclock.operators.keys import last_per, never_broadcast
+from stopclock.operators.feeds import as_listings, as_updates
+from stopclock.operators.keys import as_lookup, last_per, never_broadcast
 from stopclock.settings import DEFAULTS, Settings
 
 SIDES = ("arrival", "departure")
@@ -23,6 +26,18 @@ OUTCOME = [
 ]
 
 
+def call_name(stop_sequence: ColumnOrName, stop_id: ColumnOrName) -> Column:
+    """What tells a call from the others of its trip, as one text; null if either part is."""
+    return F.concat(as_column(stop_sequence).cast("string"), F.lit(":"), stop_id)
+
+
+def calls_per_trip(calls: DataFrame) -> DataFrame:
+    """One row per trip. Its struct `calls` has each other column as an array, sorted by these columns in turn."""
+    names = calls.drop("trip_id").columns
+    trips = calls.groupBy("trip_id").agg(F.sort_array(F.collect_list(F.struct(*names))).alias("calls"))
+    return trips.withColumn("calls", F.struct(*(F.col(f"calls.{name}").alias(name) for name in names)))
+
+
 def with_scheduled_times(calls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the clock seconds of calls into instants on their `service_date`."""
     return calls.withColumns(
@@ -46,9 +61,22 @@ def with_outcome(rows: DataFrame) -> DataFrame:
 
 
 def predicted_delays(updates: DataFrame, calls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every predicted call with its signed delay in seconds, null where the timetable has no time."""
-    dated = updates.withColumn("service_date", service_date("run_ts", settings))
-    compared = with_outcome(with_scheduled_times(dated.join(never_broadcast(calls), CALL, "left"), settings))
+    """Every predicted call with its signed delay in seconds, null where the timetable has no time.
+
+    The updates meet their trip's calls `as_listings`, and become a row per call only after that shuffle.
+    """
+    name = call_name("stop_sequence", "stop_id")
+    named = calls.select("trip_id", name.alias("name"), "arrival_seconds", "departure_seconds")
+    trips = calls_per_trip(named).withColumn("names_backwards", F.reverse("calls.name"))
+    listings = as_listings(updates).join(never_broadcast(as_lookup(trips)), "trip_id", "left")
+    dated = as_updates(listings.withColumn("service_date", service_date("run_ts", settings)))
+    # A timetable may give one call twice, with other times; those are neighbours in the arrays.
+    matches = """explode_outer(sequence(
+        int(nullif(array_position(calls.name, name), 0)) - 1,
+        size(names_backwards) - int(array_position(names_backwards, name)))) AS place"""
+    matched = dated.withColumn("name", name).selectExpr("*", matches)
+    timed = matched.withColumns({f"{side}_seconds": F.expr(f"calls.{side}_seconds[place]") for side in SIDES})
+    compared = with_outcome(with_scheduled_times(timed, settings))
     return compared.select(
         "run_ts",
         "entity_id",

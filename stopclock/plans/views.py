@@ -7,6 +7,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock import filesystem
 from stopclock.functions.clock import instant_at
 from stopclock.operators import delays, dimensions, facts, feed_quality, feeds, matching, repair, service, timetable
 from stopclock.operators.keys import in_time_range
@@ -14,6 +15,9 @@ from stopclock.scratch import checkpoint_measuring, stash
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources.inputs import read_table, spread_if_small
 
+# This much of the update feed's files holds about half a million calls, which a task can sort in memory.
+_FEED_BYTES_PER_TASK = 4 << 20
+
 
 @dataclass(frozen=True, eq=False)
 class TransitData:
@@ -91,6 +95,11 @@ class TransitData:
         """The usable predicted calls."""
         return feeds.trip_updates(spread_if_small(self.table("update_feed"), "run_ts", "entity_id"))
 
+    @cached_property
+    def listings(self) -> DataFrame:
+        """The `updates`, with the calls of each record in one row."""
+        return feeds.trip_listings(self.table("update_feed"))
+
     @cached_property
     def stops_ahead(self) -> DataFrame:
         """The stops that each position still has to serve."""
@@ -99,12 +108,19 @@ class TransitData:
     @cached_property
     def delays(self) -> DataFrame:
         """Every predicted call with its delay."""
-        return delays.predicted_delays(self.updates, self.calls, self.settings)
+        return delays.predicted_delays(self.listings, self.calls, self.settings)
+
+    @cached_property
+    def delays_by_trip(self) -> DataFrame:
+        """The `delays` in small partitions of whole trips, so that windows within a trip need no shuffle."""
+        nb_tasks = filesystem.size(self.spark, f"{self.folder}/update_feed.parquet") // _FEED_BYTES_PER_TASK
+        listings = self.listings.repartition(max(nb_tasks, self.spark.sparkContext.defaultParallelism), "trip_id")
+        return delays.predicted_delays(listings, self.calls, self.settings)
 
     @cached_property
     def events(self) -> DataFrame:
         """The best-known arrival of each call and day."""
-        return delays.observed_events(self.delays)
+        return delays.observed_events(self.delays_by_trip)
 
     @cached_property
     def accepted(self) -> DataFrame:
