@@ -38,7 +38,7 @@ def observed_stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_with_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops ahead of each vehicle for which the same run has a prediction."""
     data = TransitData(spark, data_dir)
-    return matching.stops_with_updates(data.stops_ahead, data.updates)
+    return matching.stops_with_updates(data.positions, data.calls, data.listings)
 
 
 def vehicle_without_updates(spark: SparkSession, data_dir: str) -> DataFrame:
