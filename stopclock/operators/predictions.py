@@ -1,38 +1,38 @@
 """How good the feed's early predictions are, judged by its last one for the same call."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.clock import seconds_between
 from stopclock.operators.delays import EVENT_KEY, arrival_delays
-from stopclock.operators.keys import as_lookup, last_per
 from stopclock.scratch import stash
 
 
 def arrival_predictions(delays: DataFrame, *carry: str) -> DataFrame:
     """Each predicted `feed_offset` with its `horizon`, the seconds from the message to the arrival.
 
-    The result is saved, since `with_final_offset` reads it twice.
+    `final` has the run and the offset of the call's last prediction. The result is saved for its many readers.
     """
-    return stash(
-        arrival_delays(delays).select(
-            *EVENT_KEY,
-            "run_ts",
-            "record_id",
-            "route_id",
-            F.col("arrival_time_offset").alias("feed_offset"),
-            seconds_between("xtr_ts", "real_arrival_time").alias("horizon"),
-            *carry,
-        )
+    last_first = Window.partitionBy("trip_id", "service_date", "stop_sequence").orderBy(
+        F.desc("run_ts"), F.desc("record_id")
+    )
+    final = F.first(F.struct("run_ts", "feed_offset")).over(last_first.rowsBetween(Window.unboundedPreceding, 0))
+    predictions = arrival_delays(delays).select(
+        *EVENT_KEY,
+        "run_ts",
+        "record_id",
+        "route_id",
+        F.col("arrival_time_offset").alias("feed_offset"),
+        seconds_between("xtr_ts", "real_arrival_time").alias("horizon"),
+        *carry,
     )
+    return stash(predictions.withColumn("final", final))
 
 
 def with_final_offset(predictions: DataFrame) -> DataFrame:
-    """The predictions that a later run revised, with the `final_offset` of their call."""
-    finals = last_per(predictions, EVENT_KEY, ["run_ts", "record_id"]).selectExpr(
-        *EVENT_KEY, "run_ts AS final_run_ts", "feed_offset AS final_offset"
-    )
-    return predictions.join(as_lookup(finals), EVENT_KEY).where("run_ts < final_run_ts").drop("final_run_ts")
+    """The `arrival_predictions` that a later run revised, with the `final_offset` of their call."""
+    revised = predictions.where("run_ts < final.run_ts")
+    return revised.withColumn("final_offset", F.col("final.feed_offset")).drop("final")
 
 
 def error_by_horizon(revised: DataFrame, step_min: int = 5, last_min: int = 60) -> DataFrame:

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 def learned_arrival_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's early predictions on the test days, corrected by a model. Reports the error of both."""
-    predictions = arrival_predictions(TransitData(spark, data_dir).delays, "entity_id", "stop_id")
+    predictions = arrival_predictions(TransitData(spark, data_dir).delays_by_trip, "entity_id", "stop_id")
     training, test = split_by_date(stash(with_final_offset(predictions)), predictions)
     folder = new_folder(spark, "arrival-correction").path
     cases = ArrivalCorrection.fit(training, folder).predict(test)
