@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stopclock.operators import facts, kpis, repair
 from stopclock.operators.feed_quality import FEEDS, UPDATE_RULES, VEHICLE_RULES, all_records
-from stopclock.operators.feeds import trip_updates, vehicle_positions
+from stopclock.operators.feeds import trip_listings, trip_updates, vehicle_positions
 from stopclock.operators.matching import next_stop_predictions
 from stopclock.plans.fact_load import FactLoader
 from stopclock.plans.publish import SNAPSHOT_DELAY
@@ -61,7 +61,7 @@ class SnapshotDelay(SnapshotRefreshJob):
 
     def refresh_snapshots(self, vehicle_feed: DataFrame, update_feed: DataFrame, servings: DataFrame) -> None:
         positions, editions = vehicle_positions(vehicle_feed), self.editions(vehicle_feed, VEHICLE_RULES)
-        candidates = facts.judged_candidates(positions, trip_updates(update_feed), editions, self.settings)
+        candidates = facts.judged_candidates(positions, trip_listings(update_feed), editions, self.settings)
         delays = kpis.delay_per_snapshot(facts.stored_facts(candidates), self.settings)
         snapshots = servings.select("xtr_ts")
         self.output.merge(snapshots, delays.join(snapshots, "xtr_ts", "left_semi"))

@@ -14,7 +14,7 @@ from stopclock.operators.keys import union_all
 from stopclock.plans.views import TransitData
 from stopclock.plans.warehouse import Warehouse
 from stopclock.scratch import workspace
-from stopclock.session import side_by_side
+from stopclock.session import side_by_side, small_splits
 from stopclock.settings import DEFAULTS, Settings
 from stopclock.sources import schemas
 from stopclock.sources.inputs import stream_table
@@ -63,23 +63,27 @@ class StreamJob(ABC):
             table.recover()
         stream = union_all(map(read, self.feeds), allow_missing_columns=True)
         trigger = {"processingTime": f"{self.settings.frequency_min} minutes"} if continuous else {"availableNow": True}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/_checkpoints/{type(self).__name__}")
-            .foreachBatch(lambda batch, _: self.process(batch))
-            .trigger(**trigger)
-            .start()
-        )
+        # A stream keeps the settings under which it was started.
+        with small_splits(self.spark):
+            return (
+                self.transform(stream)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.output_dir}/_checkpoints/{type(self).__name__}")
+                .foreachBatch(lambda batch, _: self.process(batch))
+                .trigger(**trigger)
+                .start()
+            )
 
     def drain(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """Process all that has landed, stop, and return the output table."""
         self.start(continuous=False, max_bytes_per_batch=max_bytes_per_batch).awaitTermination()
         return self.output.read()
 
-    def day_table(self, name: str, schema: str, key: Sequence[str], dated_by: str) -> DayTable:
+    def day_table(
+        self, name: str, schema: str, key: Sequence[str], dated_by: str, comes_in_order: bool = False
+    ) -> DayTable:
         """A table of this job, under its output folder."""
-        table = DayTable(self.spark, f"{self.output_dir}/{name}", schema, key, dated_by)
+        table = DayTable(self.spark, f"{self.output_dir}/{name}", schema, key, dated_by, comes_in_order=comes_in_order)
         self._day_tables.append(table)
         return table
 
@@ -100,7 +104,8 @@ class RunRefreshJob(StreamJob):
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS):
         super().__init__(spark, input_dir, output_dir, settings)
-        self.feed_log = self.day_table("feed_log", schemas.FEED_LOG, ["feed", "record_id"], "run_ts")
+        key = ["feed", "record_id"]
+        self.feed_log = self.day_table("feed_log", schemas.FEED_LOG, key, "run_ts", comes_in_order=True)
 
     @abstractmethod
     def refresh(self, runs: DataFrame) -> None:
@@ -108,7 +113,7 @@ class RunRefreshJob(StreamJob):
 
     def process(self, batch: DataFrame) -> None:
         rows = self.feed_log.read([]).unionByName(batch, allowMissingColumns=True)
-        with workspace(self.spark) as save:
+        with small_splits(self.spark), workspace(self.spark) as save:
             steps = [lambda: self.feed_log.append(rows), lambda: save(rows.select("run_ts").distinct())]
             _, runs = side_by_side(self.spark, steps)
             self.refresh(runs)
