@@ -7,7 +7,7 @@ from stopclock.functions.clock import HOUR, service_date, time_slot
 from stopclock.operators import alerts
 from stopclock.operators.delays import JOURNEY, predicted_delays
 from stopclock.operators.feed_quality import UPDATE_RULES
-from stopclock.operators.feeds import trip_updates
+from stopclock.operators.feeds import trip_listings
 from stopclock.operators.keys import first_per, union_all
 from stopclock.scratch import staged
 from stopclock.session import side_by_side
@@ -26,7 +26,7 @@ class DelayJob(RunRefreshJob):
     def delays(self, feed: DataFrame) -> DataFrame:
         """The `predicted_delays` of whole runs, each against the timetable of its service date."""
         return union_all(
-            predicted_delays(trip_updates(feed.where(holds)), timetable.calls, self.settings)
+            predicted_delays(trip_listings(feed.where(holds)), timetable.calls, self.settings)
             for timetable, holds in self.editions(feed, UPDATE_RULES)
         )
 
