@@ -57,7 +57,7 @@ def delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far predictions are from the final arrival, by route and by how early they were made."""
-    made = predictions.arrival_predictions(TransitData(spark, data_dir).delays)
+    made = predictions.arrival_predictions(TransitData(spark, data_dir).delays_by_trip)
     return predictions.error_by_horizon(predictions.with_final_offset(made))
 
 
