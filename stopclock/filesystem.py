@@ -43,6 +43,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(hadoop_path)
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one folder into another, which must have none of their names."""
+    filesystem, source_path = _resolve(spark, source)
+    _, target_path = _resolve(spark, target)
+    filesystem.mkdirs(target_path)
+    for status in filesystem.listStatus(source_path):
+        file = status.getPath()
+        if not filesystem.rename(file, target_path.suffix(f"/{file.getName()}")):
+            raise OSError(f"Could not move {file.toString()} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -25,7 +25,9 @@ from stopclock.scratch import staged
 from stopclock.session import prunable_timestamps
 
 _COMPLETE = "_COMPLETE"
+_OVERWRITTEN = "_OVERWRITTEN"
 _APPLIED = "_APPLIED"
+_KEPT = "kept"
 _LAST_SERIAL = "_LAST_SERIAL"
 
 _ROWS_PER_TASK = 2**33
@@ -294,7 +296,7 @@ class DayTable(_Table):
             stored = self._read_folders([f"{self.path}/{partition}" for partition in outdated])
             may_go = may_have_key_in(outgoing, self._bundle) if self._bundle else F.lit(True)
             revised = without_key_in(stored.where(may_go), outgoing, self.key).unionByName(incoming.where(is_outdated))
-            self._rewrite(outdated, self._gathered(revised).unionByName(stored.where(~may_go)))
+            self._rewrite(outdated, self._gathered(revised), stored.where(~may_go) if self._bundle else None)
 
     def _partitioning(self) -> dict[str, Column]:
         hours = {"utc_hour": F.pmod(time_slot(self.dated_by, HOUR), 24)} if self._hourly else {}
@@ -370,10 +372,15 @@ class DayTable(_Table):
             return int(noted or 0)
         return self.read().agg(F.max(self.serial)).first()[0] or 0
 
-    def _rewrite(self, partitions: Sequence[str], rows: DataFrame) -> None:
-        """Replace whole partitions by way of a copy, from which a stopped rewrite is finished."""
+    def _rewrite(self, partitions: Sequence[str], revised: DataFrame, kept: DataFrame | None) -> None:
+        """Replace whole partitions by way of a copy, from which a stopped rewrite is finished.
+
+        The few `revised` rows overwrite the partitions. The `kept` ones are written once, and their files moved in.
+        """
         copy = OwnFolder(self.spark, self.path, f"_rewrite-{uuid.uuid4().hex}")
-        self._write(rows, copy.path)
+        self._write(revised, copy.path)
+        if kept is not None:
+            self._write(kept, f"{copy.path}/{_KEPT}")
         for partition in set(partitions).difference(self._partitions_in(copy.path)):
             filesystem.make_folder(self.spark, f"{copy.path}/{partition}")
         filesystem.touch(self.spark, f"{copy.path}/{_COMPLETE}")
@@ -381,6 +388,15 @@ class DayTable(_Table):
         copy.remove()
 
     def _overwrite_from(self, copy: str) -> None:
+        # Once files have left the copy, overwriting again would lose them.
+        if not filesystem.exists(self.spark, f"{copy}/{_OVERWRITTEN}"):
+            self._overwrite_with_revised(copy)
+            filesystem.touch(self.spark, f"{copy}/{_OVERWRITTEN}")
+        for partition in self._partitions_in(f"{copy}/{_KEPT}"):
+            filesystem.move_files(self.spark, f"{copy}/{_KEPT}/{partition}", f"{self.path}/{partition}")
+        filesystem.touch(self.spark, f"{copy}/{_APPLIED}")
+
+    def _overwrite_with_revised(self, copy: str) -> None:
         partitioning = self._partitioning()
         rows = self._read_folders([f"{copy}/day={day}" for day in self._days_in(copy)])
         writer = rows.withColumns(partitioning).sortWithinPartitions(*partitioning, self.dated_by).write
@@ -390,4 +406,3 @@ class DayTable(_Table):
         filled = {"/".join(file.split("/")[-1 - len(partitioning) : -1]) for file in rows.inputFiles()}
         for partition in set(self._partitions_in(copy)) - filled:
             self._no_rows().write.mode("overwrite").parquet(f"{self.path}/{partition}")
-        filesystem.touch(self.spark, f"{copy}/{_APPLIED}")

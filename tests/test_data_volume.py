@@ -6,11 +6,13 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from stopclock import filesystem
 from stopclock.operators.feed_quality import landed_within
 from stopclock.plans import fact_load
 from stopclock.plans.fact_load import FactLoader, build_warehouse
 from stopclock.plans.views import TransitData
 from stopclock.plans.warehouse import Warehouse
+from stopclock.sources.tables import DayTable
 from tests.builders import call, epoch, land, one_line, position, tuples, update
 
 RUN = "2025-10-21 08:00"
@@ -84,3 +86,35 @@ def test_an_amended_warehouse_equals_one_loaded_at_once(spark, messy_dir, monkey
     amended = build_warehouse(data.where(landed_within(2)), Warehouse.in_scratch(spark))
     assert recomputed(amended, data)[0] == ["xtr_ts", "trip_id"]
     assert contents(amended, data) == contents(build_warehouse(data, Warehouse.in_scratch(spark)), data)
+
+
+@pytest.fixture
+def revision(spark, tmp_path):
+    """A table of two days, and its rows with one of each day changed."""
+    table = DayTable(spark, str(tmp_path), "at timestamp, id bigint, v int", ["at", "id"], "at", bundle=["at", "id"])
+    rows = spark.range(1000).selectExpr("timestamp_seconds(id % 2 * 86400) AS at", "id", "0 AS v")
+    table.append(rows)
+    return table, rows.withColumn("v", F.expr("int(id < 2)"))
+
+
+def test_a_rewrite_writes_unchanged_rows_once(spark, revision):
+    table, wanted = revision
+    with measured(spark) as volume:
+        table.merge(wanted.select("at").distinct(), wanted)
+    assert tuples(table.read()) == tuples(wanted)
+    assert 1000 <= volume["written"] < 1100
+
+
+def test_a_rewrite_that_stops_while_moving_files_is_finished(revision, monkeypatch):
+    table, wanted = revision
+    move_files = filesystem.move_files
+
+    def move_and_stop(*folders):
+        move_files(*folders)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "move_files", move_and_stop)
+        table.merge(wanted.select("at").distinct(), wanted)
+    table.recover()
+    assert tuples(table.read()) == tuples(wanted)
