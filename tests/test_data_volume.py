@@ -118,3 +118,15 @@ def test_a_rewrite_that_stops_while_moving_files_is_finished(revision, monkeypat
         table.merge(wanted.select("at").distinct(), wanted)
     table.recover()
     assert tuples(table.read()) == tuples(wanted)
+
+
+def test_a_retry_completes_a_snapshot_and_then_leaves_the_predictions_unread(spark, inputs):
+    feed = [position(1, RUN), position(2, RUN, "C", vehicle="008", entity="2")]
+    predicted = [update(1, RUN, [(3, "C", epoch("2025-10-21 08:21"))])]
+    data = TransitData(spark, inputs(**one_line(), vehicle_feed=feed, update_feed=predicted))
+    loader = FactLoader(Warehouse.in_scratch(spark), data.timetable)
+    assert loader.append(data.positions.where("record_id = 1"), data.listings) == 3
+    assert loader.load(data) == 1
+    unreadable = data.listings.withColumn("record_id", F.raise_error("read").cast("long"))
+    assert loader.append(data.positions, unreadable) == 0
+    assert tuples(loader.warehouse.facts.read(), "arrival_time_offset") == [(0,), (0,), (60,), (60,)]
