@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock import filesystem
+from stopclock.operators import facts
 from stopclock.operators.feed_quality import landed_within
 from stopclock.plans import fact_load
 from stopclock.plans.fact_load import FactLoader, build_warehouse
 from stopclock.plans.views import TransitData
 from stopclock.plans.warehouse import Warehouse
+from stopclock.scratch import stash
 from stopclock.sources.tables import DayTable
 from tests.builders import call, epoch, land, one_line, position, tuples, update
 
@@ -130,3 +132,12 @@ def test_a_retry_completes_a_snapshot_and_then_leaves_the_predictions_unread(spa
     unreadable = data.listings.withColumn("record_id", F.raise_error("read").cast("long"))
     assert loader.append(data.positions, unreadable) == 0
     assert tuples(loader.warehouse.facts.read(), "arrival_time_offset") == [(0,), (0,), (60,), (60,)]
+
+
+def test_candidates_are_saved_without_their_scheduled_instants_and_come_back_whole(spark, messy_dir):
+    data, saved = TransitData(spark, messy_dir), []
+    editions = [facts.Edition.for_all_runs(data.timetable)]
+    judged = stash(facts.judged_candidates(data.positions, data.listings, editions))
+    restored = facts.saved_candidates(judged, lambda rows: saved.extend(rows.columns) or stash(rows))
+    assert not [name for name in saved if name.startswith("scheduled")]
+    assert tuples(restored, "to_json(struct(*))") == tuples(judged, "to_json(struct(*))")
