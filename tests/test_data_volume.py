@@ -141,3 +141,10 @@ def test_candidates_are_saved_without_their_scheduled_instants_and_come_back_who
     restored = facts.saved_candidates(judged, lambda rows: saved.extend(rows.columns) or stash(rows))
     assert not [name for name in saved if name.startswith("scheduled")]
     assert tuples(restored, "to_json(struct(*))") == tuples(judged, "to_json(struct(*))")
+
+
+def test_a_first_load_reads_the_raw_updates_without_a_shuffle(spark, inputs, monkeypatch, capsys):
+    monkeypatch.setattr(FactLoader, "rebuild", lambda loader, vehicle_feed, update_feed, *_: update_feed.explain())
+    build_warehouse(TransitData(spark, inputs(update_feed=[update(1, RUN, [])])), Warehouse.in_scratch(spark))
+    plan = capsys.readouterr().out
+    assert "trip_update" in plan and "Exchange" not in plan
