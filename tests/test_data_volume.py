@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock import filesystem
-from stopclock.operators import facts
+from stopclock.operators import facts, feeds
 from stopclock.operators.feed_quality import landed_within
 from stopclock.plans import fact_load
 from stopclock.plans.fact_load import FactLoader, build_warehouse
@@ -148,3 +148,15 @@ def test_a_first_load_reads_the_raw_updates_without_a_shuffle(spark, inputs, mon
     build_warehouse(TransitData(spark, inputs(update_feed=[update(1, RUN, [])])), Warehouse.in_scratch(spark))
     plan = capsys.readouterr().out
     assert "trip_update" in plan and "Exchange" not in plan
+
+
+def test_sifting_gives_the_same_positions_with_a_smaller_shuffle(spark, inputs):
+    rows = [position(number, RUN, entity=str(number), place=(number / 71, number / 73)) for number in range(5000)]
+    rows += [rows[0], position(5000, RUN, "B"), position(5001, RUN, None, entity="2")]
+    rows += [position(5002, RUN, None, entity="incomplete")]
+    feed = TransitData(spark, inputs(vehicle_feed=rows)).table("vehicle_feed")
+    with measured(spark) as plain:
+        expected = tuples(feeds.vehicle_positions(feed))
+    with measured(spark) as sifted:
+        assert tuples(feeds.sifted_positions(feed)) == expected
+    assert sifted["bytes"] < plain["bytes"] / 2
