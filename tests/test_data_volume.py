@@ -160,3 +160,15 @@ def test_sifting_gives_the_same_positions_with_a_smaller_shuffle(spark, inputs):
     with measured(spark) as sifted:
         assert tuples(feeds.sifted_positions(feed)) == expected
     assert sifted["bytes"] < plain["bytes"] / 2
+
+
+def test_a_stop_is_checked_once_for_both_columns_that_name_it(spark):
+    stops = spark.range(5000, numPartitions=1).selectExpr("string(id) AS id")
+    others = (f"'1' AS {name}" for name in ("xtr_ts", "vehicle_ts", "route_id", "trip_id"))
+    rows = stops.selectExpr("id AS stop_id", "nullif(id, '7') AS current_stop_id", *others)
+    members = stops.where("id <> '0'")
+    dimensions = {"dim_time": members.toDF("event_ts"), "dim_route": members, "dim_trip": members, "dim_stop": members}
+    with measured(spark) as volume:
+        dangling = tuples(facts.dangling_keys(rows, dimensions))
+    assert dangling == [("current_stop_id", None), ("current_stop_id", "0"), ("stop_id", "0")]
+    assert volume["shuffled"] < 5100
