@@ -1,15 +1,19 @@
 """The network as passengers meet it at a station: departure boards and connections."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.operators.dimensions import with_station
 from stopclock.operators.keys import last_per, top_per
+from stopclock.operators.series import large_groups
 from stopclock.scratch import stash
 
 _STATION_DAY = ["station_id", "service_date"]
 _STATION_MOMENT = [*_STATION_DAY, "moment"]
 
+# A task can sort the arrivals and departures of this many visits in memory.
+_VISITS_PER_TASK = 400_000
+
 
 def departure_boards(run_delays: DataFrame, stops: DataFrame, trips: DataFrame, lines: int = 3) -> DataFrame:
     """The next departures at every station, from the predicted delays of one run."""
@@ -32,11 +36,42 @@ def departure_boards(run_delays: DataFrame, stops: DataFrame, trips: DataFrame,
     )
 
 
+def _with_options(timeline: DataFrame, *last_first: Column) -> DataFrame:
+    """Add the `next` departure of the station's day, and the first on an `other` route than that.
+
+    One of the two is the connection of any route that arrives. `last_first` orders the rows of one `moment`.
+    """
+    later = (
+        Window.partitionBy(*_STATION_DAY)
+        .orderBy(F.desc("moment"), *last_first)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    change_of_route = F.expr("if(departure.route_id <> next.route_id, next, NULL)")
+    timeline = timeline.withColumn("next", F.last("departure", ignorenulls=True).over(later))
+    return timeline.withColumn("other", F.last(change_of_route, ignorenulls=True).over(later))
+
+
+def _arrivals_with_options(visits: DataFrame) -> DataFrame:
+    """Each visit `_with_options`. It is shuffled once, and only then becomes an arrival and a departure."""
+    ends = """stack(2,
+        true, moment, NULL,
+        false, planned_departure, struct(route_id, planned_departure AS planned, real_departure AS real)
+    ) AS (is_arrival, moment, departure)"""
+    gathered = visits.dropna(subset=_STATION_DAY).repartition(_nb_tasks(visits), *_STATION_DAY)
+    timeline = gathered.selectExpr(*_STATION_DAY, "route_id", "ready", ends)
+    timeline = timeline.where("moment IS NOT NULL AND (is_arrival OR departure.real IS NOT NULL)")
+    options = _with_options(timeline, F.asc("is_arrival"), F.asc("departure.real"), F.desc("route_id"))
+    return options.where("is_arrival").drop("is_arrival", "departure")
+
+
+def _nb_tasks(visits: DataFrame) -> int:
+    return max(visits.count() // _VISITS_PER_TASK, visits.sparkSession.sparkContext.defaultParallelism)
+
+
 def _onward_options(visits: DataFrame) -> DataFrame:
-    """For each `moment` of the visits: the `next` departure, and the first on an `other` route than that.
+    """Each `moment` of the visits `_with_options`.
 
-    One of the two is the connection of any route that arrives. The timeline of a station's day has
-    at most three rows for each second, however many vehicles call there.
+    The timeline of a station's day has at most three rows for each second, however many vehicles call there.
     """
     per_route = (
         visits.dropna(subset=["planned_departure", "real_departure"])
@@ -47,19 +82,8 @@ def _onward_options(visits: DataFrame) -> DataFrame:
         *_STATION_MOMENT, "rank", "struct(route_id, moment AS planned, real) AS departure"
     )
     moments = visits.selectExpr(*_STATION_MOMENT, "0 AS rank").distinct()
-    later = (
-        Window.partitionBy(*_STATION_DAY)
-        .orderBy(F.desc("moment"), F.desc("rank"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    change_of_route = F.expr("if(departure.route_id <> next.route_id, next, NULL)")
-    return (
-        departures.unionByName(moments, allowMissingColumns=True)
-        .withColumn("next", F.last("departure", ignorenulls=True).over(later))
-        .withColumn("other", F.last(change_of_route, ignorenulls=True).over(later))
-        .where("rank = 0")
-        .select(*_STATION_MOMENT, "next", "other")
-    )
+    timeline = departures.unionByName(moments, allowMissingColumns=True)
+    return _with_options(timeline, F.desc("rank")).where("rank = 0").select(*_STATION_MOMENT, "next", "other")
 
 
 def connection_reliability(
@@ -76,9 +100,14 @@ def connection_reliability(
             "unix_seconds(real_departure_time) AS real_departure",
         )
     )
+    if (busy_days := large_groups(visits, _STATION_DAY)) is None:
+        arrivals = _arrivals_with_options(visits)
+    else:
+        quiet, busy = (visits.join(busy_days, _STATION_DAY, how) for how in ("left_anti", "left_semi"))
+        arrivals = _arrivals_with_options(quiet)
+        arrivals = arrivals.union(busy.join(_onward_options(busy), _STATION_MOMENT).select(*arrivals.columns))
     return (
-        visits.join(_onward_options(visits), _STATION_MOMENT)
-        .withColumn("connection", F.expr("if(next.route_id <> route_id, next, other)"))
+        arrivals.withColumn("connection", F.expr("if(next.route_id <> route_id, next, other)"))
         .withColumn("wait", F.expr(f"connection.planned - moment + {change_seconds}"))
         .where(F.col("wait") <= max_wait_seconds)
         .groupBy("station_id", "route_id")

@@ -80,6 +80,12 @@ def sum_before(value: ColumnOrName) -> Running:
     )
 
 
+def large_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The keys that have too many rows for one window, if there are any. This runs a job."""
+    large = rows.groupBy(*key).count().where(f"count > {MAX_WINDOW_ROWS}").select(*key)
+    return None if large.isEmpty() else stash(large)
+
+
 class Series:
     """The ordered groups of some rows. Making one runs a job that counts them, so save costly rows first.
 
@@ -91,8 +97,7 @@ class Series:
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column):
         self.key, self.order, self.block = list(key), list(order), block
-        large = rows.groupBy(*key).count().where(f"count > {MAX_WINDOW_ROWS}").select(*key)
-        self._large_groups = None if large.isEmpty() else stash(large)
+        self._large_groups = large_groups(rows, key)
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named running values to the counted rows, which may have gained columns since."""

@@ -7,15 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock import filesystem
-from stopclock.operators import facts, feeds
+from stopclock.operators import facts, feeds, passengers, series
 from stopclock.operators.feed_quality import landed_within
 from stopclock.plans import fact_load
 from stopclock.plans.fact_load import FactLoader, build_warehouse
 from stopclock.plans.views import TransitData
 from stopclock.plans.warehouse import Warehouse
+from stopclock.queries.equivalent_sql import sql_for
+from stopclock.queries.punctuality import transfer_reliability
 from stopclock.scratch import stash
 from stopclock.sources.tables import DayTable
-from tests.builders import call, epoch, land, one_line, position, tuples, update
+from tests.builders import call, epoch, frame, land, one_line, position, tuples, update
+from tests.comparison import assert_same_rows, run_sql
 
 RUN = "2025-10-21 08:00"
 
@@ -172,3 +175,20 @@ def test_a_stop_is_checked_once_for_both_columns_that_name_it(spark):
         dangling = tuples(facts.dangling_keys(rows, dimensions))
     assert dangling == [("current_stop_id", None), ("current_stop_id", "0"), ("stop_id", "0")]
     assert volume["shuffled"] < 5100
+
+
+def test_each_visit_is_shuffled_once_to_find_its_connection(spark):
+    kinds = ("scheduled_arrival", "scheduled_departure", "real_arrival", "real_departure")
+    times = (f"timestamp_seconds(id * 120) AS {kind}_time" for kind in kinds)
+    place = "'A' AS stop_id", "DATE '2025-10-21' AS service_date", "string(id % 2) AS route_id"
+    events = spark.range(2000).selectExpr(*place, *times)
+    stops = stash(frame(spark, "stop_id string, parent_station string", [("A", "S")]))
+    with measured(spark) as volume:
+        connections = tuples(passengers.connection_reliability(events, stops))
+    assert connections == [("S", "0", 1000, 0, 120), ("S", "1", 999, 0, 120)]
+    assert volume["shuffled"] < 3000
+
+
+def test_connections_at_stations_too_busy_for_one_window(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(series, "MAX_WINDOW_ROWS", 2)
+    assert_same_rows(transfer_reliability(spark, messy_dir), run_sql(sql_for("transfer_reliability"), messy_dir))
