@@ -8,6 +8,10 @@ from stopclock.operators.keys import any_null, last_per, may_have_key_in
 # The columns of a predicted call, and the arrays that hold them in a listing.
 LISTED = {name: f"{name}s" for name in ("stop_id", "stop_sequence", "arrival_time", "departure_time")}
 
+# The 31 bits of a packed call cover six days on either side of its run, and half an hour at the stop.
+_SPAN, _DWELLS = 1 << 20, 1 << 11
+_ORIGIN = f"(coalesce(unix_seconds(run_ts), 0) - {_SPAN // 2})"
+
 
 def vehicle_reports(vehicle_feed: DataFrame, snapshot: str = "run_ts") -> DataFrame:
     """Every row of the vehicle feed as flat columns, unchecked."""
@@ -118,3 +122,36 @@ def as_updates(listings: DataFrame) -> DataFrame:
     calls = listings.selectExpr("*", "posexplode(stop_sequences) AS (_place, stop_sequence)")
     values = {name: F.col(array)[F.col("_place")] for name, array in LISTED.items() if name != "stop_sequence"}
     return calls.withColumns(values).drop("_place", *LISTED.values())
+
+
+def packed(listings: DataFrame) -> DataFrame:
+    """`trip_listings` made smaller for a shuffle: the array `times` holds both epochs of a call in one int.
+
+    That is the first epoch, counted from `_ORIGIN`, times `_DWELLS`, plus 0 without a departure, 1 without
+    an arrival, else 2 and the dwell. A listing with a call that does not fit keeps its arrays of epochs.
+    """
+    if "times" in listings.columns:
+        return listings
+    start = f"(coalesce(arrival, departure) - {_ORIGIN}) * {_DWELLS}"
+    times = F.expr(f"""zip_with(arrival_times, departure_times, (arrival, departure) -> int(CASE
+        WHEN coalesce(arrival, departure) < {_ORIGIN} OR coalesce(arrival, departure) >= {_ORIGIN} + {_SPAN} THEN -1
+        WHEN departure IS NULL THEN {start}
+        WHEN arrival IS NULL THEN {start} + 1
+        WHEN departure >= arrival AND departure < arrival + {_DWELLS - 2} THEN {start} + 2 + (departure - arrival)
+        ELSE -1 END))""")
+    is_misfit = F.array_contains("times", -1)
+    misfits = {name: F.when(is_misfit, F.col(name)) for name in ("arrival_times", "departure_times")}
+    return listings.withColumn("times", times).withColumns(misfits)
+
+
+def unpacked_times(prefix: str = "") -> dict[str, Column]:
+    """Both arrays of epochs of `packed` listings; the `prefix` names a struct that holds their arrays."""
+    first, rest = f"{_ORIGIN} + code DIV {_DWELLS}", f"code % {_DWELLS}"
+    epochs = {
+        "arrival_times": f"if({rest} = 1, NULL, {first})",
+        "departure_times": f"if({rest} = 0, NULL, {first} + greatest({rest} - 2, 0))",
+    }
+    return {
+        name: F.expr(f"coalesce({prefix}{name}, transform({prefix}times, code -> {epoch}))")
+        for name, epoch in epochs.items()
+    }

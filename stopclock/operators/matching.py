@@ -16,7 +16,7 @@ from stopclock.operators.delays import (
     with_outcome,
     with_scheduled_times,
 )
-from stopclock.operators.feeds import LISTED, as_listings
+from stopclock.operators.feeds import LISTED, as_listings, packed, unpacked_times
 from stopclock.operators.keys import any_null, as_lookup, first_per, never_broadcast
 from stopclock.settings import DEFAULTS, Settings
 
@@ -122,10 +122,13 @@ def _with_listings(positions: DataFrame, updates: DataFrame | None, precedence:
     if updates is None:
         return positions.withColumn("listings", F.array().cast(_LISTINGS))
     vehicles = positions.select(*_RUN_TRIP, F.struct(*positions.drop(*_RUN_TRIP).columns).alias("position"))
-    listings = as_listings(updates).select(*_RUN_TRIP, F.struct(precedence, *LISTED.values()).alias("listing"))
+    listing = F.struct(precedence, *LISTED.values(), "times").alias("listing")
+    listings = packed(as_listings(updates)).select(*_RUN_TRIP, listing)
     # A join would scatter each run over all tasks; ranges keep it together and still split a large one.
     both = vehicles.unionByName(listings.dropna(subset=_RUN_TRIP), allowMissingColumns=True)
-    of_trip = F.collect_list("listing").over(Window.partitionBy(_RUN_TRIP))
+    fields = {name: F.col(f"listing.{name}") for name in (precedence, *LISTED.values())} | unpacked_times("listing.")
+    unpacked = F.when(F.col("listing").isNotNull(), F.struct(*(field.alias(name) for name, field in fields.items())))
+    of_trip = F.collect_list(unpacked).over(Window.partitionBy(_RUN_TRIP))
     paired = both.repartitionByRange(*_RUN_TRIP).withColumn("listings", of_trip).where("position IS NOT NULL")
     return paired.select(*_RUN_TRIP, "position.*", F.sort_array("listings", asc=False).alias("listings"))
 

@@ -17,7 +17,7 @@ from stopclock.queries.equivalent_sql import sql_for
 from stopclock.queries.punctuality import transfer_reliability
 from stopclock.scratch import stash
 from stopclock.sources.tables import DayTable
-from tests.builders import call, epoch, frame, land, one_line, position, tuples, update
+from tests.builders import call, epoch, frame, land, one_line, paris, position, tuples, update
 from tests.comparison import assert_same_rows, run_sql
 
 RUN = "2025-10-21 08:00"
@@ -192,3 +192,17 @@ def test_each_visit_is_shuffled_once_to_find_its_connection(spark):
 def test_connections_at_stations_too_busy_for_one_window(spark, messy_dir, monkeypatch):
     monkeypatch.setattr(series, "MAX_WINDOW_ROWS", 2)
     assert_same_rows(transfer_reliability(spark, messy_dir), run_sql(sql_for("transfer_reliability"), messy_dir))
+
+
+def test_packed_times_come_back_exactly(spark):
+    now = epoch(RUN)
+    usual = [(now, now), (now, now + 2045), (None, now), (now, None), (None, None)]
+    usual += [(now - 2**19, now - 2**19), (now + 2**19 - 1, now + 2**19 + 2044)]
+    odd = [(now, now - 1), (now, now + 2046), (now + 2**19, None), (None, now - 2**19 - 1), (2**63 - 1, -(2**63))]
+    rows = [(paris(RUN), [arrival, None, now], [departure, None, now]) for arrival, departure in usual + odd]
+    schema = "run_ts timestamp, arrival_times array<bigint>, departure_times array<bigint>"
+    listings = frame(spark, schema, [*rows, (None, [now], [now]), (paris(RUN), None, None)])
+    packed = stash(feeds.packed(listings))
+    assert packed.where("arrival_times IS NOT NULL").count() == len(odd) + 1
+    restored = packed.withColumns(feeds.unpacked_times()).drop("times")
+    assert tuples(restored, "to_json(struct(*))") == tuples(listings, "to_json(struct(*))")
