@@ -8,7 +8,7 @@ from stopclock.functions.geo import great_circle_m, is_usable, point
 from stopclock.operators.delays import EVENT_KEY, JOURNEY
 from stopclock.operators.dimensions import with_station
 from stopclock.operators.graph import connected_components
-from stopclock.operators.keys import as_lookup, first_per
+from stopclock.operators.keys import as_lookup, first_per, may_have_key_in, never_broadcast
 from stopclock.operators.quantiles import exact_quantiles
 from stopclock.scratch import stash
 
@@ -23,9 +23,12 @@ def unusual_delays(events: DataFrame, min_excess_seconds: int = 300, min_spreads
     times = ["scheduled_arrival_time", "real_arrival_time"]
     arrivals = stash(events.select(*EVENT_KEY, *place, *times, "arrival_time_offset"))
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    usual = exact_quantiles(arrivals, place, "arrival_time_offset", quartiles, count_as="nb_events")
+    usual = stash(exact_quantiles(arrivals, place, "arrival_time_offset", quartiles, count_as="nb_events"))
+    # A delay within the minimum can only be unusual where vehicles are usually early, so most need no shuffle.
+    is_long = F.col("arrival_time_offset") > min_excess_seconds
     return (
-        arrivals.join(as_lookup(usual), place)
+        arrivals.where(is_long | may_have_key_in(usual.where("median < 0"), place))
+        .join(never_broadcast(usual), place)
         .withColumn("excess", F.expr("arrival_time_offset - median"))
         .where(f"excess > greatest({min_excess_seconds}, {min_spreads} * (q3 - q1))")
         .select(*arrivals.columns, "excess")

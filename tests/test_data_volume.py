@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock import filesystem
-from stopclock.operators import facts, feeds, passengers, series
+from stopclock.operators import disruptions, facts, feeds, passengers, series
 from stopclock.operators.feed_quality import landed_within
 from stopclock.plans import fact_load
 from stopclock.plans.fact_load import FactLoader, build_warehouse
@@ -206,3 +206,18 @@ def test_packed_times_come_back_exactly(spark):
     assert packed.where("arrival_times IS NOT NULL").count() == len(odd) + 1
     restored = packed.withColumns(feeds.unpacked_times()).drop("times")
     assert tuples(restored, "to_json(struct(*))") == tuples(listings, "to_json(struct(*))")
+
+
+def test_usual_delays_are_not_shuffled_and_early_stops_keep_their_own_standard(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    others = ("service_date", "trip_id", "route_id", "scheduled_arrival_time", "real_arrival_time")
+    events = session.range(5000).selectExpr(
+        *(f"0 AS {name}" for name in others),
+        "id AS stop_sequence",
+        "if(id < 100, 'early', 'punctual') AS stop_id",
+        "CASE WHEN id = 0 THEN 250 WHEN id < 100 THEN -100 WHEN id = 100 THEN 301 ELSE 0 END AS arrival_time_offset",
+    )
+    with measured(spark) as volume:
+        assert tuples(disruptions.unusual_delays(events), "stop_id", "excess") == [("early", 350), ("punctual", 301)]
+    assert volume["shuffled"] < 1000
