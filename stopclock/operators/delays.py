@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stopclock.functions import ColumnOrName, as_column
 from stopclock.functions.clock import from_epoch, scheduled_instant, seconds_between, service_date
 from stopclock.functions.punctuality import on_time_status
-from stopclock.operators.feeds import as_listings, as_updates
+from stopclock.operators.feeds import as_listings, as_updates, packed, unpacked_times
 from stopclock.operators.keys import as_lookup, last_per, never_broadcast
 from stopclock.settings import DEFAULTS, Settings
 
@@ -68,7 +68,8 @@ def predicted_delays(updates: DataFrame, calls: DataFrame, settings: Settings =
     name = call_name("stop_sequence", "stop_id")
     named = calls.select("trip_id", name.alias("name"), "arrival_seconds", "departure_seconds")
     trips = calls_per_trip(named).withColumn("names_backwards", F.reverse("calls.name"))
-    listings = as_listings(updates).join(never_broadcast(as_lookup(trips)), "trip_id", "left")
+    listings = packed(as_listings(updates)).join(never_broadcast(as_lookup(trips)), "trip_id", "left")
+    listings = listings.withColumns(unpacked_times()).drop("times")
     dated = as_updates(listings.withColumn("service_date", service_date("run_ts", settings)))
     # A timetable may give one call twice, with other times; those are neighbours in the arrays.
     matches = """explode_outer(sequence(

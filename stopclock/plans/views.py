@@ -114,7 +114,8 @@ class TransitData:
     def delays_by_trip(self) -> DataFrame:
         """The `delays` in small partitions of whole trips, so that windows within a trip need no shuffle."""
         nb_tasks = filesystem.size(self.spark, f"{self.folder}/update_feed.parquet") // _FEED_BYTES_PER_TASK
-        listings = self.listings.repartition(max(nb_tasks, self.spark.sparkContext.defaultParallelism), "trip_id")
+        nb_tasks = max(nb_tasks, self.spark.sparkContext.defaultParallelism)
+        listings = feeds.packed(self.listings).repartition(nb_tasks, "trip_id")
         return delays.predicted_delays(listings, self.calls, self.settings)
 
     @cached_property

@@ -221,3 +221,16 @@ def test_usual_delays_are_not_shuffled_and_early_stops_keep_their_own_standard(s
     with measured(spark) as volume:
         assert tuples(disruptions.unusual_delays(events), "stop_id", "excess") == [("early", 350), ("punctual", 301)]
     assert volume["shuffled"] < 1000
+
+
+@pytest.mark.parametrize("view", ["delays", "delays_by_trip"])
+def test_predicted_times_travel_to_the_timetable_packed(spark, inputs, view):
+    feed = [
+        update(number, RUN, [(stop, "A", epoch(RUN) + 211 * stop + number) for stop in range(100)], entity=str(number))
+        for number in range(200)
+    ]
+    for number, listed in enumerate(each for row in feed for each in row["trip_update"]["stop_time_update"]):
+        listed["departure"]["time"] += number % 37
+    with measured(spark) as volume:
+        getattr(TransitData(spark, inputs(**one_line(), update_feed=feed)), view).write.save(None, "noop", "overwrite")
+    assert 0 < volume["bytes"] < 6 * 100 * 200
