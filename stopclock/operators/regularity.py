@@ -80,11 +80,13 @@ def waiting_times(gaps: DataFrame, frequent_up_to_seconds: int = 1800) -> DataFr
 
 def rides(events: DataFrame, calls: DataFrame) -> DataFrame:
     """Real and planned seconds between neighbouring calls of a journey, where both were observed."""
-    ends = trip_segments(calls).selectExpr("*", "stack(2, from_sequence, -1, to_sequence, 1) AS (stop_sequence, sign)")
-    # Signed sums take the place of a self-join, so the events are computed and shuffled once.
+    ends = trip_segments(calls).selectExpr("*", "stack(2, from_sequence, -1, to_sequence, 1) AS (end_sequence, sign)")
+    # Signed sums take the place of a self-join, so the events are computed once.
+    # As a range, the sequence is no join key, so events that are partitioned by trip stay where they are.
     return (
         _arrivals(events)
-        .join(never_broadcast(ends), ["trip_id", "stop_sequence"])
+        .join(never_broadcast(ends), "trip_id")
+        .where("stop_sequence BETWEEN end_sequence AND end_sequence")
         .groupBy(*JOURNEY, "from_sequence", "from_stop_id", "to_stop_id")
         .agg(
             F.count("*").alias("nb_ends"),

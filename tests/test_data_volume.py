@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock import filesystem
-from stopclock.operators import disruptions, facts, feeds, passengers, series
+from stopclock.operators import disruptions, facts, feeds, passengers, regularity, series
 from stopclock.operators.feed_quality import landed_within
 from stopclock.plans import fact_load
 from stopclock.plans.fact_load import FactLoader, build_warehouse
@@ -234,3 +234,20 @@ def test_predicted_times_travel_to_the_timetable_packed(spark, inputs, view):
     with measured(spark) as volume:
         getattr(TransitData(spark, inputs(**one_line(), update_feed=feed)), view).write.save(None, "noop", "overwrite")
     assert 0 < volume["bytes"] < 6 * 100 * 200
+
+
+def test_rides_are_found_where_their_trip_lies(spark, inputs):
+    events = spark.range(3000).selectExpr(
+        "date_from_unix_date(int(id DIV 3)) AS service_date",
+        "'T' AS trip_id",
+        "int(id % 3 + 1) AS stop_sequence",
+        "'09' AS route_id",
+        "chr(65 + id % 3) AS stop_id",
+        "timestamp_seconds(id * 600) AS scheduled_arrival_time",
+        "timestamp_seconds(id * 660) AS real_arrival_time",
+    )
+    by_trip, calls = stash(events).repartition(8, "trip_id"), TransitData(spark, inputs(**one_line())).calls
+    with measured(spark) as volume:
+        rides = tuples(regularity.rides(by_trip, calls), "from_stop_id", "real_seconds", "planned_seconds")
+    assert Counter(rides) == {("A", 660, 600): 1000, ("B", 660, 600): 1000}
+    assert volume["shuffled"] < 3100
