@@ -16,6 +16,7 @@ from stopclock.functions import ColumnOrName, as_column
 from stopclock.scratch import stash
 
 MAX_WINDOW_ROWS = 500_000
+_COUNTING_BUCKETS = 2048
 
 
 @dataclass(frozen=True)
@@ -81,8 +82,15 @@ def sum_before(value: ColumnOrName) -> Running:
 
 
 def large_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys that have too many rows for one window, if there are any. This runs a job."""
-    large = rows.groupBy(*key).count().where(f"count > {MAX_WINDOW_ROWS}").select(*key)
+    """The keys that have too many rows for one window, if there are any. This runs a job.
+
+    Rows are first counted by a hash of their key, so that keys are only shuffled from the buckets that are too full.
+    """
+    bucket = F.pmod(F.xxhash64(*key), _COUNTING_BUCKETS)
+    full = [row[0] for row in rows.groupBy(bucket).count().where(f"count > {MAX_WINDOW_ROWS}").collect()]
+    if not full:
+        return None
+    large = rows.where(bucket.isin(full)).groupBy(*key).count().where(f"count > {MAX_WINDOW_ROWS}").select(*key)
     return None if large.isEmpty() else stash(large)
 
 

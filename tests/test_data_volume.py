@@ -251,3 +251,11 @@ def test_rides_are_found_where_their_trip_lies(spark, inputs):
         rides = tuples(regularity.rides(by_trip, calls), "from_stop_id", "real_seconds", "planned_seconds")
     assert Counter(rides) == {("A", 660, 600): 1000, ("B", 660, 600): 1000}
     assert volume["shuffled"] < 3100
+
+
+def test_large_groups_are_found_without_shuffling_every_key(spark, monkeypatch):
+    monkeypatch.setattr(series, "MAX_WINDOW_ROWS", 1000)
+    rows = spark.range(100_000, numPartitions=2).selectExpr("if(id <= 1000, 0, if(id <= 2000, 1, id)) AS key")
+    with measured(spark) as volume:
+        assert tuples(series.large_groups(rows, ["key"])) == [(0,)]
+    assert volume["shuffled"] < 10_000
